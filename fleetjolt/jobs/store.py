@@ -1,0 +1,33 @@
+"""The folder in which jobs keep the tables that they maintain."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from fleetjolt.plans.report_table import REPORT_KEY
+from fleetjolt.sources.versioned import VersionedTable
+
+TABLE_KEYS = {
+    "reports": (*REPORT_KEY, "id"),
+    "backfill_progress": ("backfill", "dev_pre_pro", "vin", "crash_date"),
+    "impact_speeds": ("vin", "crash_date"),
+    "incidents": ("vin", "crash_date"),
+    "frames": ("vin", "crash_date", "ts"),
+}
+"""The tables in which an added row replaces an earlier one, and what identifies a row in each."""
+
+
+@dataclass(frozen=True)
+class Store:
+    """Named ``VersionedTable``s and stream checkpoints under one folder that all executors can reach."""
+
+    spark: SparkSession
+    folder: str
+
+    def table(self, name: str) -> VersionedTable:
+        """The table of that name, which need not exist yet."""
+        return VersionedTable(self.spark, self.path(name), TABLE_KEYS.get(name, ()))
+
+    def path(self, name: str) -> str:
+        """Where something of that name is kept."""
+        return f"{self.folder}/{name}"
