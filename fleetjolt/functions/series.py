@@ -7,6 +7,9 @@ order sort the frames of their span themselves, so no array is ever longer than
 from fleetjolt.functions.sql import flag, record
 from fleetjolt.rules import Span
 
+IN_TIME_ORDER = "PARTITION BY vin, crash_date, t0 ORDER BY ts"
+"""The window over the frames of one incident."""
+
 
 def _over(aggregate: str, span: Span, condition: str = "true") -> str:
     return f"{aggregate} FILTER (WHERE {span.condition} AND ({condition}))"

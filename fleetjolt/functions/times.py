@@ -29,7 +29,8 @@ def _local_day(epoch_ms: str) -> str:
 
 def local_date(epoch_ms: str) -> str:
     """The fleet's local day as the integer yyyyMMdd."""
-    return f"try_cast(date_format({_local_day(epoch_ms)}, 'yyyyMMdd') AS INT)"
+    day = _local_day(epoch_ms)
+    return f"try_cast(year({day}) * 10000L + month({day}) * 100 + day({day}) AS INT)"
 
 
 def local_iso_time(epoch_ms: str) -> str:

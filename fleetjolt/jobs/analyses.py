@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from fleetjolt.jobs.store import Store
 from fleetjolt.operators.materialize import materialize
 from fleetjolt.plans import sales
 from fleetjolt.plans.clustering import DEFAULT_SEED, ClusterModel
+from fleetjolt.sources.store import Store
 
 
 def analyse_sales(store: Store, lines: DataFrame, orders: DataFrame, products: DataFrame, as_of: datetime) -> DataFrame:

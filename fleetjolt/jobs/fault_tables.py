@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from fleetjolt.jobs.store import Store
 from fleetjolt.operators.materialize import materialize
 from fleetjolt.plans import fault_dictionary, fault_mapping
+from fleetjolt.sources.store import Store
 
 
 def load_dictionary(store: Store, initial: DataFrame, records: DataFrame) -> DataFrame:

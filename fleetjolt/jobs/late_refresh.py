@@ -4,10 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fleetjolt.jobs.store import Store
 from fleetjolt.operators.materialize import lookup_side
 from fleetjolt.plans import late_data
 from fleetjolt.plans.incidents import Incidents
+from fleetjolt.sources.store import Store
 from fleetjolt.sources.versioned import VersionedTable
 
 

@@ -9,11 +9,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from fleetjolt.jobs.store import Store
 from fleetjolt.layouts import REPORTS
 from fleetjolt.operators.materialize import materialize
 from fleetjolt.plans import categories, report_table
 from fleetjolt.plans.publishing import DEFAULT_RECIPIENT, load_recipients
+from fleetjolt.sources.store import Store
 
 
 def update_reports(store: Store, initial: DataFrame, incoming: DataFrame) -> DataFrame:

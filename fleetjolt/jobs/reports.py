@@ -5,16 +5,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from fleetjolt.jobs.store import Store
-from fleetjolt.layouts import REPORTS, VEHICLE_DAY
+from fleetjolt.layouts import REPORT_KEY, REPORTS, VEHICLE_DAY
 from fleetjolt.operators.frames import upper_vin
 from fleetjolt.operators.materialize import materialize
 from fleetjolt.operators.ordered import first_per_key
+from fleetjolt.operators.upsert import with_keys_of
 from fleetjolt.plans import publishing, report
 from fleetjolt.plans.incidents import Incidents
 from fleetjolt.plans.publishing import Delivery
-from fleetjolt.plans.report_table import REPORT_KEY, merge_reports, new_reports
+from fleetjolt.plans.report_table import merge_reports, new_reports
 from fleetjolt.rules import DEFAULT_RULES, Rules
+from fleetjolt.sources.store import Store
 from fleetjolt.sources.warehouse import Warehouse
 
 REQUEST_KEY = ["request_id"]
@@ -91,7 +92,7 @@ def upsert_changed_reports(incoming: DataFrame, store: Store) -> None:
         table.replace(new_reports(incoming, now))
         return
     incoming = materialize(incoming)
-    affected = table.read().join(incoming.select("reportid"), "reportid", "left_semi")
+    affected = with_keys_of(table.read(), incoming, REPORT_KEY)
     table.add(merge_reports(affected, incoming, now).where("changed").selectExpr(*REPORTS))
 
 

@@ -55,14 +55,22 @@ def first_rows(telemetry: DataFrame) -> DataFrame:
 
 
 def merge_code_lists(telemetry: DataFrame) -> DataFrame:
-    """Unite the ``A/B/C`` fault lists that older loggers send into one sorted list per frame."""
-    slash_list = "IF(startswith(dtc_code, '{'), NULL, dtc_code)"
-    return (
-        keyed_rows(telemetry)
-        .selectExpr(*FRAME_KEY, f"explode_outer(split({slash_list}, '/')) AS code")
+    """Unite the ``A/B/C`` fault lists that older loggers send into one sorted list per frame.
+
+    Few rows hold such a list, so only they go through the costly aggregation into sets.
+    """
+    rows = keyed_rows(telemetry)
+    lists = (
+        rows.where("dtc_code <> '' AND NOT startswith(dtc_code, '{')")
+        .selectExpr(*FRAME_KEY, "explode(split(dtc_code, '/')) AS code")
         .groupBy(FRAME_KEY)
         .agg(*columns(found="sort_array(collect_set(nullif(code, '')))"))
-        .selectExpr(*FRAME_KEY, "array_join(found, '/') AS codes", "size(found) AS code_count")
+    )
+    return (
+        rows.select(FRAME_KEY)
+        .distinct()
+        .join(lists, FRAME_KEY, "left")
+        .selectExpr(*FRAME_KEY, "concat_ws('/', found) AS codes", "coalesce(array_size(found), 0) AS code_count")
     )
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetjolt.functions.sql import columns, named, record
+from fleetjolt.operators.materialize import lookup_side
 from fleetjolt.rules import Span
 
 BUCKET = "_bucket"
@@ -37,7 +38,7 @@ def join_within(readings: DataFrame, events: DataFrame, key: list[str], time: st
 
 def near_events(readings: DataFrame, events: DataFrame, key: list[str], time: str, span: Span) -> DataFrame:
     """The readings in buckets that some event's span touches, each once however many events there are."""
-    reached = in_reached_buckets(events, time, span, span.length).select(*key, BUCKET)
+    reached = lookup_side(in_reached_buckets(events, time, span, span.length).select(*key, BUCKET).distinct())
     return in_own_bucket(readings, span.length).join(reached, [*key, BUCKET], "left_semi").drop(BUCKET)
 
 
@@ -68,4 +69,4 @@ def as_of(
         .groupBy(*key, time)
         .agg(*columns(**fresh))
     )
-    return events.join(found, [*key, time])
+    return events.join(lookup_side(found), [*key, time], "left")

@@ -9,6 +9,7 @@ from pyspark.sql.types import BooleanType, NumericType
 from fleetjolt.session import shared_folder
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+MAX_HASHED_BYTES_PER_TASK = 32 * 2**20
 WORD_BYTES = 8
 
 
@@ -26,15 +27,20 @@ def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join whose other side may be skewed.
+    """Prepare the side of a join that has one row per key, where the other side may be skewed.
 
     The rows are materialised and measured. Within the session's broadcast limit they are broadcast, and the
     large side is not shuffled at all. Beyond it both sides enter the join straight from a shuffle, which is
     the shape in which adaptive execution splits a hot key over many tasks; it cannot do so when one side
     comes out of an aggregation.
     """
+    spark = rows.sparkSession
     stored, measured = materialize_measured(rows, size=f"coalesce(sum({_row_bytes(rows)}), 0)")
-    return F.broadcast(stored) if measured["size"] <= broadcast_limit(rows.sparkSession) else stored
+    if measured["size"] <= broadcast_limit(spark):
+        return F.broadcast(stored)
+    # Hashing this side spares the large one a sort, but a hash table cannot spill.
+    bytes_per_task = measured["size"] / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return stored.hint("shuffle_hash" if bytes_per_task <= MAX_HASHED_BYTES_PER_TASK else "merge")
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetjolt.functions.sql import columns, named
+from fleetjolt.operators.materialize import lookup_side
 
 
 def _with_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -13,9 +14,18 @@ def _with_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"struct({', '.join(key)}) AS _key")
 
 
+def _distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return _with_key(rows, key).select("_key").distinct()
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``. A few keys are found in a large table without shuffling it."""
+    return _with_key(rows, key).join(lookup_side(_distinct_keys(others, key)), "_key", "left_semi").drop("_key")
+
+
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``."""
-    return _with_key(rows, key).join(_with_key(others, key).select("_key"), "_key", "left_anti").drop("_key")
+    return _with_key(rows, key).join(_distinct_keys(others, key), "_key", "left_anti").drop("_key")
 
 
 def upsert(

@@ -7,7 +7,7 @@ from fleetjolt.functions.times import local_date
 from fleetjolt.layouts import VEHICLE_DAY
 from fleetjolt.operators.frames import keyed_rows, merge_rows, upper_vin
 from fleetjolt.operators.intervals import as_of, near_events
-from fleetjolt.operators.materialize import lookup_side, materialize
+from fleetjolt.operators.materialize import materialize
 from fleetjolt.plans.incidents import first_impact_times
 from fleetjolt.rules import Span
 
@@ -36,7 +36,7 @@ def alarmed_days(alarms: DataFrame) -> DataFrame:
 def last_known_state(alarms: DataFrame, telemetry: DataFrame, max_age_ms: int = 10_000) -> DataFrame:
     """The last speed, odometer and position before each alarm, whether or not an impact was recorded."""
     signals = ("vehspd", "totodoacrt", "position")
-    events = lookup_side(dated_alarms(alarms).distinct())
+    events = dated_alarms(alarms).distinct()
     recent = near_events(keyed_rows(telemetry), events, VEHICLE_DAY, "alarm_ts", Span(-max_age_ms, 0))
     return as_of(events, merge_rows(recent, signals), VEHICLE_DAY, "alarm_ts", signals, max_age_ms).selectExpr(
         *EVENT_KEY,

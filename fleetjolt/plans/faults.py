@@ -87,20 +87,19 @@ def unresolved_codes(incidents: Incidents, mapping: DataFrame) -> DataFrame:
     )
 
 
-def measure_with_faults(incidents: Incidents, mapping: DataFrame, *definitions: MeasureDefinition) -> DataFrame:
-    """Like ``Incidents.measure``, plus the health of each subsystem and the fault lists of the report.
+def collected_faults(incidents: Incidents, models: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The described faults of each incident that has any, as one array ordered by code and controller."""
+    fault = "struct(dtc_number, ecu, phase, subsystem, description, dtc_level)"
+    described = _describe(incidents, models, mapping)
+    return described.groupBy(VEHICLE_DAY).agg(*columns(_faults=f"sort_array(collect_list({fault}))"))
+
+
+def with_fault_columns(measured: DataFrame, faults: DataFrame) -> DataFrame:
+    """Add the health of each subsystem and the report's fault lists, from the ``collected_faults``.
 
     A fault that the mapping does not describe is shown by its code and fails its subsystem. One whose
     description is empty is harmless.
     """
-    # The lookup needs each incident's model. Keeping the measures saves a pass over the telemetry for it.
-    measured = materialize(incidents.measure(vehicle.model, *definitions))
-    fault = "struct(dtc_number, ecu, phase, subsystem, description, dtc_level)"
-    faults = (
-        _describe(incidents, measured, mapping)
-        .groupBy(VEHICLE_DAY)
-        .agg(*columns(_faults=f"sort_array(collect_list({fault}))"))
-    )
 
     def listed(condition: str, item: str) -> str:
         return f"transform(filter(coalesce(_faults, array()), fault -> {condition}), fault -> {item})"
@@ -124,6 +123,15 @@ def measure_with_faults(incidents: Incidents, mapping: DataFrame, *definitions:
     return measured.join(faults, VEHICLE_DAY, "left").selectExpr("* EXCEPT (_faults)", *named(summary))
 
 
+def measure_with_faults(incidents: Incidents, mapping: DataFrame, *definitions: MeasureDefinition) -> DataFrame:
+    """``Incidents.measure`` with the fault columns.
+
+    The lookup needs each incident's model. Materialising the measures saves a pass over the telemetry for it.
+    """
+    measured = materialize(incidents.measure(vehicle.model, *definitions))
+    return with_fault_columns(measured, collected_faults(incidents, measured, mapping))
+
+
 def subsystem_health(incidents: Incidents, mapping: DataFrame) -> DataFrame:
     """Whether brakes, steering and powertrain were free of faults before each impact."""
     return measure_with_faults(incidents, mapping).selectExpr(

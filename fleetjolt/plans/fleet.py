@@ -113,17 +113,17 @@ def damage_by_direction(incidents: Incidents) -> DataFrame:
 
 def incidents_by_city_and_month(incidents: Incidents, weather: DataFrame | None) -> DataFrame:
     """Crashes per city and month, with aggressive driving, visibility and top speed."""
-    measured = with_weather(incidents.measure(vehicle.place, kinematics.envelope, kinematics.style), weather)
-    return measured.groupBy(*columns(city=or_unknown("city"), crash_month="int(floor(crash_date / 100))")).agg(
-        *columns(
-            incidents="count(*)",
-            vehicles="count(DISTINCT vin)",
-            aggressive="count_if(style = 'aggressive')",
-            with_visibility="count(env_visibility)",
-            mean_visibility="avg(env_visibility)",
-            top_speed="max(prev_max_speed)",
-        )
+    measured = materialize(incidents.measure(vehicle.place, kinematics.envelope, kinematics.style))
+    group = columns(city=or_unknown("city"), crash_month="int(floor(crash_date / 100))")
+    totals = columns(
+        incidents="count(*)",
+        vehicles="count(DISTINCT vin)",
+        aggressive="count_if(style = 'aggressive')",
+        with_visibility="count(env_visibility)",
+        mean_visibility="avg(env_visibility)",
+        top_speed="max(prev_max_speed)",
     )
+    return with_weather(measured, weather).groupBy(*group).agg(*totals)
 
 
 def signal_percentiles(telemetry: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from fleetjolt.functions import series
 from fleetjolt.functions.sql import record
 from fleetjolt.layouts import FRAME_KEY, VEHICLE_DAY
 from fleetjolt.plans.incidents import Incidents, Measures
-from fleetjolt.rules import Rules
+from fleetjolt.rules import Rules, Span
 
 ENVELOPE_COLUMNS = (
     "prev_max_speed",
@@ -28,10 +28,11 @@ BEFORE_LAST_COLUMNS = {
 SECTOR_DEGREES = 45
 UNDETERMINED_DIRECTION = 360
 
-_SPEED_CHANGE = (
-    "abs(vehspd - last(vehspd, true) OVER ("
-    "PARTITION BY vin, crash_date, t0 ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"
-)
+
+def _speed_change(span: Span) -> str:
+    """The distance of a frame's speed from the last speed before it within the span."""
+    earlier_frames = f"{series.IN_TIME_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"abs(vehspd - last(IF({span.condition}, vehspd, NULL), true) OVER ({earlier_frames}))"
 
 
 def envelope(rules: Rules) -> Measures:
@@ -82,7 +83,7 @@ def style(rules: Rules) -> Measures:
     return Measures(
         rules.drive,
         tuple(limits),
-        per_frame={"_speed_change": _SPEED_CHANGE},
+        per_frame={"_speed_change": _speed_change(rules.drive)},
         aggregates={
             "_speed_frames": series.frame_count(rules.drive, "vehspd IS NOT NULL"),
             "_jumps": series.frame_count(rules.drive, f"_speed_change > {rules.speed_jump_kmh}"),
@@ -132,7 +133,7 @@ def speed_changes(incidents: Incidents) -> DataFrame:
     return (
         incidents.frames(incidents.rules.drive, ["vehspd"])
         .where("vehspd IS NOT NULL")
-        .selectExpr(*FRAME_KEY, "vehspd", f"coalesce({_SPEED_CHANGE}, 0) AS speed_delta")
+        .selectExpr(*FRAME_KEY, "vehspd", f"coalesce({_speed_change(incidents.rules.drive)}, 0) AS speed_delta")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from fleetjolt.functions.sql import named
 from fleetjolt.functions.times import local_iso_time
 from fleetjolt.layouts import REPORTS, VEHICLE_DAY
+from fleetjolt.operators.materialize import materialize
 from fleetjolt.plans import assistance, faults, kinematics, narrative, occupants, safety, vehicle
 from fleetjolt.plans.incidents import Incidents, identity
 from fleetjolt.plans.weather import WEATHER_COLUMNS, with_weather
@@ -81,7 +82,7 @@ def basic_section(incidents: Incidents) -> DataFrame:
 
 def environment_section(incidents: Incidents, weather: DataFrame | None) -> DataFrame:
     """The outside temperature at the impact and the city's weather in that hour."""
-    measured = with_weather(incidents.measure(identity, vehicle.place), weather)
+    measured = with_weather(materialize(incidents.measure(identity, vehicle.place)), weather)
     return measured.selectExpr(*VEHICLE_DAY, "city", *_as_computed(["env_ambrawt", *WEATHER_COLUMNS]))
 
 
@@ -118,13 +119,8 @@ def findings(incidents: Incidents, mapping: DataFrame, weather: DataFrame | None
 
     Incidents that are not reportable have a row too.
     """
-    measured = faults.measure_with_faults(
-        incidents,
-        mapping,
-        *_BASIC_MEASURES,
-        *_PRE_IMPACT_MEASURES,
-        *_POST_IMPACT_MEASURES,
-        *narrative.SUMMARY_MEASURES,
-    )
-    complete = narrative.with_summary(with_weather(measured, weather))
+    definitions = (*_BASIC_MEASURES, *_PRE_IMPACT_MEASURES, *_POST_IMPACT_MEASURES, *narrative.SUMMARY_MEASURES)
+    measured = materialize(incidents.measure(*definitions))
+    found = faults.collected_faults(incidents, measured, mapping)
+    complete = narrative.with_summary(faults.with_fault_columns(with_weather(measured, weather), found))
     return complete.selectExpr(*as_stored([*IDENTITY_COLUMNS, *FINDING_COLUMNS]))

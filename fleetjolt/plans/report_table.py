@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetjolt.functions.sql import flag, named
 from fleetjolt.functions.times import timestamp_literal
-from fleetjolt.layouts import LEGACY_REPORTS, REPORTS
+from fleetjolt.layouts import LEGACY_REPORTS, REPORT_KEY, REPORTS
 from fleetjolt.operators.ordered import first_per_key
 from fleetjolt.operators.upsert import upsert, without_keys_of
 from fleetjolt.rules import DEFAULT_RULES
 
-REPORT_KEY = ("upper(vin)", "crash_date", "reportid", "ts")
-"""What a report is known by. Earlier runs may have left several rows with one key."""
-
 
 def _in_current_layout(rows: DataFrame, **values: str) -> list[str]:
     absent = {name: f"CAST(NULL AS {data_type})" for name, data_type in REPORTS.items() if name not in rows.columns}

@@ -21,23 +21,22 @@ WEATHER_COLUMNS = {
 CITY_HOUR = ["city", "epoch_hour"]
 
 
-def hourly_weather(responses: DataFrame) -> DataFrame:
-    """The last successful reply of each city and clock hour. Its gaps are not filled from other replies."""
-    usable = (
-        responses.selectExpr("*", f"{evaluated_once(parse_object('body', REPLY_SCHEMA))} AS reply")
-        .where(f"reply.cod = {SUCCESS_CODE}")
-        .selectExpr("city", f"{hour_of_timestamp('fetched_at')} AS epoch_hour", "fetch_id", *named(WEATHER_COLUMNS))
-    )
-    return first_per_key(usable, CITY_HOUR, "fetch_id DESC").drop("fetch_id")
-
-
 def with_weather(measured: DataFrame, responses: DataFrame | None) -> DataFrame:
-    """Add the weather in each incident's ``city`` during the hour of ``t0``; nulls where none is known."""
+    """Add the weather in each incident's ``city`` during the hour of ``t0``; nulls where none is known.
+
+    The last successful reply of that hour applies, and its gaps are not filled from others. Only replies for
+    places and hours with a crash are parsed, so ``measured`` is read twice and should be materialised.
+    """
     if responses is None:
         unknown = {**dict.fromkeys(WEATHER_COLUMNS, "double(NULL)"), "env_weather": "string(NULL)"}
         return measured.selectExpr("*", *named(unknown))
-    return (
-        measured.selectExpr("*", f"{hour_of_epoch_ms('t0')} AS epoch_hour")
-        .join(hourly_weather(responses), CITY_HOUR, "left")
-        .drop("epoch_hour")
+    crashes = measured.selectExpr("*", f"{hour_of_epoch_ms('t0')} AS epoch_hour")
+    usable = (
+        responses.selectExpr("*", f"{hour_of_timestamp('fetched_at')} AS epoch_hour")
+        .join(crashes.select(CITY_HOUR).distinct(), CITY_HOUR, "left_semi")
+        .selectExpr("*", f"{evaluated_once(parse_object('body', REPLY_SCHEMA))} AS reply")
+        .where(f"reply.cod = {SUCCESS_CODE}")
+        .selectExpr(*CITY_HOUR, "fetch_id", *named(WEATHER_COLUMNS))
     )
+    hourly = first_per_key(usable, CITY_HOUR, "fetch_id DESC")
+    return crashes.join(hourly, CITY_HOUR, "left").drop("epoch_hour", "fetch_id")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetjolt.jobs.store import Store
 from fleetjolt.plans.incidents import Incidents
 from fleetjolt.session import new_run_folder
+from fleetjolt.sources.store import Store
 from fleetjolt.sources.warehouse import Warehouse
 
 

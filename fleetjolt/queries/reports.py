@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetjolt.plans import narrative, publishing, report
+from fleetjolt.plans import assessment, narrative, publishing, report
 from fleetjolt.queries.inputs import all_incidents, table, tables
 
 
@@ -41,3 +41,8 @@ def report_narrative(spark: SparkSession, folder: str) -> DataFrame:
 def anomaly_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The checks that failed before and after each impact."""
     return narrative.anomaly_findings(all_incidents(spark, folder), table(spark, folder, "dtc_mapping"))
+
+
+def assessment_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """The prompt that asks a language model to assess each stored report."""
+    return assessment.prompts(table(spark, folder, "stored_reports"))

@@ -9,9 +9,14 @@ WITH accepted AS (
 ), repaired AS (
     SELECT id::BIGINT AS id, coalesce(del_flag::INT, 0) AS del_flag,
         COLUMNS('^(configuration_level|ecu|address|event_code|code_categories|dtc_.*)$'),
-        coalesce(COLUMNS('^(failure|signal|intelligent|battery|vehicle|light|img|classical|national|enterprise)|_by$'), ' '),
         coalesce(
-            try_strptime(COLUMNS('_time$'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y/%m/%d %H:%M:%S', '%Y-%m-%d']),
+            COLUMNS('^(failure|signal|intelligent|battery|vehicle|light|img|classical|national|enterprise)|_by$'),
+            ' '
+        ),
+        coalesce(
+            try_strptime(
+                COLUMNS('_time$'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y/%m/%d %H:%M:%S', '%Y-%m-%d']
+            ),
             TIMESTAMP '1997-01-01'
         )
     FROM accepted

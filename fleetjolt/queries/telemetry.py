@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetjolt.jobs import exports, late_refresh
 from fleetjolt.operators import frames
-from fleetjolt.plans import alarms, incidents
+from fleetjolt.plans import alarms, incidents, uploads
 from fleetjolt.queries.inputs import all_incidents, fresh_store, table, tables
 from fleetjolt.session import new_run_folder
 
@@ -56,6 +56,16 @@ def incident_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return exports.export_timelines(all_incidents(spark, folder), config_lines, new_run_folder(spark, "timelines"))
 
 
+def impact_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """List every impact of each vehicle and day, including the later ones that get no report."""
+    return uploads.impact_episodes(table(spark, folder, "telemetry"))
+
+
+def upload_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell how much of each incident's window was uploaded, and so how far its report can be trusted."""
+    return uploads.upload_coverage(all_incidents(spark, folder))
+
+
 def last_valid(spark: SparkSession, folder: str) -> DataFrame:
     """Look up each alarm's last known speed, odometer and position, at most ten seconds old."""
     return alarms.last_known_state(*tables(spark, folder, "crash_alarms", "telemetry"))

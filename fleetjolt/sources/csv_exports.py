@@ -12,12 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetjolt.functions.sql import array_of, evaluated_once, named, record
+from fleetjolt.functions.sql import evaluated_once, named, record
 from fleetjolt.layouts import as_ddl
 from fleetjolt.operators.materialize import materialize
 
-_QUOTED = r'"((?:[^"]++|"")*+)"'
-_FIELD = rf'(?:{_QUOTED}|(?!"))([^,]*+)'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 
 _FILE_DIALECT = {"header": True, "multiLine": True, "escape": '"', "columnNameOfCorruptRecord": "_malformed"}
 _RECORDS_PER_FILE = 2**33
@@ -30,8 +29,7 @@ def parse_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     a quote silently; a pattern for the whole record tells it apart.
     """
     well_formed = rf"csv_text RLIKE r'^{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}\z'"
-    quoted, bare = (rf"regexp_extract_all(csv_text || ',', r'\G{_FIELD},', {group})" for group in (1, 2))
-    texts = f"""zip_with({quoted}, {bare}, (inside, rest) -> replace(inside, '""', '"') || rest)"""
+    texts = f"""from_csv(csv_text, '{_text_schema(fields)}', map('escape', '"'))"""
     parsed = records.where("record_no <> 0").selectExpr(
         "*", f"{evaluated_once(f'IF({well_formed}, {texts}, NULL)')} AS _texts"
     )
@@ -43,17 +41,17 @@ def read_files(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataF
 
     A file with quoted line breaks cannot be split, so each is read by one task.
     """
-    rows = spark.read.csv(folder, as_ddl(dict.fromkeys([*fields, "_malformed"], "string")), **_FILE_DIALECT)
+    rows = spark.read.csv(folder, _text_schema([*fields, "_malformed"]), **_FILE_DIALECT)
+    texts = record(**{name: f"`{name}`" for name in fields})
     rewritten = F.to_csv(
-        F.expr(record(**{name: f"`{name}`" for name in fields})),
-        {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+        F.expr(texts), {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     )
     located = materialize(
         rows.withColumn("csv_text", F.coalesce("_malformed", rewritten)).selectExpr(
             "_metadata.file_path AS _path",
             "_metadata.file_name AS file_name",
             f"monotonically_increasing_id() % {_RECORDS_PER_FILE} AS _position",
-            f"IF(_malformed IS NULL, {array_of(f'`{name}`' for name in fields)}, NULL) AS _texts",
+            f"IF(_malformed IS NULL, {texts}, NULL) AS _texts",
             "csv_text",
         )
     )
@@ -64,8 +62,12 @@ def read_files(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataF
     return _as_columns(numbered, fields)
 
 
+def _text_schema(fields: Sequence[str]) -> str:
+    return as_ddl(dict.fromkeys(fields, "string"))
+
+
 def _as_columns(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
-    values = {name: f"nullif(_texts[{position}], '')" for position, name in enumerate(fields)}
+    values = {name: f"nullif(_texts.`{name}`, '')" for name in fields}
     return parsed.selectExpr(
         "record_id", "file_name", "_texts IS NOT NULL AS well_formed", *named(values), "csv_text"
     )

@@ -14,9 +14,7 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
+    file_system, path = _resolve(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(path) or [])

@@ -4,15 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from fleetjolt.plans.report_table import REPORT_KEY
+from fleetjolt.layouts import FRAME_KEY, REPORT_KEY, VEHICLE_DAY
 from fleetjolt.sources.versioned import VersionedTable
 
 TABLE_KEYS = {
     "reports": (*REPORT_KEY, "id"),
-    "backfill_progress": ("backfill", "dev_pre_pro", "vin", "crash_date"),
-    "impact_speeds": ("vin", "crash_date"),
-    "incidents": ("vin", "crash_date"),
-    "frames": ("vin", "crash_date", "ts"),
+    "backfill_progress": ("backfill", "dev_pre_pro", *VEHICLE_DAY),
+    "assessments": ("prompt_id",),
+    "impact_speeds": VEHICLE_DAY,
+    "incidents": VEHICLE_DAY,
+    "frames": FRAME_KEY,
 }
 """The tables in which an added row replaces an earlier one, and what identifies a row in each."""
 
@@ -28,6 +29,12 @@ class Store:
         """The table of that name, which need not exist yet."""
         return VersionedTable(self.spark, self.path(name), TABLE_KEYS.get(name, ()))
 
+    @classmethod
+    def table_at(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """The table that a store keeps at the given path."""
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return cls(spark, folder).table(name)
+
     def path(self, name: str) -> str:
         """Where something of that name is kept."""
         return f"{self.folder}/{name}"

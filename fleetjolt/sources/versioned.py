@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetjolt.operators.ordered import first_per_key
-from fleetjolt.operators.upsert import without_keys_of
-from fleetjolt.sources.files import child_names, is_file
+from fleetjolt.operators.upsert import with_keys_of, without_keys_of
+from fleetjolt.sources.files import is_file, matching_names
 
 _VERSION = re.compile(r"(?P<number>\d{10})-(?P<kind>full|added)")
 
@@ -59,7 +59,9 @@ class VersionedTable:
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose ``key`` the table lacks."""
-        return without_keys_of(rows, self.read(), key) if self.exists() else rows
+        if not self.exists():
+            return rows
+        return without_keys_of(rows, with_keys_of(self.read(), rows, key), key)
 
     def add_unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add only the ``unseen`` rows, which makes it safe to repeat a write."""
@@ -77,7 +79,8 @@ class VersionedTable:
         return folders[: folders.index(live[0])] if live else []
 
     def _versions(self) -> list[re.Match]:
-        return [match for name in child_names(self.spark, self.path) if (match := _VERSION.fullmatch(name))]
+        names = matching_names(self.spark, self.path, "[0-9]*")
+        return [match for name in names if (match := _VERSION.fullmatch(name))]
 
     def _live_folders(self) -> list[str]:
         live = []

@@ -10,6 +10,7 @@ from fleetjolt import layouts
 from fleetjolt.functions.sql import named
 from fleetjolt.layouts import Layout, as_ddl
 from fleetjolt.sources.files import is_file
+from fleetjolt.sources.store import Store
 
 
 class TableSpec(NamedTuple):
@@ -61,8 +62,8 @@ def conform(rows: DataFrame, layout: Layout, optional: Sequence[str] = ()) -> Da
 class Warehouse:
     """A folder that holds each table as ``<name>.parquet``, which may be a file or a folder.
 
-    ``sources`` sends single tables elsewhere: to a Parquet location if the value has a slash, and otherwise
-    to a table of the session's catalogs, which is also how a relational database is reached.
+    ``sources`` sends single tables elsewhere. A value with a slash is a Parquet location or a table that a job
+    maintains. Any other is a table of the session's catalogs, which is also how a database is reached.
     """
 
     spark: SparkSession
@@ -76,7 +77,12 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """The table as it is now."""
         source = self._source(table)
-        rows = self.spark.read.parquet(source) if "/" in source else self.spark.read.table(source)
+        if "/" not in source:
+            rows = self.spark.read.table(source)
+        elif table in self.sources and (maintained := Store.table_at(self.spark, source)).exists():
+            rows = maintained.read()
+        else:
+            rows = self.spark.read.parquet(source)
         return conform(rows, *TABLES[table])
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetjolt.functions.text import vin_tail
 from fleetjolt.functions.times import event_time
-from fleetjolt.jobs.store import Store
 from fleetjolt.layouts import ALARM_WINDOWS, FRAME_KEY, VEHICLE_DAY, as_ddl
 from fleetjolt.operators.frames import keyed_rows
 from fleetjolt.operators.intervals import BUCKET, in_own_bucket, in_reached_buckets
@@ -14,6 +13,7 @@ from fleetjolt.operators.materialize import materialize
 from fleetjolt.plans.alarms import EVENT_KEY, dated_alarms
 from fleetjolt.plans.incidents import IS_IMPACT
 from fleetjolt.rules import DEFAULT_RULES, Span
+from fleetjolt.sources.store import Store
 from fleetjolt.streaming.running import MAX_TABLE_VERSIONS, start
 
 ATTACHED_SIGNALS = ("impctevntsts", "vehspd", "lonaccr", "lataccr")
@@ -91,7 +91,7 @@ def start_watching_for_impacts(
         raised = batch.where("alarm_ts IS NOT NULL").selectExpr("*", f"{vin_tail('vin')} AS vin_tail")
         if open_alerts.exists():
             raised = raised.unionByName(open_alerts.read()).distinct()
-        open_alerts.replace(raised.join(impact_days.read(), VEHICLE_DAY, "left_anti").select(raised.columns))
+        open_alerts.replace(impact_days.unseen(raised, VEHICLE_DAY))
         impact_days.compact(MAX_TABLE_VERSIONS)
 
     return [start(news.writeStream.foreachBatch(update), store, "open_alerts", every)]

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetjolt.jobs.fault_tables import screen_replies
-from fleetjolt.jobs.store import Store
 from fleetjolt.plans.fault_mapping import merge_newer_replies
+from fleetjolt.sources.store import Store
 from fleetjolt.streaming.running import MAX_TABLE_VERSIONS, start
 
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetjolt.jobs.store import Store
+from fleetjolt.sources.store import Store
 
 MAX_TABLE_VERSIONS = 50
 """A table that every batch reads is compacted once it consists of more versions than this."""

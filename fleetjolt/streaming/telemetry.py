@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetjolt.functions.sql import columns
 from fleetjolt.functions.times import event_time
-from fleetjolt.jobs.store import Store
 from fleetjolt.layouts import FRAME_KEY, VEHICLE_DAY
 from fleetjolt.operators.frames import HAS_FRAME_KEY, keyed_rows, merge_rows
 from fleetjolt.plans.incidents import IS_IMPACT
+from fleetjolt.sources.store import Store
 from fleetjolt.streaming.running import start
 
 MOTION_SIGNALS = ("vehspd", "lonaccr", "lataccr", "brkpedlperct", "vcuaccrpedlrat", "vcuactgearlvr")

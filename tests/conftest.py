@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from fleetjolt.jobs.store import Store
 from fleetjolt.session import CHECKPOINT_SETTING, build_session
+from fleetjolt.sources.store import Store
+from fleetjolt.sources.versioned import VersionedTable
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +50,21 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def fail_once(monkeypatch):
+    """Make the next write to a named table fail, as if the job had been stopped there."""
+
+    def arm(table_name: str) -> None:
+        write = VersionedTable._write
+
+        def failing(table, rows, kind):
+            if not table.path.endswith(f"/{table_name}"):
+                return write(table, rows, kind)
+            monkeypatch.setattr(VersionedTable, "_write", write)
+            raise OSError("stopped on purpose")
+
+        monkeypatch.setattr(VersionedTable, "_write", failing)
+
+    return arm
