@@ -14,7 +14,8 @@ def parse_object(text: str, schema: str) -> str:
     parsed as the head of an array, whose closing null is only reached if nothing else follows.
     """
     elements = f"from_json(concat('[', {text}, ',null]'), 'array<{schema}>', {_STRICT})"
-    return f"transform(array({elements}), parsed -> IF(size(parsed) = 2, parsed[0], NULL))[0]"
+    head_if_alone = "parsed -> IF(size(parsed) = 2 AND get(parsed, 1) IS NULL, parsed[0], NULL)"
+    return f"transform(array({elements}), {head_if_alone})[0]"
 
 
 def numbers_as_text(text: str) -> str:

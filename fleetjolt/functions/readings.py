@@ -13,16 +13,18 @@ def _sentinel(signal: str) -> str:
     return f"'{SENTINEL}'" if TELEMETRY[signal] == "string" else str(SENTINEL)
 
 
-def is_missing(signal: str) -> str:
-    """Whether a raw row leaves the signal out."""
-    if TELEMETRY[signal] == "double":
-        return f"({signal} IS NULL OR isnan({signal}))"
-    return f"({signal} IS NULL)"
+def _given(signal: str) -> str:
+    return f"nanvl({signal}, NULL)" if TELEMETRY[signal] == "double" else signal
 
 
 def is_sentinel(signal: str) -> str:
-    """Whether a raw row marks the signal as invalid."""
-    return f"({signal} <=> {_sentinel(signal)})"
+    """Whether a raw row marks the signal as invalid; null if it says nothing about it."""
+    return f"({_given(signal)} = {_sentinel(signal)})"
+
+
+def valid(signal: str) -> str:
+    """The reading of a raw row; null unless it is valid."""
+    return f"nullif({_given(signal)}, {_sentinel(signal)})"
 
 
 def merged(signal: str) -> str:
@@ -30,7 +32,7 @@ def merged(signal: str) -> str:
 
     The sentinel is masked after choosing, so a correction can withdraw an earlier reading.
     """
-    return f"nullif(max_by({signal}, IF({is_missing(signal)}, NULL, seq)), {_sentinel(signal)})"
+    return f"nullif(max_by({signal}, seq) FILTER (WHERE {_given(signal)} IS NOT NULL), {_sentinel(signal)})"
 
 
 def is_finite(value: str) -> str:

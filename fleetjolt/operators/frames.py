@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetjolt.functions.readings import is_missing, is_sentinel, merged
-from fleetjolt.functions.sql import columns, literal, record, stacked
+from fleetjolt.functions.readings import is_sentinel, merged
+from fleetjolt.functions.sql import array_of, columns, literal, record
 from fleetjolt.layouts import FRAME_KEY, SIGNALS, VEHICLE_DAY
 from fleetjolt.operators.ordered import first_per_key
 
@@ -77,33 +77,28 @@ def merge_code_lists(telemetry: DataFrame) -> DataFrame:
 def reading_quality(telemetry: DataFrame) -> DataFrame:
     """Count the valid, missing and invalid readings of every signal per vehicle and day.
 
-    Each row is reduced to two bit sets before copies are removed, so the shuffle carries no signal values.
+    Each row is reduced to one verdict per signal before copies are removed, so no readings are shuffled.
     """
-
-    def bit_set(test) -> str:
-        return " + ".join(f"IF({test(signal)}, {1 << bit}L, 0L)" for bit, signal in enumerate(SIGNALS))
-
-    counts = {
-        f"{kind}_{signal}": f"sum(bit_get({kind}, {bit}))"
-        for kind in ("missing", "sentinel")
-        for bit, signal in enumerate(SIGNALS)
-    }
-    per_signal = stacked(
-        record(signal_name=literal(name), missing_rows=f"missing_{name}", sentinel_rows=f"sentinel_{name}")
-        for name in SIGNALS
+    per_signal = array_of(
+        record(
+            signal_name=literal(signal),
+            given_rows=f"count(get(verdicts, {place}))",
+            sentinel_rows=f"count_if(get(verdicts, {place}))",
+        )
+        for place, signal in enumerate(SIGNALS)
     )
     return (
         keyed_rows(telemetry)
-        .select(*VEHICLE_DAY, "seq", *columns(missing=bit_set(is_missing), sentinel=bit_set(is_sentinel)))
+        .selectExpr(*VEHICLE_DAY, "seq", f"{array_of(map(is_sentinel, SIGNALS))} AS verdicts")
         .distinct()
         .groupBy(VEHICLE_DAY)
-        .agg(*columns(all_rows="count(*)", **counts))
-        .selectExpr(*VEHICLE_DAY, "all_rows", per_signal)
+        .agg(*columns(all_rows="count(*)", signals=per_signal))
+        .selectExpr(*VEHICLE_DAY, "all_rows", "inline(signals)")
         .selectExpr(
             *VEHICLE_DAY,
             "signal_name",
-            "all_rows - missing_rows - sentinel_rows AS valid_rows",
-            "missing_rows",
+            "given_rows - sentinel_rows AS valid_rows",
+            "all_rows - given_rows AS missing_rows",
             "sentinel_rows",
         )
     )

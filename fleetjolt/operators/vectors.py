@@ -16,6 +16,11 @@ NEAREST_TYPE = "struct<distance: double, cluster: int>"
 MAX_BROADCAST_VALUES = 4_000_000
 
 
+def vector_literal(values: Sequence[float]) -> str:
+    """A vector constant."""
+    return f"CAST({array_of(map(literal, values))} AS ARRAY<DOUBLE>)"
+
+
 def _all_finite(vector: str) -> str:
     # Looking for NaN gives null, not false, in an array that has a null.
     return (
@@ -54,8 +59,7 @@ class Scaling:
 
     def applied_to(self, vector: str) -> str:
         """The scaled vector."""
-        scaled = (f"{vector}[{place}] / {literal(divisor)}" for place, divisor in enumerate(self.divisors))
-        return f"CAST({array_of(scaled)} AS ARRAY<DOUBLE>)"
+        return f"zip_with({vector}, {vector_literal(self.divisors)}, (value, divisor) -> value / divisor)"
 
 
 def mean_vectors(rows: DataFrame, group: str, vector: str) -> DataFrame:

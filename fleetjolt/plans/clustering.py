@@ -5,11 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetjolt.functions.sql import array_of, columns, literal
+from fleetjolt.functions.sql import array_of, columns
 from fleetjolt.layouts import VEHICLE_DAY
 from fleetjolt.operators.kmeans import Centroids, fit_centroids
 from fleetjolt.operators.materialize import materialize
-from fleetjolt.operators.vectors import Scaling, assign, mean_vectors, nearest
+from fleetjolt.operators.vectors import Scaling, assign, mean_vectors, nearest, vector_literal
 from fleetjolt.plans import kinematics
 from fleetjolt.plans.incidents import Incidents
 
@@ -59,7 +59,7 @@ class ClusterModel:
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """The model as one row, to be saved."""
-        divisors = f"CAST({array_of(map(literal, self.scaling.divisors))} AS ARRAY<DOUBLE>)"
+        divisors = vector_literal(self.scaling.divisors)
         return spark.sql(f"SELECT {divisors} AS divisors, {self._centroid_array} AS centroids")
 
     @classmethod
@@ -70,8 +70,7 @@ class ClusterModel:
 
     @property
     def _centroid_array(self) -> str:
-        centroids = array_of(array_of(map(literal, centroid)) for centroid in self.centroids)
-        return f"CAST({centroids} AS ARRAY<ARRAY<DOUBLE>>)"
+        return f"CAST({array_of(map(vector_literal, self.centroids))} AS ARRAY<ARRAY<DOUBLE>>)"
 
 
 def whiten(embeddings: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """The table that explains fault codes, and the logged replies of the lookup service that feed it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetjolt.functions.json_text import numbers_as_text, parse_object
-from fleetjolt.functions.readings import is_sentinel
+from fleetjolt.functions.readings import valid
 from fleetjolt.functions.sql import columns, evaluated_once, named
 from fleetjolt.layouts import FAULT_MAPPING, as_ddl, columns_between
 from fleetjolt.operators.ordered import first_per_key
@@ -137,12 +136,7 @@ def model_catalog(telemetry: DataFrame, responses: DataFrame, mapping: DataFrame
 
     Only pairs that the mapping knows give a row, so it is filtered by both lists and no pairs are formed.
     """
-    models = telemetry.where(f"NOT {is_sentinel('vehicle_model')}").select(
-        F.col("vehicle_model").alias("configuration_level")
-    )
-    codes = responses.selectExpr("explode(dtc_numbers) AS dtc_number")
-    return newest_entries(
-        mapping.join(models.distinct(), "configuration_level", "left_semi").join(
-            codes.distinct(), "dtc_number", "left_semi"
-        )
-    )
+    models = telemetry.selectExpr(f"{valid('vehicle_model')} AS configuration_level").distinct()
+    codes = responses.selectExpr("explode(dtc_numbers) AS dtc_number").distinct()
+    in_fleet = mapping.join(models, "configuration_level", "left_semi")
+    return newest_entries(in_fleet.join(codes, "dtc_number", "left_semi"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fleetjolt.functions.json_text import parse_object
-from fleetjolt.functions.readings import is_missing, is_sentinel
+from fleetjolt.functions.readings import valid
 from fleetjolt.functions.sql import array_of, columns, literal, named, one_of, record, stacked
 from fleetjolt.functions.text import or_unknown
 from fleetjolt.layouts import VEHICLE_DAY
@@ -16,8 +16,8 @@ from fleetjolt.plans.weather import with_weather
 
 THRESHOLD_SIGNALS = ("vehspd", "lonaccr", "lataccr", "brkpedlperct", "vcuaccrpedlrat", "hvbattinsulrn")
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
-QUANTILE_ACCURACY = 2_000
-"""An estimated quantile is off by at most this fraction's inverse in rank."""
+QUANTILE_ACCURACY = 5_000
+"""The rank of an estimated quantile is off by at most one in this many readings."""
 
 VEHICLE_SKETCH_BITS = 14
 """The size of the sketches that count vehicles, for a standard error of 0.8 %."""
@@ -131,10 +131,6 @@ def signal_percentiles(telemetry: DataFrame) -> DataFrame:
 
     Each task reduces its rows to one small summary per model and signal, and only those are shuffled.
     """
-
-    def valid(signal: str) -> str:
-        return f"IF({is_missing(signal)} OR {is_sentinel(signal)}, NULL, {signal})"
-
     fractions = array_of(map(literal, QUANTILES.values()))
     summaries = {
         signal: record(

@@ -79,9 +79,8 @@ class Incidents:
         """Find the incidents now: all of them, or those on the vehicles and days that occur in ``only``."""
         rows = candidates = keyed_rows(telemetry)
         if only is not None:
-            days = distinct_days(only)
-            rows = on_dates_of(rows, days)
-            candidates = rows.join(days, VEHICLE_DAY, "left_semi")
+            rows = on_dates_of(rows, only)
+            candidates = rows.join(distinct_days(only), VEHICLE_DAY, "left_semi")
         return cls(rows, lookup_side(first_impact_times(candidates)), rules)
 
     def rows(self, span: Span) -> DataFrame:
@@ -129,9 +128,9 @@ def distinct_days(wanted: DataFrame) -> DataFrame:
     return lookup_side(upper_vin(wanted.select(VEHICLE_DAY)).dropna().distinct())
 
 
-def on_dates_of(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """Let the scan of ``rows`` skip the dates that ``days`` lacks. With too many to list, it skips none."""
-    dates = days.select("crash_date").dropna().distinct().take(MAX_PUSHED_DATES + 1)
+def on_dates_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Let the scan of ``rows`` skip the dates that ``wanted`` lacks. With too many to list, it skips none."""
+    dates = wanted.select("crash_date").dropna().distinct().take(MAX_PUSHED_DATES + 1)
     if len(dates) > MAX_PUSHED_DATES:
         return rows
     return rows.where(one_of("crash_date", (row.crash_date for row in dates)))
@@ -144,8 +143,8 @@ def identity(rules: Rules) -> Measures:
 
 def requested_telemetry(telemetry: DataFrame, requests: DataFrame) -> DataFrame:
     """The raw rows of every requested vehicle and day, each once however often it was requested."""
-    days = distinct_days(requests)
-    return upper_vin(on_dates_of(telemetry, days)).join(days, VEHICLE_DAY, "left_semi").selectExpr(*TELEMETRY)
+    rows = upper_vin(on_dates_of(telemetry, requests))
+    return rows.join(distinct_days(requests), VEHICLE_DAY, "left_semi").selectExpr(*TELEMETRY)
 
 
 def first_impact(incidents: Incidents) -> DataFrame:

@@ -17,7 +17,7 @@ from fleetjolt.layouts import REPORTS, VEHICLE_DAY
 from fleetjolt.operators.frames import keyed_rows, upper_vin
 from fleetjolt.operators.materialize import lookup_side
 from fleetjolt.plans.categories import CRASH_BUSINESS_TYPE, crash_level
-from fleetjolt.plans.incidents import IS_IMPACT, distinct_days, on_dates_of
+from fleetjolt.plans.incidents import IS_IMPACT, on_dates_of
 from fleetjolt.plans.report import IS_REPORTABLE
 from fleetjolt.sources.text_lists import load_lists
 
@@ -168,12 +168,11 @@ def outbox_events(served: DataFrame, delivery: Delivery) -> DataFrame:
 
 def missing_data_alerts(wanted: DataFrame, telemetry: DataFrame) -> DataFrame:
     """The rows of ``wanted`` whose vehicle and day show no impact, with a message for the data's owners."""
-    days = distinct_days(wanted)
     uploads = (
-        on_dates_of(keyed_rows(telemetry), days)
+        on_dates_of(keyed_rows(telemetry), wanted)
         .groupBy(VEHICLE_DAY)
         .agg(*columns(has_impact=f"bool_or(({IS_IMPACT}) IS TRUE)"))
-        .join(days, VEHICLE_DAY)
+        .join(wanted.select(VEHICLE_DAY).distinct(), VEHICLE_DAY)
     )
     alert = {
         "vin_tail": vin_tail("vin"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetjolt.functions.sql import evaluated_once
 from fleetjolt.functions.text import vin_tail
 from fleetjolt.functions.times import event_time
 from fleetjolt.layouts import ALARM_WINDOWS, FRAME_KEY, VEHICLE_DAY, as_ddl
@@ -52,6 +53,8 @@ def start_attaching_telemetry(
         f"read_at >= alarm_at + INTERVAL {window.start} MILLISECONDS"
         f" AND read_at <= alarm_at + INTERVAL {window.end} MILLISECONDS"
     )
+    # The exact test of the offset stays out of the join, whose condition Spark reads to decide what to release.
+    offset = f"{evaluated_once('ts - alarm_ts')} AS dt"
     matches = (
         in_own_bucket(readings, JOIN_BUCKET_MS)
         .alias("reading")
@@ -59,9 +62,7 @@ def start_attaching_telemetry(
             in_reached_buckets(events, "alarm_ts", window, JOIN_BUCKET_MS).alias("event"),
             F.expr(f"{same_place} AND {in_window}"),
         )
-        .selectExpr(
-            "warning_id", "event.vin", "alarm_ts", "seq", "event.crash_date", "ts - alarm_ts AS dt", *ATTACHED_SIGNALS
-        )
+        .selectExpr("warning_id", "event.vin", "alarm_ts", "seq", "event.crash_date", offset, *ATTACHED_SIGNALS)
         .where(window.condition)
     )
     writer = matches.writeStream.format("parquet").option("path", store.path("alarm_windows"))

@@ -11,11 +11,28 @@ MAX_TABLE_VERSIONS = 50
 
 POLL_SECONDS = 1
 
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+"""State grows with the telemetry within the lateness bound, so it is kept on disk unless the session says otherwise."""
+
 
 def start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
     """Run a batch at the interval ``every``, or without one work off what has arrived and then stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).trigger(**trigger).start()
+    settings = store.spark.conf
+    defaults = {key: value for key, value in STATE_DEFAULTS.items() if settings.get(key, None) is None}
+    # A query copies the settings as it starts, so the caller's session can be left as it was.
+    try:
+        for key, value in defaults.items():
+            settings.set(key, value)
+        return writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).trigger(**trigger).start()
+    finally:
+        for key in defaults:
+            settings.unset(key)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

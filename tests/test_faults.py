@@ -13,7 +13,8 @@ from tests.comparing import assert_same_rows
 def test_only_complete_json_objects_raise_faults(spark):
     readable = ['{"A":"EPS"}', ' {"A":["EPS","BCP",null],"B":[],"a":""} ', '{"C":"[\\"x\\"]","C":null}']
     unreadable = ['{"X":"EPS"', '{"X":"EPS"} junk', '{"X":"a"}/{"Y":"b"}', '{"X":"a"},{"Y":"b"}', "{'X':'EPS'}"]
-    rows = [at(-5000, dtc_code=text) for text in [*readable, *unreadable, '[{"X":"a"}]', "X/Y", "17", ""]]
+    not_objects = ['[{"X":"a"}]', '{"X":"a"},{"Y":"b"}]', "X/Y", "17", ""]
+    rows = [at(-5000, dtc_code=text) for text in [*readable, *unreadable, *not_objects]]
     assert_same_rows(
         faults.incident_faults(crashes(spark, {"car": rows})).select("dtc_number", "ecu").collect(),
         [("A", "EPS"), ("A", "BCP"), ("A", None), ("a", ""), ("C", '["x"]'), ("C", None)],
