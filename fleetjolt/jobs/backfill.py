@@ -39,6 +39,7 @@ def backfill(
     pending = materialize(pending)
 
     delivery = desk.delivery()
+    # Only calendar days are collected; the crashes themselves stay distributed.
     dates = [row.crash_date for row in pending.select("crash_date").dropna().distinct().collect()]
     # Even an empty list takes one step, which creates the tables.
     for step in list(batched(sorted(dates), dates_per_step)) or [()]:

@@ -14,7 +14,7 @@ def load_dictionary(store: Store, initial: DataFrame, records: DataFrame) -> Dat
     """
     judged = materialize(fault_dictionary.judge_records(records))
     rejected = fault_dictionary.rejected_records(judged)
-    store.table("rejected_csv_records").add_unseen(rejected, ["record_id", "file_name", "csv_text"])
+    store.table("rejected_csv_records").add_unseen(rejected, ["file_name", "csv_text"])
 
     table = store.table("dtc_dictionary")
     before = table.read() if table.exists() else table.replace(initial)
@@ -22,16 +22,15 @@ def load_dictionary(store: Store, initial: DataFrame, records: DataFrame) -> Dat
     return before.selectExpr("*", "false AS appended").unionByName(appended.selectExpr("*", "true AS appended"))
 
 
-def screen_replies(store: Store, responses: DataFrame) -> DataFrame:
-    """Parse logged replies of the lookup service, putting the failed and malformed ones in quarantine."""
+def refresh_mapping(store: Store, initial: DataFrame, responses: DataFrame) -> DataFrame:
+    """Merge logged replies of the lookup service into the mapping, which starts as ``initial``.
+
+    Failed and malformed replies go to quarantine. Returns the whole mapping with the ``action`` on each row.
+    """
     replies = materialize(fault_mapping.parse_replies(responses))
     store.table("failed_replies").add_unseen(fault_mapping.failed_replies(replies), ["response_id"])
-    return replies
 
-
-def refresh_mapping(store: Store, initial: DataFrame, responses: DataFrame) -> DataFrame:
-    """Merge logged replies into the mapping, which starts as ``initial``, and tell the ``action`` on each row."""
     table = store.table("dtc_mapping")
-    merged = materialize(fault_mapping.merge_replies(table.read_or(initial), screen_replies(store, responses)))
+    merged = materialize(fault_mapping.merge_replies(table.read_or(initial), replies))
     table.replace(merged.drop("action"))
     return merged

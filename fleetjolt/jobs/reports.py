@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from fleetjolt.layouts import REPORT_KEY, REPORTS, VEHICLE_DAY
 from fleetjolt.operators.frames import upper_vin
+from fleetjolt.operators.keys import with_keys_of
 from fleetjolt.operators.materialize import materialize
 from fleetjolt.operators.ordered import first_per_key
-from fleetjolt.operators.upsert import with_keys_of
 from fleetjolt.plans import publishing, report
 from fleetjolt.plans.incidents import Incidents
 from fleetjolt.plans.publishing import Delivery
@@ -69,7 +69,7 @@ class ReportDesk:
         incidents = Incidents.detect(self.warehouse.read("telemetry"), self.rules, only=requests)
         weather = self.warehouse.read("weather_responses") if self.with_weather else None
         findings = materialize(report.findings(incidents, self.warehouse.read("dtc_mapping"), weather))
-        outcomes = publishing.with_outcomes(requests, findings)
+        outcomes = materialize(publishing.with_outcomes(requests, findings))
         served = outcomes.where("outcome = 'reported'")
         upsert_changed_reports(publishing.reports_to_store(served, findings, delivery), self.store)
         return outcomes

@@ -37,7 +37,8 @@ def fit_centroids(points: DataFrame, key: Sequence[str], vector: str, k: int, se
     tasks = min(math.ceil(count / POINTS_PER_TASK), MAX_TASKS)
     laid_out = points.repartition(tasks, *key).sortWithinPartitions(*key).selectExpr(f"{vector} AS point")
     features = laid_out.select(array_to_vector("point").alias("features"))
-    model = KMeans(k=k, seed=seed, tol=TOLERANCE, maxIter=MLLIB_ITERATIONS).fit(features)
+    # The block solver fails when there are fewer different points than clusters.
+    model = KMeans(k=k, seed=seed, tol=TOLERANCE, maxIter=MLLIB_ITERATIONS, solver="row").fit(features)
     centroids = [centre.tolist() for centre in model.clusterCenters()]
     # MLlib stops when no centroid moves further than the tolerance, and then no distance changes by more.
     converged = model.summary.numIter < MLLIB_ITERATIONS

@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from fleetjolt.functions.sql import columns
-from fleetjolt.operators.materialize import materialize
+from fleetjolt.operators.materialize import lookup_side, materialize
 
 _COMBINE = {
     "max": "greatest({0}, {1})",
@@ -89,10 +89,10 @@ def exact_median(rows: DataFrame, key: Sequence[str], value: str, name: str) ->
     ranked = aggregate_before(
         counted, key, order=value, slice_by=f"rint({value})", function="sum", value="_count", name="_below"
     )
-    totals = counted.groupBy(*key).agg(*columns(_half="sum(_count) / 2"))
+    totals = rows.groupBy(*key).agg(*columns(_half=f"count({value}) / 2"))
     return (
         ranked.fillna({"_below": 0})
-        .join(totals, list(key))
+        .join(lookup_side(totals), list(key))
         .where("_half BETWEEN _below AND _below + _count")
         .groupBy(*key)
         .agg(*columns(**{name: f"avg({value})"}))

@@ -6,26 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetjolt.functions.sql import columns, named
-from fleetjolt.operators.materialize import lookup_side
-
-
-def _with_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the key as one struct, in which nulls compare as equal."""
-    return rows.selectExpr("*", f"struct({', '.join(key)}) AS _key")
-
-
-def _distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return _with_key(rows, key).select("_key").distinct()
-
-
-def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``. A few keys are found in a large table without shuffling it."""
-    return _with_key(rows, key).join(lookup_side(_distinct_keys(others, key)), "_key", "left_semi").drop("_key")
-
-
-def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``."""
-    return _with_key(rows, key).join(_distinct_keys(others, key), "_key", "left_anti").drop("_key")
+from fleetjolt.operators.keys import with_key_struct
 
 
 def upsert(
@@ -46,9 +27,9 @@ def upsert(
     Returns the whole resulting table with two more columns: ``action`` is 'kept', 'updated' or 'inserted',
     and ``changed`` tells whether any value differs from what was stored.
     """
-    old = _with_key(stored, key)
+    old = with_key_struct(stored, key)
     first_ids = old.groupBy("_key").agg(*columns(id="min(id)"))
-    new = _with_key(incoming, key).join(first_ids, "_key", "left")
+    new = with_key_struct(incoming, key).join(first_ids, "_key", "left")
     # The id is part of the join key, so the rows of a much-repeated logical key spread over all tasks.
     paired = old.alias("old").join(new.alias("new"), F.expr("old._key = new._key AND old.id <=> new.id"), "full")
 

@@ -70,31 +70,22 @@ def reply_entries(replies: DataFrame) -> DataFrame:
     )
 
 
-def _latest_entries(replies: DataFrame) -> DataFrame:
-    return first_per_key(reply_entries(replies), ENTRY_KEY, "response_id DESC, item_no DESC").drop("item_no")
-
-
 def merge_replies(mapping: DataFrame, replies: DataFrame) -> DataFrame:
-    """The mapping after the latest entry of each key is upserted, with the ``action`` taken on every row."""
-    incoming = _latest_entries(replies).drop("response_id")
-    return upsert(mapping.selectExpr(*FAULT_MAPPING), incoming, ENTRY_KEY).drop("changed")
-
-
-def merge_newer_replies(mapping: DataFrame, replies: DataFrame) -> DataFrame:
-    """Like ``merge_replies`` for replies that come in any order.
+    """The mapping after the latest entry of each key is upserted, with the ``action`` taken on every row.
 
-    Each row remembers the ``response_id`` that last wrote it, and only a newer reply may write it again.
+    Each row remembers the ``response_id`` that last wrote it and is safe from older replies, so replies may be
+    merged in any order and any number of times.
     """
     if "response_id" not in mapping.columns:
         mapping = mapping.selectExpr("*", "bigint(NULL) AS response_id")
     applied = mapping.groupBy(ENTRY_KEY).agg(*columns(applied_id="max(response_id)"))
     incoming = (
-        _latest_entries(replies)
+        first_per_key(reply_entries(replies), ENTRY_KEY, "response_id DESC, item_no DESC")
         .join(applied, ENTRY_KEY, "left")
-        .where("applied_id IS NULL OR response_id > applied_id")
-        .drop("applied_id")
+        .where("applied_id IS NULL OR response_id >= applied_id")
+        .drop("item_no", "applied_id")
     )
-    return upsert(mapping.selectExpr(*FAULT_MAPPING, "response_id"), incoming, ENTRY_KEY).drop("action", "changed")
+    return upsert(mapping.selectExpr(*FAULT_MAPPING, "response_id"), incoming, ENTRY_KEY).drop("changed")
 
 
 def reply_gaps(replies: DataFrame) -> DataFrame:
@@ -138,5 +129,5 @@ def model_catalog(telemetry: DataFrame, responses: DataFrame, mapping: DataFrame
     """
     models = telemetry.selectExpr(f"{valid('vehicle_model')} AS configuration_level").distinct()
     codes = responses.selectExpr("explode(dtc_numbers) AS dtc_number").distinct()
-    in_fleet = mapping.join(models, "configuration_level", "left_semi")
-    return newest_entries(in_fleet.join(codes, "dtc_number", "left_semi"))
+    entries = newest_entries(mapping)
+    return entries.join(codes, "dtc_number").join(models, "configuration_level").select(entries.columns)

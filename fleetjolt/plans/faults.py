@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from fleetjolt.functions.json_text import parse_object, to_json_with_nulls
 from fleetjolt.functions.sql import array_of, columns, flag, named, one_of, record
 from fleetjolt.layouts import VEHICLE_DAY
-from fleetjolt.operators.materialize import materialize
+from fleetjolt.operators.materialize import lookup_side, materialize
 from fleetjolt.plans import vehicle
 from fleetjolt.plans.fault_mapping import newest_entries
 from fleetjolt.plans.incidents import Incidents, MeasureDefinition
@@ -60,7 +60,7 @@ def _describe(incidents: Incidents, models: DataFrame, mapping: DataFrame) -> Da
     return (
         incident_faults(incidents)
         .join(models.select(*VEHICLE_DAY, "vehicle_model"), VEHICLE_DAY)
-        .join(entries, ["vehicle_model", "dtc_number"], "left")
+        .join(lookup_side(entries), ["vehicle_model", "dtc_number"], "left")
         .selectExpr(
             *FAULT_KEY,
             "vehicle_model",

@@ -77,11 +77,12 @@ class Incidents:
         cls, telemetry: DataFrame, rules: Rules = DEFAULT_RULES, only: DataFrame | None = None
     ) -> "Incidents":
         """Find the incidents now: all of them, or those on the vehicles and days that occur in ``only``."""
-        rows = candidates = keyed_rows(telemetry)
+        rows = keyed_rows(telemetry if only is None else on_dates_of(telemetry, only))
+        anchors = first_impact_times(rows)
         if only is not None:
-            rows = on_dates_of(rows, only)
-            candidates = rows.join(distinct_days(only), VEHICLE_DAY, "left_semi")
-        return cls(rows, lookup_side(first_impact_times(candidates)), rules)
+            # Spark would move a semi join below the aggregation, and so shuffle raw rows by vehicle.
+            anchors = anchors.join(distinct_days(only), VEHICLE_DAY)
+        return cls(rows, lookup_side(anchors), rules)
 
     def rows(self, span: Span) -> DataFrame:
         """The raw rows in the span around each impact, with ``t0`` and their offset ``dt`` from it."""
@@ -124,8 +125,8 @@ def first_impact_times(rows: DataFrame) -> DataFrame:
 
 
 def distinct_days(wanted: DataFrame) -> DataFrame:
-    """The vehicles and days that occur in ``wanted``, ready to be joined to telemetry."""
-    return lookup_side(upper_vin(wanted.select(VEHICLE_DAY)).dropna().distinct())
+    """The vehicles and days that occur in ``wanted``, each once."""
+    return upper_vin(wanted.select(VEHICLE_DAY)).dropna().distinct()
 
 
 def on_dates_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def identity(rules: Rules) -> Measures:
 def requested_telemetry(telemetry: DataFrame, requests: DataFrame) -> DataFrame:
     """The raw rows of every requested vehicle and day, each once however often it was requested."""
     rows = upper_vin(on_dates_of(telemetry, requests))
-    return rows.join(distinct_days(requests), VEHICLE_DAY, "left_semi").selectExpr(*TELEMETRY)
+    return rows.join(lookup_side(distinct_days(requests)), VEHICLE_DAY, "left_semi").selectExpr(*TELEMETRY)
 
 
 def first_impact(incidents: Incidents) -> DataFrame:

@@ -17,7 +17,7 @@ from fleetjolt.layouts import REPORTS, VEHICLE_DAY
 from fleetjolt.operators.frames import keyed_rows, upper_vin
 from fleetjolt.operators.materialize import lookup_side
 from fleetjolt.plans.categories import CRASH_BUSINESS_TYPE, crash_level
-from fleetjolt.plans.incidents import IS_IMPACT, on_dates_of
+from fleetjolt.plans.incidents import IS_IMPACT, distinct_days, on_dates_of
 from fleetjolt.plans.report import IS_REPORTABLE
 from fleetjolt.sources.text_lists import load_lists
 
@@ -172,7 +172,7 @@ def missing_data_alerts(wanted: DataFrame, telemetry: DataFrame) -> DataFrame:
         on_dates_of(keyed_rows(telemetry), wanted)
         .groupBy(VEHICLE_DAY)
         .agg(*columns(has_impact=f"bool_or(({IS_IMPACT}) IS TRUE)"))
-        .join(wanted.select(VEHICLE_DAY).distinct(), VEHICLE_DAY)
+        .join(distinct_days(wanted), VEHICLE_DAY)
     )
     alert = {
         "vin_tail": vin_tail("vin"),

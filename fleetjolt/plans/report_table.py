@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fleetjolt.functions.sql import flag, named
 from fleetjolt.functions.times import timestamp_literal
 from fleetjolt.layouts import LEGACY_REPORTS, REPORT_KEY, REPORTS
+from fleetjolt.operators.keys import without_keys_of
 from fleetjolt.operators.ordered import first_per_key
-from fleetjolt.operators.upsert import upsert, without_keys_of
+from fleetjolt.operators.upsert import upsert
 from fleetjolt.rules import DEFAULT_RULES
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from fleetjolt.functions.json_text import parse_object
 from fleetjolt.functions.sql import evaluated_once, named
 from fleetjolt.functions.times import hour_of_epoch_ms, hour_of_timestamp
+from fleetjolt.operators.keys import with_keys_of
+from fleetjolt.operators.materialize import lookup_side
 from fleetjolt.operators.ordered import first_per_key
 
 SUCCESS_CODE = 200
@@ -31,12 +33,12 @@ def with_weather(measured: DataFrame, responses: DataFrame | None) -> DataFrame:
         unknown = {**dict.fromkeys(WEATHER_COLUMNS, "double(NULL)"), "env_weather": "string(NULL)"}
         return measured.selectExpr("*", *named(unknown))
     crashes = measured.selectExpr("*", f"{hour_of_epoch_ms('t0')} AS epoch_hour")
+    fetched = responses.selectExpr("*", f"{hour_of_timestamp('fetched_at')} AS epoch_hour")
     usable = (
-        responses.selectExpr("*", f"{hour_of_timestamp('fetched_at')} AS epoch_hour")
-        .join(crashes.select(CITY_HOUR).distinct(), CITY_HOUR, "left_semi")
+        with_keys_of(fetched, crashes, CITY_HOUR)
         .selectExpr("*", f"{evaluated_once(parse_object('body', REPLY_SCHEMA))} AS reply")
         .where(f"reply.cod = {SUCCESS_CODE}")
         .selectExpr(*CITY_HOUR, "fetch_id", *named(WEATHER_COLUMNS))
     )
-    hourly = first_per_key(usable, CITY_HOUR, "fetch_id DESC")
+    hourly = lookup_side(first_per_key(usable, CITY_HOUR, "fetch_id DESC"))
     return crashes.join(hourly, CITY_HOUR, "left").drop("epoch_hour", "fetch_id")

@@ -52,7 +52,7 @@ def dtc_model_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_dtc_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the logged replies of the lookup service into the mapping."""
     mapping, responses = tables(spark, folder, "dtc_mapping", "dtc_responses")
-    return fault_tables.refresh_mapping(fresh_store(spark, "mapping"), mapping, responses)
+    return fault_tables.refresh_mapping(fresh_store(spark, "mapping"), mapping, responses).drop("response_id")
 
 
 def _csv_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetjolt.operators.keys import with_keys_of, without_keys_of
 from fleetjolt.operators.ordered import first_per_key
-from fleetjolt.operators.upsert import with_keys_of, without_keys_of
 from fleetjolt.sources.files import is_file, matching_names
 
 _VERSION = re.compile(r"(?P<number>\d{10})-(?P<kind>full|added)")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetjolt.jobs.fault_tables import screen_replies
-from fleetjolt.plans.fault_mapping import merge_newer_replies
+from fleetjolt.jobs.fault_tables import refresh_mapping
 from fleetjolt.sources.store import Store
 from fleetjolt.streaming.running import MAX_TABLE_VERSIONS, start
 
@@ -13,10 +12,9 @@ def start_merging_replies(
     responses: DataFrame, initial: DataFrame, store: Store, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the table ``dtc_mapping``, which starts as ``initial``. An older reply never overwrites a newer one."""
-    mapping = store.table("dtc_mapping")
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        mapping.replace(merge_newer_replies(mapping.read_or(initial), screen_replies(store, batch)))
+        refresh_mapping(store, initial, batch)
         store.table("failed_replies").compact(MAX_TABLE_VERSIONS)
 
     return [start(responses.writeStream.foreachBatch(merge), store, "dtc_mapping", every)]

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tests run much generated code once each, for which the optimising compiler only costs time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn600m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

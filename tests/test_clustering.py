@@ -8,7 +8,7 @@ from fleetjolt.operators import kmeans, vectors
 from fleetjolt.plans import clustering
 from fleetjolt.queries.catalog import QUERIES
 from fleetjolt.sources.warehouse import Warehouse
-from tests.builders import NAN, frame_of
+from tests.builders import NAN, by_case, crashes, each_second, frame_of
 from tests.comparing import assert_same_rows
 
 
@@ -71,6 +71,22 @@ def test_few_different_points_give_few_clusters(spark, points, members):
     assert [row.members for row in sorted(described.collect())] == members
 
 
+def test_four_different_customers_fill_four_segments_however_often_one_repeats(spark):
+    layout = {"o_custkey": "bigint", "recency_days": "int", "frequency": "bigint", "monetary": "double"}
+    profiles = [(5, 1, 0.0)] * 200 + [(-3, 1, 0.0), (5, 1, 0.01), (5, 1, 1e9)]
+    customers = frame_of(spark, layout, [(key, *profile) for key, profile in enumerate(profiles)])
+    segments = clustering.customer_segments(customers).groupBy("segment").count()
+    assert sorted(row["count"] for row in segments.collect()) == [1, 1, 1, 200]
+
+
+def test_crashes_without_finite_features_are_not_clustered(spark):
+    def drive(speed):
+        return each_second(-6000, vehspd=[speed] * 7, lonaccr=[-1] * 7, lataccr=[0] * 7)
+
+    found = crashes(spark, {"slow": drive(10), "fast": drive(90), "endless": drive(float("inf")), "silent": []})
+    assert by_case(clustering.crash_kinds(found), "cluster", "distance") == {"slow": (0, 0), "fast": (1, 0)}
+
+
 def test_the_fit_ignores_row_order_and_partitioning(spark):
     rows = list(enumerate(np.random.default_rng(0).uniform(size=(60, 2)).tolist()))
     first, second = (

@@ -6,8 +6,8 @@ from bisect import bisect_left, bisect_right
 
 from fleetjolt.plans import fleet
 from fleetjolt.queries.catalog import QUERIES
-from tests.builders import INVALID
-from tests.comparing import plain_sql
+from tests.builders import INVALID, NAN, frame_of
+from tests.comparing import assert_same_rows, plain_sql
 
 
 def test_percentiles_are_readings_of_nearly_the_right_rank(spark, samples):
@@ -31,6 +31,15 @@ def test_percentiles_are_readings_of_nearly_the_right_rank(spark, samples):
             assert up_to >= (quantile - 0.001) * len(values) - 1
 
 
+def test_percentiles_skip_invalid_readings_and_pool_unknown_models(spark):
+    readings = [("M", 5), ("M", 5), ("M", 9), ("M", NAN), ("M", INVALID), (None, 1), ("-10000", 1), ("silent", None)]
+    rows = frame_of(spark, "telemetry", [{"vehicle_model": model, "vehspd": speed} for model, speed in readings])
+    assert_same_rows(
+        fleet.signal_percentiles(rows).collect(),
+        [("M", "vehspd", 3, 5.0, 5.0, 9.0, 9.0), ("unknown", "vehspd", 2, 1.0, 1.0, 1.0, 1.0)],
+    )
+
+
 def test_fault_reach_is_close_to_the_exact_count(spark, samples):
     folder = samples / "sf0.01"
     raised = {}

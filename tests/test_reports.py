@@ -12,6 +12,7 @@ from fleetjolt.jobs.backfill import backfill
 from fleetjolt.jobs.late_refresh import replay_late_rows
 from fleetjolt.jobs.reports import ReportDesk
 from fleetjolt.plans import assessment, categories, publishing, report, report_table, safety
+from fleetjolt.queries.catalog import QUERIES
 from fleetjolt.sources.warehouse import Warehouse
 from tests.builders import DAY, T0, at, by_case, check_cases, crashes, deliver_small_fleet, frame_of, uploads
 from tests.comparing import assert_same_rows
@@ -174,6 +175,12 @@ def test_a_prompt_states_known_facts_and_no_identity(spark):
     assert "TESTCAR1" not in prompt
 
 
+def test_every_sample_report_gets_a_prompt(spark, samples):
+    folder = str(samples / "sf0.01")
+    prompts = QUERIES["assessment_prompts"](spark, folder).where("prompt IS NOT NULL")
+    assert prompts.count() == Warehouse(spark, folder).read("stored_reports").count()
+
+
 def test_assessments_are_kept_and_only_failures_are_retried(spark, store):
     def stand_in(answer: str, refused: str):
         """A made-up model that gives one fixed answer, and fails on prompts with the refused word."""

@@ -1,15 +1,17 @@
 """The plans have the shape that large and skewed data need."""
 
 import re
+from pathlib import Path
 
 import pytest
 
-from fleetjolt.operators.materialize import BROADCAST_SETTING, broadcast_limit, lookup_side
+from fleetjolt.operators.materialize import BROADCAST_SETTING, broadcast_limit, lookup_side, materialize
 from fleetjolt.plans import kinematics, occupants, safety
 from fleetjolt.plans.incidents import Incidents
 from fleetjolt.queries.catalog import QUERIES
+from fleetjolt.session import CHECKPOINT_SETTING
 from fleetjolt.sources.warehouse import TABLES, Warehouse, conform
-from tests.builders import DAY, at, frame_of, uploads
+from tests.builders import DAY, at, deliver, frame_of, uploads
 from tests.comparing import assert_matches_statement
 
 
@@ -49,6 +51,16 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, configure
     assert ("BroadcastHashJoin" in plan_of(spark.range(10**7).join(lookup_side(wide_rows), "id"))) == broadcast
 
 
+def test_materialised_rows_need_neither_their_source_nor_executor_storage(spark, tmp_path):
+    telemetry = Warehouse(spark, deliver(tmp_path, telemetry=uploads({"CAR": []}))).read("telemetry")
+    checkpoints = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(checkpoints.glob("*/rdd-*"))
+    kept = materialize(telemetry.groupBy("vin").count())
+    (tmp_path / "telemetry.parquet" / "0000.parquet").write_bytes(b"")
+    assert set(checkpoints.glob("*/rdd-*")) - before
+    assert kept.collect() == [("CAR", 1)]
+
+
 def test_a_flood_of_copies_is_split_in_the_join_and_merged_before_the_next_shuffle(spark, configure, plan_of):
     configure(
         {
