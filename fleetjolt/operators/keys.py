@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetjolt.operators.materialize import lookup_side
+from fleetjolt.operators.materialize import lookup_side, lookup_side_measured
 
 
 def with_key_struct(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -13,15 +13,23 @@ def with_key_struct(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``. They are not shuffled if those keys are few."""
-    return _filtered(rows, others, key, "left_semi")
+    """The rows whose key occurs in ``others``. They are not shuffled if those keys are few.
+
+    The range of each integer in the key is pushed to the scan. Looking up a recent batch in a table that has
+    grown over time therefore skips its older files.
+    """
+    integers = [name for name, data_type in others.dtypes if name in key and data_type in ("int", "bigint")]
+    ends = {f"{end}_{name}": f"coalesce({end}(_key.{name}), 0)" for name in integers for end in ("min", "max")}
+    keys, found = lookup_side_measured(_distinct_keys(others, key), **ends)
+    for name in integers:
+        rows = rows.where(f"{name} IS NULL OR {name} BETWEEN {found[f'min_{name}']} AND {found[f'max_{name}']}")
+    return with_key_struct(rows, key).join(keys, "_key", "left_semi").drop("_key")
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``. They are not shuffled if those keys are few."""
-    return _filtered(rows, others, key, "left_anti")
+    return with_key_struct(rows, key).join(lookup_side(_distinct_keys(others, key)), "_key", "left_anti").drop("_key")
 
 
-def _filtered(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = lookup_side(with_key_struct(others, key).select("_key").distinct())
-    return with_key_struct(rows, key).join(keys, "_key", how).drop("_key")
+def _distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return with_key_struct(rows, key).select("_key").distinct()

@@ -34,13 +34,21 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     the shape in which adaptive execution splits a hot key over many tasks; it cannot do so when one side
     comes out of an aggregation.
     """
-    spark = rows.sparkSession
-    stored, measured = materialize_measured(rows, size=f"coalesce(sum({_row_bytes(rows)}), 0)")
-    if measured["size"] <= broadcast_limit(spark):
-        return F.broadcast(stored)
+    return lookup_side_measured(rows)[0]
+
+
+def lookup_side_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """``lookup_side``, with aggregates over all its rows from the same pass."""
+    stored, measured = materialize_measured(rows, size=f"coalesce(sum({_row_bytes(rows)}), 0)", **aggregates)
+    return stored.hint(_join_strategy(rows.sparkSession, measured["size"])), measured
+
+
+def _join_strategy(spark: SparkSession, size: int) -> str:
+    if size <= broadcast_limit(spark):
+        return "broadcast"
     # Hashing this side spares the large one a sort, but a hash table cannot spill.
-    bytes_per_task = measured["size"] / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return stored.hint("shuffle_hash" if bytes_per_task <= MAX_HASHED_BYTES_PER_TASK else "merge")
+    bytes_per_task = size / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if bytes_per_task <= MAX_HASHED_BYTES_PER_TASK else "merge"
 
 
 def broadcast_limit(spark: SparkSession) -> int:

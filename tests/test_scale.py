@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from fleetjolt.operators.keys import with_keys_of
 from fleetjolt.operators.materialize import BROADCAST_SETTING, broadcast_limit, lookup_side, materialize
 from fleetjolt.plans import kinematics, occupants, safety
 from fleetjolt.plans.incidents import Incidents
@@ -12,7 +13,7 @@ from fleetjolt.queries.catalog import QUERIES
 from fleetjolt.session import CHECKPOINT_SETTING
 from fleetjolt.sources.warehouse import TABLES, Warehouse, conform
 from tests.builders import DAY, at, deliver, frame_of, uploads
-from tests.comparing import assert_matches_statement
+from tests.comparing import assert_matches_statement, assert_same_rows
 
 
 @pytest.fixture
@@ -51,6 +52,16 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, configure
     assert ("BroadcastHashJoin" in plan_of(spark.range(10**7).join(lookup_side(wide_rows), "id"))) == broadcast
 
 
+def test_looking_up_a_batch_in_a_keyed_table_pushes_its_range_to_every_version(spark, store, plan_of):
+    table = store.table("incidents")
+    layout = {"vin": "string", "crash_date": "int", "t0": "bigint"}
+    table.add(frame_of(spark, layout, [("A", DAY, 1), ("A", DAY + 1, 1), ("A", None, 1)]))
+    table.add(frame_of(spark, layout, [("A", DAY, 2), ("B", DAY, 2)]))
+    found = with_keys_of(table.read(), frame_of(spark, layout, [("A", DAY), ("A", None)]), table.key)
+    assert plan_of(found).count(f"LessThanOrEqual(crash_date,{DAY})") == 2
+    assert_same_rows(found.collect(), [("A", DAY, 2), ("A", None, 1)])
+
+
 def test_materialised_rows_need_neither_their_source_nor_executor_storage(spark, tmp_path):
     telemetry = Warehouse(spark, deliver(tmp_path, telemetry=uploads({"CAR": []}))).read("telemetry")
     checkpoints = Path(spark.conf.get(CHECKPOINT_SETTING))
