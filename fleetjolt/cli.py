@@ -94,7 +94,7 @@ def register_categories(run: Run) -> None:
 
 
 def migrate_reports(run: Run) -> None:
-    """Start the report table from the stored reports and those of the first layout."""
+    """Bring the stored reports and those of the first layout into the report table."""
     maintenance.migrate_legacy_reports(run.store, *run.read("stored_reports", "legacy_reports"))
 
 

@@ -31,7 +31,7 @@ def frame_count(span: Span, condition: str = "true") -> str:
 
 
 def ever(condition: str, span: Span) -> str:
-    """1 if some frame meets the condition, else 0; null if no frame has a reading to judge."""
+    """1 if some frame meets the condition, else 0; null if no frame has a reading to test."""
     return flag(_over(f"bool_or({condition})", span))
 
 

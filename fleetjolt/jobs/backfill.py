@@ -38,15 +38,14 @@ def backfill(
         pending = listed.join(progress.read().where("outcome = 'reported'"), list(progress.key), "left_anti")
     pending = materialize(pending)
 
-    delivery = desk.delivery()
+    telemetry, delivery = desk.warehouse.read("telemetry"), desk.delivery()
     # Only calendar days are collected; the crashes themselves stay distributed.
     dates = [row.crash_date for row in pending.select("crash_date").dropna().distinct().collect()]
     # Even an empty list takes one step, which creates the tables.
     for step in list(batched(sorted(dates), dates_per_step)) or [()]:
-        outcomes = desk.file_reports(pending.where(one_of("crash_date", step)), delivery)
+        outcomes = desk.file_reports(pending.where(one_of("crash_date", step)), telemetry, delivery)
         without_data = outcomes.where("outcome = 'no_data'").select(VEHICLE_DAY)
-        alerts = missing_data_alerts(without_data, desk.warehouse.read("telemetry"))
-        store.table("backfill_alerts").add_unseen(alerts, VEHICLE_DAY)
+        store.table("backfill_alerts").add_unseen(missing_data_alerts(without_data, telemetry), VEHICLE_DAY)
         progress.add(outcomes.select(*progress.key, "outcome", "reportid", "ts"))
 
     accounted = listed.join(progress.read(), list(progress.key), "left").selectExpr(

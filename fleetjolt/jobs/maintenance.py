@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from fleetjolt.layouts import REPORTS
+from fleetjolt.layouts import REPORT_KEY, REPORTS
 from fleetjolt.operators.materialize import materialize
 from fleetjolt.plans import categories, report_table
 from fleetjolt.plans.publishing import DEFAULT_RECIPIENT, load_recipients
@@ -34,9 +34,11 @@ def refresh_recipients(store: Store, initial: DataFrame, config_lines: DataFrame
 
 
 def migrate_legacy_reports(store: Store, initial: DataFrame, legacy: DataFrame) -> DataFrame:
-    """Move the reports of the first layout into the report table."""
-    table = store.table("reports")
-    combined = materialize(report_table.with_legacy_reports(table.read_or(initial), legacy))
+    """Move the reports of the first layout into the report table, and any of ``initial`` that it lacks."""
+    table, current = store.table("reports"), initial
+    if table.exists():
+        current = table.read().unionByName(table.unseen(initial, REPORT_KEY))
+    combined = materialize(report_table.with_legacy_reports(current, legacy))
     table.replace(combined.selectExpr(*REPORTS))
     return combined
 

@@ -51,11 +51,11 @@ class ReportDesk:
         rejected = judged.where("reason IS NOT NULL")
         self.store.table("rejected_requests").add_unseen(rejected, REQUEST_KEY)
 
-        delivery = self.delivery()
-        outcomes = self.file_reports(judged.where("reason IS NULL").drop("reason"), delivery)
+        # Reports and alerts see the same files, or a request could fall between them as telemetry arrives.
+        telemetry, delivery = self.warehouse.read("telemetry"), self.delivery()
+        outcomes = self.file_reports(judged.where("reason IS NULL").drop("reason"), telemetry, delivery)
         announce(outcomes.where("outcome = 'reported'"), delivery, self.store)
-        unanswerable = outcomes.where("outcome = 'no_data'")
-        raise_alerts(unanswerable, self.warehouse.read("telemetry"), self.store)
+        raise_alerts(outcomes.where("outcome = 'no_data'"), telemetry, self.store)
 
         recorded = ("request_id", *VEHICLE_DAY)
         answers.add(
@@ -64,9 +64,9 @@ class ReportDesk:
             )
         )
 
-    def file_reports(self, requests: DataFrame, delivery: Delivery) -> DataFrame:
+    def file_reports(self, requests: DataFrame, telemetry: DataFrame, delivery: Delivery) -> DataFrame:
         """Analyse the crashes that complete requests name, upsert their reports and return the outcomes."""
-        incidents = Incidents.detect(self.warehouse.read("telemetry"), self.rules, only=requests)
+        incidents = Incidents.detect(telemetry, self.rules, only=requests)
         weather = self.warehouse.read("weather_responses") if self.with_weather else None
         findings = materialize(report.findings(incidents, self.warehouse.read("dtc_mapping"), weather))
         outcomes = materialize(publishing.with_outcomes(requests, findings))

@@ -73,9 +73,7 @@ class Incidents:
     rules: Rules = DEFAULT_RULES
 
     @classmethod
-    def detect(
-        cls, telemetry: DataFrame, rules: Rules = DEFAULT_RULES, only: DataFrame | None = None
-    ) -> "Incidents":
+    def detect(cls, telemetry: DataFrame, rules: Rules = DEFAULT_RULES, only: DataFrame | None = None) -> "Incidents":
         """Find the incidents now: all of them, or those on the vehicles and days that occur in ``only``."""
         rows = keyed_rows(telemetry if only is None else on_dates_of(telemetry, only))
         anchors = first_impact_times(rows)

@@ -16,6 +16,7 @@ from fleetjolt.functions.sql import evaluated_once, named, record
 from fleetjolt.layouts import as_ddl
 from fleetjolt.operators.materialize import materialize
 
+# One field: a quote may open it only if it is also closed.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 
 _FILE_DIALECT = {"header": True, "multiLine": True, "escape": '"', "columnNameOfCorruptRecord": "_malformed"}
@@ -39,7 +40,8 @@ def parse_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 def read_files(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
     """Read a folder of CSV files with headers. Records are numbered in the order of file name and position.
 
-    A file with quoted line breaks cannot be split, so each is read by one task.
+    A file with quoted line breaks cannot be split, so each is read by one task. For the same reason an open
+    quote draws the following lines into its record.
     """
     rows = spark.read.csv(folder, _text_schema([*fields, "_malformed"]), **_FILE_DIALECT)
     texts = record(**{name: f"`{name}`" for name in fields})

@@ -20,7 +20,7 @@ from tests.comparing import assert_same_rows
 EARLIER, NOW = datetime(2020, 1, 1), datetime(2025, 1, 1)
 
 
-def stored_report(report_id: int, **values) -> dict:
+def stored_report(report_id: int | None, **values) -> dict:
     key = {"vin": "CAR", "crash_date": DAY, "reportid": f"r{report_id}", "ts": T0}
     return {"id": report_id, **key, "create_time": EARLIER, "update_time": EARLIER, **values}
 
@@ -99,11 +99,13 @@ def test_legacy_reports_move_once(spark, store):
     legacy = [stored_report(number, post_remotmodsts=text) for number, text in enumerate(flags, 1)]
     repeats = [stored_report(50, reportid="r1", vin="car"), stored_report(51, reportid="current")]
     stored = frame_of(spark, "stored_reports", [stored_report(1, reportid="current")])
+    store.table("reports").replace(frame_of(spark, "stored_reports", [stored_report(None, reportid="streamed")]))
     for _ in range(2):
         maintenance.migrate_legacy_reports(store, stored, frame_of(spark, "legacy_reports", [*legacy, *repeats]))
+    moved = [(None, f"r{number}", flag) for number, flag in enumerate(flags.values(), 1)]
     assert_same_rows(
         store.table("reports").read().select("id", "reportid", "post_remotmodsts").collect(),
-        [(1, "current", None), *((None, f"r{number}", flag) for number, flag in enumerate(flags.values(), 1))],
+        [(1, "current", None), (None, "streamed", None), *moved],
     )
 
 
