@@ -71,6 +71,11 @@ def report_one(run: Run) -> None:
     run.desk.with_stored_findings(answer, "post_summary").show(truncate=False, vertical=True)
 
 
+def refresh_reports(run: Run) -> None:
+    """Answer again the requests whose vehicle and day have received late telemetry."""
+    run.desk.reconsider(run.warehouse.spark.read.parquet(*run.args.arrivals))
+
+
 def run_backfill(run: Run) -> None:
     """File a report for every crash in the table crash_alarms; run it again to resume."""
     options = {"name": run.args.name, "dates_per_step": run.args.dates_per_step}
@@ -207,6 +212,9 @@ def build_parser() -> argparse.ArgumentParser:
     one.add_argument("environment", type=int, help=ENVIRONMENT_HELP)
     one.add_argument("--request-id", type=int, help="a request is answered once; by default each call is new")
 
+    late = command("refresh-reports", refresh_reports)
+    late.add_argument("arrivals", nargs="+", help="the Parquet files or folders that the telemetry has gained")
+
     past = command("backfill", run_backfill)
     past.add_argument("environment", type=int, help=ENVIRONMENT_HELP)
     past.add_argument("--name", default="backfill", help="a new name starts afresh")
@@ -218,7 +226,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--lateness", default="7 days", help="how late a row may be and still count")
     stream.add_argument("--files-per-batch", type=int)
 
-    for reporting in (one, past, stream):
+    for reporting in (one, late, past, stream):
         reporting.add_argument("--weather", action="store_true", help="add the weather to reports")
 
     recipients = command("refresh-recipients", refresh_recipients)

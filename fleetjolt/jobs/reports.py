@@ -12,7 +12,7 @@ from fleetjolt.operators.materialize import materialize
 from fleetjolt.operators.ordered import first_per_key
 from fleetjolt.plans import publishing, report
 from fleetjolt.plans.incidents import Incidents
-from fleetjolt.plans.publishing import Delivery
+from fleetjolt.plans.publishing import REQUEST_COLUMNS, Delivery
 from fleetjolt.plans.report_table import merge_reports, new_reports
 from fleetjolt.rules import DEFAULT_RULES, Rules
 from fleetjolt.sources.store import Store
@@ -50,19 +50,27 @@ class ReportDesk:
         judged = materialize(answers.unseen(publishing.judge_requests(requests), REQUEST_KEY))
         rejected = judged.where("reason IS NOT NULL")
         self.store.table("rejected_requests").add_unseen(rejected, REQUEST_KEY)
+        served = self._serve(judged.where("reason IS NULL").select(*REQUEST_COLUMNS))
+        refused = rejected.selectExpr(*REQUEST_COLUMNS, "'rejected' AS outcome")
+        answers.add(served.unionByName(refused, allowMissingColumns=True))
 
+    def reconsider(self, arrivals: DataFrame) -> None:
+        """Answer again the requests for the vehicles and days that the late rows in ``arrivals`` belong to.
+
+        Their reports are brought up to date. A request that found no data before gets its report and its event
+        now; one that has an event gets no second.
+        """
+        answers = self.store.table("answers")
+        affected = with_keys_of(answers.read().where("outcome <> 'rejected'"), upper_vin(arrivals), VEHICLE_DAY)
+        answers.add(self._serve(materialize(affected.select(*REQUEST_COLUMNS))))
+
+    def _serve(self, requests: DataFrame) -> DataFrame:
         # Reports and alerts see the same files, or a request could fall between them as telemetry arrives.
         telemetry, delivery = self.warehouse.read("telemetry"), self.delivery()
-        outcomes = self.file_reports(judged.where("reason IS NULL").drop("reason"), telemetry, delivery)
+        outcomes = self.file_reports(requests, telemetry, delivery)
         announce(outcomes.where("outcome = 'reported'"), delivery, self.store)
         raise_alerts(outcomes.where("outcome = 'no_data'"), telemetry, self.store)
-
-        recorded = ("request_id", *VEHICLE_DAY)
-        answers.add(
-            outcomes.select(*recorded, "outcome", "reportid", "ts").unionByName(
-                rejected.selectExpr(*recorded, "'rejected' AS outcome"), allowMissingColumns=True
-            )
-        )
+        return outcomes.select(*REQUEST_COLUMNS, "outcome", "reportid", "ts")
 
     def file_reports(self, requests: DataFrame, telemetry: DataFrame, delivery: Delivery) -> DataFrame:
         """Analyse the crashes that complete requests name, upsert their reports and return the outcomes."""

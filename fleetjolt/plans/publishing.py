@@ -33,6 +33,7 @@ UPDATE_MARKER = "[Update] "
 TITLE_START = "Automated crash analysis VIN-"
 ALERT_TEMPLATE = "Crash analysis for VIN-{vin_tail} on {crash_date} lacks its source data ({reason})."
 
+REQUEST_COLUMNS = ("request_id", *VEHICLE_DAY, "dev_pre_pro")
 REJECTION_REASON = """CASE WHEN vin IS NULL THEN 'no_vin'
                            WHEN crash_date IS NULL THEN 'no_crash_date'
                            WHEN dev_pre_pro IS NULL THEN 'no_environment' END"""
@@ -83,7 +84,7 @@ class Delivery:
 
 def judge_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with the ``reason`` to reject it; null if it is complete."""
-    distinct = upper_vin(requests.select("request_id", *VEHICLE_DAY, "dev_pre_pro")).distinct()
+    distinct = upper_vin(requests.select(*REQUEST_COLUMNS)).distinct()
     return distinct.selectExpr("*", f"{REJECTION_REASON} AS reason")
 
 

@@ -20,7 +20,7 @@ def stream_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Answer a stream of requests, each with a stored report and an event or with an alert."""
     desk = ReportDesk(Warehouse(spark, folder), fresh_store(spark, "report-stream"))
     wait_for(requests.start_answering(desk.warehouse.stream("analysis_requests"), desk))
-    return desk.with_stored_findings(desk.store.table("answers").read(), *HEADLINE_FINDINGS)
+    return desk.with_stored_findings(desk.store.table("answers").read().drop("dev_pre_pro"), *HEADLINE_FINDINGS)
 
 
 def stream_first_impact(spark: SparkSession, folder: str) -> DataFrame:

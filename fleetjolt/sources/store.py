@@ -9,6 +9,7 @@ from fleetjolt.sources.versioned import VersionedTable
 
 TABLE_KEYS = {
     "reports": (*REPORT_KEY, "id"),
+    "answers": ("request_id",),
     "backfill_progress": ("backfill", "dev_pre_pro", *VEHICLE_DAY),
     "assessments": ("prompt_id",),
     "impact_speeds": VEHICLE_DAY,

@@ -3,7 +3,7 @@
 import pytest
 
 from fleetjolt.cli import main
-from tests.builders import DAY, deliver_small_fleet
+from tests.builders import DAY, at, by_case, deliver, deliver_small_fleet, uploads
 
 
 @pytest.mark.parametrize(
@@ -32,7 +32,17 @@ def test_an_export_writes_its_folder(spark, samples, tmp_path, command):
     assert spark.read.parquet(output).count() > 0
 
 
-def test_one_crash_is_reported(store, tmp_path, capsys):
-    main(["report", "crashed", str(DAY), "2", "--data", deliver_small_fleet(tmp_path), "--store", store.folder])
+def test_a_request_without_data_is_reported_once_its_telemetry_arrives(store, tmp_path, capsys):
+    places = ["--data", deliver_small_fleet(tmp_path), "--store", store.folder]
+    main(["report", "crashed", str(DAY), "2", *places])
     assert f"Vehicle CRASHED crashed on {DAY}" in capsys.readouterr().out
-    assert store.table("outbox").read().count() == 1
+    main(["report", "DELAYED", str(DAY), "2", *places])
+    assert "no_data" in capsys.readouterr().out
+
+    impact = at(0, seq=200, impctevntsts=1, vid="id", warning_id="w-DELAYED")
+    deliver(tmp_path, telemetry=uploads({"delayed": [impact], "CRASHED": [at(-1, seq=201, vehspd=70)]}, crash=False))
+    main(["refresh-reports", str(tmp_path / "telemetry.parquet" / "0001.parquet"), *places])
+
+    assert [row.outcome for row in store.table("answers").read().collect()] == ["reported", "reported"]
+    assert sorted(row.report_id for row in store.table("outbox").read().collect()) == ["w-CRASHED", "w-DELAYED"]
+    assert by_case(store.table("reports").read(), "prev_vehspd") == {"crashed": 70, "delayed": None}
