@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetjolt.session import is_single_machine
 from fleetjolt.sources.store import Store
 
 MAX_TABLE_VERSIONS = 50
@@ -24,7 +26,7 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     """Run a batch at the interval ``every``, or without one work off what has arrived and then stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     settings = store.spark.conf
-    defaults = {key: value for key, value in STATE_DEFAULTS.items() if settings.get(key, None) is None}
+    defaults = _unset_defaults(store.spark)
     # A query copies the settings as it starts, so the caller's session can be left as it was.
     try:
         for key, value in defaults.items():
@@ -35,6 +37,14 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
             settings.unset(key)
 
 
+def _unset_defaults(spark: SparkSession) -> dict[str, str]:
+    defaults = dict(STATE_DEFAULTS)
+    if is_single_machine(spark):
+        # Every partition opens its own state stores, and Spark's default of 200 overwhelms one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Return when all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)
