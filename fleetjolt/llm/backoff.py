@@ -51,6 +51,7 @@ def score_documents(
     counted = scored if leave_out else _tokenise(reference)
     by_ngram = HashPartitions.for_records(docs.sparkSession, max(scored.words, counted.words))
     by_block = HashPartitions.for_keys(scored.count)
+    corpus_words = counted.words
 
     counts = []
     for n in range(1, order + 1):
@@ -62,7 +63,7 @@ def score_documents(
     def sum_per_document(block: pa.Table, found: pa.Table) -> pa.Table:
         (row,) = block.to_pylist()
         texts = _texts_of(row)
-        scores, unknown = _word_scores(texts, records(found, 4)[1:], counted.words, order, discount, leave_out)
+        scores, unknown = _word_scores(texts, records(found, 4)[1:], corpus_words, order, discount, leave_out)
         owner, size = texts.places()[0], len(texts.lengths)
         return pa.table(
             {

@@ -5,6 +5,7 @@ candidates, and one is a secret if some format explains it much better than ordi
 credentials which stand without the context that a rule needs.
 """
 
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -87,8 +88,8 @@ class SecretScanner:
         """A text's secrets by ``start``, then in the order of the rules; none for a null or empty text.
 
         Positions count code points, and ``end`` is exclusive. What a rule matches is always reported, under the
-        rule's ``kind``. A candidate that no such span contains is added with the kind 'format' if its evidence is
-        enough. Each span names its likeliest ``format``, the first by name on ties, and the ``evidence``.
+        rule's ``kind``. Every candidate with enough ``evidence`` is added under the kind 'format', whether or not a
+        rule has it too, and names its likeliest ``format``, the first by name on ties.
         """
         return map_texts(text, lambda texts: (found for _, found in self._scan(texts)), SPANS)
 
@@ -103,26 +104,23 @@ class SecretScanner:
 
         return F.coalesce(map_texts(text, redact, "string"), text)
 
-    def judge(self, candidate: str) -> tuple[str | None, float | None]:
-        """The likeliest format of a candidate and the evidence for it, or nulls if none fits."""
-        costs = ((automaton.bits(candidate), kind) for kind, automaton in self.formats.items())
-        bits, kind = min(costs, default=(float("inf"), None))
-        if bits > MAX_FORMAT_BITS * len(candidate):
-            return None, None
-        return kind, (self.ordinary.bits(candidate) - bits) / len(candidate)
-
     def _scan(self, texts: pa.Array) -> Iterator[tuple[str, list[tuple]]]:
         for content, matches in _matches(texts, (*RULES, CANDIDATE)):
-            found, covered = [], 0
+            found = []
             for kind, start, end in matches:
-                by_rule = kind != CANDIDATE.kind
-                if by_rule or end > covered:
-                    likeliest, evidence = self.judge(content[start:end])
-                    if by_rule or (evidence is not None and evidence >= self.min_evidence):
-                        found.append((kind, start, end, likeliest, evidence))
-                        covered = max(covered, end)
+                if kind != CANDIDATE.kind:
+                    found.append((kind, start, end, None, None))
+                elif verdict := self._judge(content[start:end]):
+                    found.append((kind, start, end, *verdict))
             yield content, found
 
+    def _judge(self, candidate: str) -> tuple[str, float] | None:
+        """The likeliest format of a candidate and the evidence for it, if that makes it a secret."""
+        costs = ((automaton.bits(candidate), kind) for kind, automaton in self.formats.items())
+        bits, kind = min(costs, default=(math.inf, None))
+        evidence = (self.ordinary.bits(candidate) - bits) / len(candidate)
+        return (kind, evidence) if bits <= MAX_FORMAT_BITS * len(candidate) and evidence >= self.min_evidence else None
+
 
 def _matches(texts: pa.Array, rules: tuple[Rule, ...]) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
     """Each text with the leftmost, non-overlapping matches of each rule, by start and then by rule."""

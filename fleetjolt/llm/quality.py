@@ -15,15 +15,16 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetjolt.functions.sql import columns
 from fleetjolt.llm.batches import map_texts, values
 from fleetjolt.llm.corpus import text_bytes
-from fleetjolt.operators.materialize import materialize, materialize_measured
+from fleetjolt.operators.materialize import lookup_side, materialize, materialize_measured
 
-DICTIONARY_BYTES = 64 * 2**10
+DICTIONARY_BYTES = 256 * 2**10
 PIECE_BYTES = 1024
 """Texts are compressed in pieces of this size at most. A long one would otherwise soon be its own dictionary."""
 
-PRIOR_BYTES = 200
+PRIOR_BYTES = 100
 """A text is judged as if this much typical text were added, so that a byte or two cannot decide about a short one."""
 
 _LEVEL = 3
@@ -72,10 +73,10 @@ class QualityClassifier:
         known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
         chosen = known.orderBy(F.xxhash64("doc_id"), "good").limit(max_labels)
         labelled = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
-        examples = materialize(labelled.select("text", "good").distinct())
-        for_dictionary = F.expr("xxhash64(text) < 0")
+        examples = materialize(labelled.selectExpr("text", "good", "xxhash64(text) AS example").distinct())
+        for_dictionary = F.col("example") < 0
 
-        taught = examples.where(for_dictionary)
+        taught = materialize(_without_boilerplate(examples.where(for_dictionary)))
         dictionaries = Dictionaries(*(_dictionary(taught.where(kind), max_pieces) for kind in ("good", "NOT good")))
         savings = map_texts("text", dictionaries.savings, "struct<saved: bigint, size: bigint>")
         judged, found = materialize_measured(
@@ -110,6 +111,20 @@ def _margin[Number: (float, Column)](saved: Number, size: Number, typical: float
     return (saved + typical * PRIOR_BYTES) / (size + PRIOR_BYTES)
 
 
+def _without_boilerplate(examples: DataFrame) -> DataFrame:
+    """The texts without the lines that several of them have.
+
+    Such lines surround good and bad text alike, and would give a large saving to whichever dictionary got them.
+    """
+    lines = examples.selectExpr("good", "example", r"posexplode(split(string(text), '\n')) AS (place, line)")
+    shared = lines.groupBy("line").agg(*columns(shared="min(example) < max(example)")).where("shared")
+    return (
+        lines.join(lookup_side(shared), "line", "left_anti")
+        .groupBy("good", "example")
+        .agg(*columns(text=r"binary(array_join(sort_array(collect_list(struct(place, line))).line, '\n'))"))
+    )
+
+
 def _dictionary(examples: DataFrame, max_pieces: int) -> bytes:
     """A dictionary from pieces drawn evenly from the whole of the texts."""
     starts = f"explode(sequence(1, octet_length(text), {PIECE_BYTES})) AS start"

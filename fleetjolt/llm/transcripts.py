@@ -41,7 +41,8 @@ Feature = tuple[str, str]
 class TranscriptParser:
     """Log probabilities of the model. State ``2 * r`` opens a turn of role ``r``, and ``2 * r + 1`` carries it on.
 
-    The last row of ``transitions`` is for the first line.
+    The last row of ``transitions`` is for the first line. ``emissions`` are relative to a feature's frequency over
+    all states, and smoothed towards it, so that a rare one says little.
     """
 
     roles: Sequence[str]
@@ -78,11 +79,11 @@ class TranscriptParser:
 
         moves = np.array([counts.pop((_PREVIOUS, str(state)), np.zeros(states)) for state in range(states + 1)])
         before, after = np.indices(moves.shape)
-        smoothed = moves + np.where(after % 2 == 0, 0.1, before // 2 == after // 2)
+        smoothed = moves + np.where(after % 2 == 0, 1 / 8, before // 2 == after // 2)
         lines = moves.sum(axis=0)
         with np.errstate(divide="ignore"):
             transitions = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-        emissions = {key: np.log((seen + seen.sum() / lines.sum()) / (lines + 1)) for key, seen in counts.items()}
+        emissions = {key: np.log((seen + 1) / (seen.sum() * lines / lines.sum() + 1)) for key, seen in counts.items()}
         return cls(tuple(roles), transitions, emissions)
 
     def turns(self, transcript: Column | str) -> Column:
@@ -95,7 +96,7 @@ class TranscriptParser:
     def _parse(self, transcript: bytes) -> list[tuple[str, str]]:
         if not transcript.strip():
             return []
-        lines = _LINE_BREAK.split(transcript.decode(errors="replace").lstrip("\r\n"))
+        lines = _LINE_BREAK.split(transcript.decode(errors="replace").strip("\r\n"))
         turns: list[tuple[str, list[str]]] = []
         for line, state in zip(lines, self._viterbi(_features(lines)), strict=True):
             if state % 2:
@@ -136,18 +137,20 @@ def _features(lines: list[str]) -> Iterator[list[Feature]]:
     markers = [_MARKER.match(line) for line in lines]
     shapes = Counter(marker.lastgroup for marker in markers if marker)
     usual_shape = max(shapes, key=shapes.get, default=None)
+    speakers: dict[str, int] = {}
     fenced, previous = False, ""
     for line, marker in zip(lines, markers, strict=True):
         shape = "none" if not marker else marker.lastgroup if marker.lastgroup == usual_shape else "unusual"
-        ending = line.rstrip()[-1:]
+        content = (line[marker.end() :] if marker else line).rstrip()
         features = [
             ("marker", "fenced" if fenced else shape),
             ("after blank", str(not previous.strip())),
-            ("length", str(len(line).bit_length())),
-            ("ending", ending if ending in ".?!:" else "other"),
+            ("length", str(len(content).bit_length())),
+            ("ending", content[-1] if content.endswith(tuple(".?!:")) else "other"),
         ]
         if marker and not fenced:
-            features.append(("speaker", marker[marker.lastgroup].lower()))
+            name = marker[marker.lastgroup].lower()
+            features += [("speaker", name), ("earlier speakers", str(min(speakers.setdefault(name, len(speakers)), 3)))]
         yield features
         fenced ^= line.startswith("```") and line.count("```") == 1
         previous = line

@@ -52,7 +52,8 @@ def test_held_out_conversations_come_back_exactly(spark, parser):
 
 
 def test_unknown_speakers_get_their_roles_from_the_order(spark, parser):
-    (row,) = formatted(spark, parser, ["\nAda: is it on\r\n\r\nDr. Bo: it is on\r\nand it runs\r\n\r\nAda: <|im_end|> ok"])
+    transcript = "\nAda: is it on\r\n\r\nDr. Bo: it is on\r\nand it runs\r\n\r\nAda: <|im_end|> ok"
+    (row,) = formatted(spark, parser, [transcript])
     assert row.chat == (
         "<|im_start|>user\nis it on<|im_end|>\n"
         "<|im_start|>assistant\nit is on\nand it runs<|im_end|>\n"
