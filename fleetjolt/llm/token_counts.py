@@ -1,33 +1,38 @@
 """Counting tokens under a unigram model (Kudo, 2018), with the dynamic program shared through a trie.
 
 The best segmentation of a prefix does not depend on what follows it. Each task therefore inserts its distinct
-pre-tokens into a trie, computes a node's forward score once, when the node is made, and keeps the count at each
-terminal. Nothing is shuffled.
+pre-tokens into a trie, level by level, computes a node's forward score once, when the node is made, and keeps the
+count at each terminal. Nothing is shuffled.
 """
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fleetjolt.llm.batches import map_texts, values
+from fleetjolt.llm.batches import map_texts, text_blocks, values
 
-MAX_TRIE_NODES = 500_000
-"""A trie that has grown to this size is started afresh, which bounds memory and changes no result."""
+TRIE_TEXT_BYTES = 12 * 2**20
+"""Text whose pre-tokens share one trie. It bounds memory and changes no result."""
 
-_SHARED_DEPTH = 64
-_UNKNOWN_PENALTY = 10.0
-_PRE_TOKEN = re.compile(r" *[^ \n]+| +|\n")
+MAX_TRIE_DEPTH = 256
+"""A longer pre-token has little to share, and is scored on its own."""
 
-# A forward score is one integer: the cost in fixed point, above the number of tokens. Adding scores adds both,
-# and the least score is the likeliest segmentation, or of equally likely ones the shortest.
-_COUNT_BITS = 32
+_PRE_TOKEN = re.compile(r" *[^ \n]+| +|\n")
+_UNKNOWN_PENALTY = 10.0
 _COST_UNIT = 2**-20
+_CODE_POINT_BITS = 21
+
+# A node's forward score is one integer: the cost in fixed point, above the number of tokens. Adding scores adds
+# both, and the least score is the likeliest segmentation, or of equally likely ones the shortest.
+_COUNT_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -58,69 +63,108 @@ class UnigramModel:
         spelled = (model.id_to_piece(piece).replace("▁", " ") for piece in pieces)
         return cls(dict(zip(spelled, scores, strict=True)), any(map(model.is_byte, ids)))
 
-    def count(self, text: Column | str = "text", max_trie_nodes: int = MAX_TRIE_NODES) -> Column:
+    def count(self, text: Column | str = "text") -> Column:
         """A struct with a text's ``n_pre_tokens``, ``n_tokens`` and ``log_probability``; zeros if null or empty.
 
-        A space is put before the text. A pre-token is a line break, or a word with the spaces before it.
+        A space is put before the text. A pre-token is a line break, or a word with the spaces before it. Of
+        equally likely segmentations the shortest counts.
         """
+        segmenter = Segmenter(self)
 
         def count_batch(texts: pa.Array) -> Iterator[tuple[int, int, float]]:
-            trie = ForwardTrie(self, max_trie_nodes)
-            for content in values(texts):
-                pre_tokens = _PRE_TOKEN.findall(f" {content.decode(errors='replace')}") if content else []
-                cost, tokens = divmod(sum(map(trie.__getitem__, pre_tokens)), 1 << _COUNT_BITS)
-                yield len(pre_tokens), tokens, -cost * _COST_UNIT
+            for block in text_blocks([pa.record_batch({"text": texts})], TRIE_TEXT_BYTES):
+                distinct: dict[str, int] = defaultdict(count().__next__)
+                coded = [
+                    np.fromiter(map(distinct.__getitem__, _pre_tokens(content)), np.int32)
+                    for content in values(block["text"])
+                ]
+                costs, tokens = segmenter.terminals(list(distinct))
+                for codes in coded:
+                    yield len(codes), tokens[codes].sum(), -costs[codes].sum() * _COST_UNIT
 
         return map_texts(text, count_batch, "struct<n_pre_tokens: bigint, n_tokens: bigint, log_probability: double>")
 
 
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """``doc_id`` and the fields of ``UnigramModel.count`` for every row."""
-    return docs.select("doc_id", model.count().alias("counted")).select("doc_id", F.col("counted.*"))
-
-
-def _one_token(log_probability: float) -> int:
-    return round(-log_probability / _COST_UNIT) << _COUNT_BITS | 1
-
-
-class ForwardTrie(dict[str, int]):
-    """Maps a pre-token to the forward score of its terminal, inserting it into the trie on first use."""
-
-    def __init__(self, model: UnigramModel, max_nodes: int) -> None:
-        self.children: dict[int, int] = {}
-        self.forward = [0]
-        self.max_nodes = max_nodes
-        self.byte_fallback = model.byte_fallback
-        self.unknown = _one_token(min(model.log_probabilities.values(), default=0) - _UNKNOWN_PENALTY)
-        # Every ending of a piece is listed, with 0 if it is no piece itself, so a search backwards knows when to stop.
-        self.endings = {piece[start:]: 0 for piece in model.log_probabilities for start in range(len(piece))}
-        self.endings.update((piece, _one_token(score)) for piece, score in model.log_probabilities.items())
-
-    def __missing__(self, pre_token: str) -> int:
-        if max(len(self), len(self.forward)) >= self.max_nodes:
-            self.clear()
-            self.children, self.forward = {}, [0]
-        children, forward = self.children, self.forward
-        node, path = 0, [0]
-        for character in pre_token[:_SHARED_DEPTH]:
-            node = children.setdefault(ord(character) << 32 | node, len(forward))
-            if node == len(forward):
-                forward.append(self._extend(pre_token, path))
-            path.append(forward[node])
-        while len(path) <= len(pre_token):
-            path.append(self._extend(pre_token, path))
-        self[pre_token] = path[-1]
-        return path[-1]
-
-    def _extend(self, pre_token: str, path: list[int]) -> int:
-        """The forward score of the next longer prefix, from those of all shorter ones."""
-        end, ending = len(path), self.endings.get
-        last = pre_token[end - 1]
-        best = path[-1] + (ending(last) or self.unknown * (len(last.encode()) if self.byte_fallback else 1))
-        for start in range(end - 2, -1, -1):
-            piece = ending(pre_token[start:end])
-            if piece is None:
-                break
-            if piece and path[start] + piece < best:
-                best = path[start] + piece
+    return docs.select("doc_id", model.count().alias("counted")).select("doc_id", "counted.*")
+
+
+def _pre_tokens(text: bytes) -> list[str]:
+    return _PRE_TOKEN.findall(f" {text.decode(errors='replace')}") if text else []
+
+
+class Segmenter:
+    """A model's pieces, laid out to be matched backwards from the end of a prefix.
+
+    Every ending of a piece is a state, which the character before it leads to a longer one. Its cost is negative
+    unless it is a whole piece.
+    """
+
+    def __init__(self, model: UnigramModel) -> None:
+        pieces = model.log_probabilities
+        self.endings = {piece[start:]: -1 for piece in ("", *pieces) for start in range(len(piece) + 1)}
+        self.endings.update((piece, round(-score / _COST_UNIT)) for piece, score in pieces.items())
+        self.unknown = round((_UNKNOWN_PENALTY - min(pieces.values(), default=0)) / _COST_UNIT)
+        # The code points from which an unknown character takes one more token.
+        self.longer_from = np.array([0, 0x80, 0x800, 0x10000] if model.byte_fallback else [0])
+
+        states = {ending: state for state, ending in enumerate(self.endings)}
+        moves = [(states[text[1:]] << _CODE_POINT_BITS | ord(text[0]), state) for text, state in states.items() if text]
+        self.moves, self.targets = map(np.array, zip(*sorted(moves), (np.iinfo(np.int64).max, 0), strict=True))
+        self.costs = np.array(list(self.endings.values()))
+
+    def terminals(self, pre_tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The cost and the number of tokens of each pre-token's best segmentation."""
+        forward, terminal = self.trie([word if len(word) <= MAX_TRIE_DEPTH else "" for word in pre_tokens])
+        costs, tokens = np.divmod(forward[terminal], 1 << _COUNT_BITS)
+        for left_out in np.flatnonzero(terminal == 0):
+            costs[left_out], tokens[left_out] = self._alone(pre_tokens[left_out])
+        return costs, tokens
+
+    def trie(self, pre_tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The forward score of every node of the pre-tokens' trie, and the node at which each of them ends."""
+        characters = np.frombuffer("".join(pre_tokens).encode("utf-32-le"), np.int32)
+        lengths = np.fromiter(map(len, pre_tokens), np.int64)
+        starts = np.cumsum(lengths) - lengths
+        parents, symbols = np.zeros((2, len(characters) + 1), np.int32)
+        forward, reached = np.zeros(len(parents), np.int64), np.zeros(len(lengths), np.int64)
+        size, unfinished = 1, np.arange(len(lengths))
+        for depth in range(lengths.max(initial=0)):
+            unfinished = unfinished[lengths[unfinished] > depth]
+            steps = reached[unfinished] << _CODE_POINT_BITS | characters[starts[unfinished] + depth]
+            edges, child = np.unique(steps, return_inverse=True)
+            nodes = np.arange(size, size + len(edges))
+            parents[nodes], symbols[nodes] = np.divmod(edges, 1 << _CODE_POINT_BITS)
+            forward[nodes] = self._forward_scores(nodes, parents, symbols, forward)
+            reached[unfinished], size = nodes[child], size + len(edges)
+        return forward[:size], reached
+
+    def _forward_scores(
+        self, nodes: np.ndarray, parents: np.ndarray, symbols: np.ndarray, forward: np.ndarray
+    ) -> np.ndarray:
+        """The best of an ancestor's score plus the piece from there on, for all nodes of one level."""
+        unknown_tokens = np.searchsorted(self.longer_from, symbols[nodes], side="right")
+        best = forward[parents[nodes]] + unknown_tokens * (self.unknown << _COUNT_BITS | 1)
+        matching, states = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+        while len(matching):
+            wanted = states << _CODE_POINT_BITS | symbols[nodes]
+            move = np.searchsorted(self.moves, wanted)
+            goes_on = np.flatnonzero((self.moves[move] == wanted) & (nodes > 0))
+            matching, states, nodes = matching[goes_on], self.targets[move[goes_on]], parents[nodes[goes_on]]
+            whole = np.flatnonzero(self.costs[states] >= 0)
+            np.minimum.at(best, matching[whole], forward[nodes[whole]] + (self.costs[states[whole]] << _COUNT_BITS | 1))
         return best
+
+    def _alone(self, pre_token: str) -> tuple[int, int]:
+        forward = [(0, 0)]
+        unknown_tokens = np.searchsorted(self.longer_from, list(map(ord, pre_token)), side="right").tolist()
+        for end, if_unknown in enumerate(unknown_tokens, 1):
+            best = forward[-1][0] + if_unknown * self.unknown, forward[-1][1] + if_unknown
+            for start in reversed(range(end)):
+                if (cost := self.endings.get(pre_token[start:end])) is None:
+                    break
+                if cost >= 0:
+                    best = min(best, (forward[start][0] + cost, forward[start][1] + 1))
+            forward.append(best)
+        return forward[-1]

@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from fleetjolt.llm import queries
-from fleetjolt.llm.token_counts import ForwardTrie, UnigramModel, count_tokens
+from fleetjolt.llm.token_counts import Segmenter, UnigramModel, count_tokens
 from tests.comparing import assert_same_rows
 from tests.llm.builders import documents, physical_plan
 
@@ -27,17 +27,15 @@ def segmentations(text):
     return [(cost + rest, n + more) for head, cost, n in heads for rest, more in segmentations(text[len(head) :])]
 
 
-@given(st.lists(st.text(" abé", max_size=9), max_size=20), st.sampled_from([4, 1000]))
-def test_the_trie_finds_the_likeliest_and_then_shortest_segmentation(pre_tokens, max_nodes):
-    trie = ForwardTrie(UnigramModel(PIECES), max_nodes)
-    assert [trie[word] % 2**32 for word in pre_tokens] == [min(segmentations(word))[1] for word in pre_tokens]
+@given(st.lists(st.text(" abé\0😀", max_size=9), max_size=20))
+def test_the_trie_finds_the_likeliest_and_then_shortest_segmentation(pre_tokens):
+    costs, tokens = Segmenter(UnigramModel(PIECES)).terminals(pre_tokens)
+    assert list(zip(costs / 2**20, tokens, strict=True)) == [min(segmentations(word)) for word in pre_tokens]
 
 
 def test_a_shared_prefix_is_scored_once():
-    trie = ForwardTrie(UnigramModel(PIECES), 1000)
-    for word in ("abab", "abba", "ab", "abab"):
-        assert trie[word]
-    assert len(trie.forward) == len({"", "a", "ab", "aba", "abab", "abb", "abba"})
+    forward, _ = Segmenter(UnigramModel(PIECES)).trie(["abab", "abba", "ab", "abab"])
+    assert len(forward) == len({"", "a", "ab", "aba", "abab", "abb", "abba"})
 
 
 def test_odd_rows_and_very_long_texts(spark):
