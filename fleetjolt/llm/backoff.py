@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetjolt.llm.batches import text_blocks, values
 from fleetjolt.llm.corpus import settle, text_bytes
 from fleetjolt.llm.parcels import PARCELS, HashPartitions, pack, parcel_rows, records, unpack
-from fleetjolt.llm.words import HashedTexts, plain_words
+from fleetjolt.llm.words import HashedTexts, changes, folded
 
 
 class _Blocks(NamedTuple):
@@ -39,7 +39,7 @@ def score_documents(
 
     A word scores the relative frequency of the longest known n-gram that ends in it, times ``discount`` for each
     word of context that had to be given up. An unknown word is one more step down, and counts as seen once.
-    Words are those of ``plain_words``.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 
     Returns ``doc_id``, ``n_words``, ``n_unknown``, ``log_score`` (the sum of natural logarithms) and
     ``perplexity``. A null or wordless text has a log score of 0 and no perplexity.
@@ -64,7 +64,8 @@ def score_documents(
         (row,) = block.to_pylist()
         texts = _texts_of(row)
         scores, unknown = _word_scores(texts, records(found, 4)[1:], corpus_words, order, discount, leave_out)
-        owner, size = texts.places()[0], len(texts.lengths)
+        size = len(texts.lengths)
+        owner = texts.per_word(np.arange(size))
         return pa.table(
             {
                 "doc_id": pa.array(row["doc_ids"], pa.int64()),
@@ -85,20 +86,13 @@ def score_documents(
 def _tokenise(docs: DataFrame) -> _Blocks:
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            texts = HashedTexts.of(map(plain_words, values(block["text"])))
-            vocabulary, codes = np.unique(texts.hashes, return_inverse=True)
-            yield pa.record_batch(
-                {
-                    "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
-                    "lengths": [pack(texts.lengths)],
-                    "vocabulary": [pack(vocabulary)],
-                    "codes": [pack(codes)],
-                    "words": [len(codes)],
-                }
-            )
+            texts = HashedTexts.of(pa.array(map(folded, values(block["text"])), pa.binary()))
+            doc_ids = pa.ListArray.from_arrays([0, len(block)], block["doc_id"])
+            packed = {name: [pack(field)] for name, field in texts._asdict().items()}
+            yield pa.record_batch({"doc_ids": doc_ids, **packed, "words": [len(texts.codes)]})
 
     blocks = docs.select(F.expr("bigint(doc_id) AS doc_id"), text_bytes().alias("text")).mapInArrow(
-        tokenise, "doc_ids array<bigint>, lengths binary, vocabulary binary, codes binary, words bigint"
+        tokenise, "doc_ids array<bigint>, vocabulary binary, codes binary, lengths binary, words bigint"
     )
     # The hash maps integers one to one, and the checkpoint keeps a retried task from numbering blocks anew.
     numbered = blocks.withColumn("block", F.xxhash64(F.monotonically_increasing_id()))
@@ -107,7 +101,7 @@ def _tokenise(docs: DataFrame) -> _Blocks:
 
 
 def _texts_of(block: dict) -> HashedTexts:
-    return HashedTexts(unpack(block["vocabulary"])[unpack(block["codes"])], unpack(block["lengths"]))
+    return HashedTexts(*(unpack(block[field]) for field in HashedTexts._fields))
 
 
 def _explode(blocks: _Blocks, n: int, by_ngram: HashPartitions) -> GroupedData:
@@ -155,20 +149,26 @@ def _word_scores(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The score of every word of a block, and whether it is unknown, from its (order, slot, count) records."""
     orders, slots, counts = found
-    owner = texts.places()[0]
-    context = np.maximum(corpus_words - leave_out * texts.lengths, 1)[owner]
+    owner = texts.per_word(np.arange(len(texts.lengths), dtype=np.int32))
+    context = texts.per_word(np.maximum(corpus_words - leave_out * texts.lengths, 1))
     scores = 1 / context
     for n in range(1, order + 1):
         ngrams, ends = texts.ngrams(n)
-        distinct, slot = np.unique(ngrams, return_inverse=True)
-        seen = np.zeros(len(owner))
-        seen[ends] = np.bincount(slots[orders == n], counts[orders == n], len(distinct))[slot]
+        by_hash = np.argsort(ngrams)
+        slot = np.cumsum(changes(ngrams[by_hash])) - 1
+        totals = np.bincount(slots[orders == n], counts[orders == n], len(ngrams))[slot]
+        known = totals > 0
+        slot, totals = slot[known], totals[known]
+        # The words that end a known n-gram, by n-gram and then by position, and so by document.
+        words = np.sort(slot << 32 | np.flatnonzero(ends)[by_hash[known]]) & 0xFFFFFFFF
         if leave_out:
-            _, own, own_counts = np.unique(owner[ends] * len(distinct) + slot, return_inverse=True, return_counts=True)
-            seen[ends] -= own_counts[own]
+            own = np.diff(np.flatnonzero(changes(slot, owner[words])), append=len(words))
+            totals -= np.repeat(own, own)
+        seen = np.zeros(len(owner))
+        seen[words] = totals
         if n == 1:
-            unknown = seen <= 0
-        scores[ends] *= discount
+            unknown = seen == 0
+        np.multiply(scores, discount, out=scores, where=ends)
         np.divide(seen, context, out=scores, where=seen > 0)
         context = np.roll(seen, 1)
     return scores, unknown

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetjolt.functions.sql import columns, literal, record
 from fleetjolt.llm.batches import map_texts, values
 from fleetjolt.llm.corpus import DOCUMENT_KEY
-from fleetjolt.llm.words import plain_words
+from fleetjolt.llm.words import folded
 from fleetjolt.operators.materialize import lookup_side, lookup_side_measured, materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
@@ -42,7 +42,8 @@ def with_words_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:
     """
 
     def describe(texts: pa.Array) -> Iterator[tuple[int, int | None]]:
-        for words in map(plain_words, values(texts)):
+        for text in values(texts):
+            words = folded(text).split()
             keywords = Counter([word for word in words if len(word) >= _KEYWORD_BYTES])
             yield len(words), zlib.crc32(keywords.most_common(1)[0][0]) % topics if keywords else None
 

@@ -22,29 +22,34 @@ PARCELS = "partition bigint, fields array<binary>"
 PARTITION_RECORDS = 1_000_000
 HOP_BITS = 10
 
-_LENGTH_AND_FIRST = "<qq"
+_HEADER = "<qqq"
+"""Of packed integers: their number, the first of them, and the least step from one to the next."""
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """64-bit integers as bytes. The smaller the steps between neighbours, the fewer."""
-    steps = np.diff(numbers)
-    unsigned = ((steps << 1) ^ (steps >> 63)).view(np.uint64)
-    width = math.ceil(int(unsigned.max(initial=0)).bit_length() / 8)
-    byte_planes = unsigned.view(np.uint8).reshape(-1, 8)[:, :width].T
-    header = struct.pack(_LENGTH_AND_FIRST, len(numbers), numbers[0] if len(numbers) else 0)
-    return header + zstandard.compress(np.ascontiguousarray(byte_planes).tobytes(), 1)
+    """64-bit integers as bytes. The more alike the steps between neighbours, the fewer."""
+    steps = numbers[1:] - numbers[:-1]
+    least = steps.min() if len(steps) else 0
+    excess = (steps - least).view(np.uint64)
+    width = math.ceil(int(excess.max(initial=0)).bit_length() / 8)
+    header = struct.pack(_HEADER, len(numbers), numbers[0] if len(numbers) else 0, least)
+    if not width:
+        return header
+    byte_planes = excess.view(np.uint8).reshape(-1, 8)[:, :width].T
+    return header + zstandard.compress(byte_planes.ravel(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The inverse of ``pack``."""
-    length, first = struct.unpack_from(_LENGTH_AND_FIRST, packed)
-    byte_planes = np.frombuffer(zstandard.decompress(packed[struct.calcsize(_LENGTH_AND_FIRST) :]), np.uint8)
-    unsigned = np.zeros(length, np.uint64)
-    for place, plane in enumerate(byte_planes.reshape(-1, max(length - 1, 1))):
-        unsigned.view(np.uint8)[8 + place :: 8] = plane
-    steps = (unsigned >> 1).view(np.int64) ^ -(unsigned & 1).view(np.int64)
+    length, first, least = struct.unpack_from(_HEADER, packed)
+    steps = np.zeros(length, np.int64)
+    if compressed := packed[struct.calcsize(_HEADER) :]:
+        step_bytes, byte_planes = steps[1:].view(np.uint8), np.frombuffer(zstandard.decompress(compressed), np.uint8)
+        for place, plane in enumerate(byte_planes.reshape(-1, length - 1)):
+            step_bytes[place::8] = plane
+    steps += least
     steps[:1] = first
-    return np.cumsum(steps)
+    return steps.cumsum(out=steps)
 
 
 def freeze(fields: Sequence) -> bytes:

@@ -4,18 +4,17 @@ The corpus is its own reference. It is cut into *sections* of a few hundred word
 lies whole in one of them, and reference sections are dealt into shards of bounded size with one automaton each.
 
 Streaming all text through all automata would take quadratic time. Hashes of the windows therefore first tell which
-sections can have anything in common, and a section is sent only to those shards. What is removed is decided by the
-automata alone, on the words themselves. They are broadcast while their measured size allows it, and beyond that
-each goes only to the tasks that need it.
+sections can have anything in common. A section is trimmed to that stretch and sent only to those shards. What is
+removed is decided by the automata alone, on the words themselves. They are broadcast while their measured size allows
+it, and beyond that each goes only to the tasks that need it.
 """
 
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate, count, repeat
+from itertools import accumulate, count, pairwise, repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,16 +24,16 @@ from fleetjolt.llm.batches import flat_map, text_blocks, values
 from fleetjolt.llm.corpus import DOCUMENT_KEY, settle, text_bytes
 from fleetjolt.llm.parcels import PARCELS, HashPartitions, freeze, records, thaw
 from fleetjolt.llm.suffix_automaton import SuffixAutomaton
-from fleetjolt.llm.words import HashedTexts, combined_hash, merged_spans
+from fleetjolt.llm.words import HashedTexts, changes, combined_hash, merged_spans
 from fleetjolt.operators.materialize import lookup_side
 
 SECTIONS_PER_VISIT = 2048
 """Sections streamed through an automaton in one go. A shard that more of them need is shared among tasks."""
 
 _BYTES_PER_WORD = 4
-_WHITESPACE = list(b" \t\n\v\f\r")
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 _RANK = f"coalesce(doc.id, {2**62} + shiftrightunsigned(doc.text_hash, 2))"
-_LINK_COLUMNS = ["rank", "section", "source_rank", "source_section"]
+_LINK_COLUMNS = ("rank", "first", "last", "source_rank", "source_first", "source_last")
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -61,78 +60,97 @@ def remove_repeats(
         sources="approx_count_distinct(xxhash64(source_rank, source_section))",
     )
     shards = max(math.ceil(measured["sources"] * (section_windows + min_words) / shard_words), 1)
-    sections = settle(_routed_sections(ranked, links, shards, min_words, section_windows))[0]
+    sections = settle(_routed_sections(ranked, links, shards, min_words))[0]
     spans = settle(_matches(sections, _automata(sections), min_words))[0]
     return _cut(keyed, spans)
 
 
 def _links(ranked: DataFrame, min_words: int, section_windows: int) -> DataFrame:
-    """Pairs of a section and a source, such that each repeated window starts earlier in one of its sources."""
+    """Pairs of a section and a source, such that each repeated window starts earlier in one of its sources.
+
+    Either side has the positions at which the ``first`` and the ``last`` of those windows start.
+    """
     size = ranked.agg(*columns(size="coalesce(sum(octet_length(text)), 0)")).first().size
     by_window = HashPartitions.for_records(ranked.sparkSession, size // _BYTES_PER_WORD)
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            texts = HashedTexts.of(map(bytes.split, values(block["text"])))
-            owner, position = texts.places()
-            hashes, ends = texts.ngrams(min_words)
-            ranks = block["rank"].to_numpy()[owner[ends]]
-            sections = (position[ends] - (min_words - 1)) // section_windows
-            # Repeats within the block are linked here, so that a common passage sends one record per block.
-            # Each link travels on as two records that share a hash of their own.
-            firsts, nearby = _earliest(hashes, ranks, sections)
-            link = [nearby[name].to_numpy() for name in _LINK_COLUMNS]
-            fields = (
-                np.concatenate([hashes[firsts], np.tile(combined_hash(link), 2)]),
-                np.concatenate([ranks[firsts], *link[0::2]]),
-                np.concatenate([sections[firsts], *link[1::2]]),
-            )
-            yield from by_window.send(fields).to_batches()
+            yield from by_window.send(_window_records(block, min_words, section_windows)).to_batches()
 
     def link_to_earliest(parcels: pa.Table) -> pa.Table:
-        return pa.Table.from_pandas(_earliest(*records(parcels, 3))[1], preserve_index=False)
+        return pa.table(_earliest(*records(parcels, 3), section_windows)[1], _LINK_COLUMNS)
 
     # Sorting makes a retried task form the same blocks.
     windows = ranked.sortWithinPartitions("rank", "doc").select("rank", "text").mapInArrow(hash_windows, PARCELS)
-    schema = ", ".join(f"{name} bigint" for name in _LINK_COLUMNS)
-    return by_window.deliver(windows).applyInArrow(link_to_earliest, schema).distinct()
-
-
-def _earliest(hashes: np.ndarray, ranks: np.ndarray, sections: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
-    """The index of the earliest record of each hash, and the distinct links from all others to those."""
-    _, group, sizes = np.unique(hashes, return_inverse=True, return_counts=True)
-    firsts = np.empty(len(sizes), np.int64)
-    firsts[group] = np.arange(len(group))
-    shared = np.flatnonzero(sizes[group] > 1)
-    shared = shared[np.lexsort((sections[shared], ranks[shared], group[shared]))]
-    leads = np.diff(group[shared], prepend=-1) > 0
-    firsts[group[shared[leads]]] = shared[leads]
-    later = shared[~leads]
-    source = firsts[group[later]]
-    links = zip(_LINK_COLUMNS, (ranks[later], sections[later], ranks[source], sections[source]), strict=True)
-    return firsts, pd.DataFrame(dict(links)).drop_duplicates()
-
-
-def _routed_sections(ranked: DataFrame, links: DataFrame, shards: int, min_words: int, windows: int) -> DataFrame:
+    sections = columns(section=f"first div {section_windows}", source_section=f"source_first div {section_windows}")
+    return (
+        by_window.deliver(windows)
+        .applyInArrow(link_to_earliest, ", ".join(f"{name} bigint" for name in _LINK_COLUMNS))
+        .groupBy("rank", "source_rank", *sections)
+        .agg(
+            *columns(first="min(first)", last="max(last)"),
+            *columns(source_first="min(source_first)", source_last="max(source_last)"),
+        )
+    )
+
+
+def _window_records(block: pa.RecordBatch, min_words: int, section_windows: int) -> list[np.ndarray]:
+    """Records (hash, rank, start) of a block's windows.
+
+    Repeats within the block are linked at once, so that a common passage sends one record per block. Either end
+    of such a link travels on as two records that share a hash of their own.
+    """
+    texts = HashedTexts.of(block["text"])
+    hashes, ends = texts.ngrams(min_words)
+    windows = hashes, texts.per_word(block["rank"].to_numpy())[ends], texts.positions()[ends] - (min_words - 1)
+    earliest, (rank, first, last, source_rank, source_first, source_last) = _earliest(*windows, section_windows)
+    parts = [[field[earliest] for field in windows]]
+    for start, source_start in ((first, source_first), (last, source_last)):
+        shared = combined_hash([rank, start, source_rank, source_start])
+        parts += [[shared, rank, start], [shared, source_rank, source_start]]
+    return [np.concatenate(field) for field in zip(*parts, strict=True)]
+
+
+def _earliest(
+    hashes: np.ndarray, ranks: np.ndarray, starts: np.ndarray, section_windows: int
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The index of each hash's earliest record, and the links to those from all others: one per pair of sections."""
+    order = np.argsort(hashes)
+    leads = changes(hashes[order])
+    shared = ~(leads & np.roll(leads, -1))
+    repeated = order[shared]
+    order[shared] = repeated[np.lexsort((starts[repeated], ranks[repeated], hashes[repeated]))]
+    earliest, later = order[leads], order[~leads]
+    source = earliest[np.cumsum(leads)[~leads] - 1]
+
+    pair = ranks[later], starts[later] // section_windows, ranks[source], starts[source] // section_windows
+    by_pair = np.argsort(combined_hash(pair))
+    groups = np.flatnonzero(changes(*(field[by_pair] for field in pair)))
+    links = []
+    for side in (later[by_pair], source[by_pair]):
+        links += [ranks[side[groups]], *(end.reduceat(starts[side], groups) for end in (np.minimum, np.maximum))]
+    return earliest, links
+
+
+def _routed_sections(ranked: DataFrame, links: DataFrame, shards: int, min_words: int) -> DataFrame:
     """The linked sections, with the shard that is the ``home`` of a source and the shards that each ``visits``."""
     # Neighbouring sources share a shard, as a copied passage seldom keeps to section boundaries.
     links = links.withColumn("shard", F.expr(f"pmod(xxhash64(source_rank, source_section div 8), {shards})"))
     routes = (
-        links.selectExpr("rank", "section", "NULL AS home", "shard AS visit")
-        .union(links.selectExpr("source_rank", "source_section", "shard", "NULL"))
+        links.selectExpr("rank", "section", "first", "last", "NULL AS home", "shard AS visit")
+        .union(links.selectExpr("source_rank", "source_section", "source_first", "source_last", "shard", "NULL"))
         .groupBy("rank", "section")
-        .agg(*columns(home="max(home)", visits="collect_set(visit)"))
+        .agg(*columns(start="min(first)", last="max(last)", home="max(home)", visits="collect_set(visit)"))
         .groupBy("rank")
-        .agg(*columns(routes="collect_list(struct(section, home, visits))"))
+        .agg(*columns(routes=f"collect_list(struct(start, last + {min_words} AS end, home, visits))"))
     )
 
     def cut_sections(batch: pa.RecordBatch) -> Iterator[tuple]:
         for row in values(batch.to_struct_array()):
-            words = row["text"].split()
+            offsets = _word_offsets(row["text"])
             for route in row["routes"]:
-                start = route["section"] * windows
-                text = b" ".join(words[start : start + windows + min_words - 1])
-                yield row["doc"], row["rank"], start, text, route["home"], route["visits"]
+                text = row["text"][slice(*offsets.take([route["start"], route["end"]], mode="clip"))]
+                yield row["doc"], row["rank"], route["start"], text, route["home"], route["visits"]
 
     return flat_map(
         ranked.join(lookup_side(routes), "rank"),
@@ -180,9 +198,9 @@ def _matches(sections: DataFrame, automata: DataFrame, min_words: int) -> DataFr
                 is_source = _address(section) in addresses[place : place + 1]
                 limits = count(offsets[place]) if is_source else repeat(offsets[place])
                 lengths = automaton.matching_statistics(section["text"].split(), limits)
-                ends = enumerate(lengths, section["start"] + 1)
-                for span in merged_spans((end - length, end) for end, length in ends if length >= min_words):
-                    yield section["doc"], *span
+                for end, (length, following) in enumerate(pairwise([*lengths, 0]), section["start"] + 1):
+                    if following <= length >= min_words:
+                        yield section["doc"], end - length, end
 
     schema = "doc struct<id: bigint, text_hash: bigint>, start bigint, end bigint"
     return flat_map(visits.join(lookup_side(automata), "shard"), stream, schema)
@@ -215,7 +233,13 @@ def _without_words(text: bytes | None, spans: list[tuple[int, int]]) -> bytes |
     """The text without the words in the spans and the white space that follows them."""
     if not spans:
         return text
-    blank = np.isin(np.frombuffer(b" " + text, np.uint8), _WHITESPACE)
-    word_starts = np.append(np.flatnonzero(blank[:-1] & ~blank[1:]), len(text))
-    edges = [0, *word_starts[np.ravel(spans)], len(text)]
+    edges = [0, *_word_offsets(text)[np.ravel(spans)], len(text)]
     return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
+
+
+def _word_offsets(text: bytes) -> np.ndarray:
+    """Where each word starts, and last where the text ends."""
+    is_space = np.frombuffer((b" " + text).translate(_IS_SPACE) + b"\0", bool)
+    starts = is_space[:-1] > is_space[1:]
+    starts[-1] = True
+    return starts.nonzero()[0]

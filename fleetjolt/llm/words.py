@@ -4,49 +4,72 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 _FOLD = bytes(byte if byte > 127 or bytes([byte]).isalnum() else ord(" ") for byte in range(256)).lower()
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def plain_words(text: bytes) -> list[bytes]:
-    """The runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case."""
-    return text.translate(_FOLD).split()
+def folded(text: bytes) -> bytes:
+    """The text with A-Z in lower case, and a space for every ASCII character that is no letter or digit."""
+    return text.translate(_FOLD)
+
+
+def changes(*fields: np.ndarray) -> np.ndarray:
+    """Whether each record is the first, or differs from the one before it."""
+    changed = np.ones(len(fields[0]), bool)
+    changed[1:] = np.any([field[1:] != field[:-1] for field in fields], axis=0)
+    return changed
 
 
 def combined_hash(parts: Sequence[np.ndarray]) -> np.ndarray:
     """One 64-bit hash for each position of equally long integer arrays. Their order matters."""
     combined = np.full(len(parts[0]), _ODD_MULTIPLIER)
+    shifted = np.empty_like(combined)
     for part in parts:
         combined ^= part.view(np.uint64)
         combined *= _ODD_MULTIPLIER
-        combined ^= combined >> 32
+        combined ^= np.right_shift(combined, 32, out=shifted)
     return combined.view(np.int64)
 
 
 class HashedTexts(NamedTuple):
-    """The 64-bit ``hashes`` of the words of several texts, end to end, and each text's number of words."""
+    """Several texts: a 64-bit hash of each distinct word, the ``codes`` of all words in order, and the word counts."""
 
-    hashes: np.ndarray
+    vocabulary: np.ndarray
+    codes: np.ndarray
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, texts: Iterable[list[bytes]]) -> "HashedTexts":
-        """Hash one or more texts that are already split into words."""
-        hashed = [np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) for words in texts]
-        return cls(np.concatenate(hashed).view(np.int64), np.array([len(text) for text in hashed]))
+    def of(cls, texts: pa.BinaryArray) -> "HashedTexts":
+        """Split UTF-8 texts at ASCII white space."""
+        trimmed = pc.ascii_trim_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+        encoded = words.flatten().view(pa.binary()).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        return cls(
+            np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64).view(np.int64),
+            encoded.indices.to_numpy().astype(np.int64),
+            words.value_lengths().fill_null(0).to_numpy().astype(np.int64),
+        )
+
+    def per_word(self, per_text: np.ndarray) -> np.ndarray:
+        """For every word, the value of its text."""
+        return np.repeat(per_text, self.lengths)
 
-    def places(self) -> tuple[np.ndarray, np.ndarray]:
-        """For every word, the number of its text and its position in it."""
-        owner = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        return owner, np.arange(len(owner)) - (np.cumsum(self.lengths) - self.lengths)[owner]
+    def positions(self) -> np.ndarray:
+        """For every word, its position in its text."""
+        return np.arange(len(self.codes)) - self.per_word(np.cumsum(self.lengths) - self.lengths)
 
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of every ``n`` consecutive words of one text, and the index of the last of them."""
-        ends = np.flatnonzero(self.places()[1] >= n - 1)
-        starts = max(len(self.hashes) - n + 1, 0)
-        return combined_hash([self.hashes[shift : shift + starts] for shift in range(n)])[ends - (n - 1)], ends
+        """The hash of every ``n`` consecutive words of one text, and for every word whether it ends such a run."""
+        hashes, covered = self.vocabulary[self.codes], 1
+        while step := min(covered, n - covered):
+            hashes, covered = combined_hash([hashes[:-step], hashes[step:]]), covered + step
+        ends = self.positions() >= n - 1
+        return hashes[ends[n - 1 :]], ends
 
 
 def merged_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
