@@ -5,17 +5,33 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})'
+_UP_TO_NEXT_STRING_VALUE = rf'\G((?:{_STRING}\s*+:|[^"]++)*+){_STRING}'
 
 
-def parse_object(text: str, schema: str) -> str:
-    """The text as a value of type ``schema``; null unless all of it is one well-formed JSON document.
+def is_json(text: str) -> str:
+    """Whether all of the text is one well-formed JSON document; never null.
 
-    ``from_json`` stops reading after the first value and would accept ``{"a":1} junk``. Here the text is
-    parsed as the head of an array, whose closing null is only reached if nothing else follows.
+    ``from_json`` stops reading after the first value and would accept ``{"a":1} junk``. Here the text is parsed
+    as the head of an array. Only if nothing else follows is the second element the text's own hash, which it
+    cannot have supplied itself.
     """
-    elements = f"from_json(concat('[', {text}, ',null]'), 'array<{schema}>', {_STRICT})"
-    head_if_alone = "parsed -> IF(size(parsed) = 2 AND get(parsed, 1) IS NULL, parsed[0], NULL)"
-    return f"transform(array({elements}), {head_if_alone})[0]"
+    elements = f"""from_json(concat('[', {text}, ',"', md5({text}), '"]'), 'array<string>', {_STRICT})"""
+    return f"(get({elements}, 1) = md5({text})) IS TRUE"
+
+
+def parse_json(text: str, schema: str) -> str:
+    """A text that ``is_json`` as a value of type ``schema``; null if it has another type."""
+    return f"get(from_json(concat('[', {text}, ']'), 'array<{schema}>', {_STRICT}), 0)"
+
+
+def parse_object(text: str, schema: str) -> str:
+    """The text as a value of type ``schema``; null unless all of it is one well-formed JSON document."""
+    return f"IF({is_json(text)}, {parse_json(text, schema)}, NULL)"
+
+
+def with_empty_strings(text: str) -> str:
+    """The JSON text with its string values emptied, so that none can be taken for an object once it is decoded."""
+    return f"""regexp_replace({text}, r'{_UP_TO_NEXT_STRING_VALUE}', '$1""')"""
 
 
 def numbers_as_text(text: str) -> str:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from fleetjolt.functions.json_text import numbers_as_text, parse_object
+from fleetjolt.functions.json_text import is_json, numbers_as_text, parse_json, with_empty_strings
 from fleetjolt.functions.readings import valid
 from fleetjolt.functions.sql import columns, evaluated_once, named
 from fleetjolt.layouts import FAULT_MAPPING, as_ddl, columns_between
@@ -39,15 +39,17 @@ def parse_replies(responses: DataFrame) -> DataFrame:
                       WHEN reply IS NULL THEN 'malformed_body'
                       WHEN NOT reply.respCode <=> '{SUCCESS_CODE}' THEN 'error_code'
                       WHEN reply.respData IS NULL THEN 'no_item_list' END"""
-    item = f"IF(startswith(text, '{{'), from_json(text, '{ENTRY_SCHEMA}'), NULL)"
+    reply = f"IF({is_json('body')}, {parse_json(numbers_as_text('body'), REPLY_SCHEMA)}, NULL)"
+    shapes = f"{parse_json(with_empty_strings('body'), REPLY_SCHEMA)}.respData"
+    item = f"IF(startswith(shape, '{{'), from_json(text, '{ENTRY_SCHEMA}'), NULL)"
     return (
         responses.select("response_id", "configuration_level", "dtc_numbers", "body")
         .distinct()
-        .selectExpr("*", f"{evaluated_once(parse_object(numbers_as_text('body'), REPLY_SCHEMA))} AS reply")
+        .selectExpr("*", f"{evaluated_once(reply)} AS reply")
         .selectExpr(
             "* EXCEPT (reply)",
             f"{reason} AS reason",
-            f"IF(reason IS NULL, transform(reply.respData, text -> {item}), NULL) AS items",
+            f"IF(reason IS NULL, zip_with(reply.respData, {shapes}, (text, shape) -> {item}), NULL) AS items",
         )
     )
 
@@ -70,14 +72,17 @@ def reply_entries(replies: DataFrame) -> DataFrame:
     )
 
 
+def _with_response_id(mapping: DataFrame) -> DataFrame:
+    return mapping if "response_id" in mapping.columns else mapping.selectExpr("*", "bigint(NULL) AS response_id")
+
+
 def merge_replies(mapping: DataFrame, replies: DataFrame) -> DataFrame:
     """The mapping after the latest entry of each key is upserted, with the ``action`` taken on every row.
 
     Each row remembers the ``response_id`` that last wrote it and is safe from older replies, so replies may be
     merged in any order and any number of times.
     """
-    if "response_id" not in mapping.columns:
-        mapping = mapping.selectExpr("*", "bigint(NULL) AS response_id")
+    mapping = _with_response_id(mapping)
     applied = mapping.groupBy(ENTRY_KEY).agg(*columns(applied_id="max(response_id)"))
     incoming = (
         first_per_key(reply_entries(replies), ENTRY_KEY, "response_id DESC, item_no DESC")
@@ -112,11 +117,13 @@ def reply_gaps(replies: DataFrame) -> DataFrame:
 def newest_entries(mapping: DataFrame) -> DataFrame:
     """The entry in force for each model and code, and the number of ``entries`` that it was chosen from.
 
-    The highest id wins. A row without one was inserted by a refresh and is newer than all that have one.
+    The row that the latest reply wrote wins. Among rows that no reply has written, the highest id does, and a row
+    without one was inserted after all that have one.
     """
-    newest = "max_by(struct(ecu, dtc_level, dtc_description_ch), struct(id IS NULL, id, dtc_level))"
+    newest = "max_by(struct(ecu, dtc_level, dtc_description_ch), struct(response_id, id IS NULL, id, dtc_level))"
     return (
-        mapping.groupBy(MODEL_CODE)
+        _with_response_id(mapping)
+        .groupBy(MODEL_CODE)
         .agg(*columns(entries="count(*)", newest=newest))
         .selectExpr(*MODEL_CODE, "entries", "newest.*")
     )

@@ -30,7 +30,7 @@ TABLES = {
     "legacy_reports": TableSpec(layouts.LEGACY_REPORTS),
     "report_categories": TableSpec(layouts.CATEGORIES),
     "config_lines": TableSpec(layouts.CONFIG_LINES),
-    "dtc_mapping": TableSpec(layouts.FAULT_MAPPING),
+    "dtc_mapping": TableSpec({**layouts.FAULT_MAPPING, "response_id": "bigint"}, ("response_id",)),
     "dtc_dictionary": TableSpec(layouts.FAULT_DICTIONARY),
     "dtc_csv_records": TableSpec(layouts.CSV_RECORDS),
     "dtc_responses": TableSpec(layouts.FAULT_REPLIES, ("fetched_at", "http_status")),

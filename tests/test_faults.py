@@ -6,6 +6,7 @@ import pytest
 
 from fleetjolt.jobs.fault_tables import refresh_mapping
 from fleetjolt.plans import fault_mapping, faults
+from fleetjolt.sources.warehouse import Warehouse
 from tests.builders import at, by_case, check_cases, crashes, frame_of, mapping_entry, reply
 from tests.comparing import assert_same_rows
 
@@ -111,3 +112,47 @@ def test_an_inserted_entry_is_newer_than_any_with_an_id(spark):
     entries = [mapping_entry(9, "A", "stored"), {**mapping_entry(None, "A", "inserted"), "dtc_level": "2"}]
     (newest,) = fault_mapping.newest_entries(frame_of(spark, "dtc_mapping", entries)).collect()
     assert newest.dtc_description_ch == "inserted"
+
+
+def test_the_newest_reply_wins_a_lookup_in_the_maintained_mapping(spark, store):
+    older = {**reply(1), "body": reply(1, A="old", B="old")["body"].replace('"dtcLevel": "1"', '"dtcLevel": "3"')}
+    logged = frame_of(spark, "dtc_responses", [older, reply(2, A="new", B="new")])
+    refresh_mapping(store, frame_of(spark, "dtc_mapping", [mapping_entry(1, "B", "stored")]), logged)
+    mapping = Warehouse(spark, ".", {"dtc_mapping": store.path("dtc_mapping")}).read("dtc_mapping")
+    assert [row.dtc_description_ch for row in fault_mapping.newest_entries(mapping).collect()] == ["new", "new"]
+
+
+def test_a_text_cannot_pass_for_complete_json(spark):
+    broken = ['{"X":"BCP"},null] junk', '{"X":"BCP"}]', '{"X":"BCP"},"', '{"X":"BCP"},{}', '{"X":"BCP","Y":01}']
+    found = crashes(spark, {"car": [at(0, dtc_code=text) for text in broken]})
+    assert faults.incident_faults(found).collect() == []
+
+
+def test_only_objects_of_a_valid_body_become_entries(spark):
+    bodies = [
+        r'{"respCode":"00000","respData":["{oops","{}","\u007b}",[{}], {"dtcNumber" : "A","ecu":"\":"}]}',
+        '{"respCode":"00000","respData":[{"dtcNumber":"B",5:1}]}',
+        '{"respCode":"00000","respData":[{"dtcNumber":"C"}]},null] junk',
+    ]
+    logged = frame_of(spark, "dtc_responses", [{**reply(number), "body": body} for number, body in enumerate(bodies)])
+    entries = fault_mapping.reply_entries(fault_mapping.parse_replies(logged))
+    assert entries.select("item_no", "dtc_number", "ecu").collect() == [(5, "A", '":')]
+
+
+def test_unresolved_codes_are_counted_once_per_phase_and_depend_on_the_model(spark):
+    raised = [at(-6000, dtc_code='{"A":"E","Z":["E","F"],"B":null}'), at(0, dtc_code='{"A":"E"}')]
+    found = crashes(spark, {"known": [*raised, at(0, vehicle_model="M")], "plain": raised})
+    unresolved = faults.unresolved_codes(found, frame_of(spark, "dtc_mapping", [mapping_entry(1, "A", None)]))
+    assert_same_rows(
+        unresolved.drop("crash_date").collect(),
+        [("KNOWN", "pre", "M", 2, "B, Z"), ("PLAIN", "pre", None, 3, "A, B, Z"), ("PLAIN", "post", None, 1, "A")],
+    )
+
+
+def test_the_catalog_has_the_codes_asked_for_and_the_models_driven(spark):
+    telemetry = frame_of(spark, "telemetry", [at(0, vehicle_model=model) for model in ("M", "M", "-10000", None)])
+    asked = frame_of(spark, "dtc_responses", [{**reply(1), "configuration_level": "N", "dtc_numbers": ["A", "C"]}])
+    entries = [mapping_entry(1, "A", "old"), mapping_entry(2, "A", "new"), mapping_entry(3, "B", "never asked")]
+    entries += [{**mapping_entry(4, "A", "not driven"), "configuration_level": model} for model in ("N", "-10000")]
+    catalog = fault_mapping.model_catalog(telemetry, asked, frame_of(spark, "dtc_mapping", entries))
+    assert catalog.collect() == [("M", "A", 2, None, "1", "new")]
