@@ -10,7 +10,12 @@ WITH accepted AS (
     SELECT id::BIGINT AS id, coalesce(del_flag::INT, 0) AS del_flag,
         COLUMNS('^(configuration_level|ecu|address|event_code|code_categories|dtc_.*)$'),
         coalesce(
-            COLUMNS('^(failure|signal|intelligent|battery|vehicle|light|img|classical|national|enterprise)|_by$'),
+            COLUMNS([
+                'failure_scenario', 'signal', 'intelligent_analysis', 'battery_model', 'vehicle_mode', 'light_name',
+                'light_signal_name', 'light_signal_value', 'img_url', 'light_id', 'img_name', 'classical_signal_name',
+                'classical_signal_value', 'classical_content', 'national_level', 'enterprise_level', 'create_by',
+                'update_by'
+            ]),
             ' '
         ),
         coalesce(

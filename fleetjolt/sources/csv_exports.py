@@ -10,17 +10,16 @@ malformed record are null, and its text is kept so that it can be repaired.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetjolt.functions.sql import evaluated_once, named, record
+from fleetjolt.functions.sql import evaluated_once, named
 from fleetjolt.layouts import as_ddl
 from fleetjolt.operators.materialize import materialize
 
 # One field: a quote may open it only if it is also closed.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 
-_FILE_DIALECT = {"header": True, "multiLine": True, "escape": '"', "columnNameOfCorruptRecord": "_malformed"}
-_RECORDS_PER_FILE = 2**33
+# Within a file, a quote must also close at the end of its field. Otherwise it is a later record's opening quote.
+_FIELD_IN_FILE = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
 
 
 def parse_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -30,46 +29,30 @@ def parse_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     a quote silently; a pattern for the whole record tells it apart.
     """
     well_formed = rf"csv_text RLIKE r'^{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}\z'"
-    texts = f"""from_csv(csv_text, '{_text_schema(fields)}', map('escape', '"'))"""
+    texts = f"""from_csv(csv_text, '{as_ddl(dict.fromkeys(fields, "string"))}', map('escape', '"'))"""
     parsed = records.where("record_no <> 0").selectExpr(
         "*", f"{evaluated_once(f'IF({well_formed}, {texts}, NULL)')} AS _texts"
     )
-    return _as_columns(parsed, fields)
+    values = {name: f"nullif(_texts.`{name}`, '')" for name in fields}
+    return parsed.selectExpr("record_id", "file_name", "_texts IS NOT NULL AS well_formed", *named(values), "csv_text")
 
 
 def read_files(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
     """Read a folder of CSV files with headers. Records are numbered in the order of file name and position.
 
-    A file with quoted line breaks cannot be split, so each is read by one task. For the same reason an open
-    quote draws the following lines into its record.
+    A record spans several lines only if that makes it well formed. Any other line is a record of its own, so
+    the good records after an open quote survive. Empty lines are skipped. A file with quoted line breaks cannot
+    be split, so one task reads it whole; its records are parsed by all.
     """
-    rows = spark.read.csv(folder, _text_schema([*fields, "_malformed"]), **_FILE_DIALECT)
-    texts = record(**{name: f"`{name}`" for name in fields})
-    rewritten = F.to_csv(
-        F.expr(texts), {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    )
-    located = materialize(
-        rows.withColumn("csv_text", F.coalesce("_malformed", rewritten)).selectExpr(
-            "_metadata.file_path AS _path",
-            "_metadata.file_name AS file_name",
-            f"monotonically_increasing_id() % {_RECORDS_PER_FILE} AS _position",
-            f"IF(_malformed IS NULL, {texts}, NULL) AS _texts",
-            "csv_text",
+    record = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE}){{{len(fields) - 1}}}|[^\r\n]++)(?:[\r\n]++|\z)"
+    records = (
+        spark.read.text(folder, wholetext=True)
+        .selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_name",
+            f"posexplode(array_remove(regexp_extract_all(value, r'{record}'), '')) AS (record_no, csv_text)",
         )
+        .orderBy("file_path", "record_no")
+        .selectExpr("monotonically_increasing_id() AS record_id", "file_name", "record_no", "csv_text")
     )
-    files = located.select("_path").distinct().selectExpr("_path", "rank() OVER (ORDER BY _path) AS _file_no")
-    numbered = located.join(files, "_path").selectExpr(
-        "*", f"_file_no * {_RECORDS_PER_FILE} + _position AS record_id"
-    )
-    return _as_columns(numbered, fields)
-
-
-def _text_schema(fields: Sequence[str]) -> str:
-    return as_ddl(dict.fromkeys(fields, "string"))
-
-
-def _as_columns(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
-    values = {name: f"nullif(_texts.`{name}`, '')" for name in fields}
-    return parsed.selectExpr(
-        "record_id", "file_name", "_texts IS NOT NULL AS well_formed", *named(values), "csv_text"
-    )
+    return parse_records(materialize(records), fields)

@@ -53,6 +53,14 @@ def test_a_very_long_field_is_read_whole(spark):
     assert parsed(spark, [csv_record(["1", long_text, "3"])], FIELDS).first().b == long_text
 
 
+def test_the_records_after_an_open_quote_in_a_file_survive(spark, tmp_path):
+    good = ["7,x,y", '8,x,"quoted"', '10,"two\r\nlines",', "12,x,y"]
+    records = ['6,x,"open', *good[:2], '9,"open,y', good[2], '11,x,"open', good[3]]
+    (tmp_path / "cut.csv").write_bytes("\r\n".join(["a,b,c", "", *records]).encode())
+    result = csv_exports.read_files(spark, str(tmp_path), FIELDS).orderBy("record_id")
+    assert result.select("csv_text", "well_formed").collect() == [(text, text in good) for text in records]
+
+
 def test_files_are_numbered_in_reading_order(spark, tmp_path):
     (tmp_path / "1.csv").write_text('a,b,c\n1,"two\nlines, ""quoted""", \\\nshort\n', encoding="utf-8")
     (tmp_path / "2.csv").write_text(f'a,b,c\n2,"",{"long" * 50}\n', encoding="utf-8")
