@@ -9,6 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row
 
 from fleetjolt.functions.sql import columns
+from fleetjolt.operators.materialize import materialize
 from fleetjolt.operators.vectors import nearest
 
 Centroids = list[Sequence[float]]
@@ -35,7 +36,8 @@ def fit_centroids(points: DataFrame, key: Sequence[str], vector: str, k: int, se
     if not count:
         return []
     tasks = min(math.ceil(count / POINTS_PER_TASK), MAX_TASKS)
-    laid_out = points.repartition(tasks, *key).sortWithinPartitions(*key).selectExpr(f"{vector} AS point")
+    in_order = points.repartition(tasks, *key).sortWithinPartitions(*key)
+    laid_out = materialize(in_order.selectExpr(f"{vector} AS point"))
     features = laid_out.select(array_to_vector("point").alias("features"))
     # The block solver fails when there are fewer different points than clusters.
     model = KMeans(k=k, seed=seed, tol=TOLERANCE, maxIter=MLLIB_ITERATIONS, solver="row").fit(features)

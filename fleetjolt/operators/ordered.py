@@ -60,16 +60,19 @@ def aggregate_before(
     )
 
 
-def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add a struct with the ``order`` columns of the preceding row of the same key; null on the first row.
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add slices ``_range`` that are even in size whatever the data look like: the partitions of a range shuffle.
 
-    The slices are the partitions of a range shuffle, so they are even in size whatever the data look like.
     Their bounds come from a sample and are therefore frozen in a checkpoint.
     """
-    ranged = rows.repartitionByRange(*key, *order).selectExpr("*", "spark_partition_id() AS _range")
+    return materialize(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _range"))
+
+
+def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add a struct with the ``order`` columns of the preceding row of the same key; null on the first row."""
     position = ", ".join(order)
     return aggregate_before(
-        materialize(ranged),
+        _in_ranges(rows, [*key, *order]),
         key,
         order=position,
         slice_by="_range",
@@ -83,11 +86,12 @@ def exact_median(rows: DataFrame, key: Sequence[str], value: str, name: str) ->
     """The median of the non-null values of each key; an even count takes the mean of the middle two.
 
     Spark's own ``median`` gathers a group's distinct values in one task. Here they are counted and ranked in
-    slices of one unit.
+    slices.
     """
     counted = rows.where(f"{value} IS NOT NULL").groupBy(*key, value).agg(*columns(_count="count(*)"))
+    sliced = _in_ranges(counted, [*key, value])
     ranked = aggregate_before(
-        counted, key, order=value, slice_by=f"rint({value})", function="sum", value="_count", name="_below"
+        sliced, key, order=value, slice_by="_range", function="sum", value="_count", name="_below"
     )
     totals = rows.groupBy(*key).agg(*columns(_half=f"count({value}) / 2"))
     return (

@@ -1,16 +1,16 @@
 """Operators on a column of feature vectors, held as arrays of doubles."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from fleetjolt.functions.sql import array_of, columns, literal
-from fleetjolt.operators.materialize import materialize, materialize_measured
+from fleetjolt.operators.materialize import materialize_measured
 
 NEAREST_TYPE = "struct<distance: double, cluster: int>"
 MAX_BROADCAST_VALUES = 4_000_000
@@ -74,16 +74,10 @@ def mean_vectors(rows: DataFrame, group: str, vector: str) -> DataFrame:
     )
 
 
-def nearest(spark: SparkSession, vector: str, centroids: Mapping[int, Sequence[float]]) -> Column:
-    """A struct with the Euclidean ``distance`` to the nearest centroid and its ``cluster``, the lowest on ties."""
-    if not centroids:
-        return F.lit(None).cast(NEAREST_TYPE)
-    clusters = sorted(centroids)
-    shared = spark.sparkContext.broadcast((clusters, np.array([centroids[cluster] for cluster in clusters])))
+def _search() -> Callable[[pa.Array, Sequence[int], np.ndarray], pa.StructArray]:
+    """The search for the nearest of ``centres``, whose ``labels`` ascend. As a local function it travels with tasks."""
 
-    @F.arrow_udf(NEAREST_TYPE)
-    def nearest_centroid(vectors: pa.Array) -> pa.Array:
-        labels, centres = shared.value
+    def search(vectors: pa.Array, labels: Sequence[int], centres: np.ndarray) -> pa.StructArray:
         points = vectors.flatten().to_numpy().reshape(-1, centres.shape[1])
         least = np.full(len(points), np.inf)
         chosen = np.full(len(points), labels[0], dtype=np.int32)
@@ -94,22 +88,60 @@ def nearest(spark: SparkSession, vector: str, centroids: Mapping[int, Sequence[f
             least = np.minimum(least, squared)
         return pa.StructArray.from_arrays([np.sqrt(least), chosen], ["distance", "cluster"])
 
+    return search
+
+
+def nearest(spark: SparkSession, vector: str, centroids: Mapping[int, Sequence[float]]) -> Column:
+    """A struct with the Euclidean ``distance`` to the nearest centroid and its ``cluster``, the lowest on ties."""
+    if not centroids:
+        return F.lit(None).cast(NEAREST_TYPE)
+    clusters, search = sorted(centroids), _search()
+    shared = spark.sparkContext.broadcast((clusters, np.array([centroids[cluster] for cluster in clusters])))
+
+    @F.arrow_udf(NEAREST_TYPE)
+    def nearest_centroid(vectors: pa.Array) -> pa.Array:
+        return search(vectors, *shared.value)
+
     return nearest_centroid(F.expr(vector))
 
 
-def assign(rows: DataFrame, vector: str, code_book: DataFrame, max_values: int = MAX_BROADCAST_VALUES) -> DataFrame:
-    """Add the ``cluster`` and ``distance`` of each vector's nearest centroid; nulls if there is none.
+def assign(
+    rows: DataFrame, key: str, vector: str, code_book: DataFrame, max_values: int = MAX_BROADCAST_VALUES
+) -> DataFrame:
+    """For each unique ``key``, the ``cluster`` and ``distance`` of its vector's nearest centroid; nulls if none.
 
-    A code book of more than ``max_values`` numbers is broadcast in pieces of about that size, one after the
-    other, and each row keeps the best that it has seen.
+    A code book of up to ``max_values`` numbers is broadcast. A larger one is cut into pieces of about that size,
+    and so are the vectors. Each pair of pieces meets in a task, which passes on only keys and candidates.
     """
     code_book, measured = materialize_measured(code_book, size="coalesce(sum(size(centroid)), 0)")
-    pieces = math.ceil(measured["size"] / max_values)
-    labelled = rows.withColumn("_best", F.lit(None).cast(NEAREST_TYPE))
-    for piece in range(pieces):
-        if piece:
-            labelled = materialize(labelled)
-        entries = code_book.where(f"pmod(hash(cluster), {pieces}) = {piece}").collect()
-        candidate = nearest(rows.sparkSession, vector, {entry.cluster: entry.centroid for entry in entries})
-        labelled = labelled.withColumn("_best", F.least("_best", candidate))
-    return labelled.selectExpr("* EXCEPT (_best)", "_best.cluster", "_best.distance")
+    if measured["size"] <= max_values:
+        centroids = {entry.cluster: entry.centroid for entry in code_book.collect()}
+        found = rows.select(key, nearest(rows.sparkSession, vector, centroids).alias("best"))
+    else:
+        found = _nearest_in_pieces(rows, key, vector, code_book, math.ceil(measured["size"] / max_values), max_values)
+    return found.select(key, "best.cluster", "best.distance")
+
+
+def _nearest_in_pieces(
+    rows: DataFrame, key: str, vector: str, code_book: DataFrame, pieces: int, max_values: int
+) -> DataFrame:
+    points, measured = materialize_measured(rows.selectExpr(key, f"{vector} AS point"), size="sum(size(point))")
+    blocks, search = math.ceil((measured["size"] or 1) / max_values), _search()
+
+    def search_piece(block: pa.Table, piece: pa.Table) -> pa.Table:
+        best = pa.nulls(len(block), pa.struct([("distance", pa.float64()), ("cluster", pa.int32())]))
+        if len(block) and len(piece):
+            entries = piece.sort_by("cluster").to_pydict()
+            best = search(block["point"].combine_chunks(), entries["cluster"], np.array(entries["centroid"]))
+        return pa.table({key: block[key], "best": best})
+
+    def cells(side: DataFrame, block: str, piece: str) -> GroupedData:
+        return side.selectExpr("*", f"{block} AS block", f"{piece} AS piece").groupBy("block", "piece")
+
+    return (
+        cells(points, f"pmod(hash({key}), {blocks})", f"explode(sequence(0, {pieces - 1}))")
+        .cogroup(cells(code_book, f"explode(sequence(0, {blocks - 1}))", f"pmod(hash(cluster), {pieces})"))
+        .applyInArrow(search_piece, f"{key} {dict(points.dtypes)[key]}, best {NEAREST_TYPE}")
+        .groupBy(key)
+        .agg(*columns(best="min(best)"))
+    )

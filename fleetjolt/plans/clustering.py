@@ -84,7 +84,7 @@ def nearest_label_mean(embeddings: DataFrame) -> DataFrame:
     """Assign each usable embedding, unscaled, to the label whose mean vector is nearest."""
     usable = embeddings.where(Scaling.fit(embeddings, "embedding").fits("embedding"))
     code_book = mean_vectors(usable, "label", "embedding")
-    return assign(usable, "embedding", code_book).select("vec_id", "cluster", "distance")
+    return assign(usable, "vec_id", "embedding", code_book)
 
 
 def cluster_rows(rows: DataFrame, key: Sequence[str], features: Sequence[str], k: int, seed: int) -> DataFrame:

@@ -107,7 +107,7 @@ def test_a_code_book_in_pieces_gives_the_same_assignment(spark):
     code_book = frame_of(spark, layout, [(x, [float(x)]) for x in range(0, 11, 2)])
     expected = [(x, x - x % 2, float(x % 2)) for x in range(11)]
     for max_values in (100, 2):
-        assigned = vectors.assign(points, "embedding", code_book, max_values)
+        assigned = vectors.assign(points, "vec_id", "embedding", code_book, max_values)
         assert_same_rows(assigned.select("vec_id", "cluster", "distance").collect(), expected)
-    unassigned = vectors.assign(points, "embedding", frame_of(spark, layout, []))
+    unassigned = vectors.assign(points, "vec_id", "embedding", frame_of(spark, layout, []))
     assert unassigned.where("cluster IS NULL AND distance IS NULL").count() == 11
