@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetjolt.plans import assessment, narrative, publishing, report
+from fleetjolt.plans import assessment, drift, narrative, publishing, report
 from fleetjolt.queries.inputs import all_incidents, table, tables
 
 
@@ -43,6 +43,12 @@ def anomaly_findings(spark: SparkSession, folder: str) -> DataFrame:
     return narrative.anomaly_findings(all_incidents(spark, folder), table(spark, folder, "dtc_mapping"))
 
 
+def report_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finding of a stored report that the present telemetry and fault mapping do not bear out."""
+    stored, mapping = tables(spark, folder, "stored_reports", "dtc_mapping")
+    return drift.report_drift(stored, report.findings(all_incidents(spark, folder), mapping))
+
+
 def assessment_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """The prompt that asks a language model to assess each stored report."""
     return assessment.prompts(table(spark, folder, "stored_reports"))
