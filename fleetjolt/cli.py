@@ -171,8 +171,13 @@ def run_stream(run: Run) -> None:
     wait_for(STREAMS[run.args.job](run, run.args.every))
 
 
+def publish(run: Run) -> None:
+    """Write a table of the store as plain Parquet for other systems to read."""
+    exports.publish_table(run.store, run.args.table, run.args.output, run.args.view)
+
+
 def compact(run: Run) -> None:
-    """Rewrite a table of the store as one version, and list the folders that it no longer needs."""
+    """Rewrite each partition of a table of the store as one version, and list the folders that it no longer needs."""
     table = run.store.table(run.args.table)
     table.compact()
     print(*table.superseded_folders(), sep="\n")
@@ -223,7 +228,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", run_stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="such as '30 seconds'; by default stop when all input is worked off")
-    stream.add_argument("--lateness", default="7 days", help="how late a row may be and still count")
+    stream.add_argument("--lateness", help="such as '7 days': how late a row may be and still count; bounds state")
     stream.add_argument("--files-per-batch", type=int)
 
     for reporting in (one, late, past, stream):
@@ -250,6 +255,10 @@ def build_parser() -> argparse.ArgumentParser:
     cluster.add_argument("--seed", type=int, default=DEFAULT_SEED)
     command("label-vectors", label_vectors)
 
+    published = command("publish", publish)
+    published.add_argument("table")
+    published.add_argument("output", help="a new folder")
+    published.add_argument("--view", help="a catalog view to point to that folder")
     command("compact", compact).add_argument("table")
     return parser
 

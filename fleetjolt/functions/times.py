@@ -1,11 +1,15 @@
 """Dates and times. Nothing here depends on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import UTC, datetime
 
+from fleetjolt.functions.sql import one_of
+
 FLEET_UTC_OFFSET_HOURS = 8
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 LAST_TIMESTAMP_MS = 253_402_300_799_999
+OTHER_DATES = 0
 
 # The written forms of a time that exports may use, and the time that stands in for any other text.
 WRITTEN_TIME = r"^(?!0000)(\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d)?|\d{4}/\d\d/\d\d \d\d:\d\d:\d\d)\z"
@@ -19,8 +23,30 @@ def timestamp_literal(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
 
 
+def shifted(epoch_ms: str, offset_ms: int) -> str:
+    """A time plus an offset, stopping at the ends of bigint instead of overflowing; null stays null."""
+    limit, beyond = (2**63 - 1, ">") if offset_ms >= 0 else (-(2**63), "<")
+    return f"IF({epoch_ms} {beyond} {limit - offset_ms}L, {limit}L, {epoch_ms} + {offset_ms})"
+
+
+def calendar_date(date: str) -> str:
+    """An integer yyyyMMdd as it is, or ``OTHER_DATES`` if it is null or cannot be a day from 1970 to 2199.
+
+    There are fewer than 86,000 such values whatever the data hold, so they may be listed or name folders.
+    """
+    parts = {f"{date} div 10000": (1970, 2199), f"{date} div 100 % 100": (1, 12), f"{date} % 100": (1, 31)}
+    possible = " AND ".join(f"{part} BETWEEN {low} AND {high}" for part, (low, high) in parts.items())
+    return f"IF({possible}, {date}, {OTHER_DATES})"
+
+
+def on_calendar_dates(date: str, dates: Collection[int]) -> str:
+    """Whether the ``calendar_date`` is one of ``dates``, in a form by which a scan skips partitions."""
+    listed = one_of(date, sorted(dates))
+    return f"({listed} OR {calendar_date(date)} = {OTHER_DATES})" if OTHER_DATES in dates else listed
+
+
 def _local_ms(epoch_ms: str) -> str:
-    return f"({epoch_ms} + {FLEET_UTC_OFFSET_HOURS * HOUR_MS})"
+    return shifted(epoch_ms, FLEET_UTC_OFFSET_HOURS * HOUR_MS)
 
 
 def _local_day(epoch_ms: str) -> str:
@@ -38,7 +64,7 @@ def local_iso_time(epoch_ms: str) -> str:
     clock = f"pmod({_local_ms(epoch_ms)}, {DAY_MS})"
     fraction = f"IF({clock} % 1000 = 0, '', format_string('.%03d000', {clock} % 1000))"
     return (
-        f"format_string('%sT%02d:%02d:%02d%s{FLEET_UTC_OFFSET_HOURS:+03d}:00', string({_local_day(epoch_ms)}),"
+        f"string({_local_day(epoch_ms)}) || format_string('T%02d:%02d:%02d%s{FLEET_UTC_OFFSET_HOURS:+03d}:00',"
         f" {clock} div {HOUR_MS}, {clock} div 60000 % 60, {clock} div 1000 % 60, {fraction})"
     )
 

@@ -5,11 +5,12 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetjolt.functions.sql import one_of
+from fleetjolt.functions.times import on_calendar_dates
 from fleetjolt.jobs.reports import HEADLINE_FINDINGS, ReportDesk
 from fleetjolt.layouts import VEHICLE_DAY
 from fleetjolt.operators.materialize import materialize
 from fleetjolt.plans.alarms import alarmed_days, incomplete_alarms
+from fleetjolt.plans.incidents import dates_of
 from fleetjolt.plans.publishing import missing_data_alerts
 
 DATES_PER_STEP = 100
@@ -36,14 +37,12 @@ def backfill(
     pending = listed
     if progress.exists():
         pending = listed.join(progress.read().where("outcome = 'reported'"), list(progress.key), "left_anti")
-    pending = materialize(pending)
+    pending = materialize(pending.where("crash_date IS NOT NULL"))
 
-    telemetry, delivery = desk.warehouse.read("telemetry"), desk.delivery()
-    # Only calendar days are collected; the crashes themselves stay distributed.
-    dates = [row.crash_date for row in pending.select("crash_date").dropna().distinct().collect()]
+    delivery = desk.delivery()
     # Even an empty list takes one step, which creates the tables.
-    for step in list(batched(sorted(dates), dates_per_step)) or [()]:
-        outcomes = desk.file_reports(pending.where(one_of("crash_date", step)), telemetry, delivery)
+    for step in list(batched(dates_of(pending), dates_per_step)) or [()]:
+        outcomes, telemetry = desk.file_reports(pending.where(on_calendar_dates("crash_date", step)), delivery)
         without_data = outcomes.where("outcome = 'no_data'").select(VEHICLE_DAY)
         store.table("backfill_alerts").add_unseen(missing_data_alerts(without_data, telemetry), VEHICLE_DAY)
         progress.add(outcomes.select(*progress.key, "outcome", "reportid", "ts"))

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from fleetjolt.functions.sql import literal
 from fleetjolt.plans import vehicle
 from fleetjolt.plans.categories import shown_signals
 from fleetjolt.plans.incidents import Incidents, requested_telemetry
+from fleetjolt.sources.store import Store
 
 _ORDER = ("crash_date", "vin", "ts")
 
@@ -24,6 +26,24 @@ def export_timelines(incidents: Incidents, config_lines: DataFrame, path: str) -
     return _write_by_date(series.orderBy(*_ORDER, "signal_name"), path)
 
 
+def publish_table(store: Store, name: str, path: str, view: str | None = None) -> None:
+    """Write the current rows of a maintained table to a new folder that needs nothing but a Parquet reader.
+
+    A catalog ``view`` is switched to that folder once it is complete, which gives readers one lasting name.
+    """
+    rows = store.table(name).read()
+    if "crash_date" in rows.columns:
+        _write_by_date(rows.hint("rebalance", "crash_date"), path)
+    else:
+        rows.write.parquet(path)
+    if view:
+        if rows.isEmpty():
+            # A partitioned write of no rows leaves no file from which to tell the columns.
+            rows.write.mode("append").parquet(path)
+        source = f"SELECT {', '.join(rows.columns)} FROM parquet.`{path.replace('`', '``')}`"
+        store.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({literal(view)}) AS {source}")
+
+
 def _write_by_date(rows: DataFrame, path: str) -> DataFrame:
     rows.write.partitionBy("crash_date").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)

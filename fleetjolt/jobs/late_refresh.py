@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fleetjolt.operators.materialize import lookup_side, materialize
+from fleetjolt.operators.materialize import materialize
 from fleetjolt.plans import late_data
 from fleetjolt.plans.incidents import Incidents
 from fleetjolt.sources.store import Store
@@ -26,7 +26,6 @@ def replay_late_rows(store: Store, telemetry: DataFrame) -> DataFrame:
     """Analyse the rows that came in time, refresh with those that came late, and show what they changed."""
     results = store.table("impact_speeds")
     late = materialize(late_data.late_arrivals(telemetry))
-    in_time = telemetry.join(lookup_side(late.select("seq")), "seq", "left_anti")
-    early = results.replace(late_data.impact_speeds(Incidents.detect(in_time)))
+    early = results.replace(late_data.impact_speeds(late_data.incidents_without(telemetry, late)))
     refresh_results(results, late_data.impact_speeds, telemetry, late)
     return late_data.effect_of_late_rows(early, results.read(), late)

@@ -1,7 +1,7 @@
 """Upkeep of the report table and the category registry.
 
-Each job works on the store's table, or on ``initial`` if the store has none yet, and writes the result as one
-new version. It returns that result with a column that tells what happened to each row.
+Each job works on the store's table, or on ``initial`` if the store has none yet, and writes one new
+version. It returns the whole resulting table with a column that tells what happened to each row.
 """
 
 from collections.abc import Sequence
@@ -9,38 +9,47 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from fleetjolt.layouts import REPORT_KEY, REPORTS
+from fleetjolt.layouts import REPORT_KEY
+from fleetjolt.operators.keys import Keys, without_keys_of
 from fleetjolt.operators.materialize import materialize
 from fleetjolt.plans import categories, report_table
-from fleetjolt.plans.publishing import DEFAULT_RECIPIENT, load_recipients
+from fleetjolt.plans.publishing import load_recipients
+from fleetjolt.plans.report_table import as_table
 from fleetjolt.sources.store import Store
 
 
 def update_reports(store: Store, initial: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge some columns into the reports, leaving the others as they are."""
-    table = store.table("reports")
-    merged = materialize(report_table.merge_reports(table.read_or(initial), incoming, datetime.now(UTC)))
-    table.replace(merged.selectExpr(*REPORTS))
-    return merged
+    """Merge some columns into the reports, leaving the others as they are.
+
+    Only the reports with an incoming key are merged, and an existing table gains only those that change.
+    """
+    table, incoming = store.table("reports"), materialize(incoming)
+    keys = Keys.of(incoming, REPORT_KEY)
+    stored = as_table(table.read_or(initial))
+    affected = table.lookup(keys) if table.exists() else keys.select(stored)
+    merged = materialize(report_table.merge_reports(affected, incoming, datetime.now(UTC)))
+    whole = keys.reject(stored).selectExpr("*", "'kept' AS action", "false AS changed").union(merged)
+    if table.exists():
+        table.add(as_table(merged.where("changed")))
+    else:
+        table.replace(as_table(whole))
+    return whole
 
 
 def refresh_recipients(store: Store, initial: DataFrame, config_lines: DataFrame, environment: int) -> DataFrame:
     """Let the current recipients of one environment, and only them, read every report."""
-    table = store.table("reports")
-    recipients = load_recipients(config_lines).get(environment, DEFAULT_RECIPIENT)
-    refreshed = report_table.replace_recipients(table.read_or(initial), recipients, datetime.now(UTC))
+    table, recipients = store.table("reports"), load_recipients(config_lines)
+    refreshed = report_table.replace_recipients(table.read_or(initial), recipients, environment, datetime.now(UTC))
     table.replace(refreshed.drop("changed"))
     return refreshed
 
 
 def migrate_legacy_reports(store: Store, initial: DataFrame, legacy: DataFrame) -> DataFrame:
-    """Move the reports of the first layout into the report table, and any of ``initial`` that it lacks."""
-    table, current = store.table("reports"), initial
-    if table.exists():
-        current = table.read().unionByName(table.unseen(initial, REPORT_KEY))
-    combined = materialize(report_table.with_legacy_reports(current, legacy))
-    table.replace(combined.selectExpr(*REPORTS))
-    return combined
+    """Add every report of the first layout and of ``initial`` to the report table, unless it has been added before."""
+    table = store.table("reports")
+    offered = as_table(initial).union(report_table.upgraded(legacy))
+    table.add(without_keys_of(offered, as_table(table.read()), table.key) if table.exists() else offered)
+    return table.read()
 
 
 def register_categories(
@@ -48,7 +57,6 @@ def register_categories(
 ) -> DataFrame:
     """Register the crash reports of each database with the signals that are shown now."""
     table = store.table("report_categories")
-    signals = categories.shown_signals(config_lines)
-    registry = materialize(categories.register_crash_reports(table.read_or(initial), signals, databases))
+    registry = materialize(categories.register_crash_reports(table.read_or(initial), config_lines, databases))
     table.replace(registry.drop("action"))
     return registry

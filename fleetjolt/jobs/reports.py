@@ -5,20 +5,24 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from fleetjolt.layouts import REPORT_KEY, REPORTS, VEHICLE_DAY
+from fleetjolt.layouts import REPORT_KEY, VEHICLE_DAY
 from fleetjolt.operators.frames import upper_vin
-from fleetjolt.operators.keys import with_keys_of
+from fleetjolt.operators.keys import Keys
 from fleetjolt.operators.materialize import materialize
 from fleetjolt.operators.ordered import first_per_key
 from fleetjolt.plans import publishing, report
 from fleetjolt.plans.incidents import Incidents
 from fleetjolt.plans.publishing import REQUEST_COLUMNS, Delivery
-from fleetjolt.plans.report_table import merge_reports, new_reports
+from fleetjolt.plans.report_table import REPORT_ORDER, as_table, merge_reports, new_reports
+from fleetjolt.plans.weather import WEATHER_COLUMNS
 from fleetjolt.rules import DEFAULT_RULES, Rules
 from fleetjolt.sources.store import Store
 from fleetjolt.sources.warehouse import Warehouse
 
-REQUEST_KEY = ["request_id"]
+REQUEST_KEY = ("request_id", "crash_date")
+"""The id alone identifies a request. The date tells in which partition to look for it."""
+
+CRASH_KEY = ("upper(vin)", "crash_date")
 HEADLINE_FINDINGS = (
     "basic_driving_style",
     "post_impact_doa",
@@ -47,10 +51,11 @@ class ReportDesk:
         its report again, from whatever telemetry has arrived since.
         """
         answers = self.store.table("answers")
-        judged = materialize(answers.unseen(publishing.judge_requests(requests), REQUEST_KEY))
+        asked = Keys.of(requests, REQUEST_KEY)
+        judged = materialize(answers.unseen(publishing.judge_requests(requests), asked))
         rejected = judged.where("reason IS NOT NULL")
-        self.store.table("rejected_requests").add_unseen(rejected, REQUEST_KEY)
-        served = self._serve(judged.where("reason IS NULL").select(*REQUEST_COLUMNS))
+        self.store.table("rejected_requests").add_unseen(rejected, asked)
+        served = self._serve(judged.where("reason IS NULL").select(*REQUEST_COLUMNS), asked)
         refused = rejected.selectExpr(*REQUEST_COLUMNS, "'rejected' AS outcome")
         answers.add(served.unionByName(refused, allowMissingColumns=True))
 
@@ -61,26 +66,33 @@ class ReportDesk:
         now; one that has an event gets no second.
         """
         answers = self.store.table("answers")
-        affected = with_keys_of(answers.read().where("outcome <> 'rejected'"), upper_vin(arrivals), VEHICLE_DAY)
-        answers.add(self._serve(materialize(affected.select(*REQUEST_COLUMNS))))
-
-    def _serve(self, requests: DataFrame) -> DataFrame:
-        # Reports and alerts see the same files, or a request could fall between them as telemetry arrives.
-        telemetry, delivery = self.warehouse.read("telemetry"), self.delivery()
-        outcomes = self.file_reports(requests, telemetry, delivery)
-        announce(outcomes.where("outcome = 'reported'"), delivery, self.store)
-        raise_alerts(outcomes.where("outcome = 'no_data'"), telemetry, self.store)
+        affected = answers.lookup(Keys.of(arrivals, CRASH_KEY)).where("outcome <> 'rejected'")
+        requests = materialize(affected.select(*REQUEST_COLUMNS))
+        answers.add(self._serve(requests, Keys.of(requests, REQUEST_KEY)))
+
+    def _serve(self, requests: DataFrame, asked: Keys) -> DataFrame:
+        delivery = self.delivery()
+        outcomes, telemetry = self.file_reports(requests, delivery)
+        announce(outcomes.where("outcome = 'reported'"), delivery, self.store, asked)
+        raise_alerts(outcomes.where("outcome = 'no_data'"), telemetry, self.store, asked)
         return outcomes.select(*REQUEST_COLUMNS, "outcome", "reportid", "ts")
 
-    def file_reports(self, requests: DataFrame, telemetry: DataFrame, delivery: Delivery) -> DataFrame:
-        """Analyse the crashes that complete requests name, upsert their reports and return the outcomes."""
-        incidents = Incidents.detect(telemetry, self.rules, only=requests)
+    def file_reports(self, requests: DataFrame, delivery: Delivery) -> tuple[DataFrame, DataFrame]:
+        """Analyse the crashes that complete requests name and upsert their reports.
+
+        The fleet's telemetry is scanned once, for the requested vehicles and days. Returns the outcomes and those
+        rows, from which alerts must be raised, or a request could fall between the two as telemetry arrives.
+        Without a weather source, stored weather is left as it is.
+        """
+        crashes = Keys.of(requests, CRASH_KEY)
+        telemetry = materialize(crashes.select(self.warehouse.read("telemetry")))
+        incidents = Incidents.detect(telemetry, self.rules)
         weather = self.warehouse.read("weather_responses") if self.with_weather else None
         findings = materialize(report.findings(incidents, self.warehouse.read("dtc_mapping"), weather))
         outcomes = materialize(publishing.with_outcomes(requests, findings))
-        served = outcomes.where("outcome = 'reported'")
-        upsert_changed_reports(publishing.reports_to_store(served, findings, delivery), self.store)
-        return outcomes
+        reports = publishing.reports_to_store(outcomes.where("outcome = 'reported'"), findings, delivery)
+        upsert_changed_reports(reports if self.with_weather else reports.drop(*WEATHER_COLUMNS), crashes, self.store)
+        return outcomes, telemetry
 
     def delivery(self) -> Delivery:
         """The level and the recipients as they are configured now."""
@@ -89,27 +101,26 @@ class ReportDesk:
     def with_stored_findings(self, outcomes: DataFrame, *findings: str) -> DataFrame:
         """Add columns of the stored report that each outcome points to."""
         address = [*VEHICLE_DAY, "reportid", "ts"]
-        reports = upper_vin(first_per_key(self.store.table("reports").read(), REPORT_KEY, "id"))
+        stored = as_table(self.store.table("reports").lookup(Keys.of(outcomes, CRASH_KEY)))
+        reports = upper_vin(first_per_key(stored, REPORT_KEY, REPORT_ORDER))
         return outcomes.join(reports.select(*address, *findings), address, "left").select(*outcomes.columns, *findings)
 
 
-def upsert_changed_reports(incoming: DataFrame, store: Store) -> None:
-    """Merge reports into the report table, writing only the rows that are new or different."""
+def upsert_changed_reports(incoming: DataFrame, crashes: Keys, store: Store) -> None:
+    """Merge reports of the given crashes into the report table, writing only the rows that are new or different."""
     table, now = store.table("reports"), datetime.now(UTC)
-    if not table.exists():
+    if table.exists():
+        table.add(as_table(merge_reports(table.lookup(crashes), incoming, now).where("changed")))
+    else:
         table.replace(new_reports(incoming, now))
-        return
-    incoming = materialize(incoming)
-    affected = with_keys_of(table.read(), incoming, REPORT_KEY)
-    table.add(merge_reports(affected, incoming, now).where("changed").selectExpr(*REPORTS))
 
 
-def announce(served: DataFrame, delivery: Delivery, store: Store) -> DataFrame:
+def announce(served: DataFrame, delivery: Delivery, store: Store, asked: Keys | None = None) -> DataFrame:
     """Put an event in the outbox for each served request that has none yet, and return those events."""
-    return store.table("outbox").add_unseen(publishing.outbox_events(served, delivery), REQUEST_KEY)
+    return store.table("outbox").add_unseen(publishing.outbox_events(served, delivery), asked or REQUEST_KEY)
 
 
-def raise_alerts(requests: DataFrame, telemetry: DataFrame, store: Store) -> DataFrame:
+def raise_alerts(requests: DataFrame, telemetry: DataFrame, store: Store, asked: Keys | None = None) -> DataFrame:
     """Add an alert for each complete request that finds no impact and has none yet, and return those alerts."""
-    alerts = publishing.missing_data_alerts(requests.select(*REQUEST_KEY, *VEHICLE_DAY), telemetry)
-    return store.table("alerts").add_unseen(alerts, REQUEST_KEY)
+    alerts = publishing.missing_data_alerts(requests.select("request_id", *VEHICLE_DAY), telemetry)
+    return store.table("alerts").add_unseen(alerts, asked or REQUEST_KEY)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetjolt.functions.sql import columns, named, record
+from fleetjolt.functions.times import shifted
 from fleetjolt.operators.materialize import lookup_side
 from fleetjolt.rules import Span
 
@@ -22,7 +23,7 @@ def in_own_bucket(readings: DataFrame, bucket_ms: int) -> DataFrame:
 
 def in_reached_buckets(events: DataFrame, time: str, span: Span, bucket_ms: int) -> DataFrame:
     """Repeat each event once for every bucket that the span around it touches."""
-    first, last = (f"({time} + {offset}) div {bucket_ms}" for offset in (span.start, span.end))
+    first, last = (f"{shifted(time, offset)} div {bucket_ms}" for offset in (span.start, span.end))
     return events.selectExpr("*", f"explode(sequence({first}, {last})) AS {BUCKET}")
 
 

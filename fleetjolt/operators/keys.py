@@ -1,10 +1,12 @@
 """Filtering rows by the keys of other rows. A key is a list of expressions, in which nulls are equal."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from fleetjolt.operators.materialize import lookup_side, lookup_side_measured
+from fleetjolt.functions.times import calendar_date, on_calendar_dates
+from fleetjolt.operators.materialize import lookup_side_measured
 
 
 def with_key_struct(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -12,24 +14,50 @@ def with_key_struct(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"struct({', '.join(key)}) AS _key")
 
 
-def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``. They are not shuffled if those keys are few.
+@dataclass(frozen=True)
+class Keys:
+    """The distinct keys of a batch, measured once for any number of lookups. Few keys are broadcast.
 
-    The range of each integer in the key is pushed to the scan. Looking up a recent batch in a table that has
-    grown over time therefore skips its older files.
+    ``bounds`` are conditions that a scan can apply: the range of each integer in the key, and its ``dates`` if it
+    has a ``crash_date``. Looking up a recent batch in a table that has grown over time thus skips the older files.
     """
-    integers = [name for name, data_type in others.dtypes if name in key and data_type in ("int", "bigint")]
-    ends = {f"{end}_{name}": f"coalesce({end}(_key.{name}), 0)" for name in integers for end in ("min", "max")}
-    keys, found = lookup_side_measured(_distinct_keys(others, key), **ends)
-    for name in integers:
-        rows = rows.where(f"{name} IS NULL OR {name} BETWEEN {found[f'min_{name}']} AND {found[f'max_{name}']}")
-    return with_key_struct(rows, key).join(keys, "_key", "left_semi").drop("_key")
 
+    key: Sequence[str]
+    distinct: DataFrame
+    bounds: Sequence[str]
+    dates: Sequence[int] | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str]) -> "Keys":
+        """The keys that occur in ``rows``."""
+        integers = [name for name, data_type in rows.dtypes if name in key and data_type in ("int", "bigint")]
+        wanted = {f"{end}_{name}": f"coalesce({end}(_key.{name}), 0)" for name in integers for end in ("min", "max")}
+        if "crash_date" in key:
+            wanted["dates"] = f"collect_set({calendar_date('_key.crash_date')})"
+        distinct, found = lookup_side_measured(with_key_struct(rows, key).select("_key").distinct(), **wanted)
+        bounds = [
+            f"{name} IS NULL OR {name} BETWEEN {found[f'min_{name}']} AND {found[f'max_{name}']}" for name in integers
+        ]
+        if "dates" in found:
+            bounds.append(on_calendar_dates("crash_date", found["dates"]))
+        return cls(key, distinct, bounds, found.get("dates"))
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        for bound in self.bounds:
+            rows = rows.where(bound)
+        return with_key_struct(rows, self.key).join(self.distinct, "_key", "left_semi").drop("_key")
+
+    def reject(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return with_key_struct(rows, self.key).join(self.distinct, "_key", "left_anti").drop("_key")
 
-def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``. They are not shuffled if those keys are few."""
-    return with_key_struct(rows, key).join(lookup_side(_distinct_keys(others, key)), "_key", "left_anti").drop("_key")
 
+def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``."""
+    return Keys.of(others, key).select(rows)
 
-def _distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return with_key_struct(rows, key).select("_key").distinct()
+
+def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``others``."""
+    return Keys.of(others, key).reject(rows)

@@ -1,6 +1,6 @@
 """Insert-or-update as a join, for tables whose logical key is not enforced."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,27 +16,31 @@ def upsert(
     *,
     update: Sequence[str] | None = None,
     keep_if_null: Sequence[str] = (),
+    keep_if: Mapping[str, str] | None = None,
+    row_id: str = "id",
 ) -> DataFrame:
-    """Merge ``incoming``, which has one row per key, into ``stored``, which has a unique ``id``.
+    """Merge ``incoming``, which has one row per key, into ``stored``, whose rows of one key differ in ``row_id``.
 
     ``key`` lists expressions that both sides can evaluate. Of the stored rows with an incoming key, the one
     with the lowest id is updated. The columns in ``update``, by default all that are supplied, are
-    overwritten even by null, except for those in ``keep_if_null``. A new key is inserted with null in its id
-    and in every column that is not supplied; a later merge finds it again by its key.
+    overwritten even by null, except for those in ``keep_if_null``, and those in ``keep_if`` where their condition on
+    ``old`` and ``new`` holds. A new key is inserted with null in its id and in every column that is not supplied;
+    a later merge finds it again by its key.
 
     Returns the whole resulting table with two more columns: ``action`` is 'kept', 'updated' or 'inserted',
     and ``changed`` tells whether any value differs from what was stored.
     """
-    old = with_key_struct(stored, key)
-    first_ids = old.groupBy("_key").agg(*columns(id="min(id)"))
+    old = with_key_struct(stored, key).selectExpr("*", f"{row_id} AS _id")
+    first_ids = old.groupBy("_key").agg(*columns(_id="min(_id)"))
     new = with_key_struct(incoming, key).join(first_ids, "_key", "left")
     # The id is part of the join key, so the rows of a much-repeated logical key spread over all tasks.
-    paired = old.alias("old").join(new.alias("new"), F.expr("old._key = new._key AND old.id <=> new.id"), "full")
+    paired = old.alias("old").join(new.alias("new"), F.expr("old._key = new._key AND old._id <=> new._id"), "full")
 
     updated = {
         name: f"coalesce(new.{name}, old.{name})" if name in keep_if_null else f"new.{name}"
         for name in (incoming.columns if update is None else update)
     }
+    updated |= {name: f"IF({kept}, old.{name}, {updated[name]})" for name, kept in (keep_if or {}).items()}
     differs = " OR ".join(f"NOT (old.{name} <=> {value})" for name, value in updated.items())
 
     def by_action(if_kept: str, if_inserted: str, if_updated: str) -> str:

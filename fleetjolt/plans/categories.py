@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetjolt.functions.sql import columns, literal, record, stacked
 from fleetjolt.layouts import CATEGORIES
 from fleetjolt.operators.upsert import upsert
-from fleetjolt.sources.text_lists import load_lists
+from fleetjolt.sources.text_lists import list_values, load_lists, with_list
 
 # How crash reports are first registered. An entry that exists keeps its own description and level.
 CRASH_BUSINESS_TYPE = 1
@@ -21,9 +20,9 @@ PRODUCTION_DATABASE = "fleet_pro"
 SHOWN_SIGNALS_LIST = "signals_shown"
 
 
-def shown_signals(config_lines: DataFrame) -> list[str]:
-    """The configured signal names, as written."""
-    return load_lists(config_lines, [SHOWN_SIGNALS_LIST]).get(SHOWN_SIGNALS_LIST, [])
+def shown_signals(config_lines: DataFrame) -> DataFrame:
+    """The ``list_values`` of the configured signal names."""
+    return list_values(config_lines, SHOWN_SIGNALS_LIST)
 
 
 def _report_table(database: str) -> str:
@@ -31,7 +30,7 @@ def _report_table(database: str) -> str:
 
 
 def register_crash_reports(
-    categories: DataFrame, signals: Sequence[str], databases: Sequence[str] = DATABASES
+    categories: DataFrame, config_lines: DataFrame, databases: Sequence[str] = DATABASES
 ) -> DataFrame:
     """The registry with an entry for each database's crash reports, and the ``action`` taken on every row."""
     entries = stacked(
@@ -44,10 +43,12 @@ def register_crash_reports(
         )
         for database in databases
     )
-    incoming = (
-        categories.sparkSession.range(1)
-        .selectExpr(entries)
-        .withColumn("signal_list", F.lit(",".join(signals or DEFAULT_SHOWN_SIGNALS)))
+    incoming = with_list(
+        categories.sparkSession.range(1).selectExpr(entries),
+        load_lists(config_lines, [SHOWN_SIGNALS_LIST]),
+        literal(SHOWN_SIGNALS_LIST),
+        "signal_list",
+        ",".join(DEFAULT_SHOWN_SIGNALS),
     )
     merged = upsert(
         categories.selectExpr(*CATEGORIES), incoming, ["business_type", "db_result"], update=["signal_list"]

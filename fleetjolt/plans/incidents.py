@@ -12,7 +12,8 @@ from operator import add
 from pyspark.sql import DataFrame
 
 from fleetjolt.functions import series
-from fleetjolt.functions.sql import columns, named, one_of
+from fleetjolt.functions.sql import columns, named
+from fleetjolt.functions.times import calendar_date, on_calendar_dates
 from fleetjolt.layouts import TELEMETRY, VEHICLE_DAY
 from fleetjolt.operators.frames import keyed_rows, merge_rows, upper_vin
 from fleetjolt.operators.intervals import join_within
@@ -23,7 +24,6 @@ IS_IMPACT = "impctevntsts = 1"
 IDENTITY_SIGNALS = ("vid", "warning_id", "soft_version", "ambtraw")
 
 LONG_SPAN_MS = 60_000
-MAX_PUSHED_DATES = 5_000
 
 
 @dataclass(frozen=True)
@@ -127,12 +127,15 @@ def distinct_days(wanted: DataFrame) -> DataFrame:
     return upper_vin(wanted.select(VEHICLE_DAY)).dropna().distinct()
 
 
+def dates_of(wanted: DataFrame) -> list[int]:
+    """The ``calendar_date`` values that occur in ``wanted``, in order."""
+    dates = wanted.where("crash_date IS NOT NULL").selectExpr(calendar_date("crash_date")).distinct()
+    return sorted(date for (date,) in dates.collect())
+
+
 def on_dates_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Let the scan of ``rows`` skip the dates that ``wanted`` lacks. With too many to list, it skips none."""
-    dates = wanted.select("crash_date").dropna().distinct().take(MAX_PUSHED_DATES + 1)
-    if len(dates) > MAX_PUSHED_DATES:
-        return rows
-    return rows.where(one_of("crash_date", (row.crash_date for row in dates)))
+    """Let the scan of ``rows`` skip the days that ``wanted`` lacks."""
+    return rows.where(on_calendar_dates("crash_date", dates_of(wanted)))
 
 
 def identity(rules: Rules) -> Measures:
@@ -157,8 +160,8 @@ def anchor_conflicts(incidents: Incidents) -> DataFrame:
         *VEHICLE_DAY,
         "t0",
         "impctevntsts_ts AS reported_ts",
-        "reported_ts - t0 AS gap_ms",
-        f"abs(gap_ms) > {incidents.rules.claimed_time_tolerance_ms} AS conflict",
+        "try_subtract(reported_ts, t0) AS gap_ms",
+        f"abs(CAST(reported_ts AS DECIMAL(20)) - t0) > {incidents.rules.claimed_time_tolerance_ms} AS conflict",
     )
 
 

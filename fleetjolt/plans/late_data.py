@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 
 from fleetjolt.functions.sql import columns
+from fleetjolt.functions.times import shifted
 from fleetjolt.layouts import FRAME_KEY, VEHICLE_DAY
 from fleetjolt.operators.frames import keyed_rows
+from fleetjolt.operators.materialize import lookup_side
 from fleetjolt.operators.ordered import aggregate_before
 from fleetjolt.plans import kinematics
-from fleetjolt.plans.incidents import Incidents
+from fleetjolt.plans.incidents import IS_IMPACT, Incidents
+from fleetjolt.rules import AT_IMPACT, DEFAULT_RULES
 
 ARRIVALS_PER_SLICE = 2**18
 
@@ -24,7 +27,23 @@ def late_arrivals(telemetry: DataFrame, tolerance_ms: int = 60_000) -> DataFrame
         value="ts",
         name="newest_ts",
     )
-    return with_newest.where(f"newest_ts - ts > {tolerance_ms}").select(*VEHICLE_DAY, "seq")
+    return with_newest.where(f"newest_ts > {shifted('ts', tolerance_ms)}").select(*VEHICLE_DAY, "seq")
+
+
+def incidents_without(telemetry: DataFrame, late: DataFrame) -> Incidents:
+    """The incidents, with as much telemetry as ``impact_speeds`` reads, before the late rows came.
+
+    Rows are first narrowed down to impacts and to the seconds before them, so only those meet the late ones.
+    """
+    marks = lookup_side(late.selectExpr("seq", "true AS _late"))
+
+    def in_time(rows: DataFrame) -> DataFrame:
+        # Spark would move an anti join back below the narrowing.
+        return rows.join(marks, "seq", "left").where("_late IS NULL").drop("_late")
+
+    anchors = Incidents.detect(in_time(telemetry.where(IS_IMPACT))).anchors
+    nearby = Incidents(keyed_rows(telemetry), anchors).rows(kinematics.envelope(DEFAULT_RULES).span | AT_IMPACT)
+    return Incidents(in_time(nearby.drop("t0", "dt")), anchors)
 
 
 def impact_speeds(incidents: Incidents) -> DataFrame:

@@ -1,13 +1,13 @@
 """Under which ids a report is filed, who hears of it, and what happens when there is nothing to report.
 
 A request names its environment in ``dev_pre_pro``. Outside production a report gets an id of its own, and is
-also filed under the plain id that links sent earlier point to; that copy must not change who may read it.
+also filed under the plain id that links sent earlier point to; that copy must not change who may read it, nor the
+title that production gave it.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetjolt.functions.json_text import to_json_with_nulls
@@ -19,7 +19,7 @@ from fleetjolt.operators.materialize import lookup_side
 from fleetjolt.plans.categories import CRASH_BUSINESS_TYPE, crash_level
 from fleetjolt.plans.incidents import IS_IMPACT, distinct_days, on_dates_of
 from fleetjolt.plans.report import IS_REPORTABLE
-from fleetjolt.sources.text_lists import load_lists
+from fleetjolt.sources.text_lists import load_lists, with_list
 
 DEVELOPMENT, STAGING, PRODUCTION = 0, 1, 2
 
@@ -51,10 +51,15 @@ EVENT_MEMBERS = {
 PUBLISHED_COLUMNS = tuple(name for name in REPORTS if name not in ("id", "create_time", "update_time"))
 
 
-def load_recipients(config_lines: DataFrame) -> dict[int, str]:
-    """The comma-separated recipients of each environment that has any."""
-    lists = load_lists(config_lines, RECIPIENT_LISTS.values())
-    return {environment: ",".join(lists[name]) for environment, name in RECIPIENT_LISTS.items() if name in lists}
+def load_recipients(config_lines: DataFrame) -> DataFrame:
+    """The recipient lists of all environments as they are now."""
+    return load_lists(config_lines, RECIPIENT_LISTS.values())
+
+
+def with_recipients(rows: DataFrame, recipients: DataFrame, environment: str, column: str) -> DataFrame:
+    """Set ``column`` to the comma-separated recipients of the environment that an expression gives."""
+    lists = " ".join(f"WHEN {number} THEN '{name}'" for number, name in RECIPIENT_LISTS.items())
+    return with_list(rows, recipients, f"CASE {environment} {lists} END", column, DEFAULT_RECIPIENT)
 
 
 @dataclass(frozen=True)
@@ -62,24 +67,17 @@ class Delivery:
     """The settings that reports and their announcements carry."""
 
     level: str
-    recipients: Mapping[int, str]
+    recipients: DataFrame
 
     @classmethod
     def load(cls, categories: DataFrame, config_lines: DataFrame) -> "Delivery":
         """The settings as they are now."""
         return cls(crash_level(categories), load_recipients(config_lines))
 
-    def as_columns(self) -> dict[str, Column]:
-        """The delivery columns for rows that have a ``dev_pre_pro``."""
-        listed = [
-            F.when(F.expr(f"dev_pre_pro = {environment}"), recipients)
-            for environment, recipients in self.recipients.items()
-        ]
-        return {
-            "business_type": F.lit(CRASH_BUSINESS_TYPE),
-            "level": F.lit(self.level),
-            "user_list": F.coalesce(*listed, F.lit(DEFAULT_RECIPIENT)),
-        }
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        """Add the delivery columns to rows that have a ``dev_pre_pro``."""
+        addressed = with_recipients(rows, self.recipients, "dev_pre_pro", "user_list")
+        return addressed.withColumns({"business_type": F.lit(CRASH_BUSINESS_TYPE), "level": F.lit(self.level)})
 
 
 def judge_requests(requests: DataFrame) -> DataFrame:
@@ -134,14 +132,14 @@ def variants(served: DataFrame) -> DataFrame:
 def reports_of(findings: DataFrame, delivery: Delivery, environment: int = PRODUCTION) -> DataFrame:
     """The whole report of every reportable incident, as one environment publishes it."""
     addressed = findings.where(IS_REPORTABLE).withColumn("dev_pre_pro", F.lit(environment))
-    return _with_report_identity(addressed).withColumns(delivery.as_columns()).selectExpr(*PUBLISHED_COLUMNS)
+    return delivery.added_to(_with_report_identity(addressed)).selectExpr(*PUBLISHED_COLUMNS)
 
 
 def reports_to_store(served: DataFrame, findings: DataFrame, delivery: Delivery) -> DataFrame:
     """One whole report per id that the served requests file under, however many of them ask for it.
 
     ``user_list`` is null where the stored one is to be left alone. If production and another environment
-    ask for the plain id together, production's title and recipients apply.
+    ask for the plain id, production's title and recipients apply, as they do when reports are merged.
     """
     addresses = (
         variants(served)
@@ -150,8 +148,7 @@ def reports_to_store(served: DataFrame, findings: DataFrame, delivery: Delivery)
         .selectExpr(*VEHICLE_DAY, "reportid", "chosen.*")
     )
     return (
-        findings.join(addresses, VEHICLE_DAY)
-        .withColumns(delivery.as_columns())
+        delivery.added_to(findings.join(addresses, VEHICLE_DAY))
         .withColumn("user_list", F.expr("IF(sets_recipients, user_list, NULL)"))
         .selectExpr(*PUBLISHED_COLUMNS)
     )
@@ -161,9 +158,10 @@ def outbox_events(served: DataFrame, delivery: Delivery) -> DataFrame:
     """One announcement per served request, in columns and as the JSON ``payload`` for a message broker."""
     renamed = {"reportid": "report_id", "ts": "trigger_time", "basic_crash_location": "happen_location"}
     return (
-        served.withColumns(delivery.as_columns())
+        delivery.added_to(served)
         .withColumnsRenamed(renamed)
-        .selectExpr("request_id", *EVENT_MEMBERS.values(), f"{to_json_with_nulls(record(**EVENT_MEMBERS))} AS payload")
+        .selectExpr("request_id", "crash_date", *EVENT_MEMBERS.values())
+        .withColumn("payload", F.expr(to_json_with_nulls(record(**EVENT_MEMBERS))))
     )
 
 

@@ -1,4 +1,4 @@
-"""Changes to the table of stored reports. Each function returns the whole table as it should become."""
+"""Changes to the table of stored reports."""
 
 from datetime import datetime
 
@@ -8,15 +8,25 @@ from pyspark.sql import functions as F
 from fleetjolt.functions.sql import flag, named
 from fleetjolt.functions.times import timestamp_literal
 from fleetjolt.layouts import LEGACY_REPORTS, REPORT_KEY, REPORTS
-from fleetjolt.operators.keys import without_keys_of
-from fleetjolt.operators.ordered import first_per_key
 from fleetjolt.operators.upsert import upsert
+from fleetjolt.plans.publishing import with_recipients
 from fleetjolt.rules import DEFAULT_RULES
 
+REPORT_TABLE = {**REPORTS, "legacy_id": "bigint"}
+"""The layout of the maintained table. A report that was moved from the first layout has its old id there."""
+
+REPORT_ORDER = "struct(id IS NULL, id, legacy_id)"
+"""Of the reports that share a key, the first in this order is the one that is updated and shown."""
+
 
 def _in_current_layout(rows: DataFrame, **values: str) -> list[str]:
-    absent = {name: f"CAST(NULL AS {data_type})" for name, data_type in REPORTS.items() if name not in rows.columns}
-    return named({**{name: name for name in REPORTS}, **absent, **values})
+    absent = {name: f"CAST(NULL AS {kind})" for name, kind in REPORT_TABLE.items() if name not in rows.columns}
+    return named({**{name: name for name in REPORT_TABLE}, **absent, **values})
+
+
+def as_table(reports: DataFrame) -> DataFrame:
+    """The reports in the columns of ``REPORT_TABLE``."""
+    return reports if reports.columns == list(REPORT_TABLE) else reports.selectExpr(*_in_current_layout(reports))
 
 
 def new_reports(incoming: DataFrame, now: datetime) -> DataFrame:
@@ -28,11 +38,16 @@ def new_reports(incoming: DataFrame, now: datetime) -> DataFrame:
 def merge_reports(stored: DataFrame, incoming: DataFrame, now: datetime) -> DataFrame:
     """Upsert whole reports or some of their columns, adding ``action`` and ``changed``.
 
-    A null ``user_list`` leaves the stored one alone. ``create_time`` is set on insert, and ``update_time``
-    is renewed only where a value changes.
+    A null ``user_list`` marks a copy that leaves the stored recipients and title alone. ``create_time`` is set on
+    insert, and ``update_time`` is renewed only where a value changes.
     """
     moment = timestamp_literal(now)
-    return upsert(stored.selectExpr(*REPORTS), incoming, REPORT_KEY, keep_if_null=["user_list"]).withColumns(
+    has_delivery = {"user_list", "card_title"} <= set(incoming.columns)
+    keep_if = {"card_title": "new.user_list IS NULL AND old.card_title IS NOT NULL"} if has_delivery else {}
+    merged = upsert(
+        as_table(stored), incoming, REPORT_KEY, keep_if_null=["user_list"], keep_if=keep_if, row_id=REPORT_ORDER
+    )
+    return merged.withColumns(
         {
             "create_time": F.expr(f"IF(action = 'inserted', {moment}, create_time)"),
             "update_time": F.expr(f"IF(changed, {moment}, update_time)"),
@@ -40,34 +55,31 @@ def merge_reports(stored: DataFrame, incoming: DataFrame, now: datetime) -> Data
     )
 
 
-def replace_recipients(stored: DataFrame, recipients: str, now: datetime) -> DataFrame:
-    """Give every report the same recipients, adding ``changed`` and renewing ``update_time`` where it holds."""
-    changed = ~F.col("user_list").eqNullSafe(recipients)
-    return stored.selectExpr(*REPORTS).withColumns(
-        {
-            "user_list": F.lit(recipients),
-            "update_time": F.when(changed, F.expr(timestamp_literal(now))).otherwise(F.col("update_time")),
-            "changed": changed,
-        }
-    )
+def replace_recipients(stored: DataFrame, recipients: DataFrame, environment: int, now: datetime) -> DataFrame:
+    """Give every report one environment's recipients, adding ``changed`` and renewing ``update_time`` by it."""
+    changed = ~F.col("user_list").eqNullSafe(F.col("_recipients"))
+    renewed = {
+        "user_list": F.col("_recipients"),
+        "update_time": F.when(changed, F.expr(timestamp_literal(now))).otherwise(F.col("update_time")),
+        "changed": changed,
+    }
+    addressed = with_recipients(as_table(stored), recipients, str(environment), "_recipients")
+    return addressed.withColumns(renewed).drop("_recipients")
 
 
 def _discharge_flag(text: str) -> str:
-    """The first layout kept a motor's discharge as text: the flag, or the list of states that it passed."""
-    whole_number = rf"try_cast(regexp_extract({text}, r'^\s*([+-]?\d+)(\.0*)?\s*\z', 1) AS INT)"
-    is_state_list = rf"{text} RLIKE r'^\s*\d+(\s*,\s*\d+)++\s*\z'"
-    discharged = flag(rf"{text} RLIKE r'\b{DEFAULT_RULES.motor_discharge_state}\b'")
-    return f"IF({is_state_list}, {discharged}, {whole_number})"
+    """The first layout kept a motor's discharge as text: the flag 0 or 1, or the states that it passed."""
+    are_numbers = rf"{text} RLIKE r'^\s*\d+(\.0*)?(\s*,\s*\d+(\.0*)?)*+\s*\z'"
+    discharged = rf"{text} RLIKE r'^\s*1(\.0*)?\s*\z|\b{DEFAULT_RULES.motor_discharge_state}\b'"
+    return f"IF({are_numbers}, {flag(discharged)}, NULL)"
 
 
-def with_legacy_reports(stored: DataFrame, legacy: DataFrame) -> DataFrame:
-    """Add the reports of the first layout, with their old id in ``legacy_id``.
+def upgraded(legacy: DataFrame) -> DataFrame:
+    """Every report of the first layout as a row of the report table, whether or not others share its key.
 
     Columns introduced since are null, as is a discharge flag that cannot be read. The two tables count their
-    ids separately, so a moved report has none, like any inserted one. Of the legacy rows with one key only the
-    lowest id was ever updated, so that one moves, unless the current table already has the report.
+    ids separately, so a moved report has no ``id``, like any inserted one, and keeps its own in ``legacy_id``.
     """
     flags = {name: _discharge_flag(name) for name in LEGACY_REPORTS if LEGACY_REPORTS[name] != REPORTS[name]}
-    moving = without_keys_of(first_per_key(legacy, REPORT_KEY, "id"), stored, REPORT_KEY)
-    upgraded = moving.selectExpr(*_in_current_layout(moving, id="bigint(NULL)", **flags), "id AS legacy_id")
-    return stored.selectExpr(*REPORTS).unionByName(upgraded, allowMissingColumns=True)
+    renamed = legacy.withColumnRenamed("id", "legacy_id")
+    return renamed.selectExpr(*_in_current_layout(renamed, **flags))

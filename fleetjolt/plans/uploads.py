@@ -4,17 +4,26 @@ from pyspark.sql import DataFrame
 
 from fleetjolt.functions import series
 from fleetjolt.functions.sql import columns
+from fleetjolt.functions.times import shifted
 from fleetjolt.layouts import VEHICLE_DAY
 from fleetjolt.operators.frames import keyed_rows
 from fleetjolt.plans.incidents import IS_IMPACT, Incidents, Measures
-from fleetjolt.rules import Rules
+from fleetjolt.rules import Rules, Span
 
 
 def coverage(rules: Rules) -> Measures:
     """How far the frames reach either side of the impact, and the longest silence between them.
 
-    The upload is complete enough if it spans the approach and the safety response.
+    The approach or the safety response is covered if frames reach both its ends, and no silence that falls into
+    it, wholly or in part, is longer than the rules allow.
     """
+
+    def longest_gap_in(span: Span) -> str:
+        return series.highest(f"IF(dt > {span.start} AND dt - _gap < {span.end}, _gap, 0)", rules.window)
+
+    def covers(span: Span, gap: str) -> str:
+        return f"first_dt <= {span.start} AND last_dt >= {span.end} AND {gap} <= {rules.max_silence_ms}"
+
     return Measures(
         rules.window,
         signals=(),
@@ -24,10 +33,12 @@ def coverage(rules: Rules) -> Measures:
             "first_dt": series.lowest("dt", rules.window),
             "last_dt": series.highest("dt", rules.window),
             "longest_gap_ms": series.highest("_gap", rules.window),
+            "_approach_gap": longest_gap_in(rules.approach),
+            "_response_gap": longest_gap_in(rules.response),
         },
     ).deriving(
-        covers_approach=f"first_dt <= {rules.approach.start}",
-        covers_response=f"last_dt >= {rules.response.end}",
+        covers_approach=covers(rules.approach, "_approach_gap"),
+        covers_response=covers(rules.response, "_response_gap"),
     )
 
 
@@ -48,7 +59,7 @@ def impact_episodes(telemetry: DataFrame, quiet_ms: int = 60_000) -> DataFrame:
         .where(IS_IMPACT)
         .groupBy(*VEHICLE_DAY, *columns(bucket=f"floor(ts / {quiet_ms})"))
         .agg(*columns(first_ts="min(ts)", last_ts="max(ts)", frames="count(DISTINCT ts)"))
-        .selectExpr("*", f"(first_ts - lag(last_ts) {in_order} > {quiet_ms}) IS NOT FALSE AS begins")
+        .selectExpr("*", f"(first_ts > lag({shifted('last_ts', quiet_ms)}) {in_order}) IS NOT FALSE AS begins")
         .selectExpr("*", f"int(count_if(begins) {in_order}) AS episode_no")
         .groupBy(*VEHICLE_DAY, "episode_no")
         .agg(*columns(start_ts="min(first_ts)", end_ts="max(last_ts)", impact_frames="sum(frames)"))

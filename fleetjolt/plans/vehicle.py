@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetjolt.functions import series
-from fleetjolt.functions.sql import array_of, literal, record, stacked
+from fleetjolt.functions.sql import evaluated_once, literal, one_of, record, stacked
 from fleetjolt.functions.text import city_of
 from fleetjolt.layouts import FRAME_KEY, SIGNALS, TELEMETRY, VEHICLE_DAY
+from fleetjolt.operators.materialize import lookup_side_measured
 from fleetjolt.plans.incidents import Incidents, Measures
 from fleetjolt.rules import Rules
 
@@ -101,20 +101,21 @@ def pulse_extremes(incidents: Incidents, signals: Sequence[str] = PULSE_SIGNALS)
     return incidents.measure(extremes).selectExpr(*VEHICLE_DAY, stacked(signals))
 
 
-def timeline(incidents: Incidents, shown: Sequence[str]) -> DataFrame:
+def timeline(incidents: Incidents, shown: DataFrame) -> DataFrame:
     """The series behind a report's charts: one row per frame near the impact and shown signal.
 
     Names match in any case. One that is no numeric signal keeps its rows, so the chart shows it as empty.
     """
-    names = list(dict.fromkeys(name.lower() for name in shown))
-    known = [name for name in names if name in CHARTABLE_SIGNALS]
-    readings = F.map_from_arrays(
-        F.lit(names).cast("array<string>"),
-        F.expr(array_of(name if name in known else "NULL" for name in names)).cast("array<double>"),
+    names, found = lookup_side_measured(
+        shown.selectExpr("list_name", "lower(value) AS signal_name").distinct(),
+        list_name="coalesce(max(list_name), '')",
+        known=f"sort_array(collect_set(IF({one_of('signal_name', CHARTABLE_SIGNALS)}, signal_name, NULL)))",
     )
+    readings = ["double(NULL)", *(f"IF(signal_name = '{name}', {name}, NULL)" for name in found["known"])]
     return (
-        incidents.frames(incidents.rules.chart, known)
+        incidents.frames(incidents.rules.chart, found["known"])
         .selectExpr("*", "row_number() OVER (PARTITION BY vin, crash_date ORDER BY ts) AS frame_no")
-        .select(*FRAME_KEY, "dt", "frame_no", F.explode(readings).alias("signal_name", "reading"))
-        .selectExpr(*FRAME_KEY, "signal_name", "dt", "frame_no", "reading")
+        .selectExpr("*", f"{evaluated_once(literal(found['list_name']))} AS list_name")
+        .join(names, "list_name")
+        .selectExpr(*FRAME_KEY, "signal_name", "dt", "frame_no", f"coalesce({', '.join(readings)}) AS reading")
     )

@@ -24,5 +24,5 @@ def all_incidents(spark: SparkSession, folder: str) -> Incidents:
 
 
 def fresh_store(spark: SparkSession, job: str) -> Store:
-    """An empty store for one run of a job."""
-    return Store(spark, new_run_folder(spark, job))
+    """An empty store for one run of a job. No later batch looks up single days, so it is partitioned by month."""
+    return Store(spark, new_run_folder(spark, job), "crash_month")

@@ -30,7 +30,7 @@ def report_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """Write one JSON event per served request, telling its recipients that the report is ready."""
     store = fresh_store(spark, "outbox")
     delivery = publishing.Delivery.load(*tables(spark, folder, "report_categories", "config_lines"))
-    return reports.announce(_served_requests(spark, folder), delivery, store)
+    return reports.announce(_served_requests(spark, folder), delivery, store).drop("crash_date")
 
 
 def missing_telemetry_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,7 @@
-WITH moving AS (
-    FROM legacy_reports l
-    WHERE NOT EXISTS (
-        FROM stored_reports s
-        WHERE (upper(s.vin), s.crash_date, s.reportid, s.ts) = (upper(l.vin), l.crash_date, l.reportid, l.ts)
-    )
-    QUALIFY id = min(id) OVER (PARTITION BY upper(vin), crash_date, reportid, ts)
-)
 FROM stored_reports
 UNION ALL BY NAME
 SELECT * EXCLUDE (id, post_frntmotmodsts, post_remotmodsts), id AS legacy_id,
     CASE WHEN COLUMNS('motmodsts') LIKE '%,%'
          THEN list_contains(try_cast(string_split(COLUMNS('motmodsts'), ',') AS INT[]), 9)::INT
-         ELSE try_cast(COLUMNS('motmodsts') AS INT) END
-FROM moving
+         ELSE (try_cast(COLUMNS('motmodsts') AS INT) IN (1, 9))::INT END
+FROM legacy_reports

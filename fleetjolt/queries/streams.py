@@ -1,4 +1,7 @@
-"""The streaming jobs, run until they have worked off everything that their sources hold."""
+"""The streaming jobs, run until they have worked off everything that their sources hold.
+
+Stored history is replayed in no particular order, so they run without a lateness bound.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,9 +11,6 @@ from fleetjolt.sources.warehouse import Warehouse
 from fleetjolt.streaming import alarms, fault_mapping, requests, telemetry
 from fleetjolt.streaming.running import wait_for
 
-REPLAY_LATENESS = "36500 days"
-"""Stored history is replayed in no particular order, so none of it may count as late."""
-
 
 def _streams(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [Warehouse(spark, folder).stream(name) for name in names]
@@ -33,7 +33,7 @@ def stream_first_impact(spark: SparkSession, folder: str) -> DataFrame:
 def stream_merge_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain clean motion frames as partial rows, corrections and repeats arrive out of order."""
     store = fresh_store(spark, "frame-stream")
-    wait_for(telemetry.start_merging_frames(*_streams(spark, folder, "telemetry"), store, REPLAY_LATENESS))
+    wait_for(telemetry.start_merging_frames(*_streams(spark, folder, "telemetry"), store))
     return store.table("frames").read()
 
 
@@ -41,7 +41,7 @@ def stream_incident_window(spark: SparkSession, folder: str) -> DataFrame:
     """Attach live telemetry to alarms as both arrive, from ten minutes before each to one minute after."""
     store = fresh_store(spark, "window-stream")
     sources = _streams(spark, folder, "crash_alarms", "telemetry")
-    wait_for(alarms.start_attaching_telemetry(*sources, store, REPLAY_LATENESS))
+    wait_for(alarms.start_attaching_telemetry(*sources, store))
     return alarms.attached_telemetry(store)
 
 

@@ -54,6 +54,9 @@ class Rules:
     # How far the impact time claimed upstream may be from the one observed.
     claimed_time_tolerance_ms: float = 0.1
 
+    # The longest time between two frames of an unbroken upload: the period of the slowest logger.
+    max_silence_ms: int = 10_000
+
     # Driving style: each limit that is exceeded scores one point.
     speed_jump_kmh: float = 20
     scoring_speed_jumps: int = 2

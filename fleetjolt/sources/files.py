@@ -1,4 +1,6 @@
-"""The two questions that the library asks of a file system, answered by the one Spark is configured with."""
+"""What little the library asks of a file system, done by the one that Spark is configured with."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,22 @@ def is_file(spark: SparkSession, location: str) -> bool:
 
 
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
+    """The sorted paths within a folder that match a glob pattern; none if the folder does not exist."""
     file_system, path = _resolve(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().getName() for status in file_system.globStatus(path) or [])
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in file_system.globStatus(path) or [])
+    return sorted("/".join(location.split("/")[-depth:]) for location in found)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a new, small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The contents of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()

@@ -8,7 +8,7 @@ from fleetjolt.layouts import FRAME_KEY, REPORT_KEY, VEHICLE_DAY
 from fleetjolt.sources.versioned import VersionedTable
 
 TABLE_KEYS = {
-    "reports": (*REPORT_KEY, "id"),
+    "reports": (*REPORT_KEY, "id", "legacy_id"),
     "answers": ("request_id",),
     "backfill_progress": ("backfill", "dev_pre_pro", *VEHICLE_DAY),
     "assessments": ("prompt_id",),
@@ -18,17 +18,28 @@ TABLE_KEYS = {
 }
 """The tables in which an added row replaces an earlier one, and what identifies a row in each."""
 
+DATED_TABLES = frozenset(
+    "reports answers outbox alerts rejected_requests backfill_progress backfill_alerts"
+    " impact_speeds impact_days impact_frames incidents frames".split()
+)
+"""The tables that grow with time and are partitioned by ``crash_date``."""
+
 
 @dataclass(frozen=True)
 class Store:
-    """Named ``VersionedTable``s and stream checkpoints under one folder that all executors can reach."""
+    """Named ``VersionedTable``s and stream checkpoints under one folder that all executors can reach.
+
+    New ``DATED_TABLES`` get a partition for each ``period``: 'crash_day', or 'crash_month' for fewer, larger files.
+    """
 
     spark: SparkSession
     folder: str
+    period: str = "crash_day"
 
     def table(self, name: str) -> VersionedTable:
         """The table of that name, which need not exist yet."""
-        return VersionedTable(self.spark, self.path(name), TABLE_KEYS.get(name, ()))
+        period = self.period if name in DATED_TABLES else None
+        return VersionedTable(self.spark, self.path(name), TABLE_KEYS.get(name, ()), period)
 
     @classmethod
     def table_at(cls, spark: SparkSession, path: str) -> VersionedTable:

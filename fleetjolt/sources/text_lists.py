@@ -8,15 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetjolt.functions.sql import columns, one_of
+from fleetjolt.functions.sql import columns, evaluated_once, one_of
 from fleetjolt.layouts import CONFIG_LINES
-from fleetjolt.operators.materialize import materialize
+from fleetjolt.operators.materialize import lookup_side, materialize
 
 logger = logging.getLogger(__name__)
 
-MAX_SETTING_LINES = 100_000
-"""A list is copied into every report, so a longer one is taken for a mistake."""
-
 _VALUE = r"btrim(line_text, '\'')"
 
 
@@ -51,13 +48,22 @@ def joined_lists(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_lists(lines: DataFrame, list_names: Iterable[str]) -> dict[str, list[str]]:
-    """The values of the named lists in line order. A list without lines is absent from the result."""
-    wanted = lines.where(one_of("list_name", list_names)).selectExpr("list_name", "line_id", _VALUE)
-    found = wanted.take(MAX_SETTING_LINES + 1)
-    if len(found) > MAX_SETTING_LINES:
-        raise ValueError(f"the settings have more than {MAX_SETTING_LINES} lines")
-    values: dict[str, list[str]] = {}
-    for list_name, _, value in sorted(found):
-        values.setdefault(list_name, []).append(value)
-    return values
+def list_values(lines: DataFrame, list_name: str) -> DataFrame:
+    """The ``list_name`` and ``value`` of each line of one list."""
+    return lines.where(one_of("list_name", [list_name])).selectExpr("list_name", f"{_VALUE} AS value")
+
+
+def load_lists(lines: DataFrame, list_names: Iterable[str]) -> DataFrame:
+    """The named lists as they are now, ready for ``with_list``."""
+    lists = joined_lists(lines.where(one_of("list_name", list_names)))
+    return lookup_side(lists.selectExpr("list_name AS _list", "joined AS _joined"))
+
+
+def with_list(rows: DataFrame, lists: DataFrame, list_name: str, column: str, default: str) -> DataFrame:
+    """Set ``column`` to the list that the expression ``list_name`` names, or to ``default`` if it has no lines."""
+    return (
+        rows.selectExpr("*", f"{evaluated_once(list_name)} AS _list")
+        .join(lists, "_list", "left")
+        .withColumn(column, F.coalesce("_joined", F.lit(default)))
+        .drop("_list", "_joined")
+    )

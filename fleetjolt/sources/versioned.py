@@ -1,16 +1,20 @@
 """Result tables on plain Parquet that change wholly or not at all."""
 
-import re
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from fleetjolt.operators.keys import with_keys_of, without_keys_of
+from fleetjolt.functions.times import calendar_date
+from fleetjolt.operators.keys import Keys, with_key_struct
 from fleetjolt.operators.ordered import first_per_key
-from fleetjolt.sources.files import is_file, matching_names
+from fleetjolt.sources.files import matching_names, read_text, write_text
 
-_VERSION = re.compile(r"(?P<number>\d{10})-(?P<kind>full|added)")
+PERIODS = {"crash_day": 1, "crash_month": 100}
+"""What a table can be partitioned by, and the number by which that divides ``crash_date``."""
 
 
 @dataclass(frozen=True)
@@ -22,33 +26,37 @@ class VersionedTable:
     newest full version and the versions added since. With a ``key`` (expressions, in which nulls are equal),
     an added row replaces an earlier row of the same key, so an update costs only the rows that change.
 
+    With a ``period``, every version is partitioned by ``crash_date``, which the rows of one key must share.
+    Lookups then read, and compaction rewrites, only the periods concerned.
+
     One job at a time may write to a table.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
+    period: str | None = None
 
     def exists(self) -> bool:
         """Whether any write has succeeded."""
-        return bool(self._live_folders())
+        return bool(self._live_versions())
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the result."""
-        folders = self._live_folders()
-        if not folders:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        if not self.key or len(folders) == 1:
-            return self.spark.read.parquet(*folders)
-        oldest = self.spark.read.parquet(folders[0])
-        added = self.spark.read.schema(oldest.schema).parquet(*folders[1:])
-        newest = first_per_key(added.selectExpr("*", "_metadata.file_path AS _file"), self.key, "_file DESC")
-        return without_keys_of(oldest, added, self.key).unionByName(newest.drop("_file"))
+        return self._rows(self._partitions().values())
 
     def read_or(self, initial: DataFrame) -> DataFrame:
         """The current rows, or ``initial`` before the first write."""
         return self.read() if self.exists() else initial
 
+    def lookup(self, keys: Keys) -> DataFrame:
+        """The current rows that have one of the ``keys``, which must be values that no update changes."""
+        partitions = self._partitions()
+        if self.period and keys.dates is not None:
+            wanted = {f"{period}={date // length}" for period, length in PERIODS.items() for date in keys.dates}
+            partitions = {name: folders for name, folders in partitions.items() if name in wanted}
+        return self._rows(partitions.values(), keys)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         return self._write(rows, "full")
@@ -57,43 +65,74 @@ class VersionedTable:
         """Add ``rows``, at most one per key, and return them as written."""
         return self._write(rows, "added")
 
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose ``key`` the table lacks."""
+    def unseen(self, rows: DataFrame, key: Sequence[str] | Keys) -> DataFrame:
+        """The rows whose ``key`` the table lacks. ``Keys`` that include all of theirs spare measuring them."""
         if not self.exists():
             return rows
-        return without_keys_of(rows, with_keys_of(self.read(), rows, key), key)
+        keys = key if isinstance(key, Keys) else Keys.of(rows, key)
+        seen = with_key_struct(self.lookup(keys), keys.key).select("_key")
+        return with_key_struct(rows, keys.key).join(seen.hint("merge"), "_key", "left_anti").drop("_key")
 
-    def add_unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def add_unseen(self, rows: DataFrame, key: Sequence[str] | Keys) -> DataFrame:
         """Add only the ``unseen`` rows, which makes it safe to repeat a write."""
         return self.add(self.unseen(rows, key))
 
     def compact(self, max_versions: int = 1) -> None:
-        """Rewrite the table as one version if reading it takes more than ``max_versions``."""
-        if len(self._live_folders()) > max_versions:
-            self.replace(self.read())
+        """Rewrite as one version every partition that reading takes more than ``max_versions`` for."""
+        if crowded := [folders for folders in self._partitions().values() if len(folders) > max_versions]:
+            self._write(self._rows(crowded), "compacted")
 
     def superseded_folders(self) -> list[str]:
-        """The folders older than the current contents, for a retention policy to dispose of."""
-        live = self._live_folders()
-        folders = [f"{self.path}/{version.string}" for version in self._versions()]
-        return folders[: folders.index(live[0])] if live else []
-
-    def _versions(self) -> list[re.Match]:
-        names = matching_names(self.spark, self.path, "[0-9]*")
-        return [match for name in names if (match := _VERSION.fullmatch(name))]
-
-    def _live_folders(self) -> list[str]:
-        live = []
-        for version in reversed(self._versions()):
-            folder = f"{self.path}/{version.string}"
-            if is_file(self.spark, f"{folder}/_SUCCESS"):
-                live.append(folder)
-                if version["kind"] == "full":
-                    break
-        return live[::-1]
+        """The versions that hold nothing current, oldest first, for a retention policy to dispose of."""
+        in_use = {folder.removesuffix(f"/{name}") for name, folders in self._partitions().items() for folder in folders}
+        newest = max(self._live_versions(), default="")
+        older = (f"{self.path}/{version}" for version in self._names("[0-9]*") if version < newest)
+        return [folder for folder in older if folder not in in_use]
+
+    def _names(self, pattern: str) -> list[str]:
+        return matching_names(self.spark, self.path, pattern)
+
+    def _live_versions(self) -> list[str]:
+        complete = [name.partition("/")[0] for name in self._names("[0-9]*/_SUCCESS")]
+        base = max((version for version in complete if version.endswith("-full")), default="")
+        return [version for version in complete if version >= base]
+
+    def _partitions(self) -> dict[str, list[str]]:
+        """The folders that make up each partition, oldest first. Without a period there is one, named ''."""
+        live = set(self._live_versions())
+        partitions = defaultdict(list)
+        for folder in self._names("[0-9]*/*=*") if self.period else [f"{version}/" for version in sorted(live)]:
+            version, name = folder.split("/")
+            if version in live:
+                if version.endswith("-compacted"):
+                    partitions[name].clear()
+                partitions[name].append(f"{self.path}/{folder}")
+        return partitions
+
+    def _rows(self, partitions: Collection[list[str]], keys: Keys | None = None) -> DataFrame:
+        if not (live := self._live_versions()):
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        schema = StructType.fromJson(json.loads(read_text(self.spark, f"{self.path}/{live[-1]}/_schema.json")))
+
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*folders).selectExpr("*", "_metadata.file_path AS _file")
+            return keys.select(rows) if keys else rows
+
+        rows = scan([folder for folders in partitions if len(folders) == 1 or not self.key for folder in folders])
+        if layered := [folder for folders in partitions if len(folders) > 1 and self.key for folder in folders]:
+            rows = rows.union(first_per_key(scan(layered), self.key, "_file DESC"))
+        return rows.drop("_file")
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        number = max((int(version["number"]) for version in self._versions()), default=0) + 1
+        number = max((int(name.partition("-")[0]) for name in self._names("[0-9]*-*")), default=0) + 1
         folder = f"{self.path}/{number:010d}-{kind}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        writer = rows.write
+        if self.period:
+            # A table keeps the period that it began with.
+            period = next(iter(self._partitions()), self.period).partition("=")[0]
+            dated = rows.selectExpr("*", f"{calendar_date('crash_date')} div {PERIODS[period]} AS {period}")
+            writer = dated.hint("rebalance", period).write.partitionBy(period)
+        # A partitioned write of no rows leaves no file from which to tell the columns.
+        write_text(self.spark, f"{folder}/_schema.json", rows.schema.json())
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("append").parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)

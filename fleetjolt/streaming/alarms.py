@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetjolt.functions.sql import evaluated_once
 from fleetjolt.functions.text import vin_tail
-from fleetjolt.functions.times import event_time
 from fleetjolt.layouts import ALARM_WINDOWS, FRAME_KEY, VEHICLE_DAY, as_ddl
 from fleetjolt.operators.frames import keyed_rows
 from fleetjolt.operators.intervals import BUCKET, in_own_bucket, in_reached_buckets
@@ -15,40 +14,38 @@ from fleetjolt.plans.alarms import EVENT_KEY, dated_alarms
 from fleetjolt.plans.incidents import IS_IMPACT
 from fleetjolt.rules import DEFAULT_RULES, Span
 from fleetjolt.sources.store import Store
+from fleetjolt.streaming.lateness import with_event_time
 from fleetjolt.streaming.running import MAX_TABLE_VERSIONS, start
 
 ATTACHED_SIGNALS = ("impctevntsts", "vehspd", "lonaccr", "lataccr")
 
-JOIN_BUCKET_MS = 20_000
-"""A streaming join cannot split a hot key at run time, so its buckets are much shorter than the window."""
+JOIN_SALTS = 8
+"""A streaming join cannot split a hot key at run time, so the readings of a bucket are always dealt this many ways."""
 
 
 def start_attaching_telemetry(
     alarms: DataFrame,
     telemetry: DataFrame,
     store: Store,
-    lateness: str,
+    lateness: str | None = None,
     window: Span = DEFAULT_RULES.window,
     every: str | None = None,
 ) -> list[StreamingQuery]:
     """Append each alarm's readings within ``window`` to the Parquet folder ``alarm_windows``.
 
     Either side may come first. Alarms and readings are held, and their repeats recognised, until no partner
-    that is at most ``lateness`` late can still arrive.
+    that is at most ``lateness`` late can still arrive, or without a bound for good. Under a bound, rows that are
+    stamped in the future are counted but not matched.
     """
-    readings = (
-        keyed_rows(telemetry)
-        .selectExpr("seq", *FRAME_KEY, *ATTACHED_SIGNALS, f"{event_time('ts')} AS read_at")
-        .withWatermark("read_at", lateness)
-        .dropDuplicates(["seq", "read_at"])
-    )
+    salt = f"pmod(hash(seq), {JOIN_SALTS}) AS salt"
+    salted = keyed_rows(telemetry).selectExpr("seq", *FRAME_KEY, *ATTACHED_SIGNALS, salt)
+    readings = with_event_time(salted, "ts", "read_at", lateness)
     events = (
-        dated_alarms(alarms)
-        .selectExpr("*", f"{event_time('alarm_ts')} AS alarm_at")
-        .withWatermark("alarm_at", lateness)
+        with_event_time(dated_alarms(alarms), "alarm_ts", "alarm_at", lateness)
         .dropDuplicates([*EVENT_KEY, "alarm_at"])
+        .selectExpr("*", f"explode(sequence(0, {JOIN_SALTS - 1})) AS salt")
     )
-    same_place = " AND ".join(f"reading.{name} = event.{name}" for name in (*VEHICLE_DAY, BUCKET))
+    same_place = " AND ".join(f"reading.{name} = event.{name}" for name in (*VEHICLE_DAY, BUCKET, "salt"))
     in_window = (
         f"read_at >= alarm_at + INTERVAL {window.start} MILLISECONDS"
         f" AND read_at <= alarm_at + INTERVAL {window.end} MILLISECONDS"
@@ -56,14 +53,19 @@ def start_attaching_telemetry(
     # The exact test of the offset stays out of the join, whose condition Spark reads to decide what to release.
     offset = f"{evaluated_once('ts - alarm_ts')} AS dt"
     matches = (
-        in_own_bucket(readings, JOIN_BUCKET_MS)
+        in_own_bucket(readings, window.length)
         .alias("reading")
         .join(
-            in_reached_buckets(events, "alarm_ts", window, JOIN_BUCKET_MS).alias("event"),
+            in_reached_buckets(events, "alarm_ts", window, window.length).alias("event"),
             F.expr(f"{same_place} AND {in_window}"),
         )
-        .selectExpr("warning_id", "event.vin", "alarm_ts", "seq", "event.crash_date", offset, *ATTACHED_SIGNALS)
+        .selectExpr(
+            "warning_id", "event.vin", "alarm_ts", "seq", "event.crash_date", offset, *ATTACHED_SIGNALS, "read_at"
+        )
         .where(window.condition)
+        # Repeats are removed only now, so the many readings that match no alarm are held once and not twice.
+        .dropDuplicates([*EVENT_KEY, "seq", "read_at"])
+        .drop("read_at")
     )
     writer = matches.writeStream.format("parquet").option("path", store.path("alarm_windows"))
     return [start(writer, store, "alarm_windows", every)]

@@ -7,11 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetjolt.session import is_single_machine
 from fleetjolt.sources.store import Store
+from fleetjolt.streaming.lateness import warn_of_untimely_rows
 
 MAX_TABLE_VERSIONS = 50
-"""A table that every batch reads is compacted once it consists of more versions than this."""
+"""A partition of a table that a stream writes is compacted once it consists of more versions than this."""
 
-POLL_SECONDS = 1
+POLL_SECONDS = 5
 
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,11 +47,24 @@ def _unset_defaults(spark: SparkSession) -> dict[str, str]:
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Return when all queries have ended. If one fails, stop the others and raise its error."""
+    """Return when all queries have ended. If one fails, stop the others and raise its error.
+
+    Meanwhile, rows that were dropped as late or stamped in the future are reported as warnings.
+    """
     running = list(queries)
+    reported = dict.fromkeys(queries, -1)
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+            reported = {query: _report_batches(query, after) for query, after in reported.items()}
     finally:
         for query in running:
             query.stop()
+
+
+def _report_batches(query: StreamingQuery, after: int) -> int:
+    """Report on the batches that have finished since batch ``after``, and return the number of the last."""
+    finished = [batch for batch in query.recentProgress if batch.batchId > after and "addBatch" in batch.durationMs]
+    for batch in finished:
+        warn_of_untimely_rows(batch)
+    return finished[-1].batchId if finished else after

@@ -1,6 +1,7 @@
 """Incidents and frames kept up to date from live telemetry.
 
 Both tables are keyed, so a batch adds only the rows that it changed, and a replayed batch changes nothing.
+The days that many batches have added to are compacted as the stream runs.
 """
 
 from collections.abc import Sequence
@@ -9,51 +10,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetjolt.functions.sql import columns
-from fleetjolt.functions.times import event_time
 from fleetjolt.layouts import FRAME_KEY, VEHICLE_DAY
 from fleetjolt.operators.frames import HAS_FRAME_KEY, keyed_rows, merge_rows
+from fleetjolt.operators.keys import Keys
+from fleetjolt.operators.materialize import materialize
 from fleetjolt.plans.incidents import IS_IMPACT
 from fleetjolt.sources.store import Store
-from fleetjolt.streaming.running import start
+from fleetjolt.streaming.lateness import with_event_time
+from fleetjolt.streaming.running import MAX_TABLE_VERSIONS, start
 
 MOTION_SIGNALS = ("vehspd", "lonaccr", "lataccr", "brkpedlperct", "vcuaccrpedlrat", "vcuactgearlvr")
 
 
-def _keep_table(updates: DataFrame, store: Store, name: str, every: str | None) -> StreamingQuery:
-    def add(batch: DataFrame, _batch_id: int) -> None:
-        store.table(name).add(batch)
+def start_detecting_incidents(telemetry: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
+    """Keep the table ``incidents``.
 
-    return start(updates.writeStream.outputMode("update").foreachBatch(add), store, name, every)
+    No row may be dropped as late, so the impacts seen so far are remembered in the table ``impact_frames`` and not
+    in the stream's state. A batch is reduced to its distinct frames before it is shuffled.
+    """
+    impact_frames, incidents = store.table("impact_frames"), store.table("incidents")
+    summary = columns(t0="min(ts)", last_impact_ts="max(ts)", impact_frames="count(*)")
 
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        frames = materialize(batch.distinct())
+        impact_frames.add_unseen(frames, FRAME_KEY)
+        incidents.add(impact_frames.lookup(Keys.of(frames, VEHICLE_DAY)).groupBy(VEHICLE_DAY).agg(*summary))
+        for table in (impact_frames, incidents):
+            table.compact(MAX_TABLE_VERSIONS)
 
-def start_detecting_incidents(telemetry: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
-    """Keep the table ``incidents``. Only impact rows enter the state, so none needs to be dropped as late."""
-    incidents = (
-        keyed_rows(telemetry)
-        .where(IS_IMPACT)
-        .select(FRAME_KEY)
-        .dropDuplicates()
-        .groupBy(VEHICLE_DAY)
-        .agg(*columns(t0="min(ts)", last_impact_ts="max(ts)", impact_frames="count(*)"))
-    )
-    return [_keep_table(incidents, store, "incidents", every)]
+    impacts = keyed_rows(telemetry).where(IS_IMPACT).select(FRAME_KEY)
+    return [start(impacts.writeStream.foreachBatch(update), store, "incidents", every)]
 
 
 def start_merging_frames(
     telemetry: DataFrame,
     store: Store,
-    lateness: str,
+    lateness: str | None = None,
     signals: Sequence[str] = MOTION_SIGNALS,
     every: str | None = None,
 ) -> list[StreamingQuery]:
     """Keep the table ``frames``, and send rows without a key to the Parquet folder ``unkeyed_telemetry``.
 
-    A frame takes corrections until the newest reading is ``lateness`` past it, and then leaves the state.
+    A frame takes corrections until the newest reading is ``lateness`` past it, and then leaves the state. Without
+    a bound, or if it is stamped in the future, it takes them for good.
     """
-    timed = keyed_rows(telemetry).selectExpr("*", f"{event_time('ts')} AS read_at").withWatermark("read_at", lateness)
+
+    def add(batch: DataFrame, _batch_id: int) -> None:
+        store.table("frames").add(batch)
+        store.table("frames").compact(MAX_TABLE_VERSIONS)
+
+    timed = with_event_time(keyed_rows(telemetry).select("seq", *FRAME_KEY, *signals), "ts", "read_at", lateness)
     frames = merge_rows(timed, signals, carry=["read_at"], last_seq="max(seq)").drop("read_at")
     unkeyed = telemetry.where(f"NOT ({HAS_FRAME_KEY})").writeStream.format("parquet")
     return [
-        _keep_table(frames, store, "frames", every),
+        start(frames.writeStream.outputMode("update").foreachBatch(add), store, "frames", every),
         start(unkeyed.option("path", store.path("unkeyed_telemetry")), store, "unkeyed_telemetry", every),
     ]

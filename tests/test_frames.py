@@ -4,7 +4,8 @@ import pytest
 
 from fleetjolt.functions import series
 from fleetjolt.operators import frames
-from fleetjolt.plans import incidents, vehicle
+from fleetjolt.plans import incidents, late_data, report, vehicle
+from fleetjolt.plans.categories import shown_signals
 from fleetjolt.plans.incidents import Incidents, Measures
 from fleetjolt.plans.uploads import impact_episodes, upload_coverage
 from fleetjolt.rules import Span
@@ -95,13 +96,14 @@ def test_detection_can_be_limited_to_requested_days(spark):
 
 def test_the_timeline_keeps_unknown_signals_and_needs_none(spark):
     found = crashes(spark, {"car": [at(-10_001, vehspd=1), at(-10_000, vehspd=2, position="x")]})
-    shown = vehicle.timeline(found, ["VehSpd", "vehspd", "position", "it's odd"])
+    lines = [(1, "signals_shown", name) for name in ("VehSpd", "vehspd", "position", "it's odd")]
+    shown = vehicle.timeline(found, shown_signals(frame_of(spark, "config_lines", lines)))
     readings = {"vehspd": [2.0, None], "position": [None, None], "it's odd": [None, None]}
     assert_same_rows(
         shown.select("signal_name", "frame_no", "reading").collect(),
         [(name, number, value) for name, values in readings.items() for number, value in enumerate(values, 1)],
     )
-    assert vehicle.timeline(found, []).collect() == []
+    assert vehicle.timeline(found, shown_signals(frame_of(spark, "config_lines", []))).collect() == []
 
 
 def test_users_can_add_measures_but_not_redefine_a_name(spark):
@@ -126,5 +128,25 @@ def test_coverage_tells_a_fragment_from_a_whole_upload(spark):
     cases = {
         "whole": ([at(-700_000), at(-10_000), at(-3000), at(10_000)], (4, 10_000, True, True)),
         "fragment": ([], (1, None, False, False)),
+        "only_ends": ([at(-600_000), at(60_000)], (3, 600_000, False, False)),
+        "hole_in_approach": ([at(-20_000), at(-4000), at(5000), at(10_000)], (5, 16_000, False, True)),
+        "holes_outside": ([at(-600_000), at(-10_000), at(10_000), at(60_000)], (5, 590_000, True, True)),
     }
     check_cases(spark, upload_coverage, ["frames", "longest_gap_ms", "covers_approach", "covers_response"], cases)
+
+
+def test_extreme_timestamps_do_not_overflow(spark):
+    least, most = -(2**63), 2**63 - 1
+    cases = {
+        "last": [{"ts": most, "impctevntsts": 1, "impctevntsts_ts": least}, {"ts": most - 1}, {"ts": least}],
+        "first": [{"ts": least, "impctevntsts": 1, "impctevntsts_ts": least}, {"ts": most, "impctevntsts": 1}],
+    }
+    rows = frame_of(spark, "telemetry", uploads(cases, crash=False))
+    found = Incidents.detect(rows)
+    window = incidents.incident_window(found).select("vin", "dt")
+    assert_same_rows(window.collect(), [("LAST", 0), ("LAST", -1), ("FIRST", 0)])
+    conflicts = incidents.anchor_conflicts(found)
+    assert by_case(conflicts, "gap_ms", "conflict") == {"last": (None, True), "first": (0, False)}
+    assert by_case(report.basic_section(found), "basic_crash_time") == {"last": None, "first": None}
+    assert impact_episodes(rows).count() == 3
+    assert [row.seq for row in late_data.late_arrivals(rows).collect()] == [2]

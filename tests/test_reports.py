@@ -11,8 +11,9 @@ from fleetjolt.jobs.assessments import assess_reports
 from fleetjolt.jobs.backfill import backfill
 from fleetjolt.jobs.late_refresh import replay_late_rows
 from fleetjolt.jobs.reports import ReportDesk
-from fleetjolt.plans import assessment, categories, publishing, report, report_table, safety
+from fleetjolt.plans import assessment, categories, drift, publishing, report, report_table, safety
 from fleetjolt.queries.catalog import QUERIES
+from fleetjolt.sources.store import Store
 from fleetjolt.sources.warehouse import Warehouse
 from tests.builders import DAY, T0, at, by_case, check_cases, crashes, deliver_small_fleet, frame_of, uploads
 from tests.comparing import assert_same_rows
@@ -39,7 +40,8 @@ def test_a_whole_report(spark):
         at(12_500, doordrvrsts=1, drvrocupcysts=0),
     ]
     findings = report.findings(crashes(spark, {"TESTCAR1": rows}), frame_of(spark, "dtc_mapping", []))
-    (row,) = publishing.reports_of(findings, publishing.Delivery("grade", {}), publishing.STAGING).collect()
+    delivery = publishing.Delivery("grade", publishing.load_recipients(frame_of(spark, "config_lines", [])))
+    (row,) = publishing.reports_of(findings, delivery, publishing.STAGING).collect()
     assert row.post_summary == (
         "Vehicle TESTCAR1 crashed on 20240101. Drive mode: eco; seat belt: worn; driving style: very_steady. "
         "Motion before the impact: forward at 63 km/h, with the accelerator at up to 0 % and the brake at up to 40 %. "
@@ -61,6 +63,7 @@ def test_weather_comes_from_the_last_usable_reply_of_the_hour(spark):
         '{"cod":200,"weather":[],"main":{"humidity":55},"wind":"calm"}',
         '{"cod":"200","main":{"humidity":1}}',
         '{"cod":200,"main":{"humidity":2}',
+        '{"cod":200,"main":{"humidity":3}},null] junk',
     ]
     replies = [(number, "Town", datetime(2024, 1, 1, 0, 59), body) for number, body in enumerate(bodies)]
     weather = frame_of(spark, "weather_responses", [*replies, (9, "Town", datetime(2024, 1, 1, 1), bodies[0])])
@@ -94,18 +97,61 @@ def test_refreshing_recipients_twice_changes_nothing(spark, store):
     assert maintenance.refresh_recipients(store, stored, lines, publishing.STAGING).first().user_list == "report_owner"
 
 
-def test_legacy_reports_move_once(spark, store):
-    flags = {" 1": 1, "0": 0, "1.0": 1, "4, 8, 9": 1, "4, 19": 0, "none": None, "": None, "1.5": None}
+def test_every_legacy_report_moves_once(spark, store):
+    flags = {" 1": 1, "0": 0, "1.0": 1, "9": 1, "4": 0, "4, 8, 9": 1, "1, 19": 0, "none": None, "": None, "1.5": None}
     legacy = [stored_report(number, post_remotmodsts=text) for number, text in enumerate(flags, 1)]
     repeats = [stored_report(50, reportid="r1", vin="car"), stored_report(51, reportid="current")]
     stored = frame_of(spark, "stored_reports", [stored_report(1, reportid="current")])
     store.table("reports").replace(frame_of(spark, "stored_reports", [stored_report(None, reportid="streamed")]))
     for _ in range(2):
         maintenance.migrate_legacy_reports(store, stored, frame_of(spark, "legacy_reports", [*legacy, *repeats]))
-    moved = [(None, f"r{number}", flag) for number, flag in enumerate(flags.values(), 1)]
+    moved = [(None, number, f"r{number}", flag) for number, flag in enumerate(flags.values(), 1)]
+    moved += [(None, 50, "r1", None), (None, 51, "current", None)]
     assert_same_rows(
-        store.table("reports").read().select("id", "reportid", "post_remotmodsts").collect(),
-        [(1, "current", None), (None, "streamed", None), *moved],
+        store.table("reports").read().select("id", "legacy_id", "reportid", "post_remotmodsts").collect(),
+        [(1, None, "current", None), (None, None, "streamed", None), *moved],
+    )
+
+    supplied = frame_of(spark, "stored_reports", [stored_report(0, reportid=name) for name in ("r1", "current")])
+    incoming = supplied.selectExpr("vin", "crash_date", "reportid", "ts", "'new' AS level")
+    assert maintenance.update_reports(store, stored, incoming).count() == len(moved) + 2
+    written = spark.read.parquet(store.path("reports/*4-added")).select("id", "legacy_id", "level")
+    assert_same_rows(written.collect(), [(1, None, "new"), (None, 1, "new")])
+
+
+def test_stored_reports_keep_their_weather_and_do_not_depend_on_batches(spark, tmp_path):
+    warehouse = Warehouse(spark, deliver_small_fleet(tmp_path))
+    production, development = (1, "CRASHED", DAY, 2), (2, "CRASHED", DAY, 0)
+    draft = stored_report(1, vin="CRASHED", reportid="w-CRASHED_dev", env_weather="rain")
+    tables = []
+    for batches in ([[production, development]], [[production], [development]], [[development], [production]]):
+        desk = ReportDesk(warehouse, Store(spark, str(tmp_path / f"store-{len(tables)}")))
+        desk.store.table("reports").replace(frame_of(spark, "stored_reports", [draft]))
+        for batch in batches:
+            desk.answer(frame_of(spark, "analysis_requests", batch))
+        tables.append(desk.store.table("reports").read().drop("create_time", "update_time").sort("reportid").collect())
+    assert tables[0] == tables[1] == tables[2]
+    assert [(row.card_title, row.user_list, row.env_weather) for row in tables[0]] == [
+        ("Automated crash analysis VIN-RASHED", "analyst", None),
+        ("[Update] Automated crash analysis VIN-RASHED", "tester", "rain"),
+    ]
+
+
+def test_drift_lists_what_differs_or_was_never_filled_in(spark):
+    fresh = stored_report(0, vid="v", warningid="w", prev_lonaccr=Decimal("-0.5"), basic_drive_mode="eco")
+    changed = {"prev_lonaccr": None, "prev_vehspd": Decimal(0), "basic_drive_mode": "Eco", "ts": T0 + 1}
+    unaudited = {"post_summary": "x", "prev_dtc_list": "x", "env_weather": "x", "level": "x"}
+    stored = [{**fresh, "id": 1, **unaudited}, {**fresh, "id": 2, "vin": "car", **changed}, stored_report(3, vin="B")]
+    findings = frame_of(spark, "stored_reports", [fresh, {**fresh, "vin": "B", "vid": None}])
+    found = drift.report_drift(frame_of(spark, "stored_reports", stored), findings)
+    assert_same_rows(
+        found.drop("crash_date", "reportid").collect(),
+        [
+            (2, "ts", "CAR", str(T0 + 1), str(T0)),
+            (2, "prev_lonaccr", "CAR", None, "-0.5000"),
+            (2, "prev_vehspd", "CAR", "0.0000", None),
+            (2, "basic_drive_mode", "CAR", "Eco", "eco"),
+        ],
     )
 
 

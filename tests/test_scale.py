@@ -5,14 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from fleetjolt.operators.keys import with_keys_of
+from fleetjolt.jobs.reports import ReportDesk
+from fleetjolt.operators.keys import Keys
 from fleetjolt.operators.materialize import BROADCAST_SETTING, broadcast_limit, lookup_side, materialize
 from fleetjolt.plans import kinematics, occupants, safety
-from fleetjolt.plans.incidents import Incidents
+from fleetjolt.plans.incidents import Incidents, on_dates_of
 from fleetjolt.queries.catalog import QUERIES
 from fleetjolt.session import CHECKPOINT_SETTING
 from fleetjolt.sources.warehouse import TABLES, Warehouse, conform
-from tests.builders import DAY, at, deliver, frame_of, uploads
+from tests.builders import DAY, at, deliver, deliver_small_fleet, frame_of, uploads
 from tests.comparing import assert_matches_statement, assert_same_rows
 
 
@@ -27,6 +28,11 @@ def plan_of(capsys, configure):
     return explain
 
 
+def spoil(files) -> None:
+    """Corrupt files on purpose, so that a job fails if it reads them."""
+    assert [path.write_text("not Parquet") for path in files]
+
+
 def test_measures_share_two_pruned_scans_and_stay_in_the_jvm(spark, samples, plan_of):
     incidents = Incidents.detect(Warehouse(spark, str(samples / "sf0.001")).read("telemetry"))
     plan = plan_of(incidents.measure(kinematics.envelope, safety.response, kinematics.style, occupants.doors))
@@ -52,16 +58,40 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, configure
     assert ("BroadcastHashJoin" in plan_of(spark.range(10**7).join(lookup_side(wide_rows), "id"))) == broadcast
 
 
-def test_looking_up_a_batch_in_a_keyed_table_pushes_its_range_to_every_version(spark, store, plan_of):
+def test_any_number_of_requested_dates_prunes_partitions(spark, tmp_path):
+    rows = frame_of(spark, "telemetry", uploads({"CAR": [at(1, crash_date=DAY + 1), at(2, crash_date=77)]}))
+    rows.write.partitionBy("crash_date").parquet(str(tmp_path / "telemetry.parquet"))
+    telemetry = Warehouse(spark, str(tmp_path)).read("telemetry")
+    spoil(tmp_path.glob(f"*/crash_date={DAY + 1}/*.parquet"))
+    past_days = "int(date_format(DATE '2024-01-01' - int(id), 'yyyyMMdd'))"
+    wanted = spark.range(6000).selectExpr(f"explode(array({past_days}, int(id))) AS crash_date")
+    assert sorted(row.crash_date for row in on_dates_of(telemetry, wanted).collect()) == [77, DAY]
+
+
+def test_looking_up_a_batch_in_a_keyed_table_reads_only_its_days(spark, store):
     table = store.table("incidents")
     layout = {"vin": "string", "crash_date": "int", "t0": "bigint"}
     table.add(frame_of(spark, layout, [("A", DAY, 1), ("A", DAY + 1, 1), ("A", None, 1)]))
     table.add(frame_of(spark, layout, [("A", DAY, 2), ("B", DAY, 2)]))
-    found = with_keys_of(table.read(), frame_of(spark, layout, [("A", DAY), ("A", None)]), table.key)
-    assert plan_of(found).count(f"LessThanOrEqual(crash_date,{DAY})") == 2
+    found = table.lookup(Keys.of(frame_of(spark, layout, [("A", DAY), ("A", None)]), table.key))
+    assert {Path(name).parent.name for name in found.inputFiles()} == {f"crash_day={DAY}", "crash_day=0"}
     assert_same_rows(found.collect(), [("A", DAY, 2), ("A", None, 1)])
 
 
+def test_a_request_takes_a_fixed_number_of_checkpoints_and_touches_no_other_day(spark, store, tmp_path, monkeypatch):
+    desk = ReportDesk(Warehouse(spark, deliver_small_fleet(tmp_path)), store)
+    frame_type, taken = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: taken.append(rows.inputFiles()) or checkpoint(rows))
+    for request_id, date in enumerate((DAY + 1, DAY, DAY)):
+        taken.clear()
+        desk.answer(frame_of(spark, "analysis_requests", [(request_id, "crashed", date, request_id)]))
+        assert len(taken) == 12
+        assert sum("telemetry.parquet" in "".join(files) for files in taken) == 1
+        spoil(Path(store.folder).glob(f"*/*/crash_day={DAY + 1}/*.parquet"))
+    assert len(list(Path(store.folder).glob(f"reports/*/crash_day={DAY + 1}"))) == 1
+
+
 def test_materialised_rows_need_neither_their_source_nor_executor_storage(spark, tmp_path):
     telemetry = Warehouse(spark, deliver(tmp_path, telemetry=uploads({"CAR": []}))).read("telemetry")
     checkpoints = Path(spark.conf.get(CHECKPOINT_SETTING))

@@ -6,15 +6,17 @@ from types import SimpleNamespace
 import pytest
 
 from fleetjolt.jobs import exports
-from fleetjolt.layouts import TELEMETRY
+from fleetjolt.layouts import CONFIG_LINES, TELEMETRY
 from fleetjolt.session import CHECKPOINT_SETTING, new_run_folder, shared_folder
 from fleetjolt.sources import text_lists
+from fleetjolt.sources.store import Store
 from fleetjolt.sources.versioned import VersionedTable
 from fleetjolt.sources.warehouse import Warehouse
 from tests.builders import DAY, at, crashes, frame_of, mapping_entry, uploads
 from tests.comparing import assert_same_rows
 
 PAIRS = {"k": "string", "value": "int"}
+ANCHORS = {"vin": "string", "crash_date": "int", "t0": "bigint"}
 
 
 def test_telemetry_is_conformed_from_a_catalog_table(spark):
@@ -52,13 +54,17 @@ def test_an_unreadable_list_file_gives_the_default(spark, tmp_path, name):
     # Made up for the test: a file that claims to be compressed and is not.
     (tmp_path / "corrupt.txt.gz").write_text("plain text")
     lines = text_lists.read_list_file(spark, str(tmp_path / name), "team", "fallback")
-    assert text_lists.load_lists(lines, ["team", "other"]) == {"team": ["fallback"]}
+    assert text_lists.list_values(lines, "team").collect() == [("team", "fallback")]
 
 
-def test_an_oversized_list_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(text_lists, "MAX_SETTING_LINES", 2)
-    with pytest.raises(ValueError, match="more than 2"):
-        text_lists.load_lists(frame_of(spark, "config_lines", [(n, "team", "x") for n in range(3)]), ["team"])
+def test_a_list_of_any_length_is_joined_in_spark(spark):
+    lines = spark.range(100_002).selectExpr("id", "IF(id = 0, 'one', 'long')", "'x'").toDF(*CONFIG_LINES)
+    lists = text_lists.load_lists(lines, ["one", "long"])
+    rows = frame_of(spark, PAIRS, [("one",), ("long",), ("absent",), (None,)])
+    assert_same_rows(
+        text_lists.with_list(rows, lists, "k", "value", "nobody").collect(),
+        [("one", "x"), ("long", ",".join("x" * 100_001)), ("absent", "nobody"), (None, "nobody")],
+    )
 
 
 def test_a_failed_write_leaves_the_old_rows(spark, tmp_path):
@@ -87,6 +93,28 @@ def test_added_rows_replace_those_of_the_same_key_until_compacted(spark, tmp_pat
     assert_same_rows(table.read().collect(), expected)
 
 
+def test_compaction_rewrites_only_the_crowded_days(spark, store):
+    table = store.table("incidents")
+    settled = [("A", DAY + 1, 1), ("A", None, 1), ("A", 99_999_999, 1)]
+    for rows in ([], [("A", DAY, 1), *settled], [("A", DAY, 2)], [("B", DAY, 3)]):
+        table.add(frame_of(spark, ANCHORS, rows))
+    Store(spark, store.folder, "crash_month").table("incidents").compact(max_versions=2)
+    assert [folder.name for folder in Path(table.path).glob("*-compacted/*=*")] == [f"crash_day={DAY}"]
+    assert [int(Path(folder).name[:10]) for folder in table.superseded_folders()] == [1, 3, 4]
+    assert_same_rows(table.read().collect(), [("A", DAY, 2), ("B", DAY, 3), *settled])
+
+
+def test_a_published_table_needs_only_spark_to_be_read(spark, store, tmp_path):
+    current = {}
+    for number, rows in enumerate(([], [("A", DAY, 1), ("B", DAY + 1, 1)], [("A", DAY, 2)])):
+        store.table("incidents").add(frame_of(spark, ANCHORS, rows))
+        current |= {row[0]: row for row in rows}
+        folder = str(tmp_path / f"published-{number}")
+        exports.publish_table(store, "incidents", folder, "published_incidents")
+        assert_same_rows(spark.read.parquet(folder).select(*ANCHORS).collect(), current.values())
+        assert_same_rows(spark.table("published_incidents").collect(), current.values())
+
+
 def test_adding_unseen_rows_can_be_repeated(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "table"))
     table.add_unseen(frame_of(spark, PAIRS, [("a", 1), (None, 1)]), ["k"])

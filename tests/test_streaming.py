@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from fleetjolt.jobs.reports import ReportDesk
 from fleetjolt.operators.frames import HAS_FRAME_KEY
-from fleetjolt.queries.streams import REPLAY_LATENESS
 from fleetjolt.sources.warehouse import Warehouse
 from fleetjolt.streaming import alarms, fault_mapping, requests, telemetry
 from fleetjolt.streaming.running import wait_for
@@ -55,7 +54,7 @@ def test_incidents(replay, store, sample):
 
 
 def test_frames(spark, replay, store, sample, inbox):
-    replay(lambda rows: telemetry.start_merging_frames(rows, store, REPLAY_LATENESS), "telemetry")
+    replay(lambda rows: telemetry.start_merging_frames(rows, store), "telemetry")
     assert_matches_statement(store.table("frames").read(), sample, "stream_merge_frames")
     unkeyed = inbox.read("telemetry").where(f"NOT ({HAS_FRAME_KEY})").collect()
     assert unkeyed
@@ -63,7 +62,7 @@ def test_frames(spark, replay, store, sample, inbox):
 
 
 def test_alarm_windows(replay, store, sample):
-    replay(lambda *both: alarms.start_attaching_telemetry(*both, store, REPLAY_LATENESS), "crash_alarms", "telemetry")
+    replay(lambda *both: alarms.start_attaching_telemetry(*both, store), "crash_alarms", "telemetry")
     assert_matches_statement(alarms.attached_telemetry(store), sample, "stream_incident_window")
 
 
@@ -92,6 +91,38 @@ def test_held_rows_are_released_after_the_lateness_bound(tmp_path, inbox, store)
     assert alarms.attached_telemetry(store).count() == 501
 
 
+@pytest.mark.parametrize("lateness", [None, "1 hour"])
+def test_a_stamp_in_microseconds_makes_no_other_row_late(tmp_path, inbox, store, caplog, lateness):
+    def run(rows: list[dict], *alarm_times: int) -> None:
+        raised = [(str(time), "CAR", None, time) for time in alarm_times]
+        deliver(tmp_path, telemetry=uploads({"CAR": rows}, crash=False), crash_alarms=raised)
+        wait_for(
+            telemetry.start_merging_frames(inbox.stream("telemetry"), store, lateness)
+            + alarms.start_attaching_telemetry(inbox.stream("crash_alarms"), inbox.stream("telemetry"), store, lateness)
+        )
+
+    run([at(0, seq=1, vehspd=1), {"seq": 2, "ts": T0 * 1000, "vehspd": 2}], T0, T0 * 1000)
+    run([at(0, seq=3, vehspd=3), at(0, seq=1, vehspd=1), {"seq": 4, "ts": T0 * 1000, "lonaccr": 4}], T0 + 1)
+    run([at(1000, seq=5, vehspd=5), at(5 * HOUR_MS, seq=6)], T0 + 2, T0 + 5 * HOUR_MS)
+    assert_matches_statement(store.table("frames").read(), tmp_path, "stream_merge_frames")
+    assert_matches_statement(alarms.attached_telemetry(store), tmp_path, "stream_incident_window")
+    if lateness:
+        run([at(2000, seq=7)])
+        assert caplog.text.count("1 rows dropped as late") == 2
+        assert "2 stamped in the future" in caplog.text
+
+
+def test_detecting_incidents_keeps_no_state_and_compacts_its_tables(tmp_path, inbox, store, monkeypatch):
+    monkeypatch.setattr(telemetry, "MAX_TABLE_VERSIONS", 1)
+    for dt in (5, -5):
+        deliver(tmp_path, telemetry=uploads({"CAR": [at(dt, impctevntsts=1)] * 100}))
+    (query,) = telemetry.start_detecting_incidents(inbox.stream("telemetry", files_per_batch=1), store)
+    wait_for([query])
+    assert not query.lastProgress.stateOperators
+    assert store.table("incidents").read().collect() == [("CAR", DAY, T0 - 5, T0 + 5, 3)]
+    assert len(store.table("incidents").read().inputFiles()) == 1
+
+
 def test_requests_are_answered_once_despite_a_stop_and_a_replay(tmp_path, inbox, store, fail_once):
     deliver_small_fleet(tmp_path)
     desk = ReportDesk(inbox, store)
