@@ -42,7 +42,7 @@ def test_each_step_of_backing_off_by_hand(spark):
 def test_each_row_is_scored_by_all_the_others(spark, monkeypatch, order, hop_bits):
     monkeypatch.setattr(parcels, "HOP_BITS", hop_bits)
     chance = random.Random(3)
-    rows = [(i, " ".join(chance.choices(["a", "B", "c.", "é", f"own{i}"], k=chance.randint(0, 25)))) for i in range(30)]
+    rows = [(i, " ".join(chance.choices(["a", "B", "c.", "é", f"x{i}"], k=chance.randint(0, 25)))) for i in range(30)]
     rows += [(30, None), (31, ""), (32, "..."), (None, "a b c"), rows[3], (3, "only here")]
     texts = [words_of(text) for _, text in rows]
     expected = [
@@ -54,7 +54,8 @@ def test_each_row_is_scored_by_all_the_others(spark, monkeypatch, order, hop_bit
 
 
 def test_a_text_longer_than_a_block_is_scored_whole(spark):
-    long, short = score_documents(documents(spark, [numbered("w", 900_000), "w899999"], parts=1)).sort("doc_id").collect()
+    docs = documents(spark, [numbered("w", 900_000), "w899999"], parts=1)
+    long, short = score_documents(docs).sort("doc_id").collect()
     assert (long.n_words, long.n_unknown, short.n_unknown) == (900_000, 899_999, 0)
 
 
