@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetjolt.functions.sql import columns
 from fleetjolt.llm.batches import flat_map, map_texts, values
 from fleetjolt.llm.corpus import text_bytes
 from fleetjolt.llm.format_automaton import FormatAutomaton
 from fleetjolt.llm.words import merged_spans
+from fleetjolt.operators.materialize import materialize_measured
 
 
 class Rule(NamedTuple):
@@ -71,18 +71,15 @@ class SecretScanner:
         examples = flat_map(docs.select(text_bytes().alias("text")), _labelled, "kind string, value string")
         if credentials is not None:
             examples = examples.union(credentials.select("kind", "value").dropna())
-        place = "row_number() OVER (PARTITION BY kind ORDER BY xxhash64(value), value) AS place"
-        sample = (
-            examples.where(f"length(value) <= {max_length}")
-            .distinct()
-            .selectExpr("*", place)
-            .where(f"place <= {max_examples}")
-            .groupBy("kind")
-            .agg(*columns(examples="collect_list(value)"))
+        examples, found = materialize_measured(
+            examples.where(f"length(value) <= {max_length}").distinct(), kinds="collect_set(kind)"
         )
-        by_kind = dict(sample.collect())
-        ordinary = FormatAutomaton.infer(by_kind.pop(None, []))
-        return cls({kind: FormatAutomaton.infer(by_kind[kind]) for kind in sorted(by_kind)}, ordinary)
+
+        def automaton_of(kind: str | None) -> FormatAutomaton:
+            sample = examples.where(F.col("kind").eqNullSafe(kind)).orderBy(F.xxhash64("value")).limit(max_examples)
+            return FormatAutomaton.infer(row.value for row in sample.collect())
+
+        return cls({kind: automaton_of(kind) for kind in sorted(found["kinds"])}, automaton_of(None))
 
     def spans(self, text: Column | str = "text") -> Column:
         """A text's secrets by ``start``, then in the order of the rules; none for a null or empty text.
