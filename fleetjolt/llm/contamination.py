@@ -163,10 +163,11 @@ def _scan(docs: DataFrame, tokens: DataFrame, widths: list[int]) -> DataFrame:
 def _postings(scanned: DataFrame, tokens: DataFrame, reach: int) -> DataFrame:
     """Where documents have the benchmark's shingles, and how many more lie within a window's reach of each."""
     nearby = "count(*) OVER (PARTITION BY doc, width ORDER BY position RANGE BETWEEN {} AND {})"
+    # Repeats go before the join. After it, they would rely on its partitioning and keep a hot shingle in one task.
     return (
-        scanned.join(lookup_side(tokens.select("shingle", "width").distinct()), ["shingle", "width"], "left_semi")
-        .drop("opens")
+        scanned.drop("opens")
         .distinct()
+        .join(lookup_side(tokens.select("shingle", "width").distinct()), ["shingle", "width"], "left_semi")
         .selectExpr(
             "* EXCEPT (width)",
             f"{nearby.format(f'{reach} PRECEDING', '1 PRECEDING')} AS before",
