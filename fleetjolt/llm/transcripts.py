@@ -80,11 +80,9 @@ class TranscriptParser:
         moves = np.array([counts.pop((_PREVIOUS, str(state)), np.zeros(states)) for state in range(states + 1)])
         before, after = np.indices(moves.shape)
         smoothed = moves + np.where(after % 2 == 0, 1 / 8, before // 2 == after // 2)
-        lines = moves.sum(axis=0)
         with np.errstate(divide="ignore"):
             transitions = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-        emissions = {key: np.log((seen + 1) / (seen.sum() * lines / lines.sum() + 1)) for key, seen in counts.items()}
-        return cls(tuple(roles), transitions, emissions)
+        return cls(tuple(roles), transitions, _emissions(counts))
 
     def turns(self, transcript: Column | str) -> Column:
         """A transcript's turns, each with its ``role`` and its ``text`` without marker and outer blank lines.
@@ -133,6 +131,15 @@ def format_chats(transcripts: DataFrame, parser: TranscriptParser) -> DataFrame:
     return transcripts.withColumn("turns", parser.turns("transcript")).withColumn("chat", render("turns"))
 
 
+def _emissions(counts: Mapping[Feature, np.ndarray]) -> dict[Feature, np.ndarray]:
+    """Each value is weighed among the lines that have its feature, or a marker would count once for each of its own."""
+    lines: Counter = Counter()
+    for (name, _), seen in counts.items():
+        lines[name] += seen
+    expected = {name: by_state / by_state.sum() for name, by_state in lines.items()}
+    return {key: np.log((seen + 1) / (seen.sum() * expected[key[0]] + 1)) for key, seen in counts.items()}
+
+
 def _features(lines: list[str]) -> Iterator[list[Feature]]:
     markers = [_MARKER.match(line) for line in lines]
     shapes = Counter(marker.lastgroup for marker in markers if marker)
