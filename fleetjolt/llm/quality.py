@@ -2,11 +2,15 @@
 
 One dictionary is built from good text and one from bad. A text's *margin* is the bytes that the good one saves over
 the bad one, per byte of text. Isotonic regression on labelled texts that neither has seen turns it into a probability.
+
+Labels are scarce, so each serves both ends. The labelled texts are dealt into folds, and every fold is judged by a pair
+of dictionaries built from the others. A new text gets the mean margin of all pairs, which also evens out their luck.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ from fleetjolt.llm.batches import map_texts, values
 from fleetjolt.llm.corpus import text_bytes
 from fleetjolt.operators.materialize import lookup_side, materialize, materialize_measured
 
+FOLDS = 3
 DICTIONARY_BYTES = 256 * 2**10
 PIECE_BYTES = 1024
 """Texts are compressed in pieces of this size at most. A long one would otherwise soon be its own dictionary."""
@@ -28,25 +33,23 @@ PRIOR_BYTES = 100
 """A text is judged as if this much typical text were added, so that a byte or two cannot decide about a short one."""
 
 _LEVEL = 3
+_FOLD = f"int(pmod(example, {FOLDS}))"
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The contents of the dictionaries of good and of bad text."""
+    """For each fold, the contents of the dictionaries of good and of bad text that have not seen it."""
 
-    good: bytes
-    bad: bytes
+    good: Sequence[bytes]
+    bad: Sequence[bytes]
 
-    def savings(self, texts: pa.Array) -> Iterator[tuple[int, int]]:
-        """For each text, the bytes that the good dictionary saves over the bad one, and its size."""
-        good, bad = (
-            zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False)
-            for content in (self.good, self.bad)
-        )
+    def savings(self, texts: pa.Array) -> Iterator[tuple[list[int], int]]:
+        """For each text, the bytes that each fold's good dictionary saves over its bad one, and its size."""
+        pairs = [(_compressor(good), _compressor(bad)) for good, bad in zip(self.good, self.bad, strict=True)]
         for text in values(texts):
             count = math.ceil(len(text) / PIECE_BYTES)
-            pieces = (text[len(text) * piece // count : len(text) * (piece + 1) // count] for piece in range(count))
-            yield sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in pieces), len(text)
+            pieces = [text[len(text) * piece // count : len(text) * (piece + 1) // count] for piece in range(count)]
+            yield [_compressed_size(bad, pieces) - _compressed_size(good, pieces) for good, bad in pairs], len(text)
 
 
 @dataclass(frozen=True)
@@ -60,27 +63,26 @@ class QualityClassifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_labels: int = 10_000, max_pieces: int = 4_000
+        cls, docs: DataFrame, labels: DataFrame, max_labels: int = 10_000, max_pieces: int = 6_000
     ) -> "QualityClassifier":
         """Learn from the documents that ``labels`` (``doc_id``, ``quality``) marks with 1 or 0.
 
-        At most ``max_labels`` labels are used, chosen by hash. Half of their texts supply up to ``max_pieces``
-        pieces for each dictionary, and the other half the calibration; copies of a text stay on one side. Other
-        labels, and those of no document, are ignored, and repeated rows count once. With nothing to calibrate on,
-        every text scores 0.5.
+        At most ``max_labels`` labels are used, chosen by hash. All their texts calibrate the score, and the good
+        and the bad ones each supply up to ``max_pieces`` pieces for the dictionaries; copies of a text share a fold.
+        Other labels, and those of no document, are ignored, and repeated rows count once. With nothing to calibrate
+        on, every text scores 0.5.
         """
         known = labels.where("quality IN (0, 1)").select("doc_id", F.expr("quality = 1 AS good"))
         known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
         chosen = known.orderBy(F.xxhash64("doc_id"), "good").limit(max_labels)
         labelled = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
         examples = materialize(labelled.selectExpr("text", "good", "xxhash64(text) AS example").distinct())
-        for_dictionary = F.col("example") < 0
 
-        taught = materialize(_without_boilerplate(examples.where(for_dictionary)))
-        dictionaries = Dictionaries(*(_dictionary(taught.where(kind), max_pieces) for kind in ("good", "NOT good")))
-        savings = map_texts("text", dictionaries.savings, "struct<saved: bigint, size: bigint>")
+        taught = materialize(_without_boilerplate(examples))
+        dictionaries = Dictionaries(*(_dictionaries(taught.where(kind), max_pieces) for kind in ("good", "NOT good")))
+        savings = map_texts("text", dictionaries.savings, "struct<saved: array<bigint>, size: bigint>")
         judged, found = materialize_measured(
-            examples.where(~for_dictionary).select("good", savings.alias("found")).select("good", "found.*"),
+            examples.withColumn("found", savings).selectExpr("good", f"found.saved[{_FOLD}] AS saved", "found.size"),
             good="count_if(good)",
             bad="count_if(NOT good)",
             typical="coalesce(median(try_divide(saved, size)), 0)",
@@ -97,7 +99,8 @@ class QualityClassifier:
         """The probability that a text is good, from all of the text and nothing else. An empty one is typical."""
 
         def score_batch(texts: pa.Array) -> np.ndarray:
-            margins = [_margin(saved, size, self.typical_margin) for saved, size in self.dictionaries.savings(texts)]
+            savings = self.dictionaries.savings(texts)
+            margins = [_margin(fmean(saved), size, self.typical_margin) for saved, size in savings]
             return np.interp(margins, self.margins, self.probabilities)
 
         return map_texts(text, score_batch, "double")
@@ -125,14 +128,26 @@ def _without_boilerplate(examples: DataFrame) -> DataFrame:
     )
 
 
-def _dictionary(examples: DataFrame, max_pieces: int) -> bytes:
-    """A dictionary from pieces drawn evenly from the whole of the texts."""
+def _dictionaries(examples: DataFrame, max_pieces: int) -> list[bytes]:
+    """For each fold, a dictionary from pieces drawn evenly from the whole of the other folds' texts."""
     starts = f"explode(sequence(1, octet_length(text), {PIECE_BYTES})) AS start"
-    pieces = examples.where("octet_length(text) > 0").selectExpr("text", starts)
-    pieces = pieces.selectExpr(f"substring(text, start, {PIECE_BYTES}) AS piece")
-    samples = [bytes(row.piece) for row in pieces.orderBy(F.xxhash64("piece")).limit(max_pieces).collect()]
+    pieces = examples.where("octet_length(text) > 0").selectExpr("*", starts)
+    pieces = pieces.selectExpr(f"{_FOLD} AS fold", f"substring(text, start, {PIECE_BYTES}) AS piece")
+    drawn = pieces.orderBy(F.xxhash64("piece"), "fold").limit(max_pieces).collect()
+    return [_trained([bytes(row.piece) for row in drawn if row.fold != fold]) for fold in range(FOLDS)]
+
+
+def _trained(samples: list[bytes]) -> bytes:
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
         # Too little text to choose from: all of it is the dictionary.
         return b"".join(samples)[-DICTIONARY_BYTES:]
+
+
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+
+
+def _compressed_size(compressor: zstandard.ZstdCompressor, pieces: list[bytes]) -> int:
+    return sum(map(len, map(compressor.compress, pieces)))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetjolt.llm import queries
-from fleetjolt.llm.quality import QualityClassifier
+from fleetjolt.llm.quality import FOLDS, QualityClassifier
 from tests.llm.builders import documents, prose
 
 
@@ -55,8 +55,15 @@ def test_too_few_labels(spark):
     assert all(0.5 < score < 1 for score in scores(spark, only_good, ["a", None]))
 
 
-def test_held_out_accuracy_and_calibration_on_the_samples(spark, samples):
-    folder = str(samples / "sf0.1")
+def test_every_labelled_text_is_unknown_to_exactly_one_pair_of_dictionaries(spark):
+    texts = [prose(i, 5) for i in range(4)]
+    fitted = QualityClassifier.fit(documents(spark, texts), labels(spark, [(i, 1) for i in range(4)]))
+    assert [sum(text.encode() in good for good in fitted.dictionaries.good) for text in texts] == [FOLDS - 1] * 4
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_held_out_accuracy_and_calibration_on_the_samples(spark, samples, size):
+    folder = str(samples / size)
     known = queries.table(spark, folder, "labels")
     held_out = queries.quality_scores(spark, folder).where("held_out").join(known, "doc_id").toPandas()
     assert (held_out.predicted == held_out.quality).mean() > 0.97
