@@ -1,61 +1,76 @@
 """The smallest automaton that recognises every run of words of a text (Blumer et al., 1985)."""
 
+from array import array
 from collections.abc import Hashable, Iterable, Iterator
 from typing import NamedTuple
 
+_NO_WORD = ...
+
 
 class SuffixAutomaton(NamedTuple):
-    """For each state: its transitions, its suffix link, its longest run, and where its runs first end."""
+    """For each state: its transitions, its suffix link, its longest run, and where its runs first end.
+
+    State ``p`` stands for the text's first ``p`` words and moves on to ``p + 1`` by the word ``spine[p]``. Most
+    states have no other transition, so only the further ones are stored, as ``branches``. States that were split
+    off others are numbered after the text's end, and have nothing but branches.
+    """
 
-    edges: list[dict[Hashable, int]]
-    links: list[int]
-    lengths: list[int]
-    first_ends: list[int]
+    spine: list[Hashable]
+    branches: list[dict[Hashable, int] | None]
+    links: array
+    lengths: array
+    first_ends: array
 
     @classmethod
     def of(cls, words: Iterable[Hashable]) -> "SuffixAutomaton":
         """Build the automaton in linear time; it has at most two states per word."""
-        edges, links, lengths, first_ends = automaton = cls([{}], [-1], [0], [-1])
-
-        def add_state(transitions: dict, link: int, length: int, first_end: int) -> int:
-            edges.append(transitions)
-            links.append(link)
-            lengths.append(length)
-            first_ends.append(first_end)
-            return len(edges) - 1
-
         interned: dict[Hashable, Hashable] = {}
-        newest = 0
-        for position, word in enumerate(words):
-            word = interned.setdefault(word, word)
-            state, newest = newest, add_state({}, 0, position + 1, position)
-            while state >= 0 and word not in edges[state]:
-                edges[state][word] = newest
+        text = [interned.setdefault(word, word) for word in words]
+        spine, branches, links = [*text, _NO_WORD], [None] * (len(text) + 1), [-1] + [0] * len(text)
+        lengths, first_ends = array("i", range(len(text) + 1)), array("i", range(-1, len(text)))
+
+        for newest, word in enumerate(text, 1):
+            state = links[newest - 1]
+            while state >= 0:
+                if spine[state] is word:
+                    target = state + 1
+                    break
+                if branches[state] is None:
+                    branches[state] = {word: newest}
+                elif (target := branches[state].setdefault(word, newest)) != newest:
+                    break
                 state = links[state]
             if state < 0:
                 continue
-            target = edges[state][word]
             if lengths[target] == lengths[state] + 1:
                 links[newest] = target
                 continue
-            clone = add_state(edges[target].copy(), links[target], lengths[state] + 1, first_ends[target])
+            clone, transitions = len(links), dict(branches[target] or ())
+            if spine[target] is not _NO_WORD:
+                transitions[spine[target]] = target + 1
+            spine.append(_NO_WORD)
+            branches.append(transitions)
+            links.append(links[target])
+            lengths.append(lengths[state] + 1)
+            first_ends.append(first_ends[target])
             links[target] = links[newest] = clone
-            while state >= 0 and edges[state][word] == target:
-                edges[state][word] = clone
+            # A step along the spine extends its state's longest run, so it never has to be redirected.
+            while state >= 0 and branches[state] and branches[state].get(word) == target:
+                branches[state][word] = clone
                 state = links[state]
-        return automaton
+        return cls(spine, branches, array("i", links), lengths, first_ends)
 
     def matching_statistics(self, words: Iterable[Hashable], limits: Iterable[int]) -> Iterator[int]:
         """For each word, the length of the longest run ending in it that the text has before that word's limit.
 
         A limit is a position of the text, and may exceed the previous limit by one at most.
         """
-        edges, links, lengths, first_ends = self
+        spine, branches, links, lengths, first_ends = self
         state = length = 0
         for word, limit in zip(words, limits):
             while True:
-                target = edges[state].get(word)
-                if target is not None and first_ends[target] < limit:
+                target = state + 1 if spine[state] == word else branches[state] and branches[state].get(word)
+                if target and first_ends[target] < limit:
                     state, length = target, length + 1
                     break
                 if not state:

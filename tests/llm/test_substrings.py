@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from fleetjolt.llm import substrings
+from fleetjolt.llm.parcels import freeze, thaw
 from fleetjolt.llm.substrings import remove_repeats
 from fleetjolt.llm.suffix_automaton import SuffixAutomaton
 from fleetjolt.operators.materialize import BROADCAST_SETTING
@@ -33,8 +34,8 @@ def longest_suffix_in(text, reference):
 
 @given(st.text("abc", max_size=40), st.text("abcd", max_size=20), st.integers(0, 40))
 def test_matching_statistics(reference, other, limit):
-    automaton = SuffixAutomaton.of(reference)
-    assert len(automaton.edges) <= 2 * len(reference) + 1
+    automaton = SuffixAutomaton(*thaw(freeze(SuffixAutomaton.of(reference))))
+    assert len(automaton.links) <= 2 * len(reference) + 1
     assert list(automaton.matching_statistics(other, repeat(limit))) == [
         longest_suffix_in(other[: end + 1], reference[:limit]) for end in range(len(other))
     ]
@@ -43,6 +44,19 @@ def test_matching_statistics(reference, other, limit):
     ]
 
 
+@given(st.text("abc", max_size=25))
+def test_the_automaton_has_one_state_for_each_set_of_end_positions(text):
+    places = range(len(text) + 1)
+    runs = {text[start:end] for start in places for end in places}
+    end_sets = {frozenset(end for end in places if text[:end].endswith(run)) for run in runs}
+    assert len(SuffixAutomaton.of(text).links) == len(end_sets)
+
+
+def test_a_text_without_repeats_branches_only_at_its_start():
+    start, *others = SuffixAutomaton.of(numbered("w", 100).split()).branches
+    assert len(start) == 99 and not any(others)
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_many_small_shards_match_brute_force(spark, configure, monkeypatch, broadcast_limit):
     configure({BROADCAST_SETTING: broadcast_limit})
