@@ -7,8 +7,9 @@ import pytest
 
 from fleetjolt.jobs.reports import ReportDesk
 from fleetjolt.operators.keys import Keys
+from fleetjolt.operators.kmeans import fit_centroids
 from fleetjolt.operators.materialize import BROADCAST_SETTING, broadcast_limit, lookup_side, materialize
-from fleetjolt.plans import kinematics, occupants, safety
+from fleetjolt.plans import kinematics, late_data, occupants, safety
 from fleetjolt.plans.incidents import Incidents, on_dates_of
 from fleetjolt.queries.catalog import QUERIES
 from fleetjolt.session import CHECKPOINT_SETTING
@@ -119,6 +120,28 @@ def test_a_flood_of_copies_is_split_in_the_join_and_merged_before_the_next_shuff
     assert "skew=true" in plan_of(result)
 
 
+def test_kmeans_reads_its_source_twice_however_many_iterations_it_takes(spark, monkeypatch):
+    monkeypatch.setattr("fleetjolt.operators.kmeans.MLLIB_ITERATIONS", 1)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    points = spark.range(0, 40, 1, 2).selectExpr("id", "array(double(id % 2 * 100 + id div 20)) AS point")
+    centroids = fit_centroids(points.mapInArrow(counted, points.schema), ["id"], "point", 2, 1)
+    assert [x for (x,) in centroids] == pytest.approx([0.5, 100.5])
+    assert rows_read.value == 2 * 40
+
+
+def test_only_rows_near_an_impact_are_compared_with_the_late_ones(spark, samples, plan_of):
+    telemetry = Warehouse(spark, str(samples / "sf0.001")).read("telemetry")
+    plan = plan_of(late_data.incidents_without(telemetry, spark.range(10).toDF("seq")).telemetry)
+    last_join, first_join = re.findall(r"Join \[(.*?)\]", plan)
+    assert last_join.startswith("seq") and "_bucket" in first_join
+
+
 @pytest.mark.parametrize("name", ["crash_report", "last_valid", "missing_telemetry_alerts"])
 def test_results_are_the_same_without_any_broadcast(spark, samples, configure, name):
     configure({BROADCAST_SETTING: "-1", "spark.sql.session.timeZone": "Asia/Kolkata"})
