@@ -26,7 +26,8 @@ logger = logging.getLogger(__name__)
 
 Target = Mapping[str | None, float] | float
 """The weight of each value of a dimension, others getting none; or a power of the values' own token counts, where 1
-keeps their shares and 0 makes them equal."""
+keeps their shares and 0 makes them equal. Under a power, a value too rare for its share gives all that it can, and the
+others make up the rest."""
 
 MAX_LOCAL_CELLS = 100_000
 """A table of up to this many cells is raked in memory. A larger one takes the same steps as Spark jobs."""
@@ -87,8 +88,9 @@ class Mixture:
             *columns(tokens=f"double(sum(greatest(`{tokens}`, 0)))")
         )
         cells, corpus = materialize_measured(summed, cells="count(*)", tokens="coalesce(sum(tokens), 0)")
+        budget = budget_share * corpus["tokens"]
         for axis, (dimension, target) in enumerate(targets.items()):
-            cells = _with_goals(cells, axis, dimension, target, budget_share * corpus["tokens"])
+            cells = _with_goals(cells, axis, dimension, target, budget, max(max_rate, budget_share))
         cells = cells.withColumn("rate", F.lit(float(min(budget_share, max_rate))))
 
         table = (_LocalTable if corpus["cells"] <= MAX_LOCAL_CELLS else _DistributedTable)(cells, len(targets))
@@ -123,7 +125,9 @@ def _cell(dimensions: tuple[str, ...]) -> str:
     return record(**{dimension: f"string(`{dimension}`)" for dimension in dimensions})
 
 
-def _with_goals(cells: DataFrame, axis: int, dimension: str, target: Target, budget: float) -> DataFrame:
+def _with_goals(
+    cells: DataFrame, axis: int, dimension: str, target: Target, budget: float, max_rate: float
+) -> DataFrame:
     """Add the cells' ``value<axis>`` in a dimension, never null, and the tokens wanted of it, ``goal<axis>``."""
     value = f"value{axis}"
     cells = cells.withColumn(value, F.expr(f"coalesce('=' || cell.`{dimension}`, '')"))
@@ -131,14 +135,32 @@ def _with_goals(cells: DataFrame, axis: int, dimension: str, target: Target, bud
         if not target or min(target.values()) < 0:
             raise ValueError(f"the target of {dimension} needs weights, and none may be negative")
         entries = (f"{literal('' if key is None else f'={key}')}, {float(share)!r}D" for key, share in target.items())
-        weight = f"coalesce(try_element_at(map({', '.join(entries)}), {value}), 0)"
+        weight, limit = f"coalesce(try_element_at(map({', '.join(entries)}), {value}), 0)", "double('inf')"
     else:
-        weight = f"pow(sum(tokens), {float(target)!r}D)"
+        weight, limit = f"pow(sum(tokens), {float(target)!r}D)", f"sum(tokens) * {float(max_rate)!r}D"
     # A value without tokens has none to give, so the others share the budget.
-    weights = cells.groupBy(value).agg(*columns(weight=f"IF(sum(tokens) > 0, {weight}, 0)"))
-    weights, total = lookup_side_measured(weights, weight="sum(weight)")
-    goal = F.col("weight") * (budget / (total["weight"] or 1))
-    return cells.join(weights, value).withColumn(f"goal{axis}", goal).drop("weight")
+    weights = cells.groupBy(value).agg(*columns(weight=f"IF(sum(tokens) > 0, {weight}, 0)", most=limit))
+    weights, total = lookup_side_measured(weights, weight="sum(weight)", tightest="min(try_divide(most, weight))")
+    level = budget / (total["weight"] or 1)
+    if total["weight"] and level > total["tightest"]:
+        level = _raised_level(weights, budget, level)
+    goal = F.least(F.col("weight") * level, "most")
+    return cells.join(weights, value).withColumn(f"goal{axis}", goal).drop("weight", "most")
+
+
+def _raised_level(weights: DataFrame, budget: float, level: float) -> float:
+    """The tokens per unit of ``weight`` that fill the budget when no value gives more than its ``most``."""
+    exhausted = 0
+    while True:
+        runs_out = f"most <= weight * {level!r}D"
+        found = weights.selectExpr(
+            f"count_if({runs_out}) AS exhausted",
+            f"sum(IF({runs_out}, most, 0)) AS given",
+            f"sum(IF({runs_out}, 0, weight)) AS open_weight",
+        ).first()
+        if found.exhausted <= exhausted or not found.open_weight:
+            return level
+        exhausted, level = found.exhausted, (budget - found.given) / found.open_weight
 
 
 class _LocalTable:
@@ -157,7 +179,10 @@ class _LocalTable:
     def scale(self, axis: int, max_rate: float) -> None:
         drawn = self._drawn(axis)
         factors = np.divide(self.goals[axis], drawn, out=np.ones(len(drawn)), where=drawn > 0)
-        self.rates = np.minimum(self.rates * factors, max_rate)
+        # A value that must give everything goes straight to the highest rate, which scaling would only approach.
+        available = np.bincount(self.groups[axis], self.tokens)[self.groups[axis]]
+        exhausted = (self.goals[axis] >= available * max_rate) & (drawn > 0) & (self.rates > 0)
+        self.rates = np.where(exhausted, max_rate, np.minimum(self.rates * factors, max_rate))
 
     def error(self) -> float:
         misses = (abs(self._drawn(axis) - goal) / np.maximum(goal, 1) for axis, goal in enumerate(self.goals))
@@ -174,10 +199,12 @@ class _DistributedTable:
         self.cells, self.axes = materialize(cells), axes
 
     def scale(self, axis: int, max_rate: float) -> None:
-        drawn = self.cells.groupBy(f"value{axis}").agg(*columns(drawn="sum(tokens * rate)"))
-        rate = F.expr(f"least(rate * coalesce(try_divide(goal{axis}, drawn), 1), {max_rate!r}D)")
-        scaled = self.cells.join(lookup_side(drawn), f"value{axis}").withColumn("rate", rate)
-        self.cells = materialize(scaled.drop("drawn"))
+        sums = self.cells.groupBy(f"value{axis}").agg(*columns(drawn="sum(tokens * rate)", available="sum(tokens)"))
+        highest = f"{max_rate!r}D"
+        exhausted = f"goal{axis} >= available * {highest} AND drawn > 0 AND rate > 0"
+        rate = f"IF({exhausted}, {highest}, least(rate * coalesce(try_divide(goal{axis}, drawn), 1), {highest}))"
+        scaled = self.cells.join(lookup_side(sums), f"value{axis}").withColumn("rate", F.expr(rate))
+        self.cells = materialize(scaled.drop("drawn", "available"))
 
     def error(self) -> float:
         margins = ", ".join(f"{axis}, value{axis}, goal{axis}" for axis in range(self.axes))

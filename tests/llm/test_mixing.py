@@ -58,6 +58,30 @@ def test_a_scarce_source_is_repeated_only_if_allowed(spark):
     assert limited.error == pytest.approx(2 / 3)
 
 
+def test_under_a_power_the_others_make_up_for_values_that_run_out(spark):
+    docs = corpus(spark, [(source, "en", 0, tokens) for source, tokens in zip("abcd", (10, 110, 280, 400))])
+    mixture = Mixture.rake(docs, {"source": 0}, "tokens", 0.5)
+    # Equal shares are 100. Without a they are 130, which is too much for b; that leaves 140 for each of the rest.
+    assert rates(mixture) == pytest.approx({("a",): 1, ("b",): 1, ("c",): 140 / 280, ("d",): 140 / 400})
+    assert mixture.error <= 1e-4
+
+
+def test_a_budget_beyond_the_corpus_is_reported_as_a_miss(spark):
+    docs = corpus(spark, [("a", "en", 0, 10), ("b", "en", 0, 30)])
+    mixture = Mixture.rake(docs, {"source": 0}, "tokens", 2)
+    assert rates(mixture) == {("a",): 1, ("b",): 1}
+    assert mixture.error == pytest.approx(0.5)
+
+
+@pytest.mark.parametrize("max_local_cells", [100, 0])
+def test_a_value_that_runs_out_gives_even_its_smallest_cell_at_once(spark, monkeypatch, max_local_cells):
+    monkeypatch.setattr(mixing, "MAX_LOCAL_CELLS", max_local_cells)
+    docs = corpus(spark, [("a", "en", 0, 1), ("a", "de", 0, 19), ("b", "en", 0, 1480), ("b", "de", 0, 500)])
+    found = rates(Mixture.rake(docs, {"lang": 0, "source": 0}, "tokens", 0.2, max_sweeps=1))
+    assert found["en", "a"] == found["de", "a"] == 1
+    assert 1480 * found["en", "b"] + 500 * found["de", "b"] == pytest.approx(380)
+
+
 def test_words_and_topics_of_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "a b"), (None, "First engine, engine"), (5, "first " * 9 + "Engine " * 200_000)]
     docs = documents(spark, [*rows, rows[3]]).selectExpr("*", "'old' AS topic")
