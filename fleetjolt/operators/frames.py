@@ -42,11 +42,19 @@ def merge_rows(rows: DataFrame, signals: Sequence[str], carry: Sequence[str] = (
 
 
 def merge_frames(telemetry: DataFrame) -> DataFrame:
-    """Every frame of the telemetry, with the number of different rows that formed it."""
+    """Every frame of the telemetry, with the number of different rows that formed it.
+
+    A distinct count beside the signals would send all of them through a second shuffle. Frames therefore count all
+    their rows, and the few that hold copies are corrected by a pass over the keys alone.
+    """
     rows = keyed_rows(telemetry)
-    # A distinct count beside the signals would send all of them through a second shuffle.
-    sources = rows.groupBy(FRAME_KEY).agg(*columns(source_rows="count(DISTINCT seq)"))
-    return sources.hint("merge").join(merge_rows(rows, FRAME_COLUMNS), FRAME_KEY)
+    repeated = rows.groupBy(*FRAME_KEY, "seq").count().where("count > 1")
+    copies = repeated.groupBy(FRAME_KEY).agg(*columns(copies="sum(count - 1)"))
+    return (
+        merge_rows(rows, FRAME_COLUMNS, all_rows="count(*)")
+        .join(copies.hint("merge"), FRAME_KEY, "left")
+        .selectExpr(*FRAME_KEY, "all_rows - coalesce(copies, 0) AS source_rows", *FRAME_COLUMNS)
+    )
 
 
 def first_rows(telemetry: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ def test_each_signal_of_a_frame_takes_the_value_that_arrived_last(spark):
         withdrawn=[at(0, vehspd=10, driving_mode="eco"), at(0, vehspd=INVALID, driving_mode="-10000")],
         not_a_number=[at(0, vehspd=10), at(0, vehspd=NAN, driving_mode="")],
         reordered=[at(0, seq=91, vehspd=2), at(0, seq=90, vehspd=1), at(0, seq=90, vehspd=1)],
+        resent=[*[at(0, seq=80, vehspd=3)] * 3, *[at(0, seq=81, vin="RESENT")] * 2, at(0, seq=82)],
         keyless=[at(0, crash_date=None), {"ts": None}, at(0, vin=None)],
     )
     assert by_case(frames.merge_frames(rows), "source_rows", "vehspd", "driving_mode") == {
@@ -31,6 +32,7 @@ def test_each_signal_of_a_frame_takes_the_value_that_arrived_last(spark):
         "withdrawn": (2, None, None),
         "not_a_number": (2, 10, ""),
         "reordered": (2, 2, None),
+        "resent": (3, 3, None),
     }
 
 

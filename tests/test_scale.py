@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from fleetjolt.jobs.reports import ReportDesk
+from fleetjolt.operators.frames import merge_frames
 from fleetjolt.operators.keys import Keys
 from fleetjolt.operators.kmeans import fit_centroids
 from fleetjolt.operators.materialize import BROADCAST_SETTING, broadcast_limit, lookup_side, materialize
@@ -43,6 +44,14 @@ def test_measures_share_two_pruned_scans_and_stay_in_the_jvm(spark, samples, pla
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_merging_shuffles_the_signals_once_and_joins_only_the_frames_with_copies(spark, samples, plan_of):
+    plan = plan_of(merge_frames(Warehouse(spark, str(samples / "sf0.001")).read("telemetry")))
+    signals, copies = re.split(r"FileScan.*\n", plan)[:2]
+    assert signals.count("Exchange") == 1
+    assert re.search(r"Filter \(count#\w+ > 1\)", copies) and "vehspd" not in copies
+    assert not re.search("collect_|Broadcast", plan)
+
+
 def test_requests_prune_the_partitions_of_other_days(spark, tmp_path, plan_of):
     rows = frame_of(spark, "telemetry", uploads({"CAR": [at(1, crash_date=DAY + 1)]}))
     rows.write.partitionBy("crash_date").parquet(str(tmp_path / "telemetry.parquet"))
