@@ -38,9 +38,11 @@ def lookup_side(rows: DataFrame) -> DataFrame:
 
 
 def lookup_side_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-    """``lookup_side``, with aggregates over all its rows from the same pass."""
-    stored, measured = materialize_measured(rows, size=f"coalesce(sum({_row_bytes(rows)}), 0)", **aggregates)
-    return stored.hint(_join_strategy(rows.sparkSession, measured["size"])), measured
+    """``lookup_side``, with its ``count``, its ``size``, whether it is ``broadcast``, and any further aggregates."""
+    size = f"coalesce(sum({_row_bytes(rows)}), 0)"
+    stored, measured = materialize_measured(rows, count="count(*)", size=size, **aggregates)
+    strategy = _join_strategy(rows.sparkSession, measured["size"])
+    return stored.hint(strategy), {**measured, "broadcast": strategy == "broadcast"}
 
 
 def _join_strategy(spark: SparkSession, size: int) -> str:
