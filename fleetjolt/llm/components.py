@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         moves = lookup_side(
             links.selectExpr("explode(array(a, b)) AS node", f"IF({_precedes(len(rounds))}, a, b) AS near")
             .groupBy("node")
-            .agg(*columns(leader=f"min_by(near, xxhash64({len(rounds)}, near))"))
+            .agg(*columns(leader=f"min_by(near, {precedence('near', len(rounds))})"))
         )
         rounds.append(moves)
         moved = links.join(moves.toDF("a", "new_a"), "a").join(moves.toDF("b", "new_b"), "b")
@@ -33,8 +33,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return leaders
 
 
+def precedence(node: str, round_number: int = 0) -> str:
+    """A node's place in the order of one round. A star whose centre comes first is contracted in that single round."""
+    return f"xxhash64({round_number}, {node})"
+
+
 def _precedes(round_number: int) -> str:
-    return f"xxhash64({round_number}, a) < xxhash64({round_number}, b)"
+    return f"{precedence('a', round_number)} < {precedence('b', round_number)}"
 
 
 def _proper(links: DataFrame) -> tuple[DataFrame, int]:

@@ -6,10 +6,13 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetjolt.llm import backoff, contamination, search, simhash, substrings, token_counts
+from fleetjolt.llm import backoff, contamination, minhash, search, simhash, substrings, token_counts
 from fleetjolt.llm.credentials import CANDIDATE, RULES, SecretScanner
+from fleetjolt.llm.filter_audit import HEURISTICS, FilterSet
+from fleetjolt.llm.infilling import Infilling
 from fleetjolt.llm.mixing import Mixture, with_words_and_topic
 from fleetjolt.llm.quality import QualityClassifier
+from fleetjolt.llm.signatures import MinHash
 
 QUALITY_THRESHOLD = 0.7
 HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
@@ -129,3 +132,20 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     score = fit_quality(spark, docs, folder).score()
     scored = docs.select("doc_id", F.expr(f"{HELD_OUT} AS held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each language, what four heuristics and exact deduplication remove at each step of all their orders."""
+    return FilterSet(HEURISTICS).audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under links between sets of 3-word shingles that are at least 85 % alike."""
+    return minhash.near_duplicate_groups(table(spark, folder, "documents"), MinHash(shingle_words=3, min_percent=85))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document cut between lines and rearranged, with digests of the example and of the text restored from it."""
+    infilling = Infilling("line", seed=7)
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(infilling.restored(), 256)}
+    return infilling.transform(table(spark, folder, "documents")).withColumns(digests).drop("output")

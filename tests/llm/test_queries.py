@@ -8,12 +8,22 @@ from tests.comparing import assert_same_rows
 from tests.llm.test_simhash import brute_force
 
 
-@pytest.mark.parametrize("query", [queries.nearest_vectors, queries.benchmark_contamination, queries.repeated_passages])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.nearest_vectors,
+        queries.benchmark_contamination,
+        queries.repeated_passages,
+        queries.filter_interactions,
+        queries.minhash_groups,
+        queries.infilling_examples,
+    ],
+)
 def test_query_matches_its_plain_sql(spark, samples, query):
     folder = samples / "sf0.01"
     result = query(spark, str(folder))
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "benchmark"):
+        for name in ("documents", "embeddings", "benchmark", "labels"):
             connection.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
         expected = connection.sql(queries.statement(query.__name__))
         assert result.columns == expected.columns
