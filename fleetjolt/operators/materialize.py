@@ -26,6 +26,17 @@ def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return materialize(rows.observe(observation, *metrics)), observation.get
 
 
+def without_estimates(stored: DataFrame) -> DataFrame:
+    """Materialised rows without the size that Spark had guessed for them, for loops that join their own results.
+
+    The guess for a join is the product of its sides, and a checkpoint hands it on. Its digits thus multiply with
+    every iteration, until planning spends its time and memory on that one number.
+    """
+    spark, source = stored.sparkSession, stored._jdf
+    rows = source.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, source.schema(), False), spark)
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare the side of a join that has one row per key, where the other side may be skewed.
 
