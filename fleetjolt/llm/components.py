@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from fleetjolt.functions.sql import columns
 from fleetjolt.llm.corpus import settle
-from fleetjolt.operators.materialize import lookup_side
+from fleetjolt.operators.materialize import lookup_side, without_estimates
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -44,4 +44,4 @@ def _precedes(round_number: int) -> str:
 
 def _proper(links: DataFrame) -> tuple[DataFrame, int]:
     stored, measured = settle(links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    return stored, measured["count"]
+    return without_estimates(stored), measured["count"]
