@@ -11,9 +11,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetjolt.functions.sql import evaluated_once, named
+from fleetjolt.functions.sql import columns, evaluated_once, named
 from fleetjolt.layouts import as_ddl
-from fleetjolt.operators.materialize import materialize
+from fleetjolt.operators.materialize import lookup_side, materialize
+from fleetjolt.operators.ordered import aggregate_before
+from fleetjolt.sources.lines import read_lines
+
+LINES_PER_SLICE = 2**18
 
 # One field: a quote may open it only if it is also closed.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
@@ -37,22 +41,96 @@ def parse_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     return parsed.selectExpr("record_id", "file_name", "_texts IS NOT NULL AS well_formed", *named(values), "csv_text")
 
 
-def read_files(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
+def read_files(spark: SparkSession, folder: str, fields: Sequence[str], split_at: str = "\n") -> DataFrame:
     """Read a folder of CSV files with headers. Records are numbered in the order of file name and position.
 
     A record spans several lines only if that makes it well formed. Any other line is a record of its own, so
-    the good records after an open quote survive. Empty lines are skipped. A file with quoted line breaks cannot
-    be split, so one task reads it whole; its records are parsed by all.
+    the good records after an open quote survive. Empty lines are skipped. Files of any size are read in splits, as
+    by ``read_lines``; a task needs room for no more than one record.
     """
-    record = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE}){{{len(fields) - 1}}}|[^\r\n]++)(?:[\r\n]++|\z)"
+    lines = read_lines(spark, folder, split_at)
+    members = _multiline_records(lines, len(fields)).selectExpr(
+        "file_path", "first_line", "explode(sequence(first_line, last_line)) AS line_no"
+    )
+    placed = lines.join(lookup_side(members), ["file_path", "line_no"], "left")
+    whole = "array_join(sort_array(collect_list(struct(line_no, text || ending AS line))).line, '')"
+    joined = (
+        placed.where("first_line IS NOT NULL")
+        .groupBy("file_path", "file_name", "first_line")
+        .agg(*columns(csv_text=rf"trim(TRAILING '\r\n' FROM {whole})"))
+    )
+    single = placed.where("first_line IS NULL AND text <> ''").select("file_path", "file_name", "line_no", "text")
+    headers = lines.where("text <> ''").groupBy("file_path").agg(*columns(header_line="min(line_no)"))
     records = (
-        spark.read.text(folder, wholetext=True)
+        joined.union(single)
+        .join(lookup_side(headers), "file_path")
+        .orderBy("file_path", "first_line")
         .selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_name",
-            f"posexplode(array_remove(regexp_extract_all(value, r'{record}'), '')) AS (record_no, csv_text)",
+            "monotonically_increasing_id() AS record_id",
+            "file_name",
+            "first_line - header_line AS record_no",
+            "csv_text",
         )
-        .orderBy("file_path", "record_no")
-        .selectExpr("monotonically_increasing_id() AS record_id", "file_name", "record_no", "csv_text")
     )
     return parse_records(materialize(records), fields)
+
+
+def _multiline_records(lines: DataFrame, field_count: int) -> DataFrame:
+    """The ``first_line`` and ``last_line`` of each record that a reader from the top would find to span lines.
+
+    A stretch yields one record at most, from its first possible start. Its head is no such start if a record from the
+    stretch before ends there. That one bit is all that passes from stretch to stretch, and it merely alternates
+    until a stretch comes that is sure to yield a record, so it follows from the distance to the last such stretch.
+    """
+    stretches = materialize(
+        _possible_records(lines, field_count)
+        .groupBy("file_path", "stretch", "last_line")
+        .agg(*columns(line_no="min(line_no)", after_head="min(line_no) FILTER (WHERE NOT is_head)"))
+    )
+    chained = _over_earlier_lines(stretches, "max", "stretch", "previous").selectExpr(
+        "*", "previous <=> stretch - 1 AS follows"
+    )
+    sure = "IF(after_head IS NOT NULL OR NOT follows, stretch, NULL)"
+    head_is_taken = "follows AND (stretch - last_sure) % 2 = 1"
+    return (
+        _over_earlier_lines(chained, "max", sure, "last_sure")
+        .selectExpr("file_path", f"IF({head_is_taken}, after_head, line_no) AS first_line", "last_line")
+        .where("first_line IS NOT NULL")
+    )
+
+
+def _possible_records(lines: DataFrame, field_count: int) -> DataFrame:
+    """Each line from which a well-formed record would run on to a later one, ``last_line``.
+
+    No line knows whether a quote is open before it, so each is read both ways. One that could not leave such a quote
+    open is the *head* of a new *stretch*. A record that starts in a stretch can thus end only in the next one's head,
+    and running sums of the commas outside quotes tell whether it has the right number of fields. Lines without
+    quotes change none of this.
+    """
+
+    def commas(text: str) -> str:
+        return rf"regexp_count({text}, r'\G{_FIELD_IN_FILE},')"
+
+    def ends_in(last_field: str, text: str) -> str:
+        return rf"({text}) RLIKE r'^(?:{_FIELD_IN_FILE},)*+{last_field}\z'"
+
+    open_field, within_quote = r'"(?:[^"]++|"")*+', """'"' || text"""
+    readings = {
+        "own_commas": f"IF({ends_in(open_field, 'text')}, {commas('text')}, NULL)",
+        "is_head": f"NOT {ends_in(open_field, within_quote)}",
+        "closes": ends_in(_FIELD_IN_FILE, within_quote),
+        "commas": commas(within_quote),
+    }
+    quoted = materialize(lines.where("""contains(text, '"')""").selectExpr("file_path", "line_no", *named(readings)))
+    summed = _over_earlier_lines(_over_earlier_lines(quoted, "sum", "int(is_head)", "heads"), "sum", "commas", "before")
+    placed = summed.selectExpr("*", "coalesce(heads, 0) + int(is_head) AS stretch", "nvl(before, 0) + commas AS total")
+    starts = placed.where("own_commas IS NOT NULL").selectExpr(
+        "file_path", "stretch", f"total + {field_count - 1} - own_commas AS total", "line_no", "is_head"
+    )
+    ends = placed.where("closes").selectExpr("file_path", "stretch - 1 AS stretch", "total", "line_no AS last_line")
+    return starts.join(ends.hint("merge"), ["file_path", "stretch", "total"])
+
+
+def _over_earlier_lines(rows: DataFrame, function: str, value: str, name: str) -> DataFrame:
+    by_line = {"order": "line_no", "slice_by": f"line_no div {LINES_PER_SLICE}"}
+    return aggregate_before(rows, ["file_path"], **by_line, function=function, value=value, name=name)
