@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetjolt.jobs import fault_tables
 from fleetjolt.layouts import FAULT_DICTIONARY
-from fleetjolt.plans import fault_mapping, faults
+from fleetjolt.plans import fault_history, fault_mapping, faults
 from fleetjolt.queries.inputs import all_incidents, fresh_store, table, tables
 from fleetjolt.sources import csv_exports
 
@@ -34,6 +34,16 @@ def dtc_detail_json(spark: SparkSession, folder: str) -> DataFrame:
     return faults.fault_lists(all_incidents(spark, folder), table(spark, folder, "dtc_mapping"))
 
 
+def fault_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Each incident fault with its root cause, its advice, and the named signals' readings as it appeared."""
+    return fault_history.fault_snapshots(all_incidents(spark, folder), table(spark, folder, "dtc_dictionary"))
+
+
+def fault_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """When each fault code came on, cleared and came back, dated against the day's first impact."""
+    return fault_history.fault_spells(table(spark, folder, "telemetry"))
+
+
 def flatten_dtc_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The successful replies of the lookup service as rows of the mapping's layout."""
     return fault_mapping.reply_entries(fault_mapping.parse_replies(table(spark, folder, "dtc_responses")))
