@@ -19,6 +19,7 @@ from fleetjolt.plans.publishing import DEFAULT_RECIPIENT, RECIPIENT_LISTS
 from fleetjolt.queries.catalog import QUERIES
 from fleetjolt.session import build_session
 from fleetjolt.sources import csv_exports
+from fleetjolt.sources.signal_store import SignalStore
 from fleetjolt.sources.store import Store
 from fleetjolt.sources.text_lists import read_list_file
 from fleetjolt.sources.warehouse import Warehouse
@@ -103,6 +104,11 @@ def migrate_reports(run: Run) -> None:
     maintenance.migrate_legacy_reports(run.store, *run.read("stored_reports", "legacy_reports"))
 
 
+def maintain_reports(run: Run) -> None:
+    """Adopt the stored and legacy reports, answer all new requests into the same table, and refresh its recipients."""
+    maintenance.maintain_reports(run.desk, run.args.environment).groupBy("action").count().show()
+
+
 def assess_reports(run: Run) -> None:
     """Have a language model assess every stored report."""
     load_model = pkgutil.resolve_name(run.args.model)
@@ -123,9 +129,20 @@ def refresh_mapping(run: Run) -> None:
     fault_tables.refresh_mapping(run.store, *run.read("dtc_mapping", "dtc_responses"))
 
 
+def load_telemetry(run: Run) -> None:
+    """Add the new records of the telemetry to the signal store, and total what became of the rows."""
+    account = SignalStore(run.store).load(*run.read("telemetry"))
+    account.groupBy().sum("received_rows", "repeated_rows", "quarantined_rows", "stored_rows").show()
+
+
+def extract_vehicle(run: Run) -> None:
+    """Write one vehicle's day from the signal store."""
+    SignalStore(run.store).vehicle_day(run.args.vin, run.args.date).write.parquet(run.args.output)
+
+
 def extract_telemetry(run: Run) -> None:
     """Write the raw telemetry of all requested vehicles and days, by date."""
-    exports.export_requested_telemetry(*run.read("telemetry", "analysis_requests"), run.args.output)
+    exports.export_requests(run.warehouse, run.args.output)
 
 
 def export_timelines(run: Run) -> None:
@@ -231,7 +248,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--lateness", help="such as '7 days': how late a row may be and still count; bounds state")
     stream.add_argument("--files-per-batch", type=int)
 
-    for reporting in (one, late, past, stream):
+    upkeep = command("maintain-reports", maintain_reports)
+    upkeep.add_argument("environment", type=int, choices=RECIPIENT_LISTS, help="whose recipients may read the reports")
+
+    for reporting in (one, late, past, stream, upkeep):
         reporting.add_argument("--weather", action="store_true", help="add the weather to reports")
 
     recipients = command("refresh-recipients", refresh_recipients)
@@ -246,6 +266,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("load-dictionary", load_dictionary).add_argument("--csv", help="a folder of CSV files with headers")
     command("refresh-mapping", refresh_mapping)
+    command("load-telemetry", load_telemetry)
+    vehicle = command("extract-vehicle", extract_vehicle)
+    vehicle.add_argument("vin")
+    vehicle.add_argument("date", type=int, help="yyyyMMdd")
+    vehicle.add_argument("output", help="a new folder")
     command("extract-telemetry", extract_telemetry, store=False).add_argument("output", help="a new folder")
     command("export-timelines", export_timelines, store=False).add_argument("output", help="a new folder")
 

@@ -42,9 +42,10 @@ def backfill(
     delivery = desk.delivery()
     # Even an empty list takes one step, which creates the tables.
     for step in list(batched(dates_of(pending), dates_per_step)) or [()]:
-        outcomes, telemetry = desk.file_reports(pending.where(on_calendar_dates("crash_date", step)), delivery)
+        crashes = pending.where(on_calendar_dates("crash_date", step)).selectExpr("*", "bigint(NULL) AS request_id")
+        outcomes, uploads = desk.file_reports(crashes, delivery)
         without_data = outcomes.where("outcome = 'no_data'").select(VEHICLE_DAY)
-        store.table("backfill_alerts").add_unseen(missing_data_alerts(without_data, telemetry), VEHICLE_DAY)
+        store.table("backfill_alerts").add_unseen(missing_data_alerts(without_data, uploads), VEHICLE_DAY)
         progress.add(outcomes.select(*progress.key, "outcome", "reportid", "ts"))
 
     accounted = listed.join(progress.read(), list(progress.key), "left").selectExpr(

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 
 from fleetjolt.functions.sql import literal
+from fleetjolt.layouts import CRASH_KEY
+from fleetjolt.operators.keys import Keys
 from fleetjolt.plans import vehicle
 from fleetjolt.plans.categories import shown_signals
 from fleetjolt.plans.incidents import Incidents, requested_telemetry
 from fleetjolt.sources.store import Store
+from fleetjolt.sources.warehouse import Warehouse
 
 _ORDER = ("crash_date", "vin", "ts")
 
@@ -20,6 +23,12 @@ def export_requested_telemetry(telemetry: DataFrame, requests: DataFrame, path:
     return _write_by_date(extract.hint("rebalance", "crash_date").sortWithinPartitions(*_ORDER), path)
 
 
+def export_requests(warehouse: Warehouse, path: str) -> DataFrame:
+    """``export_requested_telemetry`` for a warehouse's requests, reading no more than its source must."""
+    requests = warehouse.read("analysis_requests")
+    return export_requested_telemetry(warehouse.telemetry_around(Keys.of(requests, CRASH_KEY)), requests, path)
+
+
 def export_timelines(incidents: Incidents, config_lines: DataFrame, path: str) -> DataFrame:
     """Write the chart series of every incident to a new folder, ordered by vehicle and time across files."""
     series = vehicle.timeline(incidents, shown_signals(config_lines))

@@ -1,7 +1,7 @@
 """Upkeep of the report table and the category registry.
 
-Each job works on the store's table, or on ``initial`` if the store has none yet, and writes one new
-version. It returns the whole resulting table with a column that tells what happened to each row.
+All jobs share one report table. Those here first let it adopt whichever of the ``initial`` reports it lacks, so they
+and the jobs that answer requests may run in any order. Each write takes effect wholly or not at all.
 """
 
 from collections.abc import Sequence
@@ -9,23 +9,37 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from fleetjolt.jobs.reports import ReportDesk
 from fleetjolt.layouts import REPORT_KEY
 from fleetjolt.operators.keys import Keys, without_keys_of
 from fleetjolt.operators.materialize import materialize
 from fleetjolt.plans import categories, report_table
-from fleetjolt.plans.publishing import load_recipients
-from fleetjolt.plans.report_table import as_table
+from fleetjolt.plans.publishing import PRODUCTION, load_recipients
+from fleetjolt.plans.report_table import WAS_ADOPTED, as_table
 from fleetjolt.sources.store import Store
 
 
+def adopt_reports(store: Store, offered: DataFrame) -> DataFrame:
+    """Take over the offered reports that the table lacks, and return the table. No draft hides a fresh report."""
+    table = store.table("reports")
+    if not table.exists():
+        return table.replace(as_table(offered))
+    current = as_table(table.read())
+    newcomers = without_keys_of(as_table(offered), current, table.key)
+    return current if newcomers.isEmpty() else table.replace(report_table.with_adopted(current, newcomers))
+
+
+def _current_reports(store: Store, initial: DataFrame) -> DataFrame:
+    return adopt_reports(store, initial) if store.table("reports").exists() else as_table(initial)
+
+
 def update_reports(store: Store, initial: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge some columns into the reports, leaving the others as they are.
+    """Merge some columns into the reports, leaving the others as they are. Returns the table with each ``action``.
 
     Only the reports with an incoming key are merged, and an existing table gains only those that change.
     """
     table, incoming = store.table("reports"), materialize(incoming)
-    keys = Keys.of(incoming, REPORT_KEY)
-    stored = as_table(table.read_or(initial))
+    keys, stored = Keys.of(incoming, REPORT_KEY), _current_reports(store, initial)
     affected = table.lookup(keys) if table.exists() else keys.select(stored)
     merged = materialize(report_table.merge_reports(affected, incoming, datetime.now(UTC)))
     whole = keys.reject(stored).selectExpr("*", "'kept' AS action", "false AS changed").union(merged)
@@ -37,19 +51,33 @@ def update_reports(store: Store, initial: DataFrame, incoming: DataFrame) -> Dat
 
 
 def refresh_recipients(store: Store, initial: DataFrame, config_lines: DataFrame, environment: int) -> DataFrame:
-    """Let the current recipients of one environment, and only them, read every report."""
-    table, recipients = store.table("reports"), load_recipients(config_lines)
-    refreshed = report_table.replace_recipients(table.read_or(initial), recipients, environment, datetime.now(UTC))
-    table.replace(refreshed.drop("changed"))
+    """Let only the current recipients of one environment read every report. Returns the table with what ``changed``."""
+    return _readdress(store, _current_reports(store, initial), config_lines, environment)
+
+
+def _readdress(store: Store, reports: DataFrame, config_lines: DataFrame, environment: int) -> DataFrame:
+    refreshed = report_table.replace_recipients(reports, load_recipients(config_lines), environment, datetime.now(UTC))
+    store.table("reports").replace(refreshed.drop("changed"))
     return refreshed
 
 
 def migrate_legacy_reports(store: Store, initial: DataFrame, legacy: DataFrame) -> DataFrame:
-    """Add every report of the first layout and of ``initial`` to the report table, unless it has been added before."""
-    table = store.table("reports")
-    offered = as_table(initial).union(report_table.upgraded(legacy))
-    table.add(without_keys_of(offered, as_table(table.read()), table.key) if table.exists() else offered)
-    return table.read()
+    """Adopt every report of the first layout and of ``initial``, and return the table."""
+    return adopt_reports(store, as_table(initial).union(report_table.upgraded(legacy)))
+
+
+def maintain_reports(desk: ReportDesk, environment: int = PRODUCTION) -> DataFrame:
+    """Adopt the warehouse's stored and legacy reports, answer its requests, and refresh all recipients.
+
+    Returns the table with the ``action`` that requests have taken on each row: 'inserted', 'updated' or 'kept'. A run
+    that was stopped can be repeated, and a further one answers only the requests that are new.
+    """
+    store, read = desk.store, desk.warehouse.read
+    migrate_legacy_reports(store, read("stored_reports"), read("legacy_reports"))
+    desk.answer(read("analysis_requests"))
+    _readdress(store, store.table("reports").read(), read("config_lines"), environment)
+    action = f"CASE WHEN request_id IS NULL THEN 'kept' WHEN {WAS_ADOPTED} THEN 'updated' ELSE 'inserted' END"
+    return store.table("reports").read().selectExpr("*", f"{action} AS action")
 
 
 def register_categories(

@@ -5,13 +5,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from fleetjolt.layouts import REPORT_KEY, VEHICLE_DAY
-from fleetjolt.operators.frames import upper_vin
+from fleetjolt.jobs.staging import staged
+from fleetjolt.layouts import CRASH_KEY, REPORT_KEY, VEHICLE_DAY
+from fleetjolt.operators.frames import keyed_rows, upper_vin
 from fleetjolt.operators.keys import Keys
 from fleetjolt.operators.materialize import materialize
 from fleetjolt.operators.ordered import first_per_key
 from fleetjolt.plans import publishing, report
-from fleetjolt.plans.incidents import Incidents
+from fleetjolt.plans.incidents import Incidents, uploads_of
 from fleetjolt.plans.publishing import REQUEST_COLUMNS, Delivery
 from fleetjolt.plans.report_table import REPORT_ORDER, as_table, merge_reports, new_reports
 from fleetjolt.plans.weather import WEATHER_COLUMNS
@@ -22,7 +23,6 @@ from fleetjolt.sources.warehouse import Warehouse
 REQUEST_KEY = ("request_id", "crash_date")
 """The id alone identifies a request. The date tells in which partition to look for it."""
 
-CRASH_KEY = ("upper(vin)", "crash_date")
 HEADLINE_FINDINGS = (
     "basic_driving_style",
     "post_impact_doa",
@@ -72,27 +72,28 @@ class ReportDesk:
 
     def _serve(self, requests: DataFrame, asked: Keys) -> DataFrame:
         delivery = self.delivery()
-        outcomes, telemetry = self.file_reports(requests, delivery)
+        outcomes, uploads = self.file_reports(requests, delivery)
         announce(outcomes.where("outcome = 'reported'"), delivery, self.store, asked)
-        raise_alerts(outcomes.where("outcome = 'no_data'"), telemetry, self.store, asked)
+        raise_alerts(outcomes.where("outcome = 'no_data'"), uploads, self.store, asked)
         return outcomes.select(*REQUEST_COLUMNS, "outcome", "reportid", "ts")
 
     def file_reports(self, requests: DataFrame, delivery: Delivery) -> tuple[DataFrame, DataFrame]:
         """Analyse the crashes that complete requests name and upsert their reports.
 
-        The fleet's telemetry is scanned once, for the requested vehicles and days. Returns the outcomes and those
-        rows, from which alerts must be raised, or a request could fall between the two as telemetry arrives.
-        Without a weather source, stored weather is left as it is.
+        The impacts are found from four columns, and only the windows around them are staged for the analysis. Returns
+        the outcomes and the ``uploads_of`` the requests, from which alerts must be raised, or a request could fall
+        between the two as telemetry arrives. Without a weather source, stored weather is left as it is.
         """
         crashes = Keys.of(requests, CRASH_KEY)
-        telemetry = materialize(crashes.select(self.warehouse.read("telemetry")))
-        incidents = Incidents.detect(telemetry, self.rules)
+        rows = keyed_rows(self.warehouse.telemetry_around(crashes))
+        incidents = Incidents.at(rows, uploads_of(rows, requests), self.rules)
         weather = self.warehouse.read("weather_responses") if self.with_weather else None
-        findings = materialize(report.findings(incidents, self.warehouse.read("dtc_mapping"), weather))
+        with staged(incidents, *report.FINDINGS_INPUT) as windows:
+            findings = materialize(report.findings(windows, self.warehouse.read("dtc_mapping"), weather))
         outcomes = materialize(publishing.with_outcomes(requests, findings))
         reports = publishing.reports_to_store(outcomes.where("outcome = 'reported'"), findings, delivery)
         upsert_changed_reports(reports if self.with_weather else reports.drop(*WEATHER_COLUMNS), crashes, self.store)
-        return outcomes, telemetry
+        return outcomes, incidents.anchors
 
     def delivery(self) -> Delivery:
         """The level and the recipients as they are configured now."""
@@ -120,7 +121,7 @@ def announce(served: DataFrame, delivery: Delivery, store: Store, asked: Keys |
     return store.table("outbox").add_unseen(publishing.outbox_events(served, delivery), asked or REQUEST_KEY)
 
 
-def raise_alerts(requests: DataFrame, telemetry: DataFrame, store: Store, asked: Keys | None = None) -> DataFrame:
+def raise_alerts(requests: DataFrame, uploads: DataFrame, store: Store, asked: Keys | None = None) -> DataFrame:
     """Add an alert for each complete request that finds no impact and has none yet, and return those alerts."""
-    alerts = publishing.missing_data_alerts(requests.select("request_id", *VEHICLE_DAY), telemetry)
+    alerts = publishing.missing_data_alerts(requests.select("request_id", *VEHICLE_DAY), uploads)
     return store.table("alerts").add_unseen(alerts, asked or REQUEST_KEY)

@@ -44,6 +44,9 @@ SIGNALS = columns_between(TELEMETRY, "soft_version", "remotmodsts")
 VEHICLE_DAY = ["vin", "crash_date"]
 """The key of an incident: a vehicle has at most one per local day."""
 
+CRASH_KEY = ("upper(vin)", "crash_date")
+"""``VEHICLE_DAY`` for rows whose VIN may be in any case."""
+
 FRAME_KEY = [*VEHICLE_DAY, "ts"]
 
 REQUESTS = _layout("""

@@ -4,17 +4,22 @@ Time is cut into buckets that become part of the join key. A range condition the
 and a busy vehicle's day is spread over many tasks.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from fleetjolt.functions.sql import columns, named, record
 from fleetjolt.functions.times import shifted
+from fleetjolt.operators.bloom import BYTES_PER_KEY, MAX_FILTER_BYTES, KeyFilter, sifted_join
 from fleetjolt.operators.materialize import lookup_side
 from fleetjolt.rules import Span
 
 BUCKET = "_bucket"
 
+FILTER_BUCKETS = 4
+"""A Bloom filter cuts a span into this many buckets if it has room, and so lets a quarter more time through."""
+
 
 def in_own_bucket(readings: DataFrame, bucket_ms: int) -> DataFrame:
     """Add the bucket that holds each row's ``ts``."""
@@ -37,10 +42,22 @@ def join_within(readings: DataFrame, events: DataFrame, key: list[str], time: st
     )
 
 
+def sift_near(
+    readings: DataFrame, events: DataFrame, key: list[str], time: str, span: Span, event_count: int
+) -> DataFrame:
+    """Drop, without a shuffle, nearly all the readings that ``join_within`` would pair with no event."""
+    affordable = MAX_FILTER_BYTES // (BYTES_PER_KEY * event_count) - 1
+    buckets = max(min(FILTER_BUCKETS, affordable, span.length), 1)
+    bucket_ms = math.ceil(span.length / buckets)
+    reached = in_reached_buckets(events, time, span, bucket_ms)
+    nearby = KeyFilter.of(reached, [*key, BUCKET], event_count * (buckets + 1))
+    return nearby.sift(readings, [*key, f"ts div {bucket_ms}"])
+
+
 def near_events(readings: DataFrame, events: DataFrame, key: list[str], time: str, span: Span) -> DataFrame:
     """The readings in buckets that some event's span touches, each once however many events there are."""
-    reached = lookup_side(in_reached_buckets(events, time, span, span.length).select(*key, BUCKET).distinct())
-    return in_own_bucket(readings, span.length).join(reached, [*key, BUCKET], "left_semi").drop(BUCKET)
+    reached = in_reached_buckets(events, time, span, span.length).select(*key, BUCKET).distinct()
+    return sifted_join(in_own_bucket(readings, span.length), reached, [*key, BUCKET]).drop(BUCKET)
 
 
 def as_of(

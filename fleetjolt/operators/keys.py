@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from fleetjolt.functions.times import calendar_date, on_calendar_dates
+from fleetjolt.operators.bloom import KeyFilter
 from fleetjolt.operators.materialize import lookup_side_measured
 
 
@@ -16,7 +18,9 @@ def with_key_struct(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Keys:
-    """The distinct keys of a batch, measured once for any number of lookups. Few keys are broadcast.
+    """The distinct keys of a batch, measured once for any number of lookups.
+
+    Few keys are broadcast. Otherwise ``shuffled`` counts them, and a Bloom filter goes before the shuffle.
 
     ``bounds`` are conditions that a scan can apply: the range of each integer in the key, and its ``dates`` if it
     has a ``crash_date``. Looking up a recent batch in a table that has grown over time thus skips the older files.
@@ -26,6 +30,7 @@ class Keys:
     distinct: DataFrame
     bounds: Sequence[str]
     dates: Sequence[int] | None
+    shuffled: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> "Keys":
@@ -40,18 +45,28 @@ class Keys:
         ]
         if "dates" in found:
             bounds.append(on_calendar_dates("crash_date", found["dates"]))
-        return cls(key, distinct, bounds, found.get("dates"))
+        return cls(key, distinct, bounds, found.get("dates"), 0 if found["broadcast"] else found["count"])
 
-    def select(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys."""
+    def bounded(self, rows: DataFrame) -> DataFrame:
+        """The rows within the ``bounds``."""
         for bound in self.bounds:
             rows = rows.where(bound)
-        return with_key_struct(rows, self.key).join(self.distinct, "_key", "left_semi").drop("_key")
+        return rows
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        keyed = with_key_struct(self.bounded(rows), self.key)
+        likely = self._filter.sift(keyed, ["_key"]) if self.shuffled else keyed
+        return likely.join(self.distinct, "_key", "left_semi").drop("_key")
 
     def reject(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
         return with_key_struct(rows, self.key).join(self.distinct, "_key", "left_anti").drop("_key")
 
+    @cached_property
+    def _filter(self) -> KeyFilter:
+        return KeyFilter.of(self.distinct, ["_key"], self.shuffled)
+
 
 def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""

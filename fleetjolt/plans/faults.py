@@ -8,7 +8,8 @@ from fleetjolt.layouts import VEHICLE_DAY
 from fleetjolt.operators.materialize import lookup_side, materialize
 from fleetjolt.plans import vehicle
 from fleetjolt.plans.fault_mapping import newest_entries
-from fleetjolt.plans.incidents import Incidents, MeasureDefinition
+from fleetjolt.plans.incidents import Incidents, MeasureDefinition, Measures
+from fleetjolt.rules import Rules
 
 SUBSYSTEMS = ("brake", "steer", "power")
 SUBSYSTEM_FLAGS = {subsystem: f"prev_system_ok_{subsystem}" for subsystem in SUBSYSTEMS}
@@ -21,6 +22,11 @@ MAY_HOLD_FAULTS = "contains(dtc_code, '{')"
 """A cheap test that the scan can apply before any JSON is parsed."""
 
 
+def fault_texts(rules: Rules) -> Measures:
+    """What ``incident_faults`` reads."""
+    return Measures(rules.earlier_faults | rules.response, ["dtc_code"], {})
+
+
 def incident_faults(incidents: Incidents) -> DataFrame:
     """The distinct codes and controllers of each incident, before the impact ('pre') and around it ('post').
 
@@ -32,7 +38,7 @@ def incident_faults(incidents: Incidents) -> DataFrame:
     in_phases = array_of(f"IF({span.condition}, '{phase}', NULL)" for phase, span in phases.items())
     controllers = "coalesce(try_cast(raised_by AS ARRAY<STRING>), array(try_cast(raised_by AS STRING)))"
     return (
-        incidents.rows(rules.earlier_faults | rules.response)
+        incidents.rows(fault_texts(rules).span)
         .where(MAY_HOLD_FAULTS)
         .selectExpr(*VEHICLE_DAY, "dtc_code", f"explode({in_phases}) AS phase")
         .where("phase IS NOT NULL")

@@ -15,9 +15,10 @@ from fleetjolt.functions import series
 from fleetjolt.functions.sql import columns, named
 from fleetjolt.functions.times import calendar_date, on_calendar_dates
 from fleetjolt.layouts import TELEMETRY, VEHICLE_DAY
+from fleetjolt.operators.bloom import sifted_join
 from fleetjolt.operators.frames import keyed_rows, merge_rows, upper_vin
-from fleetjolt.operators.intervals import join_within
-from fleetjolt.operators.materialize import lookup_side
+from fleetjolt.operators.intervals import join_within, sift_near
+from fleetjolt.operators.materialize import lookup_side_measured
 from fleetjolt.rules import AT_IMPACT, DEFAULT_RULES, Rules, Span
 
 IS_IMPACT = "impctevntsts = 1"
@@ -66,11 +67,16 @@ MeasureDefinition = Callable[[Rules], Measures]
 
 @dataclass(frozen=True)
 class Incidents:
-    """Keyed telemetry together with the anchor ``(vin, crash_date, t0)`` of each of its incidents."""
+    """Keyed telemetry together with the anchor ``(vin, crash_date, t0)`` of each of its incidents.
+
+    Anchors are broadcast if they are few. Otherwise ``shuffled`` counts them, and each pass sifts the telemetry through
+    a Bloom filter of its own span, so that only rows near an impact are shuffled.
+    """
 
     telemetry: DataFrame
     anchors: DataFrame
     rules: Rules = DEFAULT_RULES
+    shuffled: int = 0
 
     @classmethod
     def detect(cls, telemetry: DataFrame, rules: Rules = DEFAULT_RULES, only: DataFrame | None = None) -> "Incidents":
@@ -80,27 +86,39 @@ class Incidents:
         if only is not None:
             # Spark would move a semi join below the aggregation, and so shuffle raw rows by vehicle.
             anchors = anchors.join(distinct_days(only), VEHICLE_DAY)
-        return cls(rows, lookup_side(anchors), rules)
+        return cls.at(rows, anchors, rules)
+
+    @classmethod
+    def at(cls, rows: DataFrame, anchors: DataFrame, rules: Rules = DEFAULT_RULES) -> "Incidents":
+        """The incidents of keyed rows at anchors that are computed now. One with a null ``t0`` has no rows."""
+        anchors, measured = lookup_side_measured(anchors)
+        return cls(rows, anchors, rules, 0 if measured["broadcast"] else measured["count"])
 
     def rows(self, span: Span) -> DataFrame:
         """The raw rows in the span around each impact, with ``t0`` and their offset ``dt`` from it."""
-        return join_within(self.telemetry, self.anchors, VEHICLE_DAY, "t0", span)
+        around = self.anchors, VEHICLE_DAY, "t0", span
+        nearby = sift_near(self.telemetry, *around, self.shuffled) if self.shuffled else self.telemetry
+        return join_within(nearby, *around)
 
     def frames(self, span: Span, signals: Sequence[str]) -> DataFrame:
         """The frames of the given signals in the span around each impact, with ``t0`` and ``dt``."""
         return merge_rows(self.rows(span), signals, carry=["dt"]).selectExpr("*", "ts - dt AS t0")
 
-    def measure(self, *definitions: MeasureDefinition) -> DataFrame:
-        """One row per incident with its anchor and the values of all the definitions.
+    def passes(self, *definitions: MeasureDefinition) -> list[Measures]:
+        """The definitions, combined into the passes over the telemetry that they take.
 
         Few signals matter over minutes and many over seconds. The two kinds take a pass each, so that the
         many are not carried through the long stretch.
         """
-        passes: dict[bool, list[Measures]] = {}
+        kinds: dict[bool, list[Measures]] = {}
         for define in definitions:
             measures = define(self.rules)
-            passes.setdefault(measures.span.length > LONG_SPAN_MS, []).append(measures)
-        results = [self._aggregate(reduce(add, together)) for together in passes.values()]
+            kinds.setdefault(measures.span.length > LONG_SPAN_MS, []).append(measures)
+        return [reduce(add, together) for together in kinds.values()]
+
+    def measure(self, *definitions: MeasureDefinition) -> DataFrame:
+        """One row per incident with its anchor and the values of all the definitions."""
+        results = map(self._aggregate, self.passes(*definitions))
         return reduce(lambda left, right: left.join(right.hint("merge"), [*VEHICLE_DAY, "t0"]), results)
 
     def _aggregate(self, measures: Measures) -> DataFrame:
@@ -122,6 +140,12 @@ def first_impact_times(rows: DataFrame) -> DataFrame:
     return rows.where(IS_IMPACT).groupBy(VEHICLE_DAY).agg(*columns(t0="min(ts)"))
 
 
+def uploads_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The vehicles and days of ``wanted`` that have keyed rows, with ``t0``; that is null if none shows an impact."""
+    first_impact = columns(t0=f"min(ts) FILTER (WHERE {IS_IMPACT})")
+    return rows.groupBy(VEHICLE_DAY).agg(*first_impact).join(distinct_days(wanted), VEHICLE_DAY)
+
+
 def distinct_days(wanted: DataFrame) -> DataFrame:
     """The vehicles and days that occur in ``wanted``, each once."""
     return upper_vin(wanted.select(VEHICLE_DAY)).dropna().distinct()
@@ -146,7 +170,7 @@ def identity(rules: Rules) -> Measures:
 def requested_telemetry(telemetry: DataFrame, requests: DataFrame) -> DataFrame:
     """The raw rows of every requested vehicle and day, each once however often it was requested."""
     rows = upper_vin(on_dates_of(telemetry, requests))
-    return rows.join(lookup_side(distinct_days(requests)), VEHICLE_DAY, "left_semi").selectExpr(*TELEMETRY)
+    return sifted_join(rows, distinct_days(requests), VEHICLE_DAY).selectExpr(*TELEMETRY)
 
 
 def first_impact(incidents: Incidents) -> DataFrame:

@@ -41,9 +41,10 @@ def incidents_without(telemetry: DataFrame, late: DataFrame) -> Incidents:
         # Spark would move an anti join back below the narrowing.
         return rows.join(marks, "seq", "left").where("_late IS NULL").drop("_late")
 
-    anchors = Incidents.detect(in_time(telemetry.where(IS_IMPACT))).anchors
-    nearby = Incidents(keyed_rows(telemetry), anchors).rows(kinematics.envelope(DEFAULT_RULES).span | AT_IMPACT)
-    return Incidents(in_time(nearby.drop("t0", "dt")), anchors)
+    rows = keyed_rows(telemetry)
+    early = Incidents.at(rows, first_impact_times(in_time(rows.where(IS_IMPACT))))
+    nearby = early.rows(kinematics.envelope(DEFAULT_RULES).span | AT_IMPACT)
+    return Incidents(in_time(nearby.drop("t0", "dt")), early.anchors)
 
 
 def impact_speeds(incidents: Incidents) -> DataFrame:

@@ -1,8 +1,7 @@
 """Under which ids a report is filed, who hears of it, and what happens when there is nothing to report.
 
 A request names its environment in ``dev_pre_pro``. Outside production a report gets an id of its own, and is
-also filed under the plain id that links sent earlier point to; that copy must not change who may read it, nor the
-title that production gave it.
+also filed under the plain id that links sent earlier point to; that copy must not change who may read it.
 """
 
 from dataclasses import dataclass
@@ -14,12 +13,11 @@ from fleetjolt.functions.json_text import to_json_with_nulls
 from fleetjolt.functions.sql import columns, named, record
 from fleetjolt.functions.text import filled_in, vin_tail
 from fleetjolt.layouts import REPORTS, VEHICLE_DAY
-from fleetjolt.operators.frames import keyed_rows, upper_vin
+from fleetjolt.operators.frames import upper_vin
 from fleetjolt.operators.materialize import lookup_side
 from fleetjolt.plans.categories import CRASH_BUSINESS_TYPE, crash_level
-from fleetjolt.plans.incidents import IS_IMPACT, distinct_days, on_dates_of
 from fleetjolt.plans.report import IS_REPORTABLE
-from fleetjolt.sources.text_lists import load_lists, with_list
+from fleetjolt.sources.text_lists import TextLists, load_lists, with_list
 
 DEVELOPMENT, STAGING, PRODUCTION = 0, 1, 2
 
@@ -51,12 +49,12 @@ EVENT_MEMBERS = {
 PUBLISHED_COLUMNS = tuple(name for name in REPORTS if name not in ("id", "create_time", "update_time"))
 
 
-def load_recipients(config_lines: DataFrame) -> DataFrame:
+def load_recipients(config_lines: DataFrame) -> TextLists:
     """The recipient lists of all environments as they are now."""
     return load_lists(config_lines, RECIPIENT_LISTS.values())
 
 
-def with_recipients(rows: DataFrame, recipients: DataFrame, environment: str, column: str) -> DataFrame:
+def with_recipients(rows: DataFrame, recipients: TextLists, environment: str, column: str) -> DataFrame:
     """Set ``column`` to the comma-separated recipients of the environment that an expression gives."""
     lists = " ".join(f"WHEN {number} THEN '{name}'" for number, name in RECIPIENT_LISTS.items())
     return with_list(rows, recipients, f"CASE {environment} {lists} END", column, DEFAULT_RECIPIENT)
@@ -67,7 +65,7 @@ class Delivery:
     """The settings that reports and their announcements carry."""
 
     level: str
-    recipients: DataFrame
+    recipients: TextLists
 
     @classmethod
     def load(cls, categories: DataFrame, config_lines: DataFrame) -> "Delivery":
@@ -138,19 +136,22 @@ def reports_of(findings: DataFrame, delivery: Delivery, environment: int = PRODU
 def reports_to_store(served: DataFrame, findings: DataFrame, delivery: Delivery) -> DataFrame:
     """One whole report per id that the served requests file under, however many of them ask for it.
 
-    ``user_list`` is null where the stored one is to be left alone. If production and another environment
-    ask for the plain id, production's title and recipients apply, as they do when reports are merged.
+    ``user_list`` is null where the stored one is to be left alone. The title, ``is_update`` and ``request_id`` are
+    those of the latest request.
     """
+    choices = columns(
+        audience="max(struct(sets_recipients, dev_pre_pro))", latest="max(struct(request_id, is_update, card_title))"
+    )
     addresses = (
         variants(served)
         .groupBy(*VEHICLE_DAY, "reportid")
-        .agg(*columns(chosen="max(struct(sets_recipients, dev_pre_pro, card_title))"))
-        .selectExpr(*VEHICLE_DAY, "reportid", "chosen.*")
+        .agg(*choices)
+        .selectExpr(*VEHICLE_DAY, "reportid", "audience.*", "latest.*")
     )
     return (
         delivery.added_to(findings.join(addresses, VEHICLE_DAY))
         .withColumn("user_list", F.expr("IF(sets_recipients, user_list, NULL)"))
-        .selectExpr(*PUBLISHED_COLUMNS)
+        .selectExpr(*PUBLISHED_COLUMNS, "request_id", "is_update")
     )
 
 
@@ -165,21 +166,15 @@ def outbox_events(served: DataFrame, delivery: Delivery) -> DataFrame:
     )
 
 
-def missing_data_alerts(wanted: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """The rows of ``wanted`` whose vehicle and day show no impact, with a message for the data's owners."""
-    uploads = (
-        on_dates_of(keyed_rows(telemetry), wanted)
-        .groupBy(VEHICLE_DAY)
-        .agg(*columns(has_impact=f"bool_or(({IS_IMPACT}) IS TRUE)"))
-        .join(distinct_days(wanted), VEHICLE_DAY)
-    )
+def missing_data_alerts(wanted: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` for which the ``uploads_of`` them show no impact, with a message for the data's owners."""
     alert = {
         "vin_tail": vin_tail("vin"),
-        "reason": "IF(has_impact IS NULL, 'no_rows', 'no_impact')",
+        "reason": "IF(has_rows, 'no_impact', 'no_rows')",
         "message": filled_in(ALERT_TEMPLATE),
     }
     return (
-        wanted.join(lookup_side(uploads), VEHICLE_DAY, "left")
-        .where("has_impact IS NOT TRUE")
+        wanted.join(uploads.selectExpr("*", "true AS has_rows"), VEHICLE_DAY, "left")
+        .where("t0 IS NULL")
         .selectExpr(*wanted.columns, *named(alert))
     )

@@ -37,6 +37,10 @@ _BASIC_MEASURES = (
 )
 _PRE_IMPACT_MEASURES = (kinematics.envelope, occupants.conduct, assistance.activity, safety.tyres_before)
 _POST_IMPACT_MEASURES = (safety.response, safety.tyres_after)
+_ALL_MEASURES = (*_BASIC_MEASURES, *_PRE_IMPACT_MEASURES, *_POST_IMPACT_MEASURES, *narrative.SUMMARY_MEASURES)
+
+FINDINGS_INPUT = (*_ALL_MEASURES, faults.fault_texts)
+"""Everything that ``findings`` reads of the telemetry."""
 
 # Report columns that are not simply the measure of the same name. No signal tells the emergency call's state.
 _SOURCES = {
@@ -119,8 +123,7 @@ def findings(incidents: Incidents, mapping: DataFrame, weather: DataFrame | None
 
     Incidents that are not reportable have a row too.
     """
-    definitions = (*_BASIC_MEASURES, *_PRE_IMPACT_MEASURES, *_POST_IMPACT_MEASURES, *narrative.SUMMARY_MEASURES)
-    measured = materialize(incidents.measure(*definitions))
+    measured = materialize(incidents.measure(*_ALL_MEASURES))
     found = faults.collected_faults(incidents, measured, mapping)
     complete = narrative.with_summary(faults.with_fault_columns(with_weather(measured, weather), found))
     return complete.selectExpr(*as_stored([*IDENTITY_COLUMNS, *FINDING_COLUMNS]))

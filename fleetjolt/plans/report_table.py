@@ -8,12 +8,24 @@ from pyspark.sql import functions as F
 from fleetjolt.functions.sql import flag, named
 from fleetjolt.functions.times import timestamp_literal
 from fleetjolt.layouts import LEGACY_REPORTS, REPORT_KEY, REPORTS
+from fleetjolt.operators.keys import Keys, with_keys_of
+from fleetjolt.operators.materialize import materialize
+from fleetjolt.operators.ordered import first_per_key
 from fleetjolt.operators.upsert import upsert
 from fleetjolt.plans.publishing import with_recipients
+from fleetjolt.plans.weather import WEATHER_COLUMNS
 from fleetjolt.rules import DEFAULT_RULES
+from fleetjolt.sources.text_lists import TextLists
 
-REPORT_TABLE = {**REPORTS, "legacy_id": "bigint"}
-"""The layout of the maintained table. A report that was moved from the first layout has its old id there."""
+REPORT_TABLE = {**REPORTS, "legacy_id": "bigint", "request_id": "bigint", "is_update": "boolean"}
+"""The layout of the maintained table.
+
+A report that was moved from the first layout has its old id there. One that a job has made whole has ``is_update``, and
+the latest request for it, if there was any.
+"""
+
+WAS_ADOPTED = "coalesce(id, legacy_id) IS NOT NULL"
+"""Reports that jobs insert have no id."""
 
 REPORT_ORDER = "struct(id IS NULL, id, legacy_id)"
 """Of the reports that share a key, the first in this order is the one that is updated and shown."""
@@ -38,14 +50,19 @@ def new_reports(incoming: DataFrame, now: datetime) -> DataFrame:
 def merge_reports(stored: DataFrame, incoming: DataFrame, now: datetime) -> DataFrame:
     """Upsert whole reports or some of their columns, adding ``action`` and ``changed``.
 
-    A null ``user_list`` marks a copy that leaves the stored recipients and title alone. ``create_time`` is set on
-    insert, and ``update_time`` is renewed only where a value changes.
+    A null ``user_list`` marks a copy that leaves the stored recipients alone. The title is that of the latest request,
+    in whichever order they are merged. ``create_time`` is set on insert, and ``update_time`` is renewed only where a
+    value changes.
     """
     moment = timestamp_literal(now)
-    has_delivery = {"user_list", "card_title"} <= set(incoming.columns)
-    keep_if = {"card_title": "new.user_list IS NULL AND old.card_title IS NOT NULL"} if has_delivery else {}
+    of_request = ("request_id", "is_update", "card_title") if "request_id" in incoming.columns else ()
     merged = upsert(
-        as_table(stored), incoming, REPORT_KEY, keep_if_null=["user_list"], keep_if=keep_if, row_id=REPORT_ORDER
+        as_table(stored),
+        incoming,
+        REPORT_KEY,
+        keep_if_null=["user_list", "request_id"],
+        keep_if=dict.fromkeys(of_request, "old.request_id > new.request_id"),
+        row_id=REPORT_ORDER,
     )
     return merged.withColumns(
         {
@@ -55,7 +72,28 @@ def merge_reports(stored: DataFrame, incoming: DataFrame, now: datetime) -> Data
     )
 
 
-def replace_recipients(stored: DataFrame, recipients: DataFrame, environment: int, now: datetime) -> DataFrame:
+def with_adopted(current: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """The table with older reports from elsewhere, as if they had been there before any job wrote to it.
+
+    A report that a job has made moves into the first draft of its key. It takes the draft's id and ``create_time``,
+    and whatever the job did not supply: recipients, weather, or after a partial update any column that is null.
+    """
+    made_here = current.where(f"is_update IS NOT NULL OR NOT {WAS_ADOPTED}")
+    fresh = materialize(first_per_key(with_keys_of(made_here, newcomers, REPORT_KEY), REPORT_KEY, REPORT_ORDER))
+    incoming = fresh.drop("id", "legacy_id", "create_time")
+    contested, whole = Keys.of(fresh, REPORT_KEY), current.union(newcomers)
+    merged = upsert(
+        contested.select(whole).where(WAS_ADOPTED),
+        incoming,
+        REPORT_KEY,
+        keep_if_null=["user_list", *WEATHER_COLUMNS],
+        keep_if={name: f"new.is_update IS NULL AND new.{name} IS NULL" for name in incoming.columns},
+        row_id=REPORT_ORDER,
+    )
+    return contested.reject(whole).union(as_table(merged))
+
+
+def replace_recipients(stored: DataFrame, recipients: TextLists, environment: int, now: datetime) -> DataFrame:
     """Give every report one environment's recipients, adding ``changed`` and renewing ``update_time`` by it."""
     changed = ~F.col("user_list").eqNullSafe(F.col("_recipients"))
     renewed = {

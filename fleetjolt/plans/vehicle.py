@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetjolt.functions import series
-from fleetjolt.functions.sql import evaluated_once, literal, one_of, record, stacked
+from fleetjolt.functions.sql import literal, one_of, record, stacked
 from fleetjolt.functions.text import city_of
 from fleetjolt.layouts import FRAME_KEY, SIGNALS, TELEMETRY, VEHICLE_DAY
-from fleetjolt.operators.materialize import lookup_side_measured
+from fleetjolt.operators.materialize import WORD_BYTES, broadcast_limit, materialize_measured
+from fleetjolt.operators.salting import salted_join
 from fleetjolt.plans.incidents import Incidents, Measures
 from fleetjolt.rules import Rules
 
@@ -104,18 +105,22 @@ def pulse_extremes(incidents: Incidents, signals: Sequence[str] = PULSE_SIGNALS)
 def timeline(incidents: Incidents, shown: DataFrame) -> DataFrame:
     """The series behind a report's charts: one row per frame near the impact and shown signal.
 
-    Names match in any case. One that is no numeric signal keeps its rows, so the chart shows it as empty.
+    Names match in any case. One that is no numeric signal keeps its rows, so the chart shows it as empty. The names
+    travel with the tasks if the session would broadcast that much, and otherwise meet the frames in a salted join.
     """
-    names, found = lookup_side_measured(
-        shown.selectExpr("list_name", "lower(value) AS signal_name").distinct(),
-        list_name="coalesce(max(list_name), '')",
+    names, found = materialize_measured(
+        shown.selectExpr("lower(value) AS signal_name").distinct(),
+        size=f"coalesce(sum(octet_length(signal_name) + {2 * WORD_BYTES}), 0)",
         known=f"sort_array(collect_set(IF({one_of('signal_name', CHARTABLE_SIGNALS)}, signal_name, NULL)))",
     )
-    readings = ["double(NULL)", *(f"IF(signal_name = '{name}', {name}, NULL)" for name in found["known"])]
-    return (
-        incidents.frames(incidents.rules.chart, found["known"])
-        .selectExpr("*", "row_number() OVER (PARTITION BY vin, crash_date ORDER BY ts) AS frame_no")
-        .selectExpr("*", f"{evaluated_once(literal(found['list_name']))} AS list_name")
-        .join(names, "list_name")
-        .selectExpr(*FRAME_KEY, "signal_name", "dt", "frame_no", f"coalesce({', '.join(readings)}) AS reading")
+    frames = incidents.frames(incidents.rules.chart, found["known"]).selectExpr(
+        "*", "row_number() OVER (PARTITION BY vin, crash_date ORDER BY ts) AS frame_no"
     )
+    if found["size"] <= broadcast_limit(shown.sparkSession):
+        listed = names.coalesce(1).selectExpr("collect_list(struct(signal_name))").scalar()
+        charted = frames.withColumn("_names", listed).selectExpr("*", "inline(_names)")
+    else:
+        charted = salted_join(frames, names, [], FRAME_KEY, "inner")
+    readings = ["double(NULL)", *(f"IF(signal_name = '{name}', {name}, NULL)" for name in found["known"])]
+    reading = f"coalesce({', '.join(readings)}) AS reading"
+    return charted.selectExpr(*FRAME_KEY, "signal_name", "dt", "frame_no", reading)

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetjolt.jobs import maintenance, reports
 from fleetjolt.jobs.backfill import backfill
+from fleetjolt.operators.frames import keyed_rows
+from fleetjolt.operators.materialize import lookup_side
 from fleetjolt.plans import alarms, publishing, report
-from fleetjolt.plans.incidents import Incidents
+from fleetjolt.plans.incidents import Incidents, on_dates_of, uploads_of
 from fleetjolt.plans.kinematics import ENVELOPE_COLUMNS
 from fleetjolt.queries.inputs import all_incidents, fresh_store, table, tables
 from fleetjolt.sources.text_lists import joined_lists
@@ -36,7 +38,9 @@ def report_outbox(spark: SparkSession, folder: str) -> DataFrame:
 def missing_telemetry_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Write an alert for every request that finds no telemetry or no impact."""
     requests, telemetry = tables(spark, folder, "analysis_requests", "telemetry")
-    return reports.raise_alerts(publishing.complete_requests(requests), telemetry, fresh_store(spark, "alerts"))
+    complete = publishing.complete_requests(requests)
+    uploads = lookup_side(uploads_of(keyed_rows(on_dates_of(telemetry, complete)), complete))
+    return reports.raise_alerts(complete, uploads, fresh_store(spark, "alerts"))
 
 
 def backfill_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +69,16 @@ def refresh_recipients(spark: SparkSession, folder: str) -> DataFrame:
 def evolve_report_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Move the reports of the first layout into the report table, retyping and adding columns."""
     stored, legacy = tables(spark, folder, "stored_reports", "legacy_reports")
-    return maintenance.migrate_legacy_reports(fresh_store(spark, "reports"), stored, legacy)
+    migrated = maintenance.migrate_legacy_reports(fresh_store(spark, "reports"), stored, legacy)
+    return migrated.drop("request_id", "is_update")
+
+
+def maintain_report_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep one table of stored, legacy and requested reports, replacing drafts and refreshing all recipients."""
+    desk = reports.ReportDesk(Warehouse(spark, folder), fresh_store(spark, "reports"))
+    address = ("id", "legacy_id", "vin", "crash_date", "reportid", "ts")
+    delivery = ("action", "request_id", "is_update", "card_title", "user_list")
+    return maintenance.maintain_reports(desk).select(*address, *delivery, "basic_swrt", *reports.HEADLINE_FINDINGS)
 
 
 def upsert_category(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """The streaming jobs, run until they have worked off everything that their sources hold.
 
-Stored history is replayed in no particular order, so they run without a lateness bound.
+Those that hold state get their history in the order of its event times, so that they can release it as they go.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetjolt.jobs.reports import HEADLINE_FINDINGS, ReportDesk
+from fleetjolt.layouts import FRAME_KEY
+from fleetjolt.plans.alarms import EVENT_KEY
 from fleetjolt.queries.inputs import fresh_store, table
 from fleetjolt.sources.warehouse import Warehouse
 from fleetjolt.streaming import alarms, fault_mapping, requests, telemetry
+from fleetjolt.streaming.replay import replay
 from fleetjolt.streaming.running import wait_for
 
 
@@ -33,15 +36,18 @@ def stream_first_impact(spark: SparkSession, folder: str) -> DataFrame:
 def stream_merge_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain clean motion frames as partial rows, corrections and repeats arrive out of order."""
     store = fresh_store(spark, "frame-stream")
-    wait_for(telemetry.start_merging_frames(*_streams(spark, folder, "telemetry"), store))
+    streams, lateness = replay(store.path("history"), (table(spark, folder, "telemetry"), "ts"))
+    wait_for(telemetry.start_merging_frames(*streams, store, lateness))
     return store.table("frames").read()
 
 
 def stream_incident_window(spark: SparkSession, folder: str) -> DataFrame:
     """Attach live telemetry to alarms as both arrive, from ten minutes before each to one minute after."""
     store = fresh_store(spark, "window-stream")
-    sources = _streams(spark, folder, "crash_alarms", "telemetry")
-    wait_for(alarms.start_attaching_telemetry(*sources, store))
+    raised = table(spark, folder, "crash_alarms").select(EVENT_KEY)
+    readings = table(spark, folder, "telemetry").select("seq", *FRAME_KEY, *alarms.ATTACHED_SIGNALS)
+    streams, lateness = replay(store.path("history"), (raised, "alarm_ts"), (readings, "ts"))
+    wait_for(alarms.start_attaching_telemetry(*streams, store, lateness))
     return alarms.attached_telemetry(store)
 
 

@@ -7,12 +7,19 @@ from fleetjolt.operators import frames
 from fleetjolt.plans import alarms, incidents, uploads
 from fleetjolt.queries.inputs import all_incidents, fresh_store, table, tables
 from fleetjolt.session import new_run_folder
+from fleetjolt.sources.signal_store import SignalStore
+from fleetjolt.sources.store import Store
+from fleetjolt.sources.warehouse import Warehouse
 
 
 def scan_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the raw telemetry of all requested vehicles and days, written by date."""
-    telemetry, requests = tables(spark, folder, "telemetry", "analysis_requests")
-    return exports.export_requested_telemetry(telemetry, requests, new_run_folder(spark, "extract"))
+    return exports.export_requests(Warehouse(spark, folder), new_run_folder(spark, "extract"))
+
+
+def load_telemetry_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw uploads into a store that serves single vehicles, and account for every row received."""
+    return SignalStore(Store(spark, new_run_folder(spark, "signals"))).load(table(spark, folder, "telemetry"))
 
 
 def merge_frames(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What little the library asks of a file system, done by the one that Spark is configured with."""
 
+import time
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -36,3 +38,19 @@ def read_text(spark: SparkSession, location: str) -> str:
     file_system, path = _resolve(spark, location)
     with closing(file_system.open(path)) as stream:
         return stream.readAllBytes().decode()
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the running job has made."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
+def stamp_in_order(spark: SparkSession, files: Sequence[str]) -> bool:
+    """Give the files rising modification times that end now, and tell whether the file system has kept them."""
+    for second, location in enumerate(files, int(time.time()) - len(files)):
+        file_system, path = _resolve(spark, location)
+        file_system.setTimes(path, 1000 * second, -1)
+        if file_system.getFileStatus(path).getModificationTime() != 1000 * second:
+            return False
+    return True

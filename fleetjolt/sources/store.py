@@ -1,12 +1,14 @@
 """The folder in which jobs keep the tables that they maintain."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 from fleetjolt.layouts import FRAME_KEY, REPORT_KEY, VEHICLE_DAY
 from fleetjolt.sources.versioned import VersionedTable
 
+SIGNAL_TABLE = "signals"
+
 TABLE_KEYS = {
     "reports": (*REPORT_KEY, "id", "legacy_id"),
     "answers": ("request_id",),
@@ -15,31 +17,42 @@ TABLE_KEYS = {
     "impact_speeds": VEHICLE_DAY,
     "incidents": VEHICLE_DAY,
     "frames": FRAME_KEY,
+    "alarm_windows": ("warning_id", "vin", "alarm_ts", "seq"),
+    "untimely_alarms": ("warning_id", "vin", "alarm_ts"),
+    "untimely_readings": ("seq",),
+    "late_frame_rows": ("seq",),
 }
 """The tables in which an added row replaces an earlier one, and what identifies a row in each."""
 
 DATED_TABLES = frozenset(
     "reports answers outbox alerts rejected_requests backfill_progress backfill_alerts"
-    " impact_speeds impact_days impact_frames incidents frames".split()
+    " impact_speeds impact_days impact_frames incidents frames alarm_windows"
+    " signals rejected_telemetry untimely_alarms untimely_readings late_frame_rows".split()
 )
 """The tables that grow with time and are partitioned by ``crash_date``."""
 
+TABLE_ORDERS = {SIGNAL_TABLE: ("vin", "ts", "seq")}
+"""The tables whose files are sorted, so that scans can skip most of them."""
+
 
 @dataclass(frozen=True)
 class Store:
     """Named ``VersionedTable``s and stream checkpoints under one folder that all executors can reach.
 
     New ``DATED_TABLES`` get a partition for each ``period``: 'crash_day', or 'crash_month' for fewer, larger files.
+    ``written`` has the versions that were made through this object, the only ones that retention may remove.
     """
 
     spark: SparkSession
     folder: str
     period: str = "crash_day"
+    written: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
 
     def table(self, name: str) -> VersionedTable:
         """The table of that name, which need not exist yet."""
         period = self.period if name in DATED_TABLES else None
-        return VersionedTable(self.spark, self.path(name), TABLE_KEYS.get(name, ()), period)
+        key, order = TABLE_KEYS.get(name, ()), TABLE_ORDERS.get(name, ())
+        return VersionedTable(self.spark, self.path(name), key, period, order, self.written)
 
     @classmethod
     def table_at(cls, spark: SparkSession, path: str) -> VersionedTable:

@@ -2,35 +2,41 @@
 
 import logging
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetjolt.functions.sql import columns, evaluated_once, one_of
-from fleetjolt.layouts import CONFIG_LINES
-from fleetjolt.operators.materialize import lookup_side, materialize
+from fleetjolt.functions.sql import columns, literal, one_of
+from fleetjolt.operators.materialize import materialize_measured
+from fleetjolt.operators.salting import salted_join
+from fleetjolt.sources.lines import read_lines
 
 logger = logging.getLogger(__name__)
 
+MAX_INLINE_BYTES = 2**20
+"""Lists up to this size in all travel with the tasks that need them. Longer ones are joined."""
+
 _VALUE = r"btrim(line_text, '\'')"
 
 
+class TextLists(NamedTuple):
+    """Some lists, each as one row of comma-separated text, and their size in bytes."""
+
+    rows: DataFrame
+    size: int
+
+
 def read_list_file(spark: SparkSession, path: str, list_name: str, default: str) -> DataFrame:
     """A text file as numbered lines of the list ``list_name``; ``default`` stands in if it is unreadable."""
     try:
-        text = materialize(spark.read.text(path, wholetext=True))
+        lines = read_lines(spark, path)
     except (PySparkException, Py4JJavaError) as error:
         logger.warning("cannot read %s, using the default for %s: %s", path, list_name, error)
-        text = spark.range(1).select(F.lit(default).alias("value"))
-    lines = r"split(regexp_replace(value, r'(\r\n|\r|\n)\z', ''), r'\r\n|\r|\n')"
-    return (
-        text.where("value <> ''")
-        .selectExpr(f"posexplode({lines}) AS (line_id, line_text)")
-        .withColumns({"line_id": F.expr("bigint(line_id)"), "list_name": F.lit(list_name)})
-        .select(*CONFIG_LINES)
-    )
+        lines = spark.range(1).selectExpr("id AS line_no", f"{literal(default)} AS text")
+    return lines.selectExpr("line_no AS line_id", f"{literal(list_name)} AS list_name", "text AS line_text")
 
 
 def joined_lists(lines: DataFrame) -> DataFrame:
@@ -53,17 +59,22 @@ def list_values(lines: DataFrame, list_name: str) -> DataFrame:
     return lines.where(one_of("list_name", [list_name])).selectExpr("list_name", f"{_VALUE} AS value")
 
 
-def load_lists(lines: DataFrame, list_names: Iterable[str]) -> DataFrame:
+def load_lists(lines: DataFrame, list_names: Iterable[str]) -> TextLists:
     """The named lists as they are now, ready for ``with_list``."""
     lists = joined_lists(lines.where(one_of("list_name", list_names)))
-    return lookup_side(lists.selectExpr("list_name AS _list", "joined AS _joined"))
+    rows = lists.selectExpr("list_name AS _list", "joined AS _joined")
+    stored, measured = materialize_measured(rows, size="coalesce(sum(octet_length(_joined)), 0)")
+    return TextLists(stored, measured["size"])
 
 
-def with_list(rows: DataFrame, lists: DataFrame, list_name: str, column: str, default: str) -> DataFrame:
-    """Set ``column`` to the list that the expression ``list_name`` names, or to ``default`` if it has no lines."""
-    return (
-        rows.selectExpr("*", f"{evaluated_once(list_name)} AS _list")
-        .join(lists, "_list", "left")
-        .withColumn(column, F.coalesce("_joined", F.lit(default)))
-        .drop("_list", "_joined")
-    )
+def with_list(rows: DataFrame, lists: TextLists, list_name: str, column: str, default: str) -> DataFrame:
+    """Set ``column`` to the list that the expression ``list_name`` names, or to ``default`` if it has no lines.
+
+    Most rows want the same list, so a plain join would gather them in one task. Short lists come from a scalar
+    subquery, and the rows stay where they are. Long ones meet them in a salted join.
+    """
+    if lists.size <= MAX_INLINE_BYTES:
+        by_name = lists.rows.coalesce(1).selectExpr("map_from_entries(collect_list(struct(_list, _joined)))").scalar()
+        return rows.withColumn(column, F.coalesce(F.try_element_at(by_name, F.expr(list_name)), F.lit(default)))
+    joined = salted_join(rows.selectExpr("*", f"{list_name} AS _list"), lists.rows, ["_list"], ["*"], "left")
+    return joined.withColumn(column, F.coalesce("_joined", F.lit(default))).drop("_list", "_joined")

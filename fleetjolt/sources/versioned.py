@@ -1,9 +1,9 @@
 """Result tables on plain Parquet that change wholly or not at all."""
 
 import json
-from collections import defaultdict
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,39 +11,50 @@ from pyspark.sql.types import StructType
 from fleetjolt.functions.times import calendar_date
 from fleetjolt.operators.keys import Keys, with_key_struct
 from fleetjolt.operators.ordered import first_per_key
-from fleetjolt.sources.files import matching_names, read_text, write_text
+from fleetjolt.sources.files import is_file, matching_names, read_text, write_text
 
 PERIODS = {"crash_day": 1, "crash_month": 100}
 """What a table can be partitioned by, and the number by which that divides ``crash_date``."""
 
 
+class _Contents(NamedTuple):
+    """A table's newest version, and the versions in each partition, oldest first. Without a period there is one, ''."""
+
+    version: str
+    schema: dict
+    period: str | None
+    partitions: dict[str, list[str]]
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A folder in which every write makes a new, numbered Parquet folder.
 
     A version counts once Spark has marked it with ``_SUCCESS``. A failed write is therefore invisible, and as
-    nothing is overwritten or deleted, a job may read the table that it is writing. The table consists of its
+    nothing is overwritten, a job may read the table that it is writing. The table consists of its
     newest full version and the versions added since. With a ``key`` (expressions, in which nulls are equal),
     an added row replaces an earlier row of the same key, so an update costs only the rows that change.
 
     With a ``period``, every version is partitioned by ``crash_date``, which the rows of one key must share.
-    Lookups then read, and compaction rewrites, only the periods concerned.
+    Lookups then read, and compaction rewrites, only the periods concerned. Files are sorted by ``order``.
 
-    One job at a time may write to a table.
+    One job at a time may write to a table. The folders that it makes are noted in ``written``.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
     period: str | None = None
+    order: Sequence[str] = ()
+    written: set[str] = field(default_factory=set)
 
     def exists(self) -> bool:
         """Whether any write has succeeded."""
-        return bool(self._live_versions())
+        return bool(self._contents().version)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the result."""
-        return self._rows(self._partitions().values())
+    def read(self, dates: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, or those in the periods of some ``calendar_date`` values. Later writes have no effect."""
+        return self._rows(self._contents(dates))
 
     def read_or(self, initial: DataFrame) -> DataFrame:
         """The current rows, or ``initial`` before the first write."""
@@ -51,11 +62,7 @@ class VersionedTable:
 
     def lookup(self, keys: Keys) -> DataFrame:
         """The current rows that have one of the ``keys``, which must be values that no update changes."""
-        partitions = self._partitions()
-        if self.period and keys.dates is not None:
-            wanted = {f"{period}={date // length}" for period, length in PERIODS.items() for date in keys.dates}
-            partitions = {name: folders for name, folders in partitions.items() if name in wanted}
-        return self._rows(partitions.values(), keys)
+        return self._rows(self._contents(keys.dates), keys)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
@@ -79,60 +86,58 @@ class VersionedTable:
 
     def compact(self, max_versions: int = 1) -> None:
         """Rewrite as one version every partition that reading takes more than ``max_versions`` for."""
-        if crowded := [folders for folders in self._partitions().values() if len(folders) > max_versions]:
-            self._write(self._rows(crowded), "compacted")
+        contents = self._contents()
+        if crowded := {name: layers for name, layers in contents.partitions.items() if len(layers) > max_versions}:
+            self._write(self._rows(contents._replace(partitions=crowded)), "compacted")
+
+    def versions(self) -> list[str]:
+        """The names of all version folders, oldest first."""
+        return matching_names(self.spark, self.path, "[0-9]" * 10 + "-*")
 
     def superseded_folders(self) -> list[str]:
         """The versions that hold nothing current, oldest first, for a retention policy to dispose of."""
-        in_use = {folder.removesuffix(f"/{name}") for name, folders in self._partitions().items() for folder in folders}
-        newest = max(self._live_versions(), default="")
-        older = (f"{self.path}/{version}" for version in self._names("[0-9]*") if version < newest)
-        return [folder for folder in older if folder not in in_use]
-
-    def _names(self, pattern: str) -> list[str]:
-        return matching_names(self.spark, self.path, pattern)
-
-    def _live_versions(self) -> list[str]:
-        complete = [name.partition("/")[0] for name in self._names("[0-9]*/_SUCCESS")]
-        base = max((version for version in complete if version.endswith("-full")), default="")
-        return [version for version in complete if version >= base]
-
-    def _partitions(self) -> dict[str, list[str]]:
-        """The folders that make up each partition, oldest first. Without a period there is one, named ''."""
-        live = set(self._live_versions())
-        partitions = defaultdict(list)
-        for folder in self._names("[0-9]*/*=*") if self.period else [f"{version}/" for version in sorted(live)]:
-            version, name = folder.split("/")
-            if version in live:
-                if version.endswith("-compacted"):
-                    partitions[name].clear()
-                partitions[name].append(f"{self.path}/{folder}")
-        return partitions
-
-    def _rows(self, partitions: Collection[list[str]], keys: Keys | None = None) -> DataFrame:
-        if not (live := self._live_versions()):
+        newest, _, _, partitions = self._contents()
+        unused = set(self.versions()).difference(*partitions.values())
+        return [f"{self.path}/{version}" for version in sorted(unused) if version < newest]
+
+    def _contents(self, dates: Sequence[int] | None = None) -> _Contents:
+        """Each version notes what the table held before it, so no older one has to be listed."""
+        complete = (name for name in reversed(self.versions()) if is_file(self.spark, f"{self.path}/{name}/_SUCCESS"))
+        if not (version := next(complete, "")):
+            return _Contents("", {}, self.period, {})
+        schema, period, partitions = json.loads(read_text(self.spark, f"{self.path}/{version}/_table.json"))
+        for name in matching_names(self.spark, f"{self.path}/{version}", "*=*") if period else [""]:
+            partitions[name] = [version] if version.endswith("-compacted") else [*partitions.get(name, []), version]
+        if period and dates is not None:
+            wanted = {f"{period}={date // PERIODS[period]}" for date in dates}
+            partitions = {name: layers for name, layers in partitions.items() if name in wanted}
+        return _Contents(version, schema, period, partitions)
+
+    def _rows(self, contents: _Contents, keys: Keys | None = None) -> DataFrame:
+        if not contents.version:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        schema = StructType.fromJson(json.loads(read_text(self.spark, f"{self.path}/{live[-1]}/_schema.json")))
 
         def scan(folders: list[str]) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*folders).selectExpr("*", "_metadata.file_path AS _file")
+            rows = self.spark.read.schema(StructType.fromJson(contents.schema)).parquet(*folders)
+            rows = rows.selectExpr("*", "_metadata.file_path AS _file")
             return keys.select(rows) if keys else rows
 
-        rows = scan([folder for folders in partitions if len(folders) == 1 or not self.key for folder in folders])
-        if layered := [folder for folders in partitions if len(folders) > 1 and self.key for folder in folders]:
-            rows = rows.union(first_per_key(scan(layered), self.key, "_file DESC"))
+        plain, layered = [], []
+        for name, layers in contents.partitions.items():
+            (layered if self.key and len(layers) > 1 else plain).extend(f"{self.path}/{one}/{name}" for one in layers)
+        rows = scan(plain).union(first_per_key(scan(layered), self.key, "_file DESC")) if layered else scan(plain)
         return rows.drop("_file")
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        number = max((int(name.partition("-")[0]) for name in self._names("[0-9]*-*")), default=0) + 1
-        folder = f"{self.path}/{number:010d}-{kind}"
-        writer = rows.write
-        if self.period:
-            # A table keeps the period that it began with.
-            period = next(iter(self._partitions()), self.period).partition("=")[0]
+        _, _, period, earlier = self._contents()
+        number = max((int(name.partition("-")[0]) for name in self.versions()), default=0) + 1
+        folder, writer = f"{self.path}/{number:010d}-{kind}", rows.write
+        if period:
             dated = rows.selectExpr("*", f"{calendar_date('crash_date')} div {PERIODS[period]} AS {period}")
-            writer = dated.hint("rebalance", period).write.partitionBy(period)
-        # A partitioned write of no rows leaves no file from which to tell the columns.
-        write_text(self.spark, f"{folder}/_schema.json", rows.schema.json())
+            dealt = dated.repartitionByRange(period, *self.order) if self.order else dated.hint("rebalance", period)
+            writer = dealt.sortWithinPartitions(period, *self.order).write.partitionBy(period)
+        noted = [rows.schema.jsonValue(), period, {} if kind == "full" else earlier]
+        write_text(self.spark, f"{folder}/_table.json", json.dumps(noted))
+        self.written.add(folder)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("append").parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetjolt import layouts
 from fleetjolt.functions.sql import named
 from fleetjolt.layouts import Layout, as_ddl
+from fleetjolt.operators.keys import Keys
 from fleetjolt.sources.files import is_file
-from fleetjolt.sources.store import Store
+from fleetjolt.sources.signal_store import SignalStore
+from fleetjolt.sources.store import SIGNAL_TABLE, Store
 
 
 class TableSpec(NamedTuple):
@@ -85,6 +87,16 @@ class Warehouse:
             rows = self.spark.read.parquet(source)
         return conform(rows, *TABLES[table])
 
+    def telemetry_around(self, crashes: Keys) -> DataFrame:
+        """The telemetry of some values of ``CRASH_KEY``, with as little else as the source allows without a join.
+
+        Any source is told the days. A ``SignalStore`` also skips the other vehicles.
+        """
+        folder, _, name = self._source("telemetry").rstrip("/").rpartition("/")
+        if folder and name == SIGNAL_TABLE and (store := Store(self.spark, folder)).table(name).exists():
+            return SignalStore(store).around(crashes)
+        return crashes.bounded(self.read("telemetry"))
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has and that it gains."""
         source = self._source(table)

@@ -3,4 +3,5 @@
 Each ``start_`` function returns the running queries. Their offsets and state lie beside their tables in the
 store, so starting one again on the same store resumes it. What the tables finally hold does not depend on
 batch boundaries, order of arrival or restarts, as long as no row is later than a bound that the caller sets.
+Rows that are later go to a quarantine table.
 """

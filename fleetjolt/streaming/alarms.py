@@ -14,8 +14,10 @@ from fleetjolt.plans.alarms import EVENT_KEY, dated_alarms
 from fleetjolt.plans.incidents import IS_IMPACT
 from fleetjolt.rules import DEFAULT_RULES, Span
 from fleetjolt.sources.store import Store
-from fleetjolt.streaming.lateness import with_event_time
-from fleetjolt.streaming.running import MAX_TABLE_VERSIONS, start
+from fleetjolt.streaming.lateness import Lateness, with_event_time
+from fleetjolt.streaming.quarantine import start_with_quarantine
+from fleetjolt.streaming.retention import Retention
+from fleetjolt.streaming.running import start
 
 ATTACHED_SIGNALS = ("impctevntsts", "vehspd", "lonaccr", "lataccr")
 
@@ -27,21 +29,23 @@ def start_attaching_telemetry(
     alarms: DataFrame,
     telemetry: DataFrame,
     store: Store,
-    lateness: str | None = None,
+    lateness: Lateness | str | None = None,
     window: Span = DEFAULT_RULES.window,
     every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Append each alarm's readings within ``window`` to the Parquet folder ``alarm_windows``.
+    """Add each alarm's readings within ``window`` to the table ``alarm_windows``.
 
-    Either side may come first. Alarms and readings are held, and their repeats recognised, until no partner
-    that is at most ``lateness`` late can still arrive, or without a bound for good. Under a bound, rows that are
-    stamped in the future are counted but not matched.
+    Either side may come first. Alarms and readings are held until no partner that is at most ``lateness`` late can
+    still arrive, or without a bound for good. Matches are not held: the table's key absorbs their repeats. Under a
+    bound, rows that are later or stamped in the future go to ``untimely_alarms`` and ``untimely_readings``.
     """
-    salt = f"pmod(hash(seq), {JOIN_SALTS}) AS salt"
-    salted = keyed_rows(telemetry).selectExpr("seq", *FRAME_KEY, *ATTACHED_SIGNALS, salt)
+    lateness = Lateness.of(lateness)
+    rows, raised = keyed_rows(telemetry).select("seq", *FRAME_KEY, *ATTACHED_SIGNALS), dated_alarms(alarms)
+    # The input split is part of the salt, so that even the copies of one row spread out.
+    salted = rows.selectExpr("*", f"pmod(hash(seq, spark_partition_id()), {JOIN_SALTS}) AS salt")
     readings = with_event_time(salted, "ts", "read_at", lateness)
     events = (
-        with_event_time(dated_alarms(alarms), "alarm_ts", "alarm_at", lateness)
+        with_event_time(raised, "alarm_ts", "alarm_at", lateness)
         .dropDuplicates([*EVENT_KEY, "alarm_at"])
         .selectExpr("*", f"explode(sequence(0, {JOIN_SALTS - 1})) AS salt")
     )
@@ -59,21 +63,19 @@ def start_attaching_telemetry(
             in_reached_buckets(events, "alarm_ts", window, window.length).alias("event"),
             F.expr(f"{same_place} AND {in_window}"),
         )
-        .selectExpr(
-            "warning_id", "event.vin", "alarm_ts", "seq", "event.crash_date", offset, *ATTACHED_SIGNALS, "read_at"
-        )
+        .selectExpr("warning_id", "event.vin", "alarm_ts", "seq", "event.crash_date", offset, *ATTACHED_SIGNALS)
         .where(window.condition)
-        # Repeats are removed only now, so the many readings that match no alarm are held once and not twice.
-        .dropDuplicates([*EVENT_KEY, "seq", "read_at"])
-        .drop("read_at")
     )
-    writer = matches.writeStream.format("parquet").option("path", store.path("alarm_windows"))
-    return [start(writer, store, "alarm_windows", every)]
+    inputs = {}
+    if lateness:
+        inputs["untimely_readings"] = rows, lateness.trusted_time("ts")
+        inputs["untimely_alarms"] = raised, lateness.trusted_time("alarm_ts")
+    return [start_with_quarantine(matches, inputs, store, "alarm_windows", "append", every)]
 
 
 def attached_telemetry(store: Store) -> DataFrame:
     """The matches that ``start_attaching_telemetry`` has committed so far."""
-    return store.spark.read.schema(as_ddl(ALARM_WINDOWS)).parquet(store.path("alarm_windows"))
+    return store.table("alarm_windows").read_or(store.spark.createDataFrame([], as_ddl(ALARM_WINDOWS)))
 
 
 def start_watching_for_impacts(
@@ -87,6 +89,7 @@ def start_watching_for_impacts(
     impacts = keyed_rows(telemetry).where(IS_IMPACT).select(VEHICLE_DAY)
     news = dated_alarms(alarms).unionByName(impacts, allowMissingColumns=True)
     impact_days, open_alerts = store.table("impact_days"), store.table("open_alerts")
+    retention = Retention(store, "impact_days", "open_alerts")
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         batch = materialize(batch.distinct())
@@ -95,6 +98,6 @@ def start_watching_for_impacts(
         if open_alerts.exists():
             raised = raised.unionByName(open_alerts.read()).distinct()
         open_alerts.replace(impact_days.unseen(raised, VEHICLE_DAY))
-        impact_days.compact(MAX_TABLE_VERSIONS)
+        retention.after_batch()
 
     return [start(news.writeStream.foreachBatch(update), store, "open_alerts", every)]

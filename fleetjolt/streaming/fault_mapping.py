@@ -5,16 +5,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetjolt.jobs.fault_tables import refresh_mapping
 from fleetjolt.sources.store import Store
-from fleetjolt.streaming.running import MAX_TABLE_VERSIONS, start
+from fleetjolt.streaming.retention import Retention
+from fleetjolt.streaming.running import start
 
 
 def start_merging_replies(
     responses: DataFrame, initial: DataFrame, store: Store, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the table ``dtc_mapping``, which starts as ``initial``. An older reply never overwrites a newer one."""
+    retention = Retention(store, "dtc_mapping", "failed_replies")
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         refresh_mapping(store, initial, batch)
-        store.table("failed_replies").compact(MAX_TABLE_VERSIONS)
+        retention.after_batch()
 
     return [start(responses.writeStream.foreachBatch(merge), store, "dtc_mapping", every)]

@@ -1,6 +1,7 @@
 """Bounding a stream's state by event time, without letting one broken clock set that time."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -10,26 +11,40 @@ from fleetjolt.functions.times import event_time
 
 logger = logging.getLogger(__name__)
 
-MAX_CLOCK_LEAD_MS = 600_000
-"""A stamp that is further ahead of the time at which its batch runs cannot be right."""
-
 _FUTURE_ROWS = "future_rows"
 
 
-def with_event_time(rows: DataFrame, epoch_ms: str, name: str, lateness: str | None) -> DataFrame:
-    """Add the event time ``name``, with a watermark that trails the newest one by ``lateness``.
+@dataclass(frozen=True)
+class Lateness:
+    """How far a row may be behind the newest one, such as '7 days', and how far ahead of the clock of its batch.
 
-    Without a bound there is no watermark: nothing is ever late, and no state is released. With one, a stamp from
-    the future gets a null event time. It then neither moves the watermark, which would make every later row late,
-    nor is late itself.
+    A stamp further ahead cannot be right. It would move the watermark and so make every later row late.
     """
+
+    bound: str
+    max_clock_lead_ms: int | None = 600_000
+
+    @classmethod
+    def of(cls, lateness: "Lateness | str | None") -> "Lateness | None":
+        """A bound that may be given as mere text."""
+        return cls(lateness) if isinstance(lateness, str) else lateness
+
+    def trusted_time(self, epoch_ms: str) -> str:
+        """The event time of a stamp; null for one from the future, which is then neither late nor makes others so."""
+        if self.max_clock_lead_ms is None:
+            return event_time(epoch_ms)
+        plausible = f"{epoch_ms} <= unix_millis(current_timestamp()) + {self.max_clock_lead_ms}"
+        return f"IF({plausible}, {event_time(epoch_ms)}, NULL)"
+
+
+def with_event_time(rows: DataFrame, epoch_ms: str, name: str, lateness: Lateness | None) -> DataFrame:
+    """Add the event time ``name`` with a watermark. Without a bound nothing is ever late, and no state is released."""
     if lateness is None:
         return rows.selectExpr("*", f"{event_time(epoch_ms)} AS {name}")
-    plausible = f"{epoch_ms} <= unix_millis(current_timestamp()) + {MAX_CLOCK_LEAD_MS}"
     return (
-        rows.selectExpr("*", f"IF({plausible}, {event_time(epoch_ms)}, NULL) AS {name}")
+        rows.selectExpr("*", f"{lateness.trusted_time(epoch_ms)} AS {name}")
         .observe(name, *columns(**{_FUTURE_ROWS: f"count_if({name} IS NULL)"}))
-        .withWatermark(name, lateness)
+        .withWatermark(name, lateness.bound)
     )
 
 

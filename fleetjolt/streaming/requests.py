@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetjolt.jobs.reports import ReportDesk
-from fleetjolt.streaming.running import MAX_TABLE_VERSIONS, start
+from fleetjolt.streaming.retention import Retention
+from fleetjolt.streaming.running import start
 
 DESK_TABLES = ("answers", "rejected_requests", "reports", "outbox", "alerts")
 
 
 def start_answering(requests: DataFrame, desk: ReportDesk, every: str | None = None) -> list[StreamingQuery]:
     """Let the desk answer each batch of requests, from the telemetry and settings as they are at that time."""
+    retention = Retention(desk.store, *DESK_TABLES)
 
     def answer(batch: DataFrame, _batch_id: int) -> None:
         desk.answer(batch)
-        for name in DESK_TABLES:
-            desk.store.table(name).compact(MAX_TABLE_VERSIONS)
+        retention.after_batch()
 
     return [start(requests.writeStream.foreachBatch(answer), desk.store, "answers", every)]

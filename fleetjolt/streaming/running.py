@@ -9,9 +9,6 @@ from fleetjolt.session import is_single_machine
 from fleetjolt.sources.store import Store
 from fleetjolt.streaming.lateness import warn_of_untimely_rows
 
-MAX_TABLE_VERSIONS = 50
-"""A partition of a table that a stream writes is compacted once it consists of more versions than this."""
-
 POLL_SECONDS = 5
 
 STATE_DEFAULTS = {
@@ -23,6 +20,11 @@ STATE_DEFAULTS = {
 """State grows with the telemetry within the lateness bound, so it is kept on disk unless the session says otherwise."""
 
 
+def checkpoint_folder(store: Store, name: str) -> str:
+    """Where the query of that name keeps its offsets and state."""
+    return store.path(f"checkpoints/{name}")
+
+
 def start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
     """Run a batch at the interval ``every``, or without one work off what has arrived and then stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -32,7 +34,7 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     try:
         for key, value in defaults.items():
             settings.set(key, value)
-        return writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).trigger(**trigger).start()
+        return writer.option("checkpointLocation", checkpoint_folder(store, name)).trigger(**trigger).start()
     finally:
         for key in defaults:
             settings.unset(key)

@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetjolt.functions.sql import columns
+from fleetjolt.functions.times import event_time
 from fleetjolt.layouts import FRAME_KEY, VEHICLE_DAY
 from fleetjolt.operators.frames import HAS_FRAME_KEY, keyed_rows, merge_rows
 from fleetjolt.operators.keys import Keys
 from fleetjolt.operators.materialize import materialize
 from fleetjolt.plans.incidents import IS_IMPACT
 from fleetjolt.sources.store import Store
-from fleetjolt.streaming.lateness import with_event_time
-from fleetjolt.streaming.running import MAX_TABLE_VERSIONS, start
+from fleetjolt.streaming.lateness import Lateness, with_event_time
+from fleetjolt.streaming.quarantine import start_with_quarantine
+from fleetjolt.streaming.retention import Retention
+from fleetjolt.streaming.running import start
 
 MOTION_SIGNALS = ("vehspd", "lonaccr", "lataccr", "brkpedlperct", "vcuaccrpedlrat", "vcuactgearlvr")
 
@@ -30,13 +33,13 @@ def start_detecting_incidents(telemetry: DataFrame, store: Store, every: str | N
     """
     impact_frames, incidents = store.table("impact_frames"), store.table("incidents")
     summary = columns(t0="min(ts)", last_impact_ts="max(ts)", impact_frames="count(*)")
+    retention = Retention(store, "impact_frames", "incidents")
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         frames = materialize(batch.distinct())
         impact_frames.add_unseen(frames, FRAME_KEY)
         incidents.add(impact_frames.lookup(Keys.of(frames, VEHICLE_DAY)).groupBy(VEHICLE_DAY).agg(*summary))
-        for table in (impact_frames, incidents):
-            table.compact(MAX_TABLE_VERSIONS)
+        retention.after_batch()
 
     impacts = keyed_rows(telemetry).where(IS_IMPACT).select(FRAME_KEY)
     return [start(impacts.writeStream.foreachBatch(update), store, "incidents", every)]
@@ -45,24 +48,22 @@ def start_detecting_incidents(telemetry: DataFrame, store: Store, every: str | N
 def start_merging_frames(
     telemetry: DataFrame,
     store: Store,
-    lateness: str | None = None,
+    lateness: Lateness | str | None = None,
     signals: Sequence[str] = MOTION_SIGNALS,
     every: str | None = None,
 ) -> list[StreamingQuery]:
     """Keep the table ``frames``, and send rows without a key to the Parquet folder ``unkeyed_telemetry``.
 
-    A frame takes corrections until the newest reading is ``lateness`` past it, and then leaves the state. Without
-    a bound, or if it is stamped in the future, it takes them for good.
+    A frame takes corrections until the newest reading is ``lateness`` past it, and then leaves the state; later ones go
+    to the table ``late_frame_rows``. Without a bound, or if it is stamped in the future, it takes them for good.
     """
-
-    def add(batch: DataFrame, _batch_id: int) -> None:
-        store.table("frames").add(batch)
-        store.table("frames").compact(MAX_TABLE_VERSIONS)
-
-    timed = with_event_time(keyed_rows(telemetry).select("seq", *FRAME_KEY, *signals), "ts", "read_at", lateness)
+    lateness = Lateness.of(lateness)
+    rows = keyed_rows(telemetry).select("seq", *FRAME_KEY, *signals)
+    timed = with_event_time(rows, "ts", "read_at", lateness)
     frames = merge_rows(timed, signals, carry=["read_at"], last_seq="max(seq)").drop("read_at")
+    inputs = {"late_frame_rows": (rows, event_time("ts"))} if lateness else {}
     unkeyed = telemetry.where(f"NOT ({HAS_FRAME_KEY})").writeStream.format("parquet")
     return [
-        start(frames.writeStream.outputMode("update").foreachBatch(add), store, "frames", every),
+        start_with_quarantine(frames, inputs, store, "frames", "update", every),
         start(unkeyed.option("path", store.path("unkeyed_telemetry")), store, "unkeyed_telemetry", every),
     ]

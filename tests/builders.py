@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetjolt.layouts import Layout, as_ddl
 from fleetjolt.plans.incidents import Incidents
 from fleetjolt.rules import DEFAULT_RULES, Rules
-from fleetjolt.sources.warehouse import TABLES
+from fleetjolt.sources.warehouse import TABLES, conform
 
 DAY = 20240101
 T0 = 1_704_067_200_000
@@ -78,6 +78,19 @@ def uploads(cases: Mapping[str, Iterable[dict]], *, crash: bool = True) -> list[
     return [{"seq": seq, **row} for seq, row in enumerate(rows)]
 
 
+def steady_fleet(spark: SparkSession, vehicles: int, seconds: int) -> DataFrame:
+    """Vehicles that take turns to send a row each second, now and then in lower case, and crash after ten minutes."""
+    rows = spark.range(0, vehicles * seconds, 1, 8).selectExpr(
+        "id AS seq",
+        f"IF(id % 7 = 0, 'car', 'CAR') || id % {vehicles} AS vin",
+        f"{DAY} AS crash_date",
+        f"{T0} + 1000 * (id div {vehicles} - 600) AS ts",
+        f"int(ts = {T0}) AS impctevntsts",
+        "id % 90 AS vehspd",
+    )
+    return conform(rows, *TABLES["telemetry"])
+
+
 def crashes(spark: SparkSession, cases: Mapping[str, Iterable[dict]], rules: Rules = DEFAULT_RULES) -> Incidents:
     """The incidents of the ``uploads``."""
     return Incidents.detect(frame_of(spark, "telemetry", uploads(cases)), rules)

@@ -13,6 +13,7 @@ from tests.builders import DAY, at, by_case, deliver, deliver_small_fleet, uploa
         ("refresh-recipients 2 --list-file absent.txt", "reports"),
         ("register-categories", "report_categories"),
         ("migrate-reports", "reports"),
+        ("maintain-reports 2", "reports"),
         ("load-dictionary", "dtc_dictionary"),
         ("refresh-mapping", "dtc_mapping"),
         ("analyse-sales 2002-01-01", "customer_values"),
@@ -32,6 +33,12 @@ def test_an_export_writes_its_folder(spark, samples, tmp_path, command):
     assert spark.read.parquet(output).count() > 0
 
 
+def test_a_loaded_vehicle_can_be_extracted(spark, store, tmp_path):
+    main(["load-telemetry", "--data", deliver_small_fleet(tmp_path), "--store", store.folder])
+    main(["extract-vehicle", "crashed", str(DAY), str(tmp_path / "output"), "--store", store.folder])
+    assert spark.read.parquet(str(tmp_path / "output")).count() == 2
+
+
 def test_a_request_without_data_is_reported_once_its_telemetry_arrives(store, tmp_path, capsys):
     places = ["--data", deliver_small_fleet(tmp_path), "--store", store.folder]
     main(["report", "crashed", str(DAY), "2", *places])

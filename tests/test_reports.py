@@ -115,7 +115,7 @@ def test_every_legacy_report_moves_once(spark, store):
     supplied = frame_of(spark, "stored_reports", [stored_report(0, reportid=name) for name in ("r1", "current")])
     incoming = supplied.selectExpr("vin", "crash_date", "reportid", "ts", "'new' AS level")
     assert maintenance.update_reports(store, stored, incoming).count() == len(moved) + 2
-    written = spark.read.parquet(store.path("reports/*4-added")).select("id", "legacy_id", "level")
+    written = spark.read.parquet(store.path("reports/*3-added")).select("id", "legacy_id", "level")
     assert_same_rows(written.collect(), [(1, None, "new"), (None, 1, "new")])
 
 
@@ -131,9 +131,9 @@ def test_stored_reports_keep_their_weather_and_do_not_depend_on_batches(spark, t
             desk.answer(frame_of(spark, "analysis_requests", batch))
         tables.append(desk.store.table("reports").read().drop("create_time", "update_time").sort("reportid").collect())
     assert tables[0] == tables[1] == tables[2]
-    assert [(row.card_title, row.user_list, row.env_weather) for row in tables[0]] == [
-        ("Automated crash analysis VIN-RASHED", "analyst", None),
-        ("[Update] Automated crash analysis VIN-RASHED", "tester", "rain"),
+    assert [(row.request_id, row.card_title, row.user_list, row.env_weather) for row in tables[0]] == [
+        (2, "[Update] Automated crash analysis VIN-RASHED", "analyst", None),
+        (2, "[Update] Automated crash analysis VIN-RASHED", "tester", "rain"),
     ]
 
 

@@ -96,7 +96,7 @@ def test_a_request_takes_a_fixed_number_of_checkpoints_and_touches_no_other_day(
     for request_id, date in enumerate((DAY + 1, DAY, DAY)):
         taken.clear()
         desk.answer(frame_of(spark, "analysis_requests", [(request_id, "crashed", date, request_id)]))
-        assert len(taken) == 12
+        assert len(taken) == 10
         assert sum("telemetry.parquet" in "".join(files) for files in taken) == 1
         spoil(Path(store.folder).glob(f"*/*/crash_day={DAY + 1}/*.parquet"))
     assert len(list(Path(store.folder).glob(f"reports/*/crash_day={DAY + 1}"))) == 1
@@ -151,7 +151,7 @@ def test_only_rows_near_an_impact_are_compared_with_the_late_ones(spark, samples
     assert last_join.startswith("seq") and "_bucket" in first_join
 
 
-@pytest.mark.parametrize("name", ["crash_report", "last_valid", "missing_telemetry_alerts"])
+@pytest.mark.parametrize("name", ["crash_report", "last_valid", "missing_telemetry_alerts", "backfill_reports"])
 def test_results_are_the_same_without_any_broadcast(spark, samples, configure, name):
     configure({BROADCAST_SETTING: "-1", "spark.sql.session.timeZone": "Asia/Kolkata"})
     folder = samples / "sf0.001"

@@ -2,6 +2,7 @@
 
 import json
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,10 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from fleetjolt.jobs.reports import ReportDesk
 from fleetjolt.operators.frames import HAS_FRAME_KEY
+from fleetjolt.sources import versioned
+from fleetjolt.sources.store import Store
 from fleetjolt.sources.warehouse import Warehouse
-from fleetjolt.streaming import alarms, fault_mapping, requests, telemetry
+from fleetjolt.streaming import alarms, fault_mapping, requests, retention, telemetry
+from fleetjolt.streaming import replay as history
 from fleetjolt.streaming.running import wait_for
-from tests.builders import DAY, T0, at, deliver, deliver_small_fleet, uploads
+from tests.builders import DAY, T0, at, deliver, deliver_small_fleet, frame_of, uploads
 from tests.comparing import assert_matches_statement, assert_same_rows
 
 HOUR_MS = 3_600_000
@@ -86,7 +90,7 @@ def test_held_rows_are_released_after_the_lateness_bound(tmp_path, inbox, store)
         wait_for([query])
         return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
-    assert held_after(0, readings=500) > 1000
+    assert 500 < held_after(0, readings=500) < 550
     assert held_after(5 * HOUR_MS, readings=1) < 50
     assert alarms.attached_telemetry(store).count() == 501
 
@@ -111,9 +115,70 @@ def test_a_stamp_in_microseconds_makes_no_other_row_late(tmp_path, inbox, store,
         assert caplog.text.count("1 rows dropped as late") == 2
         assert "2 stamped in the future" in caplog.text
 
+        def quarantined(table: str, name: str) -> dict:
+            return dict(store.table(table).read().select(name, "reason").collect())
+
+        run([at(4 * HOUR_MS, seq=8), at(4 * HOUR_MS + 1, seq=9)], T0 + 4 * HOUR_MS, T0 + 4 * HOUR_MS + 1)
+        assert quarantined("late_frame_rows", "seq") == {7: "late", 8: "late"}
+        assert quarantined("untimely_readings", "seq") == {2: "future", 4: "future", 7: "late", 8: "late"}
+        assert quarantined("untimely_alarms", "alarm_ts") == {T0 * 1000: "future", T0 + 4 * HOUR_MS: "late"}
+        assert store.table("frames").read().where("last_seq > 6").select("last_seq").collect() == [(9,)]
+        assert alarms.attached_telemetry(store).where("seq > 6").select("seq", "dt").collect() == [(9, 0)]
+
+
+def test_a_replay_in_time_order_releases_state_and_loses_nothing(spark, store, sample, tmp_path, inbox):
+    tables = {name: pq.read_table(sample / f"{name}.parquet").to_pylist() for name in ("crash_alarms", "telemetry")}
+    year_2100 = {"seq": -1, "vin": "CAR", "crash_date": 21000101, "ts": 4_102_444_800_000}
+    deliver(tmp_path, **tables)
+    deliver(tmp_path, telemetry=[year_2100], crash_alarms=[("w", "CAR", None, year_2100["ts"])])
+    (raised, rows), lateness = history.replay(
+        store.path("history"), (inbox.read("crash_alarms"), "alarm_ts"), (inbox.read("telemetry"), "ts")
+    )
+    queries = alarms.start_attaching_telemetry(raised, rows, store, lateness)
+    queries += telemetry.start_merging_frames(rows, store, lateness)
+    wait_for(queries)
+
+    for query in queries[:2]:
+        held = [sum(operator.numRowsTotal for operator in batch.stateOperators) for batch in query.recentProgress]
+        assert len(held) > history.MIN_BATCHES
+        assert held[-1] < 30 < max(held) < 0.6 * len(tables["telemetry"])
+    assert_matches_statement(alarms.attached_telemetry(store), tmp_path, "stream_incident_window")
+    assert_matches_statement(store.table("frames").read(), tmp_path, "stream_merge_frames")
+    assert not any(store.table(name).exists() for name in ("untimely_alarms", "untimely_readings", "late_frame_rows"))
+
+
+def test_a_replay_has_no_bound_where_files_cannot_be_put_in_order(spark, store, monkeypatch):
+    monkeypatch.setattr(history, "stamp_in_order", lambda *_: False)
+    assert history.replay(store.path("history"), (spark.range(0), "id")).lateness is None
+
+
+def test_listings_stop_growing_and_only_the_run_s_own_folders_are_removed(spark, tmp_path, inbox, store, monkeypatch):
+    inherited = Store(spark, store.folder).table("impact_frames")
+    inherited.add(frame_of(spark, {"vin": "string", "crash_date": "int", "ts": "bigint"}, [("CAR", DAY, T0 - 1)]))
+    (first_version,) = inherited.versions()
+    for dt in range(12):
+        deliver(tmp_path, telemetry=uploads({"CAR": [at(dt, impctevntsts=1)]}))
+
+    listed, list_names, after_batch = [0], versioned.matching_names, retention.Retention.after_batch
+
+    def counted(*arguments) -> list[str]:
+        names = list_names(*arguments)
+        listed[-1] += len(names)
+        return names
+
+    monkeypatch.setattr(versioned, "matching_names", counted)
+    monkeypatch.setattr(retention.Retention, "after_batch", lambda self: after_batch(self) or listed.append(0))
+    monkeypatch.setattr(retention, "MAX_TABLE_VERSIONS", 2)
+    monkeypatch.setattr(retention, "GRACE_BATCHES", 1)
+    wait_for(telemetry.start_detecting_incidents(inbox.stream("telemetry", files_per_batch=1), store))
+
+    assert listed[6:9] == listed[9:12]
+    assert len(inherited.versions()) <= 7 and Path(inherited.path, first_version).is_dir()
+    assert store.table("incidents").read().collect() == [("CAR", DAY, T0 - 1, T0 + 11, 13)]
+
 
 def test_detecting_incidents_keeps_no_state_and_compacts_its_tables(tmp_path, inbox, store, monkeypatch):
-    monkeypatch.setattr(telemetry, "MAX_TABLE_VERSIONS", 1)
+    monkeypatch.setattr(retention, "MAX_TABLE_VERSIONS", 1)
     for dt in (5, -5):
         deliver(tmp_path, telemetry=uploads({"CAR": [at(dt, impctevntsts=1)] * 100}))
     (query,) = telemetry.start_detecting_incidents(inbox.stream("telemetry", files_per_batch=1), store)
