@@ -6,7 +6,9 @@ the usual order of roles, and so recovers turns whose marker is missing or unkno
 look like one. A transcript is one row, so parsing shuffles nothing.
 """
 
+import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -22,6 +24,16 @@ from fleetjolt.llm.batches import flat_map, map_texts, values
 ROLES = ("user", "assistant", "system")
 TURNS = "array<struct<role: string, text: string>>"
 
+MAX_ROLES = 32
+SPEAKER_BUCKETS = 2**15
+"""Speaker names are hashed, without their digits. That bounds the model however many names the corpus has."""
+
+FULL_WEIGHT_LINES = 32
+"""In training, a longer transcript weighs no more than one of this length."""
+
+NAMED_ROLE_ODDS = 1e7
+"""How strongly a marker that spells out a role speaks for that role, whether or not there are examples of it."""
+
 _NAME = r"[^\W\d][\w.'-]{0,23}(?: \w[\w.'-]{0,23})?"
 _MARKER_SHAPES = (
     rf"<\|(?P<tag>{_NAME})\|>",
@@ -33,6 +45,7 @@ _MARKER_SHAPES = (
 _MARKER = re.compile(f"(?:{'|'.join(_MARKER_SHAPES)}) ?")
 _LINE_BREAK = re.compile(r"\r?\n")
 _PREVIOUS = "previous state"
+_WEIGHT_UNIT = 2**20
 
 Feature = tuple[str, str]
 
@@ -42,7 +55,7 @@ class TranscriptParser:
     """Log probabilities of the model. State ``2 * r`` opens a turn of role ``r``, and ``2 * r + 1`` carries it on.
 
     The last row of ``transitions`` is for the first line. ``emissions`` are relative to a feature's frequency over
-    all states, and smoothed towards it, so that a rare one says little.
+    all states, so that an unknown one says nothing.
     """
 
     roles: Sequence[str]
@@ -50,14 +63,14 @@ class TranscriptParser:
     emissions: Mapping[Feature, np.ndarray]
 
     @classmethod
-    def fit(cls, labelled: DataFrame, roles: Sequence[str] = ROLES, max_features: int = 10_000) -> "TranscriptParser":
+    def fit(cls, labelled: DataFrame, roles: Sequence[str] | None = None) -> "TranscriptParser":
         """Count states and features over all labelled transcripts.
 
-        Their column ``turns`` lists each turn's ``role`` and its ``text`` as written, marker included. A transcript
-        that is null, or has a null turn or a role that is not in ``roles``, is ignored. The model keeps the
-        ``max_features`` most frequent feature values; rarer speaker names say nothing about a role. Without any
-        example, a transcript is parsed as one turn of the first role.
+        Their column ``turns`` lists each turn's ``role`` and its ``text`` as written, marker included. The ``roles``
+        are by default the ``roles_in`` them. A transcript that is null, or has a null turn or any other role, is
+        ignored. Without any example, only markers that spell out a role open a turn.
         """
+        roles = roles or roles_in(labelled)
         states = 2 * len(roles)
 
         def count(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -65,24 +78,23 @@ class TranscriptParser:
             for turns in values(batch["turns"]):
                 if turns and all(turn and turn["role"] in roles for turn in turns):
                     seen.update(_events(turns, roles))
-            return ((*feature, state, times) for (feature, state), times in seen.items())
+            return ((*feature, state, weight) for (feature, state), weight in seen.items())
 
-        by_state = array_of(f"sum(IF(state = {state}, times, 0))" for state in range(states))
+        by_state = array_of(f"sum(IF(state = {state}, weight, 0))" for state in range(states))
         counted = (
-            flat_map(labelled.select("turns"), count, "feature string, value string, state int, times bigint")
+            flat_map(labelled.select("turns"), count, "feature string, value string, state int, weight bigint")
             .groupBy("feature", "value")
-            .agg(*columns(by_state=by_state, total="sum(times)"))
-            .orderBy(F.expr("feature = 'speaker'"), F.desc("total"), "feature", "value")
-            .limit(max_features)
+            .agg(*columns(by_state=by_state))
         )
-        counts = {(row.feature, row.value): np.array(row.by_state) for row in counted.collect()}
+        counts = {(row.feature, row.value): np.array(row.by_state) / _WEIGHT_UNIT for row in counted.collect()}
 
         moves = np.array([counts.pop((_PREVIOUS, str(state)), np.zeros(states)) for state in range(states + 1)])
         before, after = np.indices(moves.shape)
         smoothed = moves + np.where(after % 2 == 0, 1 / 8, before // 2 == after // 2)
         with np.errstate(divide="ignore"):
             transitions = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-        return cls(tuple(roles), transitions, _emissions(counts))
+        naming = {("names", role): np.log(NAMED_ROLE_ODDS) * np.eye(states)[2 * at] for at, role in enumerate(roles)}
+        return cls(tuple(roles), transitions, _emissions(counts) | naming)
 
     def turns(self, transcript: Column | str) -> Column:
         """A transcript's turns, each with its ``role`` and its ``text`` without marker and outer blank lines.
@@ -96,7 +108,7 @@ class TranscriptParser:
             return []
         lines = _LINE_BREAK.split(transcript.decode(errors="replace").strip("\r\n"))
         turns: list[tuple[str, list[str]]] = []
-        for line, state in zip(lines, self._viterbi(_features(lines)), strict=True):
+        for line, state in zip(lines, self._viterbi(_features(lines, self.roles)), strict=True):
             if state % 2:
                 turns[-1][1].append(line)
             else:
@@ -116,6 +128,14 @@ class TranscriptParser:
         return states[::-1]
 
 
+def roles_in(labelled: DataFrame) -> tuple[str, ...]:
+    """The usual ``ROLES``, and then whichever others occur in the column ``turns``."""
+    found = labelled.selectExpr("explode(turns.role)").dropna().distinct().take(MAX_ROLES + 1)
+    if len(found) > MAX_ROLES:
+        raise ValueError(f"there are more than {MAX_ROLES} roles; are they the speakers' names?")
+    return (*ROLES, *sorted({role for (role,) in found} - set(ROLES)))
+
+
 def render(turns: Column | str) -> Column:
     """Turns in the ChatML format. Control tokens inside a text get a space, so that it cannot forge a turn."""
 
@@ -132,15 +152,27 @@ def format_chats(transcripts: DataFrame, parser: TranscriptParser) -> DataFrame:
 
 
 def _emissions(counts: Mapping[Feature, np.ndarray]) -> dict[Feature, np.ndarray]:
-    """Each value is weighed among the lines that have its feature, or a marker would count once for each of its own."""
+    """Each value is weighed among the lines that have its feature, or a marker would count once for each of its own.
+
+    A state is smoothed towards all those that open a turn, or all that carry one on, so that even a rare role does not
+    run on over marked lines. Roles are expected to differ in their speakers' names and in little else.
+    """
     lines: Counter = Counter()
     for (name, _), seen in counts.items():
         lines[name] += seen
-    expected = {name: by_state / by_state.sum() for name, by_state in lines.items()}
-    return {key: np.log((seen + 1) / (seen.sum() * expected[key[0]] + 1)) for key, seen in counts.items()}
+
+    def pooled(by_state: np.ndarray) -> np.ndarray:
+        return np.resize(by_state.reshape(-1, 2).sum(axis=0), len(by_state))
+
+    def emission(name: str, seen: np.ndarray) -> np.ndarray:
+        overall, prior_lines = seen.sum() / lines[name].sum(), 1 if name == "speaker" else FULL_WEIGHT_LINES
+        alike = (pooled(seen) + overall) / (pooled(lines[name]) + 1)
+        return np.log((seen + prior_lines * alike) / (lines[name] + prior_lines) / overall)
+
+    return {key: emission(key[0], seen) for key, seen in counts.items()}
 
 
-def _features(lines: list[str]) -> Iterator[list[Feature]]:
+def _features(lines: list[str], roles: Sequence[str]) -> Iterator[list[Feature]]:
     markers = [_MARKER.match(line) for line in lines]
     shapes = Counter(marker.lastgroup for marker in markers if marker)
     usual_shape = max(shapes, key=shapes.get, default=None)
@@ -157,19 +189,30 @@ def _features(lines: list[str]) -> Iterator[list[Feature]]:
         ]
         if marker and not fenced:
             name = marker[marker.lastgroup].lower()
-            features += [("speaker", name), ("earlier speakers", str(min(speakers.setdefault(name, len(speakers)), 3)))]
+            features += [
+                ("speaker", str(zlib.crc32(re.sub(r"\d", "", name).encode()) % SPEAKER_BUCKETS)),
+                ("earlier speakers", str(min(speakers.setdefault(name, len(speakers)), 3))),
+            ]
+            if name in roles and shape == usual_shape:
+                features.append(("names", name))
         yield features
         fenced ^= line.startswith("```") and line.count("```") == 1
         previous = line
 
 
-def _events(turns: list[dict], roles: Sequence[str]) -> Iterator[tuple[Feature, int]]:
-    """Every feature of a labelled transcript's lines, and each line's previous state, with the line's own state."""
+def _events(turns: list[dict], roles: Sequence[str]) -> dict[tuple[Feature, int], int]:
+    """The weight with which a labelled transcript shows each feature, and each previous state, in a line's state."""
     lines, states = [], [2 * len(roles)]
     for turn in turns:
         own = _LINE_BREAK.split(turn["text"] or "")
         opening = 2 * roles.index(turn["role"])
         lines += own
         states += [opening] + [opening + 1] * (len(own) - 1)
-    for features, previous, state in zip(_features(lines), states, states[1:]):
-        yield from ((feature, state) for feature in (*features, (_PREVIOUS, str(previous))))
+    seen = Counter(
+        (feature, state)
+        for features, previous, state in zip(_features(lines, roles), states, states[1:])
+        for feature in (*features, (_PREVIOUS, str(previous)))
+    )
+    # Whole numbers add up to the same in any order.
+    weight = _WEIGHT_UNIT * min(FULL_WEIGHT_LINES / len(lines), 1)
+    return {event: math.ceil(times * weight) for event, times in seen.items()}

@@ -6,7 +6,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from fleetjolt.llm.transcripts import TURNS, TranscriptParser, format_chats
+from fleetjolt.llm.transcripts import MAX_ROLES, ROLES, TURNS, TranscriptParser, format_chats
 from tests.llm.builders import physical_plan, prose
 
 STYLES = (
@@ -85,3 +85,25 @@ def test_blank_repeated_and_very_long_transcripts(spark, parser):
 def test_a_parser_without_examples_keeps_all_text_in_one_turn(spark):
     untaught = TranscriptParser.fit(spark.createDataFrame([], f"turns {TURNS}"))
     assert formatted(spark, untaught, ["one\nB: two"])[0].turns == [("user", "one\nB: two")]
+
+
+def fitted(spark, examples, *roles):
+    return TranscriptParser.fit(spark.createDataFrame([(turns,) for turns in examples], f"turns {TURNS}"), roles)
+
+
+def test_further_roles_come_from_the_examples_or_are_spelt_out(spark):
+    usual = [conversation(seed)[1] for seed in range(100)]
+    with_tool = [("user", "User: look it up\n"), ("tool", "Result: 7\n"), ("assistant", "Assistant: it is 7\n")]
+    parsers = {"Result": fitted(spark, usual + [with_tool] * 10), "Tool": fitted(spark, usual, *ROLES, "tool")}
+    for marker, taught in parsers.items():
+        (row,) = formatted(spark, taught, [f"User: and now\n\n{marker}: 8\n\nAssistant: it is 8"])
+        assert row.turns == [("user", "and now"), ("tool", "8"), ("assistant", "it is 8")]
+    with pytest.raises(ValueError, match="roles"):
+        fitted(spark, [[(f"name {number}", "x")] for number in range(MAX_ROLES + 1)])
+
+
+def test_one_endless_transcript_neither_sways_nor_swells_the_model(spark, parser):
+    monologue = [("user", f"guest{number}: more") for number in range(30_000)]
+    swayed = fitted(spark, [*(conversation(seed)[1] for seed in range(300)), monologue])
+    assert len(swayed.emissions) < len(parser.emissions) + 5
+    test_held_out_conversations_come_back_exactly(spark, swayed)
