@@ -1,25 +1,32 @@
 """Exact top-k search over vectors, with a KD-tree per shard.
 
-Shards of vectors and blocks of queries are both of bounded size, and a task searches one shard for one block. The
-shards are taken in waves of growing size. Each query carries its k-th best match into the next wave, where it prunes
-the trees from the start, so that most shards of a large table return nothing.
+The trees stay where they are stored, and the queries are broadcast to them in blocks of bounded size. The shards are
+taken in waves of growing size. Each query carries its k-th best match into the next wave, where it prunes the trees
+from the start, so that most shards of a large table return nothing.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from fleetjolt.llm.batches import flat_map, slices, values
 from fleetjolt.llm.kd_tree import METRICS, NO_MATCH, KdTree, Metric
 from fleetjolt.llm.parcels import freeze, thaw
-from fleetjolt.operators.materialize import materialize, materialize_measured
-from fleetjolt.operators.ordered import first_per_key
+from fleetjolt.operators.materialize import WORD_BYTES, materialize, materialize_measured
+from fleetjolt.operators.ordered import aggregate_before, first_per_key
 
 WAVE_GROWTH = 16
+TREE_BYTES = 16 * 2**20
+"""A tree holds this much of vectors, and one more. Padding at most doubles it."""
+
+_ROW_BYTES = f"{WORD_BYTES}L * (size(vector) + 4)"
 _LARGEST_SCORE = 2**63 - 1
 
 
@@ -36,14 +43,15 @@ def top_k(
     *,
     skip_own_id: bool = False,
     shard_rows: int = 8192,
-    block_rows: int = 8192,
+    block_bytes: int = 16 * 2**20,
     leaf_rows: int = 256,
 ) -> DataFrame:
     """The best ``k`` of all ``vectors`` (``vec_id``, ``vector``) for each of ``queries`` (``query_id``, ``vector``).
 
     The score is the inner product, or for the metric 'euclidean' the negated squared distance. Ties go to the
     smaller id. If both sides have integer components, scores are exact bigints, and one beyond that type's range
-    is reported as its end; otherwise they are doubles. A shorter vector is padded with zeros.
+    is reported as its end; otherwise they are doubles. A shorter vector counts as padded with zeros. Only vectors of
+    similar length share a tree, so a very long one costs its own size and no more.
 
     Rows without an id, and vectors that are null or have a null or non-finite component, take no part. Each of
     repeated vector rows is a candidate. Of queries with one id, that with the smallest vector is answered.
@@ -51,40 +59,32 @@ def top_k(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, with fewer than ``k`` rows for a query that
     has fewer candidates.
     """
-    if metric not in METRICS or min(k, shard_rows, block_rows, leaf_rows) < 1:
+    if metric not in METRICS or min(k, shard_rows, block_bytes, leaf_rows) < 1:
         raise ValueError(f"the metric must be one of {', '.join(METRICS)}, and k and all sizes positive")
     integers = all(isinstance(side.schema["vector"].dataType.elementType, IntegralType) for side in (vectors, queries))
     number = "bigint" if integers else "double"
-    sizes = {"count": "count(*)", "width": "coalesce(max(size(vector)), 0)"}
-
-    vectors = _usable(vectors, "vec_id", number)
-    indexed = vectors.selectExpr(*(f"{size} AS {name}" for name, size in sizes.items())).first()
-    queries = first_per_key(_usable(queries, "query_id", number), ["query_id"], "vector")
-    queries, asked = materialize_measured(queries, **sizes)
-    width = max(indexed["width"], asked["width"], 1)
-    shards = max(math.ceil(indexed["count"] / shard_rows), 1)
-    blocks = max(math.ceil(asked["count"] / block_rows), 1)
-    trees = materialize(_trees(vectors, shards, width, leaf_rows))
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        row_type = pa.struct([("query_id", pa.int64()), ("vec_id", pa.int64()), block.field("score")])
-        found = _search_shard(block, shard, k, METRICS[metric], skip_own_id) if len(block) and len(shard) else []
-        return pa.Table.from_struct_array(pa.array(found, row_type))
-
+    trees, shards = _trees(_usable(vectors, "vec_id", number), shard_rows, leaf_rows)
     matches = f"query_id bigint, vec_id bigint, score {number}"
-    best = vectors.sparkSession.createDataFrame([], f"{matches}, rank int").limit(0)
-    first, end = 0, 1
-    while first < shards:
-        asking = queries.join(best.where(f"rank = {k}").hint("merge"), "query_id", "left").selectExpr(
-            "*", f"pmod(hash(query_id), {blocks}) AS block", f"explode(sequence({first}, {end - 1})) AS shard"
-        )
-        wave = trees.where(f"shard >= {first} AND shard < {end}")
-        cells = wave.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
-        found = asking.groupBy("shard", "block").cogroup(cells.groupBy("shard", "block")).applyInArrow(search, matches)
-        rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-        best = materialize(best.drop("rank").union(found).selectExpr("*", rank).where(f"rank <= {k}"))
-        first, end = end, min(end * WAVE_GROWTH, shards)
-    return best.select("query_id", "rank", "vec_id", "score")
+
+    def answer(block: DataFrame) -> DataFrame:
+        best = vectors.sparkSession.createDataFrame([], f"{matches}, rank int").limit(0)
+        first, end = 0, 1
+        while first < shards:
+            asking = block.join(best.where(f"rank = {k}"), "query_id", "left").toArrow()
+            shared = vectors.sparkSession.sparkContext.broadcast(asking)
+
+            def search(batch: pa.RecordBatch, asked: Broadcast = shared) -> Iterator[tuple]:
+                for tree in values(batch["tree"]):
+                    yield from _search_tree(KdTree(*thaw(tree)), asked.value, k, METRICS[metric], skip_own_id)
+
+            found = flat_map(trees.where(f"shard >= {first} AND shard < {end}"), search, matches)
+            rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+            best = materialize(best.drop("rank").union(found).selectExpr("*", rank).where(f"rank <= {k}"))
+            shared.unpersist()
+            first, end = end, min(end * WAVE_GROWTH, shards)
+        return best.select("query_id", "rank", "vec_id", "score")
+
+    return reduce(DataFrame.union, map(answer, _blocks(_usable(queries, "query_id", number), block_bytes)))
 
 
 def _usable(rows: DataFrame, key: str, number: str) -> DataFrame:
@@ -92,35 +92,65 @@ def _usable(rows: DataFrame, key: str, number: str) -> DataFrame:
     return present.selectExpr(f"bigint({key}) AS {key}", f"CAST(vector AS ARRAY<{number}>) AS vector")
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def _blocks(queries: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """One query for each id, in blocks of at most ``block_bytes`` and one query more."""
+    sized = first_per_key(queries, ["query_id"], "vector").selectExpr("*", "0 AS whole", "hash(query_id) AS ticket")
+    in_order = {"order": "ticket, query_id", "slice_by": "shiftright(ticket, 20)"}
+    placed = aggregate_before(sized, ["whole"], **in_order, function="sum", value=_ROW_BYTES, name="before")
+    numbered = placed.selectExpr("query_id", "vector", f"coalesce(before, 0) div {block_bytes} AS block")
+    numbered, found = materialize_measured(numbered, blocks="collect_set(block)")
+    return [numbered.where(f"block = {block}") for block in found["blocks"] or [0]]
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     lists = vectors.combine_chunks()
-    components = lists.flatten().to_numpy()
-    matrix = np.zeros((len(lists), width), components.dtype)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = components
+    components, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    matrix = np.zeros((len(lists), max(lengths.max(), 1)), components.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = components
     return matrix
 
 
-def _trees(vectors: DataFrame, shards: int, width: int, leaf_rows: int) -> DataFrame:
-    """A tree per shard. Rows are dealt out in turn, so shards are even whatever the ids and vectors are."""
+def _trees(vectors: DataFrame, shard_rows: int, leaf_rows: int) -> tuple[DataFrame, int]:
+    """The trees of each ``shard``, and the number of shards. Rows are dealt out in turn, so shards are even."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts := list(batches):
-            shard = pa.Table.from_batches(parts)
-            tree = KdTree.of(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), leaf_rows)
-            yield pa.record_batch({"tree": [freeze(tree)]})
-
-    return vectors.repartition(shards).mapInArrow(build, "tree binary").withColumn("shard", F.spark_partition_id())
-
-
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, metric: Metric, skip_own_id: bool) -> Iterator[tuple]:
-    tree = KdTree(*thaw(shard["tree"][0].as_py()))
-    width = tree.points.shape[1]
-    points = _matrix(block["vector"], width)
-    magnitude = sum(max(-side.min().item(), side.max().item()) for side in (points, tree.points))
-    may_overflow = points.dtype == np.int64 and width * magnitude**2 > _LARGEST_SCORE
-    known = block.select(["query_id", "score", "vec_id"]).to_pylist()
-    for point, query in zip(points.astype(object) if may_overflow else points, known, strict=True):
+        if not (parts := list(batches)):
+            return
+        shard = pa.Table.from_batches(parts)
+        lengths = shard["vector"].combine_chunks().value_lengths()
+        magnitudes = np.frexp(lengths.to_numpy())[1]
+        for alike in (magnitudes == magnitude for magnitude in np.unique(magnitudes)):
+            for some in slices(shard.filter(alike), lengths.filter(alike), TREE_BYTES // WORD_BYTES):
+                tree = KdTree.of(some["vec_id"].to_numpy(), _matrix(some["vector"]), leaf_rows)
+                yield pa.record_batch({"tree": [freeze(tree)]})
+
+    count, size = vectors.selectExpr("count(*)", f"coalesce(sum({_ROW_BYTES}), 0)").first()
+    shards = max(math.ceil(count / shard_rows), math.ceil(size / TREE_BYTES), 1)
+    trees = vectors.repartition(shards).mapInArrow(build, "tree binary")
+    return materialize(trees.withColumn("shard", F.spark_partition_id())), shards
+
+
+def _search_tree(tree: KdTree, block: pa.Table, k: int, metric: Metric, skip_own_id: bool) -> Iterator[tuple]:
+    width, largest = tree.points.shape[1], _largest(tree.points)
+    for vector, query in zip(block["vector"], block.select(["query_id", "score", "vec_id"]).to_pylist(), strict=True):
+        point = vector.values.to_numpy()
+        point = np.append(point, np.zeros(max(width - len(point), 0), point.dtype))
+        may_overflow = point.dtype == np.int64 and len(point) * (largest + _largest(point)) ** 2 > _LARGEST_SCORE
+        point = point.astype(object) if may_overflow else point
         kth = NO_MATCH if query["score"] is None else (-query["score"], query["vec_id"])
-        for negated, vec_id in tree.search(point, k, metric, query["query_id"] if skip_own_id else None, kth):
+        own_id = query["query_id"] if skip_own_id else None
+        for negated, vec_id in tree.search(point[:width], k, _with_tail(metric, point[width:]), own_id, kth):
             score = max(-_LARGEST_SCORE, min(-negated, _LARGEST_SCORE)) if may_overflow else -negated
             yield query["query_id"], vec_id, score
+
+
+def _largest(components: np.ndarray) -> float:
+    return max(-components.min().item(), components.max().item())
+
+
+def _with_tail(metric: Metric, tail: np.ndarray) -> Metric:
+    """The components that a query has beyond a tree's width add the same to every score in it."""
+    if not len(tail):
+        return metric
+    (offset,) = metric.score(np.zeros_like(tail)[None], tail)
+    return metric._replace(score=lambda points, query: metric.score(points, query) + offset)

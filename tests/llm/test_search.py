@@ -2,17 +2,19 @@
 
 import math
 import random
+from itertools import zip_longest
 
 import numpy as np
 import pytest
 
 from fleetjolt.llm import search
 from fleetjolt.llm.kd_tree import METRICS, NO_MATCH, KdTree, Metric
+from fleetjolt.llm.parcels import thaw
 from tests.comparing import assert_same_rows
 
 SCORES = {
-    "inner_product": lambda left, right: sum(a * b for a, b in zip(left, right, strict=True)),
-    "euclidean": lambda left, right: -sum((a - b) ** 2 for a, b in zip(left, right, strict=True)),
+    "inner_product": lambda left, right: sum(a * b for a, b in zip_longest(left, right, fillvalue=0)),
+    "euclidean": lambda left, right: -sum((a - b) ** 2 for a, b in zip_longest(left, right, fillvalue=0)),
 }
 
 
@@ -36,7 +38,7 @@ def test_search_over_several_waves_and_blocks_is_exact_with_many_ties(spark, mon
     chance = random.Random(1)
     vectors = [(i, [number(3 if i % 3 == 0 else chance.randint(-4, 4)) for _ in range(3)]) for i in range(400)]
     queries = vectors[::20]
-    sizes = {"shard_rows": 60, "block_rows": 8, "leaf_rows": 4}
+    sizes = {"shard_rows": 60, "block_bytes": 450, "leaf_rows": 4}
     found = top_k(
         spark, vectors, queries, 5, "bigint" if number is int else "double", metric=metric, skip_own_id=True, **sizes
     )
@@ -69,6 +71,16 @@ def test_unusable_rows_take_no_part_and_short_vectors_are_padded(spark):
     assert top_k(spark, vectors, queries, 9, "double") == [(9, 1, 7, 3), (9, 2, 7, 3), (9, 3, 5, 2), (9, 4, 6, 0)]
 
 
+@pytest.mark.parametrize("metric", METRICS)
+def test_a_very_long_vector_widens_no_other(spark, metric):
+    chance = random.Random(2)
+    vectors = [(i, [chance.randint(-9, 9) for _ in range(i % 9 if i else 100_000)]) for i in range(200)]
+    found = top_k(spark, vectors, vectors[:9], 3, metric=metric, skip_own_id=True, leaf_rows=4)
+    assert_same_rows(found, brute_force(vectors, vectors[:9], 3, metric))
+    trees, _ = search._trees(spark.createDataFrame(vectors, "vec_id bigint, vector array<bigint>"), 8192, 4)
+    assert sum(KdTree(*thaw(row.tree)).points.size for row in trees.collect()) < 102_000
+
+
 def test_large_integers_are_exact_and_do_not_wrap_around(spark):
     vectors = [(1, [2**30, 0]), (2, [2**30, 1]), (3, [2**62, 0]), (4, [-(2**62), 0])]
     found = top_k(spark, vectors, [(0, [2**30, 1])], 4)
