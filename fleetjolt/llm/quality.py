@@ -32,6 +32,9 @@ PIECE_BYTES = 1024
 PRIOR_BYTES = 100
 """A text is judged as if this much typical text were added, so that a byte or two cannot decide about a short one."""
 
+EVIDENCE_BYTES = 20
+"""The base rate's weight in a score falls by a factor of e with every so many bytes of text."""
+
 _LEVEL = 3
 _FOLD = f"int(pmod(example, {FOLDS}))"
 
@@ -54,12 +57,13 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """The dictionaries, a typical text's margin, and the curve from ``margins`` to ``probabilities``."""
+    """The dictionaries, a typical text's margin, the curve from ``margins`` to ``probabilities``, and the base rate."""
 
     dictionaries: Dictionaries
     typical_margin: float = 0.0
     margins: Sequence[float] = (0.0,)
     probabilities: Sequence[float] = (0.5,)
+    good_share: float = 0.5
 
     @classmethod
     def fit(
@@ -93,21 +97,26 @@ class QualityClassifier:
         label = F.when(F.col("good"), 1 - 1 / (found["good"] + 2)).otherwise(1 / (found["bad"] + 2))
         margin = _margin(F.col("saved"), F.col("size"), found["typical"])
         curve = IsotonicRegression().fit(judged.select(label.alias("label"), margin.alias("features")).coalesce(1))
-        return cls(dictionaries, found["typical"], curve.boundaries.tolist(), curve.predictions.tolist())
+        good_share = (found["good"] + 1) / (found["good"] + found["bad"] + 2)
+        return cls(dictionaries, found["typical"], curve.boundaries.tolist(), curve.predictions.tolist(), good_share)
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a text is good, from all of the text and nothing else. An empty one is typical."""
+        """The probability that a text is good, from all of the text and nothing else.
+
+        A null or empty text gives no evidence, and scores the share of good texts among the labelled ones.
+        """
 
         def score_batch(texts: pa.Array) -> np.ndarray:
-            savings = self.dictionaries.savings(texts)
+            savings = list(self.dictionaries.savings(texts))
             margins = [_margin(fmean(saved), size, self.typical_margin) for saved, size in savings]
-            return np.interp(margins, self.margins, self.probabilities)
+            doubt = np.exp([-size / EVIDENCE_BYTES for _, size in savings])
+            return doubt * self.good_share + (1 - doubt) * np.interp(margins, self.margins, self.probabilities)
 
         return map_texts(text, score_batch, "double")
 
     def keep(self, docs: DataFrame, threshold: float) -> DataFrame:
-        """The rows that score ``threshold`` or more."""
-        return docs.where(self.score() >= threshold)
+        """The rows that have a word and score ``threshold`` or more."""
+        return docs.where(r"string(text) RLIKE r'\S'").where(self.score() >= threshold)
 
 
 def _margin[Number: (float, Column)](saved: Number, size: Number, typical: float) -> Number:

@@ -1,6 +1,11 @@
 """The quality classifier on held-out documents and on odd input."""
 
+from dataclasses import astuple
+from statistics import fmean
+
+import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from fleetjolt.llm import queries
@@ -43,9 +48,28 @@ def test_a_very_long_text_is_judged_whole(spark, classifier):
     assert spoilt < 0.3 and good > 0.9
 
 
-def test_null_and_empty_texts_are_typical_and_equal_texts_tie(spark, classifier):
-    null, empty, one, same = scores(spark, classifier, [None, "", junk(1000, 50), junk(1000, 50)])
-    assert 0.7 < null == empty < 1 and 0 < one == same < 0.7
+def test_texts_without_evidence_score_the_base_rate_and_equal_texts_tie(spark, classifier):
+    null, empty, blank, one, same = scores(spark, classifier, [None, "", "  ", junk(1000, 50), junk(1000, 50)])
+    assert null == empty == pytest.approx(2 / 3, abs=0.01) and blank == pytest.approx(empty, abs=0.07)
+    assert 0 < one == same < 0.7
+    assert classifier.keep(documents(spark, [None, "", " \n", "a"]), 0).select("text").collect() == [("a",)]
+
+
+def test_scores_can_be_recomputed_with_plain_zstandard(spark, classifier):
+    def size(pieces: list[bytes], dictionary: bytes) -> int:
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+        return sum(len(compressor.compress(piece)) for piece in pieces)
+
+    def score(text: bytes) -> float:
+        pieces = [text[start : start + 1024] for start in range(0, len(text), 1024)]
+        good, bad = (fmean(size(pieces, one) for one in kind) for kind in astuple(classifier.dictionaries))
+        margin = (bad - good + 100 * classifier.typical_margin) / (len(text) + 100)
+        judged = np.interp(margin, classifier.margins, classifier.probabilities)
+        return judged + (classifier.good_share - judged) * np.exp(-len(text) / 20)
+
+    whole = [text.encode("ascii", "ignore") for text in (prose(1000, 900), junk(1000, 900), junk(1001, 900))]
+    texts = [text[:length] for text in whole for length in (3, 30, 300, 3 * 1024)]
+    assert scores(spark, classifier, [text.decode() for text in texts]) == pytest.approx(list(map(score, texts)))
 
 
 def test_too_few_labels(spark):
@@ -64,11 +88,13 @@ def test_every_labelled_text_is_unknown_to_exactly_one_pair_of_dictionaries(spar
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_held_out_accuracy_and_calibration_on_the_samples(spark, samples, size):
     folder = str(samples / size)
-    known = queries.table(spark, folder, "labels")
+    known = queries.table(spark, folder, "labels").join(queries.table(spark, folder, "documents"), "doc_id")
     held_out = queries.quality_scores(spark, folder).where("held_out").join(known, "doc_id").toPandas()
     assert (held_out.predicted == held_out.quality).mean() > 0.97
     assert held_out[held_out.quality == 1].predicted.mean() > 0.98
     assert ((held_out.score - held_out.quality) ** 2).mean() < 0.02
+    short = held_out[held_out.n_chars <= 60]
+    assert abs((short.score - short.quality).sum()) <= 3 * np.sqrt((short.score * (1 - short.score)).sum())
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, samples, tmp_path):
