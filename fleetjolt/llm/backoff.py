@@ -41,8 +41,8 @@ def score_documents(
     word of context that had to be given up. An unknown word is one more step down, and counts as seen once.
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 
-    Returns ``doc_id``, ``n_words``, ``n_unknown``, ``log_score`` (the sum of natural logarithms) and
-    ``perplexity``. A null or wordless text has a log score of 0 and no perplexity.
+    Returns ``doc_id``, ``n_words``, ``n_unknown``, ``log_score`` (the sum of natural logarithms), and per word the
+    ``mean_log_score`` and the ``perplexity``. A null or wordless text has a log score of 0 and neither of those.
     """
     if order < 1 or not 0 < discount <= 1:
         raise ValueError("order must be at least 1, and discount above 0 and at most 1")
@@ -79,7 +79,7 @@ def score_documents(
         scored.rows.groupBy("block")
         .cogroup(by_block.deliver(reduce(DataFrame.union, counts)))
         .applyInArrow(sum_per_document, "doc_id bigint, n_words bigint, n_unknown bigint, log_score double")
-        .withColumn("perplexity", F.expr("exp(try_divide(-log_score, n_words))"))
+        .selectExpr("*", "try_divide(log_score, n_words) AS mean_log_score", "exp(-mean_log_score) AS perplexity")
     )
 
 

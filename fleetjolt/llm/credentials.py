@@ -85,8 +85,8 @@ class SecretScanner:
         """A text's secrets by ``start``, then in the order of the rules; none for a null or empty text.
 
         Positions count code points, and ``end`` is exclusive. What a rule matches is always reported, under the
-        rule's ``kind``. Every candidate with enough ``evidence`` is added under the kind 'format', whether or not a
-        rule has it too, and names its likeliest ``format``, the first by name on ties.
+        rule's ``kind``. Every candidate with enough ``evidence`` is added under the kind 'format', unless a rule has
+        the very same span, and names its likeliest ``format``, the first by name on ties.
         """
         return map_texts(text, lambda texts: (found for _, found in self._scan(texts)), SPANS)
 
@@ -103,11 +103,11 @@ class SecretScanner:
 
     def _scan(self, texts: pa.Array) -> Iterator[tuple[str, list[tuple]]]:
         for content, matches in _matches(texts, (*RULES, CANDIDATE)):
-            found = []
+            found, known = [], {(start, end) for kind, start, end in matches if kind != CANDIDATE.kind}
             for kind, start, end in matches:
                 if kind != CANDIDATE.kind:
                     found.append((kind, start, end, None, None))
-                elif verdict := self._judge(content[start:end]):
+                elif (start, end) not in known and (verdict := self._judge(content[start:end])):
                     found.append((kind, start, end, *verdict))
             yield content, found
 

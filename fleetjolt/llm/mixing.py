@@ -36,7 +36,7 @@ _KEYWORD_BYTES = 5
 
 
 def with_words_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:
-    """Add or replace ``n_words`` and ``topic``, for a corpus that comes without token counts and topics.
+    """Add whichever of ``n_words`` and ``topic`` the documents lack. Their own columns stay as they are.
 
     The topic is a hash bucket of the text's keyword: its most frequent word of five or more bytes, the earliest on
     ties. A text without such a word has a null topic.
@@ -48,11 +48,11 @@ def with_words_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:
             keywords = Counter([word for word in words if len(word) >= _KEYWORD_BYTES])
             yield len(words), zlib.crc32(keywords.most_common(1)[0][0]) % topics if keywords else None
 
+    if not (lacking := [name for name in ("n_words", "topic") if name not in map(str.lower, docs.columns)]):
+        return docs
     found = map_texts("text", describe, "struct<n_words: bigint, topic: int>")
     # The generator keeps later filters from each getting their own copy of the function.
-    described = docs.select(F.struct("*").alias("row"), F.inline(F.array(found)))
-    row = F.col("row").withField("n_words", F.col("n_words")).withField("topic", F.col("topic"))
-    return described.select(row.alias("row")).select("row.*")
+    return docs.select(F.struct("*").alias("row"), F.inline(F.array(found))).select("row.*", *lacking)
 
 
 @dataclass(frozen=True)
@@ -78,14 +78,16 @@ class Mixture:
         """Find rates at which ``budget_share`` of the corpus's ``tokens`` is drawn, in the target shares.
 
         ``targets`` names the dimension columns. Their values are compared as text, and null is a value like any
-        other. A null or negative token count is 0. No rate exceeds ``max_rate``; above 1, documents may be repeated.
+        other. A token count that is null, negative or no number is 0. No rate exceeds ``max_rate``; above 1, documents
+        may be repeated.
+
         Targets that contradict each other or ask for more than there is cannot be met: the result is then that of
         the last sweep, and ``error`` and a warning tell by how much it misses.
         """
         if not targets or min(budget_share, max_rate) <= 0:
             raise ValueError("there must be a target, and budget_share and max_rate must be positive")
         summed = docs.groupBy(F.expr(f"{_cell(tuple(targets))} AS cell")).agg(
-            *columns(tokens=f"double(sum(greatest(`{tokens}`, 0)))")
+            *columns(tokens=f"double(sum(greatest(try_cast(string(`{tokens}`) AS DECIMAL(24, 4)), 0)))")
         )
         cells, corpus = materialize_measured(summed, cells="count(*)", tokens="coalesce(sum(tokens), 0)")
         budget = budget_share * corpus["tokens"]
@@ -105,18 +107,19 @@ class Mixture:
             logger.warning("the mixture misses one of its targets by %.2f %%", 100 * error)
         return cls(tuple(targets), table.rows().select("cell", "tokens", "rate"), error)
 
-    def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """Draw each row ``rate`` times on average, and add or replace that column.
+    def sample(self, docs: DataFrame, seed: int = 0, rate_column: str | None = "rate") -> DataFrame:
+        """Draw each row as often on average as its cell's rate says, and set any ``rate_column`` to that rate.
 
         The draw is a hash of id, text and seed, so it survives retries and repartitioning, and repeated rows
         stay or go together. Rows of a cell that the mixture does not have are never drawn.
         """
         chance = f"shiftrightunsigned(xxhash64({seed}L, {DOCUMENT_KEY}), 11) / {2**53}D"
+        row = F.col("row").withField(rate_column, F.col("rate")) if rate_column else F.col("row")
         return (
             docs.selectExpr("struct(*) AS row", f"{_cell(self.dimensions)} AS cell", f"{chance} AS chance")
             .join(lookup_side(self.cells.select("cell", "rate")), "cell")
             .selectExpr("*", "explode(array_repeat(true, int(ceil(rate - chance)))) AS drawn")
-            .select(F.col("row").withField("rate", F.col("rate")).alias("row"))
+            .select(row.alias("row"))
             .select("row.*")
         )
 

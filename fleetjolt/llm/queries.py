@@ -41,9 +41,13 @@ def fit_quality(spark: SparkSession, docs: DataFrame, folder: str) -> QualityCla
 
 
 def mix(docs: DataFrame) -> DataFrame:
-    """Half of the documents' words, with the shares of sources, languages and topics brought closer together."""
+    """Half of the documents' words, with the shares of sources, languages and topics brought closer together.
+
+    The documents' own ``n_words`` and ``topic`` count where they have them. Those two and ``rate`` are added where not.
+    """
     described = with_words_and_topic(docs)
-    return Mixture.rake(described, MIXTURE_TARGETS, "n_words", MIXTURE_BUDGET_SHARE).sample(described)
+    mixture = Mixture.rake(described, MIXTURE_TARGETS, "n_words", MIXTURE_BUDGET_SHARE)
+    return mixture.sample(described, rate_column=None if "rate" in map(str.lower, docs.columns) else "rate")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,8 +125,9 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def unigram_token_counts(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
     """Each document's number of tokens. The folder of ``vocabularies`` defaults to the variable TOKENIZER_DIR."""
-    path = os.path.join(vocabularies or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    model = token_counts.UnigramModel.from_sentencepiece(path)
+    if not (vocabularies := vocabularies or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"pass the folder that holds {VOCABULARY_FILE}, or name it in the variable TOKENIZER_DIR")
+    model = token_counts.UnigramModel.from_sentencepiece(os.path.join(vocabularies, VOCABULARY_FILE))
     return token_counts.count_tokens(table(spark, folder, "documents"), model)
 
 

@@ -35,6 +35,7 @@ def test_each_step_of_backing_off_by_hand(spark):
     scores = [3 / 8, 2 / 3, 1 / 2, 0.4 * 1 / 2, 0.4**2 * 1 / 8, 0.4**3 / 8]
     assert (row.n_words, row.n_unknown) == (6, 1)
     assert row.log_score == pytest.approx(math.log(math.prod(scores)))
+    assert row.mean_log_score == pytest.approx(row.log_score / 6)
     assert row.perplexity == pytest.approx(math.prod(scores) ** (-1 / 6))
 
 

@@ -1,10 +1,13 @@
 """Raking against closed forms, and sampling against the raked rates."""
 
 import random
+import zlib
+from collections import Counter
 
 import pytest
 
-from fleetjolt.llm import mixing
+from fleetjolt.llm import mixing, queries
+from fleetjolt.llm.corpus import DOCUMENT_KEY
 from fleetjolt.llm.mixing import Mixture, with_words_and_topic
 from tests.llm.builders import documents
 
@@ -84,9 +87,9 @@ def test_a_value_that_runs_out_gives_even_its_smallest_cell_at_once(spark, monke
 
 def test_words_and_topics_of_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "a b"), (None, "First engine, engine"), (5, "first " * 9 + "Engine " * 200_000)]
-    docs = documents(spark, [*rows, rows[3]]).selectExpr("*", "'old' AS topic")
+    docs = documents(spark, [*rows, rows[3]])
     described = with_words_and_topic(docs, topics=1000)
-    assert described.columns == [*docs.columns, "n_words"]
+    assert described.columns == [*docs.columns, "n_words", "topic"]
     found = {row.doc_id: (row.n_words, row.topic) for row in described.collect()}
     engine = found[None][1]
     assert engine is not None
@@ -94,6 +97,31 @@ def test_words_and_topics_of_odd_rows(spark):
     assert Mixture.rake(described, {"topic": 1}, "n_words", 1).sample(described).count() == 6
 
 
+def test_the_earliest_keyword_wins_a_tie_and_a_caller_s_columns_are_used(spark):
+    tied = with_words_and_topic(documents(spark, ["wheel brake brake wheel"]), topics=1000)
+    assert tied.first().topic == zlib.crc32(b"wheel") % 1000
+    own = ["'en' AS lang", "'web' AS source", "IF(doc_id < 20, 'medicine', 'sport') AS topic", "'x' AS rate"]
+    docs = documents(spark, ["some text"] * 400).selectExpr("*", *own, "IF(doc_id > 0, '10', 'many') AS n_words")
+    mixed = queries.mix(docs)
+    assert mixed.columns == docs.columns and set(mixed.collect()) < set(docs.collect())
+
+
+def test_the_query_equals_a_plain_raking_and_draw(spark, samples):
+    docs = with_words_and_topic(queries.table(spark, str(samples / "sf0.01"), "documents")).where("topic IS NOT NULL")
+    rows = docs.selectExpr("*", f"xxhash64(0L, {DOCUMENT_KEY}) AS ticket").collect()
+    budget, rates = sum(row.n_words for row in rows) / 2, [0.5] * len(rows)
+    for dimension, power in [*queries.MIXTURE_TARGETS.items()] * 100:
+        natural, drawn = Counter(), Counter()
+        for row, rate in zip(rows, rates, strict=True):
+            natural[row[dimension]] += row.n_words
+            drawn[row[dimension]] += row.n_words * rate
+        level = budget / sum(words**power for words in natural.values())
+        factors = {value: level * words**power / drawn[value] for value, words in natural.items()}
+        rates = [min(rate * factors[row[dimension]], 1) for row, rate in zip(rows, rates, strict=True)]
+    expected = {row.doc_id: rate for row, rate in zip(rows, rates, strict=True) if row.ticket % 2**64 / 2**64 < rate}
+    assert dict(queries.mix(docs).select("doc_id", "rate").collect()) == pytest.approx(expected, rel=1e-3)
+
+
 def test_an_empty_table(spark):
     docs = corpus(spark, [])
     assert Mixture.rake(docs, {"source": 0.5, "lang": 0.5}, "tokens", 0.5).sample(docs).collect() == []
