@@ -1,8 +1,9 @@
 """From raw documents to a training corpus: filter, deduplicate, decontaminate, redact and mix.
 
 A stage takes the session, the documents that the previous stage kept, and the folder of the input tables. Null and
-empty texts are scored as typical, form one group of duplicates, and hold nothing to decontaminate or redact. Of
-repeated rows one is left after the second stage. Further columns are passed on, and an empty table stays empty.
+wordless texts go in the first stage; given to later ones, they form one group of duplicates and hold nothing to
+decontaminate or redact. Texts of any length are judged whole. Of repeated rows one is left after the second stage.
+Further columns are passed on unchanged, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample to the target shares of sources, languages and topics; sets ``n_words``, ``topic`` and ``rate``."""
+    """Sample to the target shares of sources, languages and topics; adds ``n_words``, ``topic`` and ``rate``."""
     return queries.mix(docs)
 
 
