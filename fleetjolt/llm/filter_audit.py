@@ -90,7 +90,7 @@ class FilterSet:
             return _batches(((0, 0, None, *facts) for _, *facts in _through_trie(batches, copy_bit)), row_type)
 
         routed = judged.mapInArrow(within_blocks, _ROWS)
-        return routed.groupBy("range", "shard").applyInArrow(within_shard, _ROWS).drop("range", "shard", "text")
+        return ranges.partitioned(routed).applyInArrow(within_shard, _ROWS).drop("range", "shard", "text")
 
     def audit(self, docs: DataFrame, labels: DataFrame, part: str = "lang") -> DataFrame:
         """One row per ``part``, ``filter_order`` and ``step``, with numbers of documents; none without documents.

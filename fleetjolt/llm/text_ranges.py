@@ -8,7 +8,8 @@ from itertools import batched, pairwise
 from os.path import commonprefix
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from fleetjolt.llm.corpus import text_bytes
 
@@ -36,8 +37,7 @@ class TextRanges:
     @classmethod
     def of(cls, docs: DataFrame) -> "TextRanges":
         """Plan the ranges from a sample, in which the copies of a text count once."""
-        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = min(tasks * RANGES_PER_TASK * SAMPLES_PER_RANGE, MAX_SAMPLES)
+        wanted = min(_tasks(docs) * RANGES_PER_TASK * SAMPLES_PER_RANGE, MAX_SAMPLES)
         share = wanted / max(docs.count(), wanted)
         key = f"concat(substr(text, 1, {MAX_PREFIX_BYTES}), unhex(lpad(hex(xxhash64(text)), 16, '0')))"
         sample = docs.select(text_bytes().alias("text")).sample(share, seed=0).selectExpr(key, "octet_length(text)")
@@ -52,6 +52,16 @@ class TextRanges:
         number = bisect_right(self.separators, text[:MAX_PREFIX_BYTES] + digest.digest())
         return number, digest.intdigest() % self.shards[number]
 
+    def partitioned(self, rows: DataFrame) -> GroupedData:
+        """Rows by their ``range`` and ``shard``. Tasks get runs of equally many ranges, which a hash would not give."""
+        tasks = _tasks(rows)
+        task = F.expr(f"int((bigint(range) * {tasks} div {len(self.shards)} + shard) % {tasks})")
+        return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "range", "shard")
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def _separator(lower: bytes, upper: bytes) -> bytes:
     """The shortest prefix of ``upper`` that sorts after ``lower``."""

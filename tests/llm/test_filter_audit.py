@@ -15,7 +15,7 @@ from fleetjolt.llm.filter_audit import HEURISTICS, FilterSet
 from fleetjolt.llm.radix_trie import RadixTrie
 from fleetjolt.llm.text_ranges import TextRanges
 from tests.comparing import assert_same_rows
-from tests.llm.builders import documents, numbered, prose
+from tests.llm.builders import documents, numbered, physical_plan, prose
 
 LABELS = "doc_id bigint, quality int, toxic int"
 
@@ -94,6 +94,7 @@ def test_a_heavy_range_is_sharded_without_parting_copies(spark, monkeypatch):
     docs = documents(spark, [prose(number % 200, 30) for number in range(600)], 6)
     assert min(TextRanges.of(docs).shards[:-1]) > 1
     masks = FilterSet({"odd": "doc_id % 2 = 1", "unknown": "NULL = 1"}, "copy").masks(docs, "'all'")
+    assert physical_plan(masks).count("Exchange") == 1
     assert_same_rows(masks.collect(), [(number, "all", number % 2 + 4 * (number >= 200), 1) for number in range(600)])
 
 
