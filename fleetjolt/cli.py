@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from fleetjolt.jobs import analyses, assessments, exports, fault_tables, maintenance
+from fleetjolt.jobs import analyses, assessments, catch_up, exports, fault_tables, maintenance
 from fleetjolt.jobs.backfill import DATES_PER_STEP, backfill
 from fleetjolt.jobs.reports import ReportDesk
 from fleetjolt.layouts import FAULT_DICTIONARY
@@ -188,6 +188,12 @@ def run_stream(run: Run) -> None:
     wait_for(STREAMS[run.args.job](run, run.args.every))
 
 
+def work_in_quarantines(run: Run) -> None:
+    """Complete the tables of the frame and alarm-window streams with the rows that they have quarantined."""
+    catch_up.catch_up_frames(run.store, run.warehouse)
+    catch_up.catch_up_alarm_windows(run.store, run.warehouse)
+
+
 def publish(run: Run) -> None:
     """Write a table of the store as plain Parquet for other systems to read."""
     exports.publish_table(run.store, run.args.table, run.args.output, run.args.view)
@@ -247,6 +253,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="such as '30 seconds'; by default stop when all input is worked off")
     stream.add_argument("--lateness", help="such as '7 days': how late a row may be and still count; bounds state")
     stream.add_argument("--files-per-batch", type=int)
+    command("catch-up", work_in_quarantines)
 
     upkeep = command("maintain-reports", maintain_reports)
     upkeep.add_argument("environment", type=int, choices=RECIPIENT_LISTS, help="whose recipients may read the reports")

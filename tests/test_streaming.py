@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetjolt.cli import main
 from fleetjolt.jobs.reports import ReportDesk
 from fleetjolt.operators.frames import HAS_FRAME_KEY
 from fleetjolt.sources import versioned
@@ -125,6 +126,10 @@ def test_a_stamp_in_microseconds_makes_no_other_row_late(tmp_path, inbox, store,
         assert store.table("frames").read().where("last_seq > 6").select("last_seq").collect() == [(9,)]
         assert alarms.attached_telemetry(store).where("seq > 6").select("seq", "dt").collect() == [(9, 0)]
 
+    main(["catch-up", "--data", str(tmp_path), "--store", store.folder])
+    assert_matches_statement(store.table("frames").read(), tmp_path, "stream_merge_frames")
+    assert_matches_statement(alarms.attached_telemetry(store), tmp_path, "stream_incident_window")
+
 
 def test_a_replay_in_time_order_releases_state_and_loses_nothing(spark, store, sample, tmp_path, inbox):
     tables = {name: pq.read_table(sample / f"{name}.parquet").to_pylist() for name in ("crash_alarms", "telemetry")}
