@@ -9,7 +9,7 @@ from fleetjolt.operators.frames import keyed_rows
 from fleetjolt.operators.materialize import lookup_side
 from fleetjolt.operators.ordered import aggregate_before
 from fleetjolt.plans import kinematics
-from fleetjolt.plans.incidents import IS_IMPACT, Incidents
+from fleetjolt.plans.incidents import IS_IMPACT, Incidents, first_impact_times
 from fleetjolt.rules import AT_IMPACT, DEFAULT_RULES
 
 ARRIVALS_PER_SLICE = 2**18
