@@ -10,16 +10,14 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from fleetjolt.functions.sql import columns, literal, one_of
+from fleetjolt.functions.sql import columns, literal
 from fleetjolt.functions.times import OTHER_DATES
 from fleetjolt.layouts import FRAME_KEY, VEHICLE_DAY
 from fleetjolt.operators.frames import HAS_FRAME_KEY, upper_vin
 from fleetjolt.operators.keys import Keys
 from fleetjolt.operators.ordered import first_per_key
 from fleetjolt.sources.store import SIGNAL_TABLE, Store
-
-MAX_SOUGHT_VEHICLES = 1000
-"""A scan is told of this many VINs at most. More of them would leave few pages to skip."""
+from fleetjolt.sources.vehicles import Vehicles
 
 _RECORD_KEY = ("seq", "crash_date")
 _LACKING = " ".join(f"WHEN {name} IS NULL THEN 'no_{name}'" for name in FRAME_KEY)
@@ -57,9 +55,7 @@ class SignalStore:
     def around(self, crashes: Keys) -> DataFrame:
         """The records of the vehicles and days in ``crashes``, and whatever else a scan cannot skip."""
         rows = crashes.bounded(self.store.table(SIGNAL_TABLE).read(crashes.dates))
-        vehicles = crashes.distinct.select("_key.*").toDF(*VEHICLE_DAY).select("vin").dropna().distinct()
-        vins = [vin for (vin,) in vehicles.take(MAX_SOUGHT_VEHICLES + 1)]
-        return rows.where(one_of("vin", vins)) if len(vins) <= MAX_SOUGHT_VEHICLES else rows
+        return rows.where(Vehicles.of(crashes).in_capitals)
 
 
 def _account(received: DataFrame, quarantined: DataFrame, stored: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from fleetjolt.operators.keys import Keys
 from fleetjolt.sources.files import is_file
 from fleetjolt.sources.signal_store import SignalStore
 from fleetjolt.sources.store import SIGNAL_TABLE, Store
+from fleetjolt.sources.vehicles import Vehicles
 
 
 class TableSpec(NamedTuple):
@@ -90,12 +91,13 @@ class Warehouse:
     def telemetry_around(self, crashes: Keys) -> DataFrame:
         """The telemetry of some values of ``CRASH_KEY``, with as little else as the source allows without a join.
 
-        Any source is told the days. A ``SignalStore`` also skips the other vehicles.
+        Any source is told the days and the vehicles. A ``SignalStore`` is laid out to skip all the rest; raw uploads
+        are skipped wherever a file, row group or page has none of the vehicles, in whatever case.
         """
         folder, _, name = self._source("telemetry").rstrip("/").rpartition("/")
         if folder and name == SIGNAL_TABLE and (store := Store(self.spark, folder)).table(name).exists():
             return SignalStore(store).around(crashes)
-        return crashes.bounded(self.read("telemetry"))
+        return crashes.bounded(self.read("telemetry")).where(Vehicles.of(crashes).in_any_case)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has and that it gains."""
