@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from fleetjolt.jobs import analyses, assessments, catch_up, exports, fault_tables, maintenance
-from fleetjolt.jobs.backfill import DATES_PER_STEP, backfill
+from fleetjolt.jobs.backfill import CRASHES_PER_STEP, DATES_PER_STEP, backfill
 from fleetjolt.jobs.reports import ReportDesk
 from fleetjolt.layouts import FAULT_DICTIONARY
 from fleetjolt.plans.clustering import DEFAULT_SEED
@@ -79,7 +79,7 @@ def refresh_reports(run: Run) -> None:
 
 def run_backfill(run: Run) -> None:
     """File a report for every crash in the table crash_alarms; run it again to resume."""
-    options = {"name": run.args.name, "dates_per_step": run.args.dates_per_step}
+    options = {name: getattr(run.args, name) for name in ("name", "dates_per_step", "crashes_per_step")}
     accounted = backfill(run.desk, *run.read("crash_alarms"), run.args.environment, **options)
     accounted.groupBy("outcome").count().show()
 
@@ -246,6 +246,7 @@ def build_parser() -> argparse.ArgumentParser:
     past = command("backfill", run_backfill)
     past.add_argument("environment", type=int, help=ENVIRONMENT_HELP)
     past.add_argument("--name", default="backfill", help="a new name starts afresh")
+    past.add_argument("--crashes-per-step", type=int, default=CRASHES_PER_STEP, help="a busier day is cut by vehicle")
     past.add_argument("--dates-per-step", type=int, default=DATES_PER_STEP)
 
     stream = command("stream", run_stream)

@@ -1,19 +1,23 @@
 """Reports for a list of past alarms."""
 
-from itertools import batched
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetjolt.functions.times import on_calendar_dates
 from fleetjolt.jobs.reports import HEADLINE_FINDINGS, ReportDesk
+from fleetjolt.jobs.steps import Step, plan_steps
 from fleetjolt.layouts import VEHICLE_DAY
 from fleetjolt.operators.materialize import materialize
 from fleetjolt.plans.alarms import alarmed_days, incomplete_alarms
-from fleetjolt.plans.incidents import dates_of
 from fleetjolt.plans.publishing import missing_data_alerts
+from fleetjolt.streaming.retention import Retention
+
+logger = logging.getLogger(__name__)
 
 DATES_PER_STEP = 100
+CRASHES_PER_STEP = 5_000_000
+"""This bounds the telemetry that is staged at a time, and the work that a stop can lose. It affects no result."""
 
 
 def backfill(
@@ -23,10 +27,11 @@ def backfill(
     *,
     name: str = "backfill",
     dates_per_step: int = DATES_PER_STEP,
+    crashes_per_step: int = CRASHES_PER_STEP,
 ) -> DataFrame:
     """File a report for every crash that the alarms list, and account for each of them.
 
-    The list is worked off in steps of whole days, and progress is recorded after each. Running a backfill of
+    The list is worked off in steps of bounded size, and progress is recorded after each. Running a backfill of
     the same ``name`` again skips the crashes that it has reported and tries the others once more.
     """
     store = desk.store
@@ -39,14 +44,17 @@ def backfill(
         pending = listed.join(progress.read().where("outcome = 'reported'"), list(progress.key), "left_anti")
     pending = materialize(pending.where("crash_date IS NOT NULL"))
 
-    delivery = desk.delivery()
+    delivery, retention = desk.delivery(), Retention(store, "reports", "backfill_alerts", "backfill_progress")
     # Even an empty list takes one step, which creates the tables.
-    for step in list(batched(dates_of(pending), dates_per_step)) or [()]:
-        crashes = pending.where(on_calendar_dates("crash_date", step)).selectExpr("*", "bigint(NULL) AS request_id")
+    steps = plan_steps(pending, dates_per_step, crashes_per_step) or [Step()]
+    for number, step in enumerate(steps, 1):
+        logger.info("%s: step %d of %d has %d crashes", name, number, len(steps), step.crashes)
+        crashes = pending.where(step.condition).selectExpr("*", "bigint(NULL) AS request_id")
         outcomes, uploads = desk.file_reports(crashes, delivery)
         without_data = outcomes.where("outcome = 'no_data'").select(VEHICLE_DAY)
         store.table("backfill_alerts").add_unseen(missing_data_alerts(without_data, uploads), VEHICLE_DAY)
         progress.add(outcomes.select(*progress.key, "outcome", "reportid", "ts"))
+        retention.after_batch()
 
     accounted = listed.join(progress.read(), list(progress.key), "left").selectExpr(
         *VEHICLE_DAY, "alarms", "coalesce(outcome, 'no_data') AS outcome", "reportid", "ts"
