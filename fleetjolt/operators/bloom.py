@@ -7,6 +7,7 @@ code that Spark generates for the scan.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -47,18 +48,33 @@ class KeyFilter:
 
     def sift(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """All rows whose ``key`` is in the filter, and a few others. Nulls are equal, and nothing is shuffled."""
+        return self._judged(rows, key, passing=True)
+
+    def rejects(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Exactly the rows that ``sift`` drops."""
+        return self._judged(rows, key, passing=False)
+
+    def _judged(self, rows: DataFrame, key: Sequence[str], passing: bool) -> DataFrame:
         word = F.get(self.words.scalar(), F.expr(_word(self.size)))
         lacking = F.expr(_BITS_OF_KEY).bitwiseAND(F.bitwise_not(word))
         hashed = rows.selectExpr("*", f"{evaluated_once(_hash(key, self.types))} AS _hash")
-        return hashed.where(lacking == 0).drop("_hash")
+        return hashed.where(lacking == 0 if passing else lacking != 0).drop("_hash")
+
 
+def sifted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: Literal["inner", "left", "left_anti"] = "inner"
+) -> DataFrame:
+    """A join that shuffles none of the ``rows`` if ``lookup`` is small, and otherwise little but its matches.
 
-def sifted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner join that shuffles none of the ``rows`` if ``lookup`` is small, and otherwise little but its matches."""
+    Where rows without a match are kept, they then bypass the shuffle in a second scan. So ``rows`` should be a stored
+    table, or cheap to compute and the same each time.
+    """
     lookup, measured = lookup_side_measured(lookup)
-    if not measured["broadcast"]:
-        rows = KeyFilter.of(lookup, key, measured["count"]).sift(rows, key)
-    return rows.join(lookup, list(key))
+    if measured["broadcast"]:
+        return rows.join(lookup, list(key), how)
+    keys = KeyFilter.of(lookup, key, measured["count"])
+    joined = keys.sift(rows, key).join(lookup, list(key), how)
+    return joined if how == "inner" else joined.unionByName(keys.rejects(rows, key), allowMissingColumns=True)
 
 
 def _hash(key: Sequence[str], types: Sequence[str]) -> str:

@@ -26,15 +26,14 @@ def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return materialize(rows.observe(observation, *metrics)), observation.get
 
 
-def without_estimates(stored: DataFrame) -> DataFrame:
-    """Materialised rows without the size that Spark had guessed for them, for loops that join their own results.
+def written(rows: DataFrame, folder: str) -> DataFrame:
+    """Run the plan now and continue from a new Parquet folder, for loops that join their own results.
 
-    The guess for a join is the product of its sides, and a checkpoint hands it on. Its digits thus multiply with
-    every iteration, until planning spends its time and memory on that one number.
+    Spark's guess for the size of a join is the product of its sides, and a checkpoint hands it on. Its digits would
+    multiply with every iteration, until planning spends its time and memory on that one number. Files have a real size.
     """
-    spark, source = stored.sparkSession, stored._jdf
-    rows = source.queryExecution().toRdd()
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, source.schema(), False), spark)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:

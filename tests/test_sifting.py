@@ -6,7 +6,7 @@ from fleetjolt.layouts import CONFIG_LINES
 from fleetjolt.operators import bloom
 from fleetjolt.operators.bloom import KeyFilter, sifted_join
 from fleetjolt.operators.keys import Keys
-from fleetjolt.operators.materialize import BROADCAST_SETTING, materialize, without_estimates
+from fleetjolt.operators.materialize import BROADCAST_SETTING, written
 from fleetjolt.plans import vehicle
 from fleetjolt.plans.incidents import Incidents
 from fleetjolt.rules import AT_IMPACT, Span
@@ -45,6 +45,15 @@ def test_lookups_shuffle_little_but_their_matches(spark):
         assert_same_rows(found.collect(), wanted.collect())
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_rows_without_a_match_bypass_the_shuffle(spark, how):
+    rows = spark.range(10_000).selectExpr("id AS number", "nullif(id div 2, 0) AS key")
+    lookup = spark.range(0, 5000, 100).selectExpr("nullif(id, 0) AS key", "-id AS found")
+    joined = sifted_join(rows, lookup, ["key"], how)
+    assert max(measured(joined, "Exchange", "shuffleRecordsWritten")) < 200
+    assert_same_rows(joined.collect(), rows.join(lookup, "key", how).collect())
+
+
 @pytest.mark.parametrize("span", [AT_IMPACT, Span(-10_000, 0), Span(-3_500, 10_001)])
 def test_a_pass_shuffles_only_the_rows_near_an_impact(spark, span):
     # The second vehicle's clock is before 1970, and the third's span crosses it.
@@ -80,8 +89,8 @@ def test_timelines_spread_over_all_tasks(spark, configure):
     assert_same_rows(vehicle.timeline(incidents, shown).collect(), rows)
 
 
-def test_a_loop_of_joins_can_forget_its_estimates(spark):
+def test_a_loop_of_joins_can_forget_its_estimates(spark, tmp_path):
     rows = spark.range(5)
-    for _ in range(4):
-        rows = without_estimates(materialize(rows.join(rows, "id").join(rows, "id")))
+    for number in range(4):
+        rows = written(rows.join(rows, "id").join(rows, "id"), str(tmp_path / str(number)))
     assert rows.count() == 5 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
