@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from fleetjolt.functions.sql import columns
-from fleetjolt.llm.corpus import settle
-from fleetjolt.operators.materialize import lookup_side, without_estimates
+from fleetjolt.operators.materialize import lookup_side, written
+from fleetjolt.session import new_run_folder
+from fleetjolt.sources.files import remove_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,17 +15,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     share of the nodes is expected to vanish, so even a long chain takes a logarithmic number of rounds. A node's
     neighbours are only ever aggregated, never gathered.
     """
-    rounds: list[DataFrame] = []
-    links, remaining = _proper(links)
-    while remaining or not rounds:
-        moves = lookup_side(
-            links.selectExpr("explode(array(a, b)) AS node", f"IF({_precedes(len(rounds))}, a, b) AS near")
-            .groupBy("node")
-            .agg(*columns(leader=f"min_by(near, {precedence('near', len(rounds))})"))
-        )
-        rounds.append(moves)
-        moved = links.join(moves.toDF("a", "new_a"), "a").join(moves.toDF("b", "new_b"), "b")
-        links, remaining = _proper(moved.selectExpr("new_a AS a", "new_b AS b"))
+    folder = new_run_folder(links.sparkSession, "links")
+    try:
+        rounds = _contractions(links, folder)
+    finally:
+        remove_folder(links.sparkSession, folder)
 
     leaders = rounds.pop()
     for moves in reversed(rounds):
@@ -42,6 +37,21 @@ def _precedes(round_number: int) -> str:
     return f"{precedence('a', round_number)} < {precedence('b', round_number)}"
 
 
-def _proper(links: DataFrame) -> tuple[DataFrame, int]:
-    stored, measured = settle(links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    return without_estimates(stored), measured["count"]
+def _contractions(links: DataFrame, folder: str) -> list[DataFrame]:
+    """The checkpointed moves of each round. The links that are left for it are written under ``folder``."""
+    rounds: list[DataFrame] = []
+    links = written(_proper(links), f"{folder}/0")
+    while not (rounds and links.isEmpty()):
+        moves = lookup_side(
+            links.selectExpr("explode(array(a, b)) AS node", f"IF({_precedes(len(rounds))}, a, b) AS near")
+            .groupBy("node")
+            .agg(*columns(leader=f"min_by(near, {precedence('near', len(rounds))})"))
+        )
+        rounds.append(moves)
+        moved = links.join(moves.toDF("a", "new_a"), "a").join(moves.toDF("b", "new_b"), "b")
+        links = written(_proper(moved.selectExpr("new_a AS a", "new_b AS b")), f"{folder}/{len(rounds)}")
+    return rounds
+
+
+def _proper(links: DataFrame) -> DataFrame:
+    return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
