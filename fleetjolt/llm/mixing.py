@@ -6,9 +6,7 @@ part in that. The documents are read once to sum it and once to be sampled, and
 """
 
 import logging
-import zlib
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetjolt.functions.sql import columns, literal, record
 from fleetjolt.llm.batches import map_texts, values
 from fleetjolt.llm.corpus import DOCUMENT_KEY
+from fleetjolt.llm.topics import Topics
 from fleetjolt.llm.words import folded
 from fleetjolt.operators.materialize import lookup_side, lookup_side_measured, materialize, materialize_measured
 
@@ -32,27 +31,21 @@ others make up the rest."""
 MAX_LOCAL_CELLS = 100_000
 """A table of up to this many cells is raked in memory. A larger one takes the same steps as Spark jobs."""
 
-_KEYWORD_BYTES = 5
-
 
 def with_words_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:
     """Add whichever of ``n_words`` and ``topic`` the documents lack. Their own columns stay as they are.
 
-    The topic is a hash bucket of the text's keyword: its most frequent word of five or more bytes, the earliest on
-    ties. A text without such a word has a null topic.
+    That many ``Topics`` are fitted now, within each ``lang`` if there is one. A text without words has a null topic.
     """
-
-    def describe(texts: pa.Array) -> Iterator[tuple[int, int | None]]:
-        for text in values(texts):
-            words = folded(text).split()
-            keywords = Counter([word for word in words if len(word) >= _KEYWORD_BYTES])
-            yield len(words), zlib.crc32(keywords.most_common(1)[0][0]) % topics if keywords else None
-
-    if not (lacking := [name for name in ("n_words", "topic") if name not in map(str.lower, docs.columns)]):
+    present = {name.lower() for name in docs.columns}
+    if "topic" not in present:
+        labelled = Topics(topics).label(docs, "lang" if "lang" in present else "NULL")
+        return labelled.select("row.*", *(name for name in ("n_words", "topic") if name not in present))
+    if "n_words" in present:
         return docs
-    found = map_texts("text", describe, "struct<n_words: bigint, topic: int>")
+    words = map_texts("text", lambda texts: (len(folded(text).split()) for text in values(texts)), "bigint")
     # The generator keeps later filters from each getting their own copy of the function.
-    return docs.select(F.struct("*").alias("row"), F.inline(F.array(found))).select("row.*", *lacking)
+    return docs.select("*", F.explode(F.array(words)).alias("n_words"))
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,6 @@
 """Raking against closed forms, and sampling against the raked rates."""
 
 import random
-import zlib
 from collections import Counter
 
 import pytest
@@ -88,18 +87,16 @@ def test_a_value_that_runs_out_gives_even_its_smallest_cell_at_once(spark, monke
 def test_words_and_topics_of_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "a b"), (None, "First engine, engine"), (5, "first " * 9 + "Engine " * 200_000)]
     docs = documents(spark, [*rows, rows[3]])
-    described = with_words_and_topic(docs, topics=1000)
+    described = with_words_and_topic(docs, topics=2)
     assert described.columns == [*docs.columns, "n_words", "topic"]
     found = {row.doc_id: (row.n_words, row.topic) for row in described.collect()}
-    engine = found[None][1]
-    assert engine is not None
-    assert found == {1: (0, None), 2: (0, None), 3: (2, None), None: (3, engine), 5: (200_009, engine)}
+    assert found == {1: (0, None), 2: (0, None), 3: (2, 1), None: (3, 0), 5: (200_009, 0)}
     assert Mixture.rake(described, {"topic": 1}, "n_words", 1).sample(described).count() == 6
 
 
-def test_the_earliest_keyword_wins_a_tie_and_a_caller_s_columns_are_used(spark):
-    tied = with_words_and_topic(documents(spark, ["wheel brake brake wheel"]), topics=1000)
-    assert tied.first().topic == zlib.crc32(b"wheel") % 1000
+def test_a_caller_s_columns_are_used(spark):
+    counted = with_words_and_topic(documents(spark, ["wheel, brake"]).selectExpr("*", "'cars' AS Topic"))
+    assert counted.select("topic", "n_words").collect() == [("cars", 2)]
     own = ["'en' AS lang", "'web' AS source", "IF(doc_id < 20, 'medicine', 'sport') AS topic", "'x' AS rate"]
     docs = documents(spark, ["some text"] * 400).selectExpr("*", *own, "IF(doc_id > 0, '10', 'many') AS n_words")
     mixed = queries.mix(docs)
