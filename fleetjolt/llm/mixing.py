@@ -100,21 +100,23 @@ class Mixture:
             logger.warning("the mixture misses one of its targets by %.2f %%", 100 * error)
         return cls(tuple(targets), table.rows().select("cell", "tokens", "rate"), error)
 
-    def sample(self, docs: DataFrame, seed: int = 0, rate_column: str | None = "rate") -> DataFrame:
+    def sample(
+        self, docs: DataFrame, seed: int = 0, rate_column: str | None = "rate", key: str = DOCUMENT_KEY
+    ) -> DataFrame:
         """Draw each row as often on average as its cell's rate says, and set any ``rate_column`` to that rate.
 
-        The draw is a hash of id, text and seed, so it survives retries and repartitioning, and repeated rows
-        stay or go together. Rows of a cell that the mixture does not have are never drawn.
+        The draw is a hash of the seed and the ``key``, by default id and text, so it survives retries and
+        repartitioning, and repeated rows stay or go together. Rows of a cell that the mixture lacks are never drawn.
         """
-        chance = f"shiftrightunsigned(xxhash64({seed}L, {DOCUMENT_KEY}), 11) / {2**53}D"
-        row = F.col("row").withField(rate_column, F.col("rate")) if rate_column else F.col("row")
-        return (
-            docs.selectExpr("struct(*) AS row", f"{_cell(self.dimensions)} AS cell", f"{chance} AS chance")
-            .join(lookup_side(self.cells.select("cell", "rate")), "cell")
-            .selectExpr("*", "explode(array_repeat(true, int(ceil(rate - chance)))) AS drawn")
-            .select(row.alias("row"))
-            .select("row.*")
+        chance = f"shiftrightunsigned(xxhash64({seed}L, {key}), 11) / {2**53}D"
+        # Names longer than the caller's cannot clash. Nesting the row instead would keep Spark from pruning it.
+        cell, rate, copy = ("_" * max(map(len, docs.columns)) + name for name in ("cell", "rate", "copy"))
+        drawn = (
+            docs.withColumn(cell, F.expr(_cell(self.dimensions)))
+            .join(lookup_side(self.cells.select("cell", "rate").toDF(cell, rate)), cell)
+            .withColumn(copy, F.expr(f"explode(array_repeat(true, int(ceil({rate} - {chance}))))"))
         )
+        return (drawn.withColumn(rate_column, F.col(rate)) if rate_column else drawn).drop(cell, rate, copy)
 
 
 def _cell(dimensions: tuple[str, ...]) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetjolt.llm import backoff, contamination, minhash, search, simhash, substrings, token_counts
+from fleetjolt.llm.corpus import DOCUMENT_KEY
 from fleetjolt.llm.credentials import CANDIDATE, RULES, SecretScanner
 from fleetjolt.llm.filter_audit import HEURISTICS, FilterSet
 from fleetjolt.llm.infilling import Infilling
@@ -40,14 +41,14 @@ def fit_quality(spark: SparkSession, docs: DataFrame, folder: str) -> QualityCla
     return QualityClassifier.fit(docs, table(spark, folder, "labels").where(f"NOT {HELD_OUT}"))
 
 
-def mix(docs: DataFrame) -> DataFrame:
+def mix(docs: DataFrame, key: str = DOCUMENT_KEY) -> DataFrame:
     """Half of the documents' words, with the shares of sources, languages and topics brought closer together.
 
     The documents' own ``n_words`` and ``topic`` count where they have them. Those two and ``rate`` are added where not.
     """
     described = with_words_and_topic(docs)
     mixture = Mixture.rake(described, MIXTURE_TARGETS, "n_words", MIXTURE_BUDGET_SHARE)
-    return mixture.sample(described, rate_column=None if "rate" in map(str.lower, docs.columns) else "rate")
+    return mixture.sample(described, rate_column=None if "rate" in map(str.lower, docs.columns) else "rate", key=key)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +99,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def raked_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that ``mix`` draws, with their cell, their words and their probability."""
-    return mix(table(spark, folder, "documents")).select("doc_id", "source", "lang", "topic", "n_words", "rate")
+    # With the key taken at the scan, no text has to travel to its topic.
+    keyed = table(spark, folder, "documents").withColumn("doc", F.expr(DOCUMENT_KEY))
+    return mix(keyed, key="doc").select("doc_id", "source", "lang", "topic", "n_words", "rate")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ Languages share hardly any words, so clusters over all of them would only find t
 clusters of its own instead, numbered by size: topic 0 is whatever most texts of that language are about.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from fleetjolt.llm.batches import slices, text_blocks, values
 from fleetjolt.llm.corpus import text_bytes
-from fleetjolt.llm.words import HashedTexts, folded
-from fleetjolt.operators.materialize import lookup_side, materialize, materialize_measured
+from fleetjolt.llm.words import combined_hash, folded
+from fleetjolt.operators.materialize import lookup_side, materialize_measured
 
 TERMS = 2**15
 DIMENSIONS = 256
@@ -31,9 +32,12 @@ STRATA = 512
 _KEY = ["text_hash", "text_size", "stratum"]
 _FACTS = "text_hash bigint, text_size int, stratum int, n_words bigint"
 _LENGTH = 127
-_TERMS_PER_BLOCK = 2**20
+_BLOCK_BYTES = 2**18
+_TERMS_PER_BLOCK = 2**17
+_POINTS_PER_TASK = 50_000
 _CANDIDATES_PER_TOPIC = 24
 _SIGNS = np.random.RandomState(0).choice([-1.0, 1.0], TERMS)
+_PAIR_HASHES = np.random.RandomState(1).randint(2**32, size=2**16, dtype=np.uint32)
 
 Centroids = dict[int, np.ndarray]
 """For each stratum, a row for each of its clusters."""
@@ -146,15 +150,16 @@ def _points(texts: DataFrame) -> DataFrame:
                 packed = pa.array(map(bytes, scaled), pa.binary())
                 yield block.select([*_KEY, "n_words"]).append_column("vector", packed)
 
-    return materialize(counted.mapInArrow(fold, f"{_FACTS}, vector binary").distinct())
+    distinct = counted.mapInArrow(fold, f"{_FACTS}, vector binary").distinct()
+    points, found = materialize_measured(distinct, count="count(*)")
+    return points.coalesce(max(math.ceil(found["count"] / _POINTS_PER_TASK), 1))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's distinct hashed words and their counts, which are scaled down together if one exceeds a byte."""
-    for block in text_blocks(batches):
-        words = HashedTexts.of(pa.array(map(folded, values(block["text"])), pa.binary()))
-        occurrences = words.per_word(np.arange(len(block)) * TERMS) + (words.vocabulary % TERMS)[words.codes]
-        distinct, counts = np.unique(occurrences, return_counts=True)
+    for block in text_blocks(batches, _BLOCK_BYTES):
+        words, lengths = _hashed_words(block["text"])
+        distinct, counts = np.unique(np.repeat(np.arange(len(block)) * TERMS, lengths) + words, return_counts=True)
         owners, terms = np.divmod(distinct, TERMS)
         highest = np.full(len(block), np.iinfo(np.int8).max)
         np.maximum.at(highest, owners, counts)
@@ -163,13 +168,25 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 **{name: block[name] for name in _KEY},
-                "n_words": words.lengths,
+                "n_words": lengths,
                 "terms": pa.ListArray.from_arrays(edges, terms.astype(np.int16)),
                 "counts": pa.ListArray.from_arrays(edges, scaled.astype(np.int8)),
             }
         )
 
 
+def _hashed_words(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The term of every word, from a sum over its pairs of bytes, and each text's number of words."""
+    spaced = [folded(text) + b" " for text in values(texts)]
+    content = np.frombuffer(b"".join([b" ", *spaced]), np.uint8)
+    in_word = content != ord(" ")
+    starts = np.flatnonzero(in_word[1:] > in_word[:-1])
+    pairs = _PAIR_HASHES.take(content[:-1].astype(np.uint16) << 8 | content[1:]) * in_word[1:]
+    sums = np.diff(np.append(np.uint32(0), pairs.cumsum(dtype=np.uint32))[np.append(starts, len(pairs))])
+    lengths = np.diff(starts.searchsorted(np.cumsum([0, *map(len, spaced)])))
+    return combined_hash([sums.astype(np.int64)]) % TERMS, lengths
+
+
 def _summed(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, int]) -> np.ndarray:
     """A matrix to which ``add`` has added every batch. Each task fills its own, and Spark sums them line by line."""
 

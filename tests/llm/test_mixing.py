@@ -8,7 +8,9 @@ import pytest
 from fleetjolt.llm import mixing, queries
 from fleetjolt.llm.corpus import DOCUMENT_KEY
 from fleetjolt.llm.mixing import Mixture, with_words_and_topic
-from tests.llm.builders import documents
+from fleetjolt.operators.materialize import BROADCAST_SETTING
+from tests.llm.builders import documents, prose
+from tests.measuring import measured
 
 LAYOUT = "doc_id bigint, text string, source string, lang string, topic int, tokens bigint"
 
@@ -119,6 +121,16 @@ def test_the_query_equals_a_plain_raking_and_draw(spark, samples):
     assert dict(queries.mix(docs).select("doc_id", "rate").collect()) == pytest.approx(expected, rel=1e-3)
 
 
+def test_the_query_shuffles_no_text(spark, configure, tmp_path):
+    configure({BROADCAST_SETTING: "-1"})
+    texts = [prose(seed, 2000) for seed in range(40)]
+    docs = documents(spark, texts).selectExpr("*", "'en' AS lang", "'web' AS source")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    drawn = queries.raked_sample(spark, str(tmp_path))
+    assert sum(measured(drawn, "Exchange", "dataSize")) < sum(map(len, texts)) / 10
+    assert 10 < len(drawn.collect()) < 30
+
+
 def test_an_empty_table(spark):
     docs = corpus(spark, [])
     assert Mixture.rake(docs, {"source": 0.5, "lang": 0.5}, "tokens", 0.5).sample(docs).collect() == []
