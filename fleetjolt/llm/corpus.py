@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetjolt.operators.materialize import lookup_side, materialize_measured
+from fleetjolt.functions.sql import columns
+from fleetjolt.operators.bloom import sifted_join
+from fleetjolt.operators.materialize import materialize_measured
 from fleetjolt.operators.ordered import first_per_key
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -18,15 +20,23 @@ def text_bytes(text: Column | str = "text") -> Column:
     return F.coalesce(column.cast("string"), F.lit("")).cast("binary")
 
 
-def only_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row for each document whose ``DOCUMENT_KEY`` is in the column ``doc`` of ``chosen``."""
-    once = first_per_key(_keyed(docs), ["doc"], "xxhash64(string(row))")
-    return once.join(lookup_side(chosen.select("doc").distinct()), "doc", "left_semi").select("row.*")
+def first_of_groups(docs: DataFrame, grouped: DataFrame) -> DataFrame:
+    """One row for each group, given every row's ``DOCUMENT_KEY`` as ``doc`` and that of its group's ``first``.
+
+    A row that is its group's first and is not repeated stays where it is, so most texts are never shuffled.
+    """
+    verdicts = grouped.groupBy("doc").agg(*columns(copies="count(*)", leads="bool_or(doc = first)"))
+    contested, found = settle(verdicts.where("copies > 1 OR NOT leads"), repeated="count_if(leads)")
+    kept = without_documents(docs, contested)
+    if not found["repeated"]:
+        return kept
+    repeated = sifted_join(_keyed(docs), contested.where("leads").select("doc"), ["doc"])
+    return kept.union(first_per_key(repeated, ["doc"], "xxhash64(string(row))").select("row.*"))
 
 
 def without_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows whose ``DOCUMENT_KEY`` is not in the column ``doc`` of ``chosen``."""
-    return _keyed(docs).join(lookup_side(chosen.select("doc").distinct()), "doc", "left_anti").select("row.*")
+    """The rows whose ``DOCUMENT_KEY`` is not in the column ``doc`` of ``chosen``. Hardly any of them is shuffled."""
+    return sifted_join(_keyed(docs), chosen.select("doc").distinct(), ["doc"], "left_anti").select("row.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

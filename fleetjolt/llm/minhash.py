@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fleetjolt.functions.sql import columns
 from fleetjolt.llm.batches import text_blocks
 from fleetjolt.llm.components import connected_components, precedence
-from fleetjolt.llm.corpus import DOCUMENT_KEY, only_documents, settle, text_bytes
+from fleetjolt.llm.corpus import DOCUMENT_KEY, first_of_groups, settle, text_bytes
 from fleetjolt.llm.signatures import SIGNED, MinHash
 from fleetjolt.operators.bloom import KeyFilter, sifted_join
 from fleetjolt.operators.materialize import lookup_side
@@ -48,7 +48,7 @@ def near_duplicate_groups(docs: DataFrame, sketch: MinHash = _DEFAULT) -> DataFr
 
 def drop_near_duplicates(docs: DataFrame, sketch: MinHash = _DEFAULT) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, with the smallest id; a hash breaks ties."""
-    return only_documents(docs, _with_first(docs, sketch).where("doc = first"))
+    return first_of_groups(docs, _with_first(docs, sketch))
 
 
 def _with_first(docs: DataFrame, sketch: MinHash) -> DataFrame:

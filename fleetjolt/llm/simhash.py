@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fleetjolt.functions.sql import array_of, columns
 from fleetjolt.llm.batches import flat_map, map_texts, slices, values
 from fleetjolt.llm.components import connected_components
-from fleetjolt.llm.corpus import DOCUMENT_KEY, only_documents
+from fleetjolt.llm.corpus import DOCUMENT_KEY, first_of_groups
 from fleetjolt.operators.materialize import lookup_side, lookup_side_measured, materialize
 
 BITS = 64
@@ -67,8 +67,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_bucket: int = 1024
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, with the smallest id; a hash breaks ties."""
-    grouped = _with_first(docs, shingle_words, max_distance, max_bucket)
-    return only_documents(docs, grouped.where("doc = first"))
+    return first_of_groups(docs, _with_first(docs, shingle_words, max_distance, max_bucket))
 
 
 def _with_first(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
