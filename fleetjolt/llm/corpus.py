@@ -1,11 +1,13 @@
 """Telling documents apart, choosing among them, and storing the steps of a job over them."""
 
-from pyspark.sql import Column, DataFrame
+from threading import Lock
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetjolt.functions.sql import columns
 from fleetjolt.operators.bloom import sifted_join
-from fleetjolt.operators.materialize import materialize_measured
+from fleetjolt.operators.materialize import materialize
 from fleetjolt.operators.ordered import first_per_key
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -13,6 +15,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 DOCUMENT_KEY = "struct(bigint(doc_id) AS id, xxhash64(string(text)) AS text_hash)"
 """Identifies a document even where ids are null or repeated: rows with the same id and text are one document."""
 
+_SETTING_LOCK = Lock()
+
 
 def text_bytes(text: Column | str = "text") -> Column:
     """A text as UTF-8; null is empty."""
@@ -49,10 +53,21 @@ def settle(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     Spark would otherwise keep those files until a garbage collection happens to find them, and a job of several
     large steps would need disk for all of them at once.
     """
+    observation = Observation()
+    observed = rows.observe(observation, *columns(count="count(*)", **aggregates))
+    return materialize(_freeing_shuffles(observed)), observation.get
+
+
+def _freeing_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows, as a DataFrame whose shuffle files go when its action ends.
+
+    A DataFrame takes that choice from the session as it is made, so the session is as it was while the job runs.
+    """
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        return materialize_measured(rows, count="count(*)", **aggregates)
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+    with _SETTING_LOCK:
+        before = settings.get(SHUFFLE_CLEANUP_SETTING)
+        settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            return rows.selectExpr("*")
+        finally:
+            settings.set(SHUFFLE_CLEANUP_SETTING, before)

@@ -1,6 +1,7 @@
-"""Choosing among documents moves only those that are in question."""
+"""Choosing among documents moves only those that are in question, and a stored step frees its shuffles."""
 
-from fleetjolt.llm.corpus import DOCUMENT_KEY, first_of_groups
+from fleetjolt.llm import corpus
+from fleetjolt.llm.corpus import DOCUMENT_KEY, SHUFFLE_CLEANUP_SETTING, first_of_groups
 from fleetjolt.operators.materialize import BROADCAST_SETTING
 from tests.comparing import assert_same_rows
 from tests.llm.builders import documents
@@ -16,3 +17,18 @@ def test_only_duplicates_and_repeated_rows_are_shuffled(spark, configure):
     assert firsts.columns == docs.columns
     assert max(measured(firsts, "Exchange", "shuffleRecordsWritten")) < 20
     assert_same_rows([row[:2] for row in firsts.collect()], kept)
+
+
+def test_only_the_settled_rows_free_their_shuffles(spark, monkeypatch):
+    materialize, seen = corpus.materialize, []
+
+    def cleanup_of(rows) -> str:
+        return rows._jdf.queryExecution().shuffleCleanupMode().toString()
+
+    def watched(rows):
+        seen.extend([cleanup_of(rows), cleanup_of(spark.range(1)), spark.conf.get(SHUFFLE_CLEANUP_SETTING)])
+        return materialize(rows)
+
+    monkeypatch.setattr(corpus, "materialize", watched)
+    assert corpus.settle(spark.range(10).repartition(3))[1] == {"count": 10}
+    assert seen == ["RemoveShuffleFiles", "DoNotCleanup", "false"]
