@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from fleetjolt.jobs import analyses, assessments, catch_up, exports, fault_tables, maintenance
 from fleetjolt.jobs.backfill import CRASHES_PER_STEP, DATES_PER_STEP, backfill
-from fleetjolt.jobs.reports import ReportDesk
+from fleetjolt.jobs.reports import REQUEST_KEY, ReportDesk
 from fleetjolt.layouts import FAULT_DICTIONARY
+from fleetjolt.operators.keys import Keys
 from fleetjolt.plans.clustering import DEFAULT_SEED
 from fleetjolt.plans.incidents import Incidents
 from fleetjolt.plans.publishing import DEFAULT_RECIPIENT, RECIPIENT_LISTS
@@ -24,6 +25,7 @@ from fleetjolt.sources.store import Store
 from fleetjolt.sources.text_lists import read_list_file
 from fleetjolt.sources.warehouse import Warehouse
 from fleetjolt.streaming import alarms, fault_mapping, requests, telemetry
+from fleetjolt.streaming.retention import Retention
 from fleetjolt.streaming.running import wait_for
 
 ENVIRONMENT_HELP = "0 development, 1 staging, 2 production, any other a branch"
@@ -68,8 +70,9 @@ def report_one(run: Run) -> None:
         [request_id, run.args.vin, run.args.date, run.args.environment],
     )
     run.desk.answer(request)
-    answer = run.store.table("answers").read().where(f"request_id = {request_id}")
+    answer = run.store.table("answers").lookup(Keys.of(request, REQUEST_KEY))
     run.desk.with_stored_findings(answer, "post_summary").show(truncate=False, vertical=True)
+    Retention(run.store, *requests.DESK_TABLES).after_batch()
 
 
 def refresh_reports(run: Run) -> None:

@@ -1,7 +1,7 @@
 """Result tables on plain Parquet that change wholly or not at all."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ from fleetjolt.functions.times import calendar_date
 from fleetjolt.operators.keys import Keys, with_key_struct
 from fleetjolt.operators.ordered import first_per_key
 from fleetjolt.sources.files import is_file, matching_names, read_text, write_text
+from fleetjolt.sources.shelves import following, newest_first
 
 PERIODS = {"crash_day": 1, "crash_month": 100}
 """What a table can be partitioned by, and the number by which that divides ``crash_date``."""
@@ -91,19 +92,19 @@ class VersionedTable:
             self._write(self._rows(contents._replace(partitions=crowded)), "compacted")
 
     def versions(self) -> list[str]:
-        """The names of all version folders, oldest first."""
-        return matching_names(self.spark, self.path, "[0-9]" * 10 + "-*")
+        """The paths of all versions within the table, oldest first. Reading and writing do not need this listing."""
+        return sorted(newest_first(self.spark, self.path))
 
-    def superseded_folders(self) -> list[str]:
-        """The versions that hold nothing current, oldest first, for a retention policy to dispose of."""
+    def superseded_folders(self, among: Iterable[str] | None = None) -> list[str]:
+        """Of some or all versions, those that hold nothing current, oldest first, for retention to dispose of."""
         newest, _, _, partitions = self._contents()
-        unused = set(self.versions()).difference(*partitions.values())
+        unused = set(self.versions() if among is None else among).difference(*partitions.values())
         return [f"{self.path}/{version}" for version in sorted(unused) if version < newest]
 
     def _contents(self, dates: Sequence[int] | None = None) -> _Contents:
         """Each version notes what the table held before it, so no older one has to be listed."""
-        complete = (name for name in reversed(self.versions()) if is_file(self.spark, f"{self.path}/{name}/_SUCCESS"))
-        if not (version := next(complete, "")):
+        versions = newest_first(self.spark, self.path)
+        if not (version := next((one for one in versions if is_file(self.spark, f"{self.path}/{one}/_SUCCESS")), "")):
             return _Contents("", {}, self.period, {})
         schema, period, partitions = json.loads(read_text(self.spark, f"{self.path}/{version}/_table.json"))
         for name in matching_names(self.spark, f"{self.path}/{version}", "*=*") if period else [""]:
@@ -130,8 +131,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         _, _, period, earlier = self._contents()
-        number = max((int(name.partition("-")[0]) for name in self.versions()), default=0) + 1
-        folder, writer = f"{self.path}/{number:010d}-{kind}", rows.write
+        folder, writer = f"{self.path}/{following(next(newest_first(self.spark, self.path), None), kind)}", rows.write
         if period:
             dated = rows.selectExpr("*", f"{calendar_date('crash_date')} div {PERIODS[period]} AS {period}")
             dealt = dated.repartitionByRange(period, *self.order) if self.order else dated.hint("rebalance", period)

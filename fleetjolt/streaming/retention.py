@@ -1,10 +1,12 @@
 """Keeping the tables of a stream at a steady number of folders, however long it runs."""
 
 from collections import deque
-from itertools import takewhile
+from itertools import islice
 
 from fleetjolt.sources.files import remove_folder
+from fleetjolt.sources.shelves import newest_first
 from fleetjolt.sources.store import Store
+from fleetjolt.sources.versioned import VersionedTable
 
 MAX_TABLE_VERSIONS = 50
 """A table is compacted once it has gained more versions than this. Only the days that they added to are rewritten."""
@@ -16,7 +18,7 @@ GRACE_BATCHES = 20
 class Retention:
     """Compacts some tables of a store, and removes the versions that this run wrote and has superseded.
 
-    What other runs wrote is never removed; the command ``compact`` lists it.
+    What other runs wrote is never removed, and only its newest part is looked at; the command ``compact`` lists it all.
     """
 
     def __init__(self, store: Store, *tables: str) -> None:
@@ -25,12 +27,20 @@ class Retention:
 
     def after_batch(self) -> None:
         """Do whatever has become due."""
-        for table in self._tables:
-            gained = list(takewhile(lambda version: not version.endswith("-compacted"), reversed(table.versions())))
-            if len(gained) > MAX_TABLE_VERSIONS:
-                table.compact()
-        self._superseded.append({folder for table in self._tables for folder in table.superseded_folders()})
+        for table in filter(_is_due, self._tables):
+            table.compact()
+        self._superseded.append({folder for table in self._tables for folder in _own_superseded(table)})
         if len(self._superseded) > GRACE_BATCHES:
             for folder in self._superseded.popleft() & self._store.written:
                 remove_folder(self._store.spark, folder)
                 self._store.written.remove(folder)
+
+
+def _is_due(table: VersionedTable) -> bool:
+    recent = list(islice(newest_first(table.spark, table.path), MAX_TABLE_VERSIONS + 1))
+    return len(recent) > MAX_TABLE_VERSIONS and not any(version.endswith("-compacted") for version in recent)
+
+
+def _own_superseded(table: VersionedTable) -> list[str]:
+    within = f"{table.path}/"
+    return table.superseded_folders(path.removeprefix(within) for path in table.written if path.startswith(within))

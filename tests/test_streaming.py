@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from fleetjolt.cli import main
 from fleetjolt.jobs.reports import ReportDesk
 from fleetjolt.operators.frames import HAS_FRAME_KEY
-from fleetjolt.sources import versioned
+from fleetjolt.sources import shelves, versioned
 from fleetjolt.sources.store import Store
 from fleetjolt.sources.warehouse import Warehouse
 from fleetjolt.streaming import alarms, fault_mapping, requests, retention, telemetry
@@ -172,6 +172,7 @@ def test_listings_stop_growing_and_only_the_run_s_own_folders_are_removed(spark,
         return names
 
     monkeypatch.setattr(versioned, "matching_names", counted)
+    monkeypatch.setattr(shelves, "matching_names", counted)
     monkeypatch.setattr(retention.Retention, "after_batch", lambda self: after_batch(self) or listed.append(0))
     monkeypatch.setattr(retention, "MAX_TABLE_VERSIONS", 2)
     monkeypatch.setattr(retention, "GRACE_BATCHES", 1)
