@@ -11,10 +11,12 @@ from fleetjolt.streaming.lateness import warn_of_untimely_rows
 
 POLL_SECONDS = 5
 
+PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+JOIN_FORMAT_SETTING = "spark.sql.streaming.join.stateFormatVersion"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    PROVIDER_SETTING: ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 """State grows with the telemetry within the lateness bound, so it is kept on disk unless the session says otherwise."""
@@ -42,6 +44,9 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
 
 def _unset_defaults(spark: SparkSession) -> dict[str, str]:
     defaults = dict(STATE_DEFAULTS)
+    if spark.conf.get(PROVIDER_SETTING, ROCKSDB) == ROCKSDB:
+        # A join then loads and commits one store per partition instead of four. Older checkpoints keep their format.
+        defaults[JOIN_FORMAT_SETTING] = "3"
     if is_single_machine(spark):
         # Every partition opens its own state stores, and Spark's default of 200 overwhelms one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

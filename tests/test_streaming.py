@@ -16,7 +16,7 @@ from fleetjolt.sources.store import Store
 from fleetjolt.sources.warehouse import Warehouse
 from fleetjolt.streaming import alarms, fault_mapping, requests, retention, telemetry
 from fleetjolt.streaming import replay as history
-from fleetjolt.streaming.running import wait_for
+from fleetjolt.streaming.running import JOIN_FORMAT_SETTING, PROVIDER_SETTING, wait_for
 from tests.builders import DAY, T0, at, deliver, deliver_small_fleet, frame_of, uploads
 from tests.comparing import assert_matches_statement, assert_same_rows
 
@@ -96,6 +96,34 @@ def test_held_rows_are_released_after_the_lateness_bound(tmp_path, inbox, store)
     assert alarms.attached_telemetry(store).count() == 501
 
 
+@pytest.mark.parametrize(
+    ("begun_with", "stores_per_partition"),
+    [
+        ({}, 1),
+        ({JOIN_FORMAT_SETTING: "2"}, 4),
+        ({PROVIDER_SETTING: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"}, 4),
+    ],
+)
+def test_a_join_resumes_in_the_stores_that_it_began_in(spark, tmp_path, inbox, store, begun_with, stores_per_partition):
+    def run(dt: int) -> None:
+        rows = uploads({"CAR": [at(dt, seq=dt)]}, crash=False)
+        deliver(tmp_path, telemetry=rows, crash_alarms=[(str(dt), "CAR", None, T0 + dt)])
+        wait_for(alarms.start_attaching_telemetry(inbox.stream("crash_alarms"), inbox.stream("telemetry"), store))
+
+    try:
+        for name, value in begun_with.items():
+            spark.conf.set(name, value)
+        run(0)
+    finally:
+        for name in begun_with:
+            spark.conf.unset(name)
+    run(5)
+    assert sorted(row.dt for row in alarms.attached_telemetry(store).collect()) == [-5, 0, 0, 5]
+    state = Path(store.path("checkpoints/alarm_windows/state"))
+    stores = [{first_commit.parent for first_commit in operator.glob("1/**/1.*")} for operator in state.iterdir()]
+    assert max(map(len, stores)) == stores_per_partition
+
+
 @pytest.mark.parametrize("lateness", [None, "1 hour"])
 def test_a_stamp_in_microseconds_makes_no_other_row_late(tmp_path, inbox, store, caplog, lateness):
     def run(rows: list[dict], *alarm_times: int) -> None:
