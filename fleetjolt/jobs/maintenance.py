@@ -1,7 +1,8 @@
 """Upkeep of the report table and the category registry.
 
 All jobs share one report table. Those here first let it adopt whichever of the ``initial`` reports it lacks, so they
-and the jobs that answer requests may run in any order. Each write takes effect wholly or not at all.
+and the jobs that answer requests may run in any order. Each write takes effect wholly or not at all, and a job that
+changes few reports writes only those.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,9 @@ from fleetjolt.plans.publishing import PRODUCTION, load_recipients
 from fleetjolt.plans.report_table import WAS_ADOPTED, as_table
 from fleetjolt.sources.store import Store
 
+MAX_ADDED_SHARE = 0.25
+"""If more of the reports change, the table is written anew, which spares its readers the replaced rows."""
+
 
 def adopt_reports(store: Store, offered: DataFrame) -> DataFrame:
     """Take over the offered reports that the table lacks, and return the table. No draft hides a fresh report."""
@@ -26,7 +30,12 @@ def adopt_reports(store: Store, offered: DataFrame) -> DataFrame:
         return table.replace(as_table(offered))
     current = as_table(table.read())
     newcomers = without_keys_of(as_table(offered), current, table.key)
-    return current if newcomers.isEmpty() else table.replace(report_table.with_adopted(current, newcomers))
+    if newcomers.isEmpty():
+        return current
+    if report_table.made_before(current, newcomers).isEmpty():
+        return current.union(table.add(newcomers))
+    # A report that moves into its draft leaves its old key, and only a full version can drop one.
+    return table.replace(report_table.with_adopted(current, newcomers))
 
 
 def _current_reports(store: Store, initial: DataFrame) -> DataFrame:
@@ -57,7 +66,12 @@ def refresh_recipients(store: Store, initial: DataFrame, config_lines: DataFrame
 
 def _readdress(store: Store, reports: DataFrame, config_lines: DataFrame, environment: int) -> DataFrame:
     refreshed = report_table.replace_recipients(reports, load_recipients(config_lines), environment, datetime.now(UTC))
-    store.table("reports").replace(refreshed.drop("changed"))
+    table = store.table("reports")
+    share = refreshed.selectExpr("coalesce(avg(int(changed)), 0) AS share").first().share if table.exists() else 1
+    if share > MAX_ADDED_SHARE:
+        table.replace(refreshed.drop("changed"))
+    elif share:
+        table.add(refreshed.where("changed").drop("changed"))
     return refreshed
 
 

@@ -72,14 +72,18 @@ def merge_reports(stored: DataFrame, incoming: DataFrame, now: datetime) -> Data
     )
 
 
+def made_before(current: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """The reports that a job has made although their draft is only now among the ``newcomers``."""
+    return with_keys_of(current.where(f"is_update IS NOT NULL OR NOT {WAS_ADOPTED}"), newcomers, REPORT_KEY)
+
+
 def with_adopted(current: DataFrame, newcomers: DataFrame) -> DataFrame:
     """The table with older reports from elsewhere, as if they had been there before any job wrote to it.
 
     A report that a job has made moves into the first draft of its key. It takes the draft's id and ``create_time``,
     and whatever the job did not supply: recipients, weather, or after a partial update any column that is null.
     """
-    made_here = current.where(f"is_update IS NOT NULL OR NOT {WAS_ADOPTED}")
-    fresh = materialize(first_per_key(with_keys_of(made_here, newcomers, REPORT_KEY), REPORT_KEY, REPORT_ORDER))
+    fresh = materialize(first_per_key(made_before(current, newcomers), REPORT_KEY, REPORT_ORDER))
     incoming = fresh.drop("id", "legacy_id", "create_time")
     contested, whole = Keys.of(fresh, REPORT_KEY), current.union(newcomers)
     merged = upsert(

@@ -6,7 +6,7 @@ import pytest
 
 from fleetjolt.jobs import maintenance
 from fleetjolt.jobs.reports import ReportDesk
-from fleetjolt.plans.publishing import PRODUCTION
+from fleetjolt.plans.publishing import PRODUCTION, STAGING
 from fleetjolt.sources.store import Store
 from fleetjolt.sources.warehouse import Warehouse
 from tests.builders import DAY, deliver, deliver_small_fleet, frame_of
@@ -67,6 +67,25 @@ def test_refreshing_recipients_reaches_the_stored_reports_of_a_used_store(spark,
     )
 
 
+def test_upkeep_writes_only_the_reports_that_are_new_or_change(spark, store, warehouse):
+    table, lines = store.table("reports"), warehouse.read("config_lines")
+    current = [stored_report(number, user_list="analyst") for number in range(10)]
+    stored = frame_of(spark, "stored_reports", [*current, stored_report(10, user_list="old"), stored_report(11)])
+
+    def written() -> list[tuple[str, int]]:
+        folders = (f"{table.path}/{version}" for version in table.versions())
+        return [(folder.rpartition("-")[2], spark.read.parquet(folder).count()) for folder in folders]
+
+    maintenance.adopt_reports(store, frame_of(spark, "stored_reports", current))
+    for changed in (2, 0):
+        assert maintenance.refresh_recipients(store, stored, lines, PRODUCTION).where("changed").count() == changed
+        assert written() == [("full", 10), ("added", 2), ("added", 2)]
+    assert_same_rows(table.read().select("id", "user_list").collect(), [(number, "analyst") for number in range(12)])
+
+    maintenance.refresh_recipients(store, stored, lines, STAGING)
+    assert written()[3:] == [("full", 12)]
+
+
 def test_upkeep_survives_a_stop_and_a_rerun_changes_nothing(store, warehouse, fail_once):
     desk = ReportDesk(warehouse, store)
     maintenance.migrate_legacy_reports(store, warehouse.read("stored_reports"), warehouse.read("legacy_reports"))
