@@ -109,7 +109,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     kept = r"trim(regexp_replace(coalesce(text, ''), r'\s\s+|[\t-\r]', ' '))"
     spaces = "octet_length(kept) - octet_length(replace(kept, ' ', ''))"
     return (
-        substrings.remove_repeats(table(spark, folder, "documents"))
+        substrings.remove_repeats(table(spark, folder, "documents"), length_column="n_chars")
         .selectExpr("doc_id", "n_removed", f"{kept} AS kept")
         .selectExpr(
             "doc_id",

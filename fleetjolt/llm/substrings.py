@@ -6,7 +6,7 @@ lies whole in one of them, and reference sections are dealt into shards of bound
 Streaming all text through all automata would take quadratic time. Hashes of the windows therefore first tell which
 sections can have anything in common. A section is trimmed to that stretch and sent only to those shards. What is
 removed is decided by the automata alone, on the words themselves. They are broadcast while their measured size allows
-it, and beyond that each goes only to the tasks that need it.
+it, and beyond that each goes only to the tasks that need it. A document that shares nothing is never shuffled.
 """
 
 import math
@@ -25,12 +25,14 @@ from fleetjolt.llm.corpus import DOCUMENT_KEY, settle, text_bytes
 from fleetjolt.llm.parcels import PARCELS, HashPartitions, freeze, records, thaw
 from fleetjolt.llm.suffix_automaton import SuffixAutomaton
 from fleetjolt.llm.words import HashedTexts, changes, combined_hash, merged_spans
-from fleetjolt.operators.materialize import lookup_side
+from fleetjolt.operators.bloom import sifted_join
+from fleetjolt.operators.materialize import lookup_side, lookup_side_measured
 
 SECTIONS_PER_VISIT = 2048
 """Sections streamed through an automaton in one go. A shard that more of them need is shared among tasks."""
 
 _BYTES_PER_WORD = 4
+_MAX_TEXT_BYTES = 2**31
 _IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 _RANK = f"coalesce(doc.id, {2**62} + shiftrightunsigned(doc.text_hash, 2))"
 _LINK_COLUMNS = ("rank", "first", "last", "source_rank", "source_first", "source_last")
@@ -38,15 +40,19 @@ _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
 def remove_repeats(
-    docs: DataFrame, min_words: int = 20, section_windows: int = 256, shard_words: int = 100_000
+    docs: DataFrame,
+    min_words: int = 20,
+    section_windows: int = 256,
+    shard_words: int = 100_000,
+    length_column: str | None = None,
 ) -> DataFrame:
     """Cut out every run of ``min_words`` or more words that also starts earlier in the corpus.
 
     Words are separated by ASCII white space and compared as they are. Earlier means in a document with a smaller
     id, or further up in the same one; runs are judged on the input, not on what is left of it. Documents without
     an id come last. Among those, and among different texts with one id, the order is arbitrary but repeatable.
-    A repeated row is the same document again and not a repeat of itself. The last two parameters only size the
-    units of work.
+    A repeated row is the same document again and not a repeat of itself. The last three parameters only size the
+    units of work; a ``length_column`` with the texts' rough lengths spares a scan that measures them.
 
     Returns ``doc_id``, the remaining ``text`` with its own white space (null stays null), the ``removed`` spans
     as half-open word positions, and their number of words, ``n_removed``.
@@ -56,21 +62,28 @@ def remove_repeats(
     keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS doc", "string(text) AS text")
     ranked = keyed.select("doc", F.expr(f"{_RANK} AS rank"), text_bytes().alias("text"))
     links, measured = settle(
-        _links(ranked, min_words, section_windows),
+        _links(ranked, _total_length(docs, length_column), min_words, section_windows),
         sources="approx_count_distinct(xxhash64(source_rank, source_section))",
     )
     shards = max(math.ceil(measured["sources"] * (section_windows + min_words) / shard_words), 1)
     sections = settle(_routed_sections(ranked, links, shards, min_words))[0]
-    spans = settle(_matches(sections, _automata(sections), min_words))[0]
+    spans = settle(_matches(_visits(sections, _automata(sections)), min_words))[0]
     return _cut(keyed, spans)
 
 
-def _links(ranked: DataFrame, min_words: int, section_windows: int) -> DataFrame:
+def _total_length(docs: DataFrame, length_column: str | None) -> int:
+    """About the bytes of all texts. Only those without a positive stated length are read."""
+    stated = F.col(length_column) if length_column else F.lit(None).cast("bigint")
+    unstated = docs.where(stated.isNull() | (stated <= 0)).select(F.octet_length(text_bytes()))
+    lengths = docs.where(stated > 0).select(F.least(stated, F.lit(_MAX_TEXT_BYTES)).alias("length")).union(unstated)
+    return int(lengths.agg(*columns(total="coalesce(sum(length), 0)")).first().total)
+
+
+def _links(ranked: DataFrame, size: int, min_words: int, section_windows: int) -> DataFrame:
     """Pairs of a section and a source, such that each repeated window starts earlier in one of its sources.
 
     Either side has the positions at which the ``first`` and the ``last`` of those windows start.
     """
-    size = ranked.agg(*columns(size="coalesce(sum(octet_length(text)), 0)")).first().size
     by_window = HashPartitions.for_records(ranked.sparkSession, size // _BYTES_PER_WORD)
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +166,7 @@ def _routed_sections(ranked: DataFrame, links: DataFrame, shards: int, min_words
                 yield row["doc"], row["rank"], route["start"], text, route["home"], route["visits"]
 
     return flat_map(
-        ranked.join(lookup_side(routes), "rank"),
+        sifted_join(ranked, routes, ["rank"]),
         cut_sections,
         "doc struct<id: bigint, text_hash: bigint>, rank bigint, start bigint, text binary,"
         " home bigint, visits array<bigint>",
@@ -178,15 +191,25 @@ def _automata(sections: DataFrame) -> DataFrame:
     return sources.groupBy("home").applyInArrow(build, "shard bigint, automaton binary")
 
 
-def _matches(sections: DataFrame, automata: DataFrame, min_words: int) -> DataFrame:
-    """The maximal spans of each section that have ``min_words`` words and occur earlier in a shard it visits."""
+def _visits(sections: DataFrame, automata: DataFrame) -> DataFrame:
+    """Bounded groups of the ``sections`` that visit a shard, each with that shard's ``automaton``."""
     visitors = sections.selectExpr("explode(visits) AS shard", "struct(doc, rank, start, text) AS section")
-    loads = visitors.groupBy("shard").agg(*columns(turns=f"ceil(count(*) / {SECTIONS_PER_VISIT}D)"))
+    loads = lookup_side(visitors.groupBy("shard").agg(*columns(turns=f"ceil(count(*) / {SECTIONS_PER_VISIT}D)")))
     visits = (
-        visitors.join(lookup_side(loads), "shard")
+        visitors.join(loads, "shard")
         .groupBy("shard", F.expr("pmod(xxhash64(section.doc, section.start), turns) AS turn"))
         .agg(*columns(sections="collect_list(section)"))
     )
+    automata, measured = lookup_side_measured(automata.join(loads, "shard"))
+    if measured["broadcast"]:
+        return visits.join(automata, "shard").select("sections", "automaton")
+    # A join on the shard alone would gather all turns of a common passage in one task again.
+    copies = automata.selectExpr("shard", "explode(sequence(0, turns - 1)) AS turn", "automaton")
+    return visits.join(copies.hint("merge"), ["shard", "turn"]).select("sections", "automaton")
+
+
+def _matches(visits: DataFrame, min_words: int) -> DataFrame:
+    """The maximal spans of each section that have ``min_words`` words and occur earlier in a shard it visits."""
 
     def stream(batch: pa.RecordBatch) -> Iterator[tuple]:
         for frozen, visiting in zip(values(batch["automaton"]), values(batch["sections"]), strict=True):
@@ -203,7 +226,7 @@ def _matches(sections: DataFrame, automata: DataFrame, min_words: int) -> DataFr
                         yield section["doc"], end - length, end
 
     schema = "doc struct<id: bigint, text_hash: bigint>, start bigint, end bigint"
-    return flat_map(visits.join(lookup_side(automata), "shard"), stream, schema)
+    return flat_map(visits, stream, schema)
 
 
 def _cut(keyed: DataFrame, spans: DataFrame) -> DataFrame:
@@ -218,7 +241,7 @@ def _cut(keyed: DataFrame, spans: DataFrame) -> DataFrame:
     per_document = spans.groupBy("doc").agg(*columns(spans="collect_set(struct(start, end))"))
     touched = F.when(F.isnotnull("spans"), text_bytes())
     return (
-        keyed.join(lookup_side(per_document), "doc", "left")
+        sifted_join(keyed, per_document, ["doc"], "left")
         .withColumn("cut", cut_spans(touched, "spans"))
         .selectExpr(
             "doc.id AS doc_id",

@@ -14,6 +14,7 @@ from fleetjolt.llm.suffix_automaton import SuffixAutomaton
 from fleetjolt.operators.materialize import BROADCAST_SETTING
 from tests.comparing import assert_same_rows
 from tests.llm.builders import documents, numbered
+from tests.measuring import measured, rows_per_partition
 
 
 def brute_force(texts, min_words):
@@ -104,5 +105,29 @@ def test_a_repeat_at_the_end_of_a_very_long_text_is_one_maximal_span(spark):
     assert row.text == f"{numbered('w', 300_000)} end"
 
 
+def test_documents_without_repeats_are_not_shuffled(spark, configure):
+    configure({BROADCAST_SETTING: "-1"})
+    texts = [*(numbered(f"w{number}-", 25) for number in range(1000)), numbered("w7-", 25), None]
+    cut = remove_repeats(documents(spark, texts))
+    assert max(measured(cut, "Exchange", "shuffleRecordsWritten")) < 20
+    assert [row.text for row in sorted(cut.collect())] == [*texts[:1000], "", None]
+
+
+def test_the_visitors_of_a_common_passage_are_shared_among_tasks(spark, configure, monkeypatch):
+    configure({BROADCAST_SETTING: "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(substrings, "SECTIONS_PER_VISIT", 10)
+    sections = spark.range(400).selectExpr("id AS doc", "id AS rank", "0 AS start", "'' AS text", "array(0L) AS visits")
+    automata = spark.range(1).selectExpr("id AS shard", "X'00' AS automaton")
+    turns = rows_per_partition(substrings._visits(sections, automata))
+    assert sum(turns) == 40 and max(turns) <= 12
+
+
+def test_stated_lengths_size_the_work_and_missing_ones_are_measured(spark):
+    rows = [("abc", 100), ("é", None), ("abcd", -7), ("ab", 0), (None, None)]
+    docs = spark.createDataFrame(rows, "text string, n_chars bigint")
+    assert substrings._total_length(docs, "n_chars") == 108
+    assert substrings._total_length(docs, None) == 11
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
