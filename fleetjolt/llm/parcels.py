@@ -111,10 +111,19 @@ class HashPartitions:
 
     def deliver(self, parcels: DataFrame) -> GroupedData:
         """The parcels that tasks have sent, grouped by their final partition."""
+        return self._forwarded(parcels).groupBy("partition")
+
+    def deliver_evenly(self, parcels: DataFrame) -> GroupedData:
+        """``deliver`` with the partitions dealt to the tasks in turn. A hash gives some task twice its share of few."""
+        tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = self._forwarded(parcels).withColumn("task", F.expr(f"int(pmod(partition, {tasks}))"))
+        return dealt.repartitionById(tasks, "task").groupBy("task", "partition")
+
+    def _forwarded(self, parcels: DataFrame) -> DataFrame:
         for hop in range(1, math.ceil(self.bits / self.hop_bits)):
             lane = F.pmod(F.xxhash64("fields"), F.lit(2 ** (self.bits - hop * self.hop_bits)))
             parcels = parcels.groupBy("partition", lane).applyInArrow(self._repacking(hop + 1), PARCELS)
-        return parcels.groupBy("partition")
+        return parcels
 
     def _repacking(self, hop: int) -> Callable[[pa.Table], pa.Table]:
         def repack(parcels: pa.Table) -> pa.Table:

@@ -97,7 +97,7 @@ def _links(ranked: DataFrame, size: int, min_words: int, section_windows: int) -
     windows = ranked.sortWithinPartitions("rank", "doc").select("rank", "text").mapInArrow(hash_windows, PARCELS)
     sections = columns(section=f"first div {section_windows}", source_section=f"source_first div {section_windows}")
     return (
-        by_window.deliver(windows)
+        by_window.deliver_evenly(windows)
         .applyInArrow(link_to_earliest, ", ".join(f"{name} bigint" for name in _LINK_COLUMNS))
         .groupBy("rank", "source_rank", *sections)
         .agg(

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from fleetjolt.llm.corpus import SHUFFLE_CLEANUP_SETTING, settle
 from fleetjolt.llm.parcels import PARCELS, HashPartitions, pack, records, unpack
+from tests.measuring import rows_per_partition
 
 
 @given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(-2, 2)))
@@ -39,6 +40,17 @@ def test_records_reach_their_partition_over_any_number_of_hops(spark, hop_bits):
     assert sorted(received.collect()) == sorted((key >> 61, key, number) for key, number in rows.collect())
 
 
+def test_an_even_delivery_gives_every_task_equally_many_whole_partitions(spark):
+    parcels = spark.range(0, 160, 1, 3).selectExpr("id % 16 - 8 AS partition", "array(X'00') AS fields")
+
+    def count(received: pa.Table) -> pa.Table:
+        return pa.table({"parcels": [len(received)]})
+
+    counts = HashPartitions(bits=4).deliver_evenly(parcels).applyInArrow(count, "parcels bigint")
+    assert counts.collect() == [(10,)] * 16
+    assert rows_per_partition(counts) == [2] * 8
+
+
 def test_settling_measures_and_leaves_the_session_as_it_was(spark):
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     rows, measured = settle(spark.range(10).repartition(3), total="sum(id)")
