@@ -43,7 +43,7 @@ CANDIDATE = Rule("format", r"([A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-
 MAX_FORMAT_BITS = 7.0
 """Bits per character above which a format does not fit. Random Base64, the densest of credentials, takes six."""
 
-SPANS = "array<struct<kind: string, start: bigint, end: bigint, format: string, evidence: double>>"
+SPANS = "array<struct<kind: string, start: bigint, end: bigint, format: string, evidence: double, match_start: bigint>>"
 _WHOLE_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]+")
 
 
@@ -86,7 +86,8 @@ class SecretScanner:
 
         Positions count code points, and ``end`` is exclusive. What a rule matches is always reported, under the
         rule's ``kind``. Every candidate with enough ``evidence`` is added under the kind 'format', unless a rule has
-        the very same span, and names its likeliest ``format``, the first by name on ties.
+        the very same span, and names its likeliest ``format``, the first by name on ties. ``match_start`` is where the
+        whole match begins: at the name to which the secret is assigned, and otherwise at ``start``.
         """
         return map_texts(text, lambda texts: (found for _, found in self._scan(texts)), SPANS)
 
@@ -103,12 +104,12 @@ class SecretScanner:
 
     def _scan(self, texts: pa.Array) -> Iterator[tuple[str, list[tuple]]]:
         for content, matches in _matches(texts, (*RULES, CANDIDATE)):
-            found, known = [], {(start, end) for kind, start, end in matches if kind != CANDIDATE.kind}
-            for kind, start, end in matches:
+            found, known = [], {(start, end) for kind, start, end, _ in matches if kind != CANDIDATE.kind}
+            for kind, start, end, match_start in matches:
                 if kind != CANDIDATE.kind:
-                    found.append((kind, start, end, None, None))
+                    found.append((kind, start, end, None, None, match_start))
                 elif (start, end) not in known and (verdict := self._judge(content[start:end])):
-                    found.append((kind, start, end, *verdict))
+                    found.append((kind, start, end, *verdict, match_start))
             yield content, found
 
     def _judge(self, candidate: str) -> tuple[str, float] | None:
@@ -119,7 +120,7 @@ class SecretScanner:
         return (kind, evidence) if bits <= MAX_FORMAT_BITS * len(candidate) and evidence >= self.min_evidence else None
 
 
-def _matches(texts: pa.Array, rules: tuple[Rule, ...]) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
+def _matches(texts: pa.Array, rules: tuple[Rule, ...]) -> Iterator[tuple[str, list[tuple[str, int, int, int]]]]:
     """Each text with the leftmost, non-overlapping matches of each rule, by start and then by rule."""
     patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
     # Arrow's matcher reports no positions, but it rules out most texts many times faster.
@@ -127,7 +128,7 @@ def _matches(texts: pa.Array, rules: tuple[Rule, ...]) -> Iterator[tuple[str, li
     for text, has_match in zip(values(texts), present, strict=True):
         content = text.decode(errors="replace")
         matches = [
-            (rule.kind, *match.span(1))
+            (rule.kind, *match.span(1), match.start())
             for rule, pattern, worthwhile in zip(rules, patterns, has_match, strict=True)
             if worthwhile
             for match in pattern.finditer(content)
@@ -139,7 +140,7 @@ def _matches(texts: pa.Array, rules: tuple[Rule, ...]) -> Iterator[tuple[str, li
 def _labelled(batch: pa.RecordBatch) -> Iterator[tuple[str | None, str]]:
     """The rules' matches by kind, and without a kind one ordinary token from a hashed place of each text."""
     for content, matches in _matches(batch["text"], RULES):
-        yield from ((kind, content[start:end]) for kind, start, end in matches)
+        yield from ((kind, content[start:end]) for kind, start, end, _ in matches)
         token = _WHOLE_TOKEN.search(content, zlib.crc32(content.encode()) % max(len(content), 1))
-        if token and len(token[0]) < CANDIDATE.min_length and all(end != token.end() for _, _, end in matches):
+        if token and len(token[0]) < CANDIDATE.min_length and all(end != token.end() for _, _, end, _ in matches):
             yield None, token[0]

@@ -6,6 +6,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetjolt.functions.sql import array_of, literal, record
 from fleetjolt.llm import backoff, contamination, minhash, search, simhash, substrings, token_counts
 from fleetjolt.llm.corpus import DOCUMENT_KEY
 from fleetjolt.llm.credentials import CANDIDATE, RULES, SecretScanner
@@ -78,10 +79,16 @@ def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: those that the rules match, and those in a format learnt from these."""
+    """Each document's secrets: those that the rules match, and those in a format learnt from these.
+
+    Whole matches are listed, so an assignment begins at its name. They are ordered by that start, then by rule.
+    """
+    kinds = array_of(literal(rule.kind) for rule in (*RULES, CANDIDATE))
 
     def listed(spans: str) -> str:
-        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+        match = record(start="span.match_start", rule=f"array_position({kinds}, span.kind)", found="span")
+        matches = f"sort_array(transform({spans}, span -> {match}))"
+        return f"array_join(transform({matches}, one -> concat_ws(':', one.found.kind, one.start, one.found.end)), ',')"
 
     def of_kind(comparison: str, kind: str) -> str:
         return f"filter(found, span -> span.kind {comparison} '{kind}')"

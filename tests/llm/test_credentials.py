@@ -24,9 +24,9 @@ def made_up(seed, prefix="demo_", alphabet=string.ascii_letters + string.digits,
     return prefix + "".join(random.Random(seed).choices(alphabet, k=length))
 
 
-def by_rules(text):
+def by_rules(text, group=1):
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, min_length) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= min_length
@@ -92,7 +92,17 @@ def test_the_query_reports_every_match_of_the_rules(spark, samples):
     found = queries.secret_spans(spark, folder).join(queries.table(spark, folder, "documents"), "doc_id").collect()
     assert len(found) == 1000 and any(row.spans for row in found)
     for row in found:
-        expected = [":".join(map(str, span)) for span in by_rules(row.text)]
+        expected = [":".join(map(str, span)) for span in by_rules(row.text, group=0)]
         assert [row[f"n_{kind}"] for kind in PLAIN_RULES] == ["".join(expected).count(kind) for kind in PLAIN_RULES]
         assert row.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith("format")] == expected
+
+
+def test_the_query_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    # In the second text, the hexadecimal run ends with the first letter of the name.
+    texts = [f"😀 Token = '{'ab' * 8}'", f"{'0' * 15}apikey:AKIA{'Z' * 14}", f"secret={'x' * 11}", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    expected = ["assign:2:27,hex:11:27", "hex:0:16,assign:15:40,access:22:40", "", ""]
+    assert [row.base_sha256 for row in found] == [hashlib.sha256(one.encode()).hexdigest() for one in expected]
+    assert found[0].spans == expected[0]
