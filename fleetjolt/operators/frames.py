@@ -1,9 +1,8 @@
 """From raw telemetry rows to frames.
 
 A logger may send the signals of one instant in several rows, correct them later or repeat them. A *frame* is
-what remains for one vehicle and timestamp. Every operator here combines rows before it shuffles them, and
-shuffles by timestamp as well as by vehicle, so neither a busy vehicle nor a flood of copies ends up in one
-task.
+what remains for one vehicle and timestamp. Every operator here shuffles by time as well as by vehicle, and
+combines a flood of rows before it shuffles them, so neither a busy vehicle nor its copies end up in one task.
 """
 
 from collections.abc import Sequence
@@ -15,6 +14,7 @@ from fleetjolt.functions.readings import is_sentinel, merged
 from fleetjolt.functions.sql import array_of, columns, literal, record
 from fleetjolt.layouts import FRAME_KEY, SIGNALS, VEHICLE_DAY
 from fleetjolt.operators.ordered import first_per_key
+from fleetjolt.operators.slices import TASK, per_frame
 
 FRAME_COLUMNS = ("vid", "warning_id", "impctevntsts", "impctevntsts_ts", *SIGNALS)
 HAS_FRAME_KEY = " AND ".join(f"{name} IS NOT NULL" for name in FRAME_KEY)
@@ -59,7 +59,7 @@ def merge_frames(telemetry: DataFrame) -> DataFrame:
 
 def first_rows(telemetry: DataFrame) -> DataFrame:
     """The whole row that arrived first for each vehicle and timestamp, with nothing merged or masked."""
-    return first_per_key(keyed_rows(telemetry), FRAME_KEY, "seq")
+    return per_frame(keyed_rows(telemetry), lambda rows: first_per_key(rows, [*FRAME_KEY, TASK], "seq").drop(TASK))
 
 
 def merge_code_lists(telemetry: DataFrame) -> DataFrame:
