@@ -5,7 +5,7 @@ capitals once and for all. It has a partition per day, whose files hold consecut
 Parquet's statistics rule out nearly every file, row group and page.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame
 from fleetjolt.functions.sql import columns, literal
 from fleetjolt.functions.times import OTHER_DATES
 from fleetjolt.layouts import FRAME_KEY, VEHICLE_DAY
+from fleetjolt.operators import slices
+from fleetjolt.operators.bloom import KeyFilter
 from fleetjolt.operators.frames import HAS_FRAME_KEY, upper_vin
 from fleetjolt.operators.keys import Keys
+from fleetjolt.operators.materialize import materialize_measured
 from fleetjolt.operators.ordered import first_per_key
 from fleetjolt.sources.store import SIGNAL_TABLE, Store
 from fleetjolt.sources.vehicles import Vehicles
@@ -41,10 +44,11 @@ class SignalStore:
         """
         rows = upper_vin(delivered)
         lacking = rows.where(f"NOT ({HAS_FRAME_KEY})").selectExpr("*", f"CASE {_LACKING} END AS reason")
-        quarantined, stored = (
-            self.store.table(name).add_unseen(first_per_key(records, _RECORD_KEY, "ts"), _RECORD_KEY)
-            for name, records in (("rejected_telemetry", lacking), (SIGNAL_TABLE, rows.where(HAS_FRAME_KEY)))
-        )
+        rejected, signals = self.store.table("rejected_telemetry"), self.store.table(SIGNAL_TABLE)
+        if (count := delivered.count()) > slices.ROWS_PER_TASK:
+            signals = replace(signals, sorting_tasks=slices.task_count(self.store.spark, count))
+        quarantined = rejected.add_unseen(first_per_key(lacking, _RECORD_KEY, "ts"), _RECORD_KEY)
+        stored = signals.add_unseen(_records(rows.where(HAS_FRAME_KEY)), _RECORD_KEY)
         return _account(rows, quarantined, stored)
 
     def vehicle_day(self, vin: str, crash_date: int) -> DataFrame:
@@ -58,6 +62,15 @@ class SignalStore:
         return rows.where(Vehicles.of(crashes).in_capitals)
 
 
+def _records(rows: DataFrame) -> DataFrame:
+    """One row for each record. A pass over the keys finds the repeated ones, and hardly any other row is shuffled."""
+    repeated, found = materialize_measured(rows.groupBy(*_RECORD_KEY).count().where("count > 1"), keys="count(*)")
+    if not found["keys"]:
+        return rows
+    keys = KeyFilter.of(repeated, _RECORD_KEY, found["keys"])
+    return keys.rejects(rows, _RECORD_KEY).union(first_per_key(keys.sift(rows, _RECORD_KEY), _RECORD_KEY, "ts"))
+
+
 def _account(received: DataFrame, quarantined: DataFrame, stored: DataFrame) -> DataFrame:
     frames = columns(stored="count(*)", impacts="count_if(impctevntsts = 1)", seq="max(seq)")
     parts = [

@@ -37,7 +37,8 @@ class VersionedTable:
     an added row replaces an earlier row of the same key, so an update costs only the rows that change.
 
     With a ``period``, every version is partitioned by ``crash_date``, which the rows of one key must share.
-    Lookups then read, and compaction rewrites, only the periods concerned. Files are sorted by ``order``.
+    Lookups then read, and compaction rewrites, only the periods concerned. Files are sorted by ``order``, in as
+    many ``sorting_tasks`` as given, and otherwise in the session's number.
 
     One job at a time may write to a table. The folders that it makes are noted in ``written``.
     """
@@ -48,6 +49,7 @@ class VersionedTable:
     period: str | None = None
     order: Sequence[str] = ()
     written: set[str] = field(default_factory=set)
+    sorting_tasks: int | None = None
 
     def exists(self) -> bool:
         """Whether any write has succeeded."""
@@ -134,7 +136,8 @@ class VersionedTable:
         folder, writer = f"{self.path}/{following(next(newest_first(self.spark, self.path), None), kind)}", rows.write
         if period:
             dated = rows.selectExpr("*", f"{calendar_date('crash_date')} div {PERIODS[period]} AS {period}")
-            dealt = dated.repartitionByRange(period, *self.order) if self.order else dated.hint("rebalance", period)
+            ranges = [self.sorting_tasks, period] if self.sorting_tasks else [period]
+            dealt = dated.repartitionByRange(*ranges, *self.order) if self.order else dated.hint("rebalance", period)
             writer = dealt.sortWithinPartitions(period, *self.order).write.partitionBy(period)
         noted = [rows.schema.jsonValue(), period, {} if kind == "full" else earlier]
         write_text(self.spark, f"{folder}/_table.json", json.dumps(noted))
