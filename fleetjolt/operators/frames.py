@@ -47,12 +47,16 @@ def merge_frames(telemetry: DataFrame) -> DataFrame:
     A distinct count beside the signals would send all of them through a second shuffle. Frames therefore count all
     their rows, and the few that hold copies are corrected by a pass over the keys alone.
     """
-    rows = keyed_rows(telemetry)
-    repeated = rows.groupBy(*FRAME_KEY, "seq").count().where("count > 1")
-    copies = repeated.groupBy(FRAME_KEY).agg(*columns(copies="sum(count - 1)"))
+    return per_frame(keyed_rows(telemetry), _counted_frames)
+
+
+def _counted_frames(rows: DataFrame) -> DataFrame:
+    key = [*FRAME_KEY, TASK]
+    repeated = rows.groupBy(*key, "seq").count().where("count > 1")
+    copies = repeated.groupBy(key).agg(*columns(copies="sum(count - 1)"))
     return (
-        merge_rows(rows, FRAME_COLUMNS, all_rows="count(*)")
-        .join(copies.hint("merge"), FRAME_KEY, "left")
+        merge_rows(rows, FRAME_COLUMNS, carry=[TASK], all_rows="count(*)")
+        .join(copies.hint("merge"), key, "left")
         .selectExpr(*FRAME_KEY, "all_rows - coalesce(copies, 0) AS source_rows", *FRAME_COLUMNS)
     )
 

@@ -29,3 +29,19 @@ def test_the_first_row_of_a_flood_is_chosen_before_the_shuffle(spark):
     first = frames.first_rows(fleet_with_a_stuck_clock(spark)).select("vin", "seq")
     assert sum(measured(first, "Exchange", "shuffleRecordsWritten")) < 150
     assert sorted(row.seq for row in first.collect()) == [*range(100), 900]
+
+
+def test_merging_shuffles_plain_rows_to_as_many_tasks_as_they_need(spark):
+    fleet = steady_fleet(spark, vehicles=1600, seconds=10)
+    merged = frames.merge_frames(fleet)
+    assert max(rows_per_partition(merged.select("vehspd"))) < 1000
+    (plain,) = measured(fleet.repartition(2), "Exchange", "dataSize")
+    assert sum(measured(merged, "Exchange", "dataSize")) < 1.25 * plain
+
+
+def test_a_flood_is_merged_before_the_shuffle(spark):
+    fleet = fleet_with_a_stuck_clock(spark)
+    merged = frames.merge_frames(fleet.union(fleet)).select("vin", "source_rows", "vehspd")
+    assert sorted(measured(merged, "Exchange", "shuffleRecordsWritten"))[-2] <= 200
+    assert merged.count() == 101
+    assert merged.where("source_rows > 1").collect() == [("STUCK", 5000, 4999 % 90)]
