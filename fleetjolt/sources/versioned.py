@@ -119,17 +119,18 @@ class VersionedTable:
     def _rows(self, contents: _Contents, keys: Keys | None = None) -> DataFrame:
         if not contents.version:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
+        folder = f"substring_index(_metadata.file_path, '/', {-3 if contents.period else -2})"
 
         def scan(folders: list[str]) -> DataFrame:
             rows = self.spark.read.schema(StructType.fromJson(contents.schema)).parquet(*folders)
-            rows = rows.selectExpr("*", "_metadata.file_path AS _file")
+            rows = rows.selectExpr("*", f"bigint(substring_index({folder}, '-', 1)) AS _version")
             return keys.select(rows) if keys else rows
 
         plain, layered = [], []
         for name, layers in contents.partitions.items():
             (layered if self.key and len(layers) > 1 else plain).extend(f"{self.path}/{one}/{name}" for one in layers)
-        rows = scan(plain).union(first_per_key(scan(layered), self.key, "_file DESC")) if layered else scan(plain)
-        return rows.drop("_file")
+        rows = scan(plain).union(first_per_key(scan(layered), self.key, "_version DESC")) if layered else scan(plain)
+        return rows.drop("_version")
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         _, _, period, earlier = self._contents()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetjolt.functions.sql import evaluated_once
 from fleetjolt.functions.text import vin_tail
 from fleetjolt.layouts import ALARM_WINDOWS, FRAME_KEY, VEHICLE_DAY, as_ddl
 from fleetjolt.operators.frames import keyed_rows
@@ -14,6 +13,7 @@ from fleetjolt.plans.alarms import EVENT_KEY, dated_alarms
 from fleetjolt.plans.incidents import IS_IMPACT
 from fleetjolt.rules import DEFAULT_RULES, Span
 from fleetjolt.sources.store import Store
+from fleetjolt.streaming.bundles import bundled, unbundled
 from fleetjolt.streaming.lateness import Lateness, with_event_time
 from fleetjolt.streaming.quarantine import start_with_quarantine
 from fleetjolt.streaming.retention import Retention
@@ -41,8 +41,13 @@ def start_attaching_telemetry(
     """
     lateness = Lateness.of(lateness)
     rows, raised = keyed_rows(telemetry).select("seq", *FRAME_KEY, *ATTACHED_SIGNALS), dated_alarms(alarms)
+    in_bundles = bool(lateness and lateness.in_order)
+    held, mark, reach = rows, "seq", window.end
+    if in_bundles:
+        # A bundle has the time of its last reading, which may lie up to a bucket beyond the window.
+        held, mark, reach = bundled(rows, f"ts div {window.length}"), "ts", window.end + window.length
     # The input split is part of the salt, so that even the copies of one row spread out.
-    salted = rows.selectExpr("*", f"pmod(hash(seq, spark_partition_id()), {JOIN_SALTS}) AS salt")
+    salted = held.selectExpr("*", f"pmod(hash({mark}, spark_partition_id()), {JOIN_SALTS}) AS salt")
     readings = with_event_time(salted, "ts", "read_at", lateness)
     events = (
         with_event_time(raised, "alarm_ts", "alarm_at", lateness)
@@ -52,25 +57,28 @@ def start_attaching_telemetry(
     same_place = " AND ".join(f"reading.{name} = event.{name}" for name in (*VEHICLE_DAY, BUCKET, "salt"))
     in_window = (
         f"read_at >= alarm_at + INTERVAL {window.start} MILLISECONDS"
-        f" AND read_at <= alarm_at + INTERVAL {window.end} MILLISECONDS"
+        f" AND read_at <= alarm_at + INTERVAL {reach} MILLISECONDS"
     )
-    # The exact test of the offset stays out of the join, whose condition Spark reads to decide what to release.
-    offset = f"{evaluated_once('ts - alarm_ts')} AS dt"
-    matches = (
+    pairs = (
         in_own_bucket(readings, window.length)
         .alias("reading")
         .join(
             in_reached_buckets(events, "alarm_ts", window, window.length).alias("event"),
             F.expr(f"{same_place} AND {in_window}"),
         )
-        .selectExpr("warning_id", "event.vin", "alarm_ts", "seq", "event.crash_date", offset, *ATTACHED_SIGNALS)
-        .where(window.condition)
+        .select("warning_id", "alarm_ts", *(f"reading.{name}" for name in held.columns))
     )
+
+    # The exact test of the offset stays out of the join, whose condition Spark reads to decide what to release.
+    def matches(batch: DataFrame) -> DataFrame:
+        near = (unbundled(batch) if in_bundles else batch).selectExpr("*", "ts - alarm_ts AS dt")
+        return near.where(window.condition).select(*ALARM_WINDOWS).distinct()
+
     inputs = {}
     if lateness:
         inputs["untimely_readings"] = rows, lateness.trusted_time("ts")
         inputs["untimely_alarms"] = raised, lateness.trusted_time("alarm_ts")
-    return [start_with_quarantine(matches, inputs, store, "alarm_windows", "append", every)]
+    return [start_with_quarantine(pairs, inputs, store, "alarm_windows", "append", every, matches)]
 
 
 def attached_telemetry(store: Store) -> DataFrame:

@@ -19,10 +19,14 @@ class Lateness:
     """How far a row may be behind the newest one, such as '7 days', and how far ahead of the clock of its batch.
 
     A stamp further ahead cannot be right. It would move the watermark and so make every later row late.
+
+    A stream that is ``in_order`` has no late rows and none from the future, so its rows need not be judged one by one
+    and its state holds them in bundles. A checkpoint can only be resumed with the choice that it began with.
     """
 
     bound: str
     max_clock_lead_ms: int | None = 600_000
+    in_order: bool = False
 
     @classmethod
     def of(cls, lateness: "Lateness | str | None") -> "Lateness | None":

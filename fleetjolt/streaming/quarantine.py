@@ -5,7 +5,7 @@ travels beside the results in the same query, where it is held against the very
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -25,9 +25,12 @@ def start_with_quarantine(
     table: str,
     mode: str,
     every: str | None,
+    finish: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
     """Add each batch of ``results`` to a keyed table, in which repeats and replayed batches change nothing.
 
+    ``finish`` turns the results of a batch into rows of the table, one for each key.
+
     ``inputs`` has a quarantine table for each stream behind them, with SQL for the event time that it was given. Rows
     go there with the ``reason`` 'late', or 'future' if that time is null.
     """
@@ -39,13 +42,13 @@ def start_with_quarantine(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         late_until = _late_until(store, table, batch_id)
-        batch = batch.where(f"_event_ms IS NULL OR _event_ms <= {late_until}").distinct()
+        batch = batch.where(f"_event_ms IS NULL OR _event_ms <= {late_until}")
         batch, counts = materialize_measured(batch, **{name: f"count({name})" for name in (table, *inputs)})
         reason = "IF(_event_ms IS NULL, 'future', 'late') AS reason"
         for name in filter(counts.get, inputs):
-            store.table(name).add(batch.where(f"{name} IS NOT NULL").selectExpr(f"{name}.*", reason))
+            store.table(name).add(batch.where(f"{name} IS NOT NULL").selectExpr(f"{name}.*", reason).distinct())
         if counts[table] or not store.table(table).exists():
-            store.table(table).add(batch.where(f"{table} IS NOT NULL").select(f"{table}.*"))
+            store.table(table).add(finish(batch.where(f"{table} IS NOT NULL").select(f"{table}.*")))
         retention.after_batch()
 
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -20,7 +20,7 @@ MIN_BATCHES = 3
 ROWS_PER_FILE = 1_000_000
 """A batch has one file for each core, so this bounds a core's share of the state."""
 
-IN_ORDER = Lateness("1 second", max_clock_lead_ms=None)
+IN_ORDER = Lateness("1 second", max_clock_lead_ms=None, in_order=True)
 """Stamps from the future come last in a replay, where they can make no other row late."""
 
 

@@ -64,6 +64,6 @@ def start_merging_frames(
     inputs = {"late_frame_rows": (rows, event_time("ts"))} if lateness else {}
     unkeyed = telemetry.where(f"NOT ({HAS_FRAME_KEY})").writeStream.format("parquet")
     return [
-        start_with_quarantine(frames, inputs, store, "frames", "update", every),
+        start_with_quarantine(frames, inputs, store, "frames", "update", every, lambda batch: batch),
         start(unkeyed.option("path", store.path("unkeyed_telemetry")), store, "unkeyed_telemetry", every),
     ]

@@ -267,3 +267,21 @@ def test_requests_are_answered_once_despite_a_stop_and_a_replay(tmp_path, inbox,
         "cardTitle": "Automated crash analysis VIN-RASHED",
         "userList": "analyst",
     }
+
+
+def most_rows_held(query) -> int:
+    return max(sum(operator.numRowsTotal for operator in batch.stateOperators) for batch in query.recentProgress)
+
+
+def test_a_replayed_join_holds_readings_in_bundles_and_keeps_the_edges_of_windows(store, tmp_path, inbox):
+    offsets = [*range(-700_000, 700_000, 250), -600_001, 60_001]
+    rows = uploads({"car": [at(dt, vehspd=dt % 7 or float("nan")) for dt in offsets]}, crash=False)
+    deliver(tmp_path, telemetry=rows + rows[::9], crash_alarms=[("w", "CAR", None, T0), ("x", "Car", None, T0 + 250)])
+    streams, lateness = history.replay(
+        store.path("history"), (inbox.read("crash_alarms"), "alarm_ts"), (inbox.read("telemetry"), "ts")
+    )
+    (query,) = alarms.start_attaching_telemetry(*streams, store, lateness)
+    wait_for([query])
+    assert most_rows_held(query) < 100
+    assert alarms.attached_telemetry(store).count() == 2 * (660_000 // 250 + 1) + 1
+    assert_matches_statement(alarms.attached_telemetry(store), tmp_path, "stream_incident_window")
