@@ -36,8 +36,10 @@ def stream_first_impact(spark: SparkSession, folder: str) -> DataFrame:
 def stream_merge_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain clean motion frames as partial rows, corrections and repeats arrive out of order."""
     store = fresh_store(spark, "frame-stream")
-    streams, lateness = replay(store.path("history"), (table(spark, folder, "telemetry"), "ts"))
-    wait_for(telemetry.start_merging_frames(*streams, store, lateness))
+    readings = table(spark, folder, "telemetry").select("seq", *FRAME_KEY, *telemetry.MOTION_SIGNALS)
+    streams, lateness = replay(store.path("history"), (readings, "ts"))
+    (uploads,) = _streams(spark, folder, "telemetry")
+    wait_for(telemetry.start_merging_frames(*streams, store, lateness, whole_rows=uploads))
     return store.table("frames").read()
 
 

@@ -17,6 +17,7 @@ from fleetjolt.operators.keys import Keys
 from fleetjolt.operators.materialize import materialize
 from fleetjolt.plans.incidents import IS_IMPACT
 from fleetjolt.sources.store import Store
+from fleetjolt.streaming.bundles import bundled, unbundled
 from fleetjolt.streaming.lateness import Lateness, with_event_time
 from fleetjolt.streaming.quarantine import start_with_quarantine
 from fleetjolt.streaming.retention import Retention
@@ -24,6 +25,9 @@ from fleetjolt.streaming.running import start
 
 MOTION_SIGNALS = ("vehspd", "lonaccr", "lataccr", "brkpedlperct", "vcuaccrpedlrat", "vcuactgearlvr")
 
+STRETCH_END = "ts | 65535"
+"""The last millisecond of about a minute, in which a vehicle's frames share a row of state if they arrive in order."""
+
 
 def start_detecting_incidents(telemetry: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
     """Keep the table ``incidents``.
@@ -51,19 +55,36 @@ def start_merging_frames(
     lateness: Lateness | str | None = None,
     signals: Sequence[str] = MOTION_SIGNALS,
     every: str | None = None,
+    whole_rows: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Keep the table ``frames``, and send rows without a key to the Parquet folder ``unkeyed_telemetry``.
 
     A frame takes corrections until the newest reading is ``lateness`` past it, and then leaves the state; later ones go
     to the table ``late_frame_rows``. Without a bound, or if it is stamped in the future, it takes them for good.
+
+    If ``telemetry`` has only the columns that frames need, the folder is filled from ``whole_rows``, a stream of the
+    same rows in any order.
     """
     lateness = Lateness.of(lateness)
     rows = keyed_rows(telemetry).select("seq", *FRAME_KEY, *signals)
-    timed = with_event_time(rows, "ts", "read_at", lateness)
-    frames = merge_rows(timed, signals, carry=["read_at"], last_seq="max(seq)").drop("read_at")
-    inputs = {"late_frame_rows": (rows, event_time("ts"))} if lateness else {}
-    unkeyed = telemetry.where(f"NOT ({HAS_FRAME_KEY})").writeStream.format("parquet")
+    in_bundles = bool(lateness and lateness.in_order)
+    time = f"({STRETCH_END})" if in_bundles else "ts"
+
+    def merge(timed: DataFrame) -> DataFrame:
+        return merge_rows(timed, signals, carry=["read_at"], last_seq="max(seq)").drop("read_at")
+
+    def frames(batch: DataFrame) -> DataFrame:
+        return merge(unbundled(batch.repartition(*VEHICLE_DAY, "read_at"))) if in_bundles else batch
+
+    if in_bundles:
+        bundles = with_event_time(bundled(rows, time, last_of=signals), time, "read_at", lateness)
+        changed = bundles.groupBy(*VEHICLE_DAY, "read_at").agg(*columns(readings="flatten(collect_list(readings))"))
+    else:
+        changed = merge(with_event_time(rows, time, "read_at", lateness))
+    inputs = {"late_frame_rows": (rows, event_time(time))} if lateness else {}
+    whole_rows = telemetry if whole_rows is None else whole_rows
+    unkeyed = whole_rows.where(f"NOT ({HAS_FRAME_KEY})").writeStream.format("parquet")
     return [
-        start_with_quarantine(frames, inputs, store, "frames", "update", every, lambda batch: batch),
+        start_with_quarantine(changed, inputs, store, "frames", "update", every, frames),
         start(unkeyed.option("path", store.path("unkeyed_telemetry")), store, "unkeyed_telemetry", every),
     ]

@@ -285,3 +285,28 @@ def test_a_replayed_join_holds_readings_in_bundles_and_keeps_the_edges_of_window
     assert most_rows_held(query) < 100
     assert alarms.attached_telemetry(store).count() == 2 * (660_000 // 250 + 1) + 1
     assert_matches_statement(alarms.attached_telemetry(store), tmp_path, "stream_incident_window")
+
+
+def test_replayed_frames_share_rows_of_state_and_survive_a_stop(spark, store, tmp_path, inbox, fail_once):
+    speeds = random.Random(5).choices([None, float("nan"), -10000, 1, 2, 3], k=6000)
+    steady = [at(100 * (step % 2000), vehspd=speed) for step, speed in enumerate(speeds)]
+    stuck = [at(70_000, lonaccr=1), *[at(70_000, lataccr=step) for step in range(3000)], at(70_000)]
+    odd = [{"ts": -5}, {"ts": 2**63 - 1}, {"ts": None, "position": "nowhere"}]
+    rows = uploads({"car": [*steady, *stuck, *odd]}, crash=False)
+    for part in (rows[1::2], rows[::2], rows[::7]):
+        deliver(tmp_path, telemetry=part)
+    readings = inbox.read("telemetry").select("seq", "vin", "crash_date", "ts", *telemetry.MOTION_SIGNALS)
+    (stream,), lateness = history.replay(store.path("history"), (readings, "ts"))
+
+    def run():
+        queries = telemetry.start_merging_frames(stream, store, lateness, whole_rows=inbox.stream("telemetry"))
+        wait_for(queries)
+        return queries[0]
+
+    fail_once("frames")
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        run()
+    assert most_rows_held(run()) < 10
+    assert_matches_statement(store.table("frames").read(), tmp_path, "stream_merge_frames")
+    assert spark.read.parquet(store.path("unkeyed_telemetry")).select("position").collect() == [("nowhere",)]
+    assert not store.table("late_frame_rows").exists()
